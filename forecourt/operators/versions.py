@@ -41,7 +41,7 @@ def number_versions(rows: DataFrame, key: str, day: str, tie_break: str) -> Data
     in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(newest_tie))
     hot = join_lookup(sliced, starts, piece, "inner", null_safe=True)
     return numbered.unionByName(
-        hot.withColumn("row_number", F.col("_before") + in_piece).drop("_before")
+        hot.withColumn("row_number", F.col("_before") + in_piece).drop("_before", SLICE)
     )
 
 
