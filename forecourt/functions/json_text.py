@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from enum import Flag, auto
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +11,19 @@ from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
+# The opening quote of a string value whose content starts like another kind of value.
+_MISLEADING_STRING = r':[ \t\r\n]*+"(?=[-0-9tf{\[\\])'
+
+
+class Kind(Flag):
+    """The kinds of JSON value. Integers are those of 64 bits without fraction or exponent."""
+
+    STRING = auto()
+    INTEGER = auto()
+    OTHER_NUMBER = auto()
+    BOOLEAN = auto()
+    ARRAY = auto()
+    OBJECT = auto()
 
 
 def parse_enclosed(line: Column, shape: T.StructType | T.MapType) -> Column:
@@ -41,27 +53,25 @@ def sole_object(envelope: Column) -> Column:
 
 
 def mark_strings(line: Column) -> Column:
-    """Put a mark at the start of every JSON string, field names included.
+    """Put a letter before the string values that, parsed as text, would pass for something else.
 
-    Parsed as text, "12" and 12 look alike; the mark keeps them apart for `marked_type`.
+    After that, "12" differs from 12, and the first character of a value tells its kind.
     """
-    return F.regexp_replace(line, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-
-
-def unmark(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_STRING_MARK) + 1))
+    return F.regexp_replace(line, _MISLEADING_STRING, "$0s")
 
 
-def marked_type(value: Column) -> Column:
-    """The JSON type of a value parsed as text from a marked line; null for JSON null."""
+def kind_of(value: Column) -> Column:
+    """The `Kind`, as a number, of a value parsed as text from a marked line; null for null."""
+    first = F.ascii(value)
+    # Spark renders a number beyond the range of doubles as "Infinity", with the quotes.
+    is_number = first.between(ord("0"), ord("9")) | first.isin(ord("-"), ord('"'))
+    is_integer = ~value.contains(".") & value.try_cast("long").isNotNull()
     return (
-        F.when(value.startswith(_STRING_MARK), "string")
-        .when(value.startswith("{"), "struct")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.contains("."), "double")
-        .when(value.try_cast("long").isNotNull(), "long")
-        .when(value.isNotNull(), "double")
+        F.when(is_number, F.when(is_integer, Kind.INTEGER.value).otherwise(Kind.OTHER_NUMBER.value))
+        .when(first.isin(ord("t"), ord("f")), Kind.BOOLEAN.value)
+        .when(first == ord("["), Kind.ARRAY.value)
+        .when(first == ord("{"), Kind.OBJECT.value)
+        .when(value.isNotNull(), Kind.STRING.value)
     )
 
 

@@ -10,7 +10,8 @@ _BLANK = r"[ \t\r\n]"
 
 def is_blank(text: Column) -> Column:
     """Whether text is empty or holds only spaces, tabs and line breaks."""
-    return text.rlike(rf"\A{_BLANK}*+\z")
+    may_start_blank = text < "!"
+    return may_start_blank & text.rlike(rf"\A{_BLANK}*+\z")
 
 
 def clean(text: Column, width: int | None = None) -> Column:

@@ -17,6 +17,7 @@ from forecourt.functions.text import words
 from forecourt.learning.evaluation import evaluation_ads, is_held_out, write_report
 from forecourt.operators.dedup import keep_first
 from forecourt.operators.skew import join_lookup
+from forecourt.operators.standardize import computed_once
 from forecourt.scratch import Measured, materialize, scratch_path, scratch_scope
 from forecourt.sources.tables import read_table, write_measured, write_table
 
@@ -24,14 +25,14 @@ _PRIOR_ROWS = 5
 
 
 def _with_cues(rows: DataFrame, text: str) -> DataFrame:
-    """One row for each distinct `cue` of a text. All texts share the empty cue, the last resort."""
-    found = F.col("_words")
-    pairs = F.transform(found, lambda word, at: F.concat_ws(" ", word, F.get(found, at + 1)))
-    cues = F.array_distinct(F.concat(F.array(F.lit("")), found, pairs))
+    """One row for each `cue` of a text. All texts start with the empty cue, the last resort."""
+    found = F.concat(F.array(F.lit("")), words(F.col(text)))
+    pair = F.concat("_word", F.lit(" "), F.get("_words", F.col("_at") + 1))
     return (
-        rows.withColumn("_words", words(F.col(text)))
-        .withColumn("cue", F.explode(cues))
-        .drop("_words", text)
+        computed_once(rows, "_words", found)
+        .select("*", F.posexplode("_words").alias("_at", "_word"))
+        .select(*rows.drop(text).columns, F.explode(F.array("_word", pair)).alias("cue"))
+        .dropna(subset="cue")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import join_lookup
-from forecourt.scratch import Measured, measure
+from forecourt.scratch import Measured, materialize, measure
 
 
 def links(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -51,21 +51,40 @@ def _stars(edges: DataFrame) -> Measured:
     This is the connect, shortcut and alter scheme of Liu and Tarjan (2019). Chains shrink by a
     constant factor in a pass, and the number of edges never grows.
     """
-    current = measure(edges.distinct())
+    current = measure(edges)
     while True:
         previous, current = current, measure(_contract(current))
         if current.rows == previous.rows and current.frame.where("moved").isEmpty():
             return current
 
 
+def _roots(edges: DataFrame) -> DataFrame:
+    """Every node but the lowest of each component (`high`), with that lowest node (`low`).
+
+    Most nodes are leaves, with a single edge and that to a lower node. They connect nothing, so
+    they wait outside the passes and then take the root of the node they hang on.
+    """
+    edges = materialize(edges.distinct(), "edges")
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    leaves = measure(
+        ends.groupBy(F.col("node").alias("high"))
+        .agg(F.min("low").alias("low"), F.count("*").alias("degree"))
+        .where((F.col("degree") == 1) & (F.col("high") != F.col("low")))
+        .drop("degree")
+    )
+    stars = _stars(join_lookup(edges, leaves.reduced_to(leaves.frame.drop("low")), ["high"], "anti"))
+    inner = stars.frame.select("high", "low")
+    hung = join_lookup(leaves.frame, stars.reduced_to(inner.toDF("low", "root")), ["low"])
+    return inner.union(hung.select("high", F.coalesce("root", "low")))
+
+
 def with_clusters(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `cluster_id`, the lowest node that `edges` connect a row to, and `cluster_size`."""
-    stars = _stars(edges)
-    sizes = stars.frame.groupBy("low").agg((F.count("*") + 1).alias("cluster_size"))
-    spokes = join_lookup(stars.frame, stars.reduced_to(sizes), ["low"], "inner")
+    roots = materialize(_roots(edges), "roots")
+    sizes = measure(roots.groupBy("low").agg((F.count("*") + 1).alias("cluster_size")))
     members = (
-        spokes.select("high", "low", "cluster_size")
-        .union(sizes.select(F.col("low").alias("high"), "low", "cluster_size"))
+        join_lookup(roots, sizes, ["low"], "inner")
+        .union(sizes.frame.select(F.col("low").alias("high"), "low", "cluster_size"))
         .toDF(node, "cluster_id", "cluster_size")
     )
     return join_lookup(rows, members, [node]).withColumns(

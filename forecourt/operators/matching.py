@@ -1,16 +1,40 @@
-"""Matching saved searches with offers, without pairing every search with every offer."""
+"""Matching saved searches with offers, without pairing every search with every offer.
+
+An offer matches if it equals the search in each of the filter columns and its `price` is at most
+`max_price`; a null in the search means any. A price cap only ever cuts off the dear end, so the
+cheapest offers for a combination of filters answer all searches that set it, whatever their
+caps. These shortlists are built once and looked up by equality.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import top_rows
 from forecourt.operators.skew import join_lookup
 
 
+def _shortlists(
+    offers: DataFrame, filters: Sequence[str], per: Sequence[str], tie_break: str, limit: int
+) -> DataFrame:
+    def cheapest(rows: DataFrame) -> DataFrame:
+        order = [F.col("price"), F.col(tie_break)]
+        return top_rows(rows, [*per, *filters], order, limit, "_place").drop("_place")
+
+    listed = cheapest(offers)
+    for name in filters:
+        own_and_any = F.array_distinct(F.array(F.col(name), F.lit(None)))
+        listed = listed.withColumn(name, F.explode(own_and_any))
+    return cheapest(listed)
+
+
+def _affords(price: str) -> Column:
+    return F.col(price) <= F.coalesce("max_price", F.lit(float("inf")))
+
+
 def cheapest_matches(
     searches: DataFrame,
     offers: DataFrame,
@@ -19,21 +43,34 @@ def cheapest_matches(
     tie_break: str,
     limit: int,
 ) -> DataFrame:
-    """For every search, its `limit` cheapest matching offers for each value of `per`.
+    """For every search, its `limit` cheapest matching offers for each value of `per`."""
+    shortlists = _shortlists(offers, filters, per, tie_break, limit)
+    matches = join_lookup(searches, shortlists, filters, "inner", null_safe=True)
+    return matches.where(_affords("price"))
 
-    An offer matches if it equals the search in each of `filters` and its `price` is at most
-    `max_price`; a null in the search means any. A price cap only ever cuts off the dear end, so
-    the cheapest offers for a combination of filters answer all searches that set it, whatever
-    their caps. These shortlists are built once and looked up by equality.
-    """
 
-    def shortlist(rows: DataFrame) -> DataFrame:
-        order = [F.col("price"), F.col(tie_break)]
-        return top_rows(rows, [*per, *filters], order, limit, "_place").drop("_place")
+def best_match(
+    searches: DataFrame,
+    offers: DataFrame,
+    filters: Sequence[str],
+    per: Sequence[str],
+    tier: Column,
+    tie_break: str,
+) -> DataFrame:
+    """For every search and value of `per`, the cheapest match of the highest `tier` that has one.
 
-    listed = shortlist(offers)
-    for name in filters:
-        own_and_any = F.array_distinct(F.array(F.col(name), F.lit(None)))
-        listed = listed.withColumn(name, F.explode(own_and_any))
-    matches = join_lookup(searches, shortlist(listed), filters, "inner", null_safe=True)
-    return matches.where(F.isnull("max_price") | (F.col("price") <= F.col("max_price")))
+    Each listed offer knows the price from which a higher tier can be had. So exactly the best
+    one passes the join, and its large result needs no shuffle.
+    """
+    higher_tiers = (
+        Window.partitionBy(*per, *filters)
+        .orderBy(F.desc("_tier"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    shortlists = _shortlists(offers.withColumn("_tier", tier), filters, [*per, "_tier"], tie_break, 1)
+    shortlists = shortlists.withColumn("_upgrade", F.min("price").over(higher_tiers))
+    return (
+        join_lookup(searches, shortlists, filters, "inner", null_safe=True)
+        .where(_affords("price") & (F.isnull("_upgrade") | ~_affords("_upgrade")))
+        .drop("_tier", "_upgrade")
+    )

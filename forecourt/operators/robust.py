@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,46 +60,29 @@ def clipped_means(counted: DataFrame, keys: Sequence[str], deviations: float = 3
     )
 
 
-def _inliers(values: Column, deviations: float) -> Column:
-    """The counted values in an array that lie near enough to its mean."""
-
-    def add(so_far: Column, item: Column) -> Column:
-        """The weighted form of Welford's update."""
-        weight = so_far["weight"] + item["weight"]
-        step = item["value"] - so_far["mean"]
-        shift = step * (item["weight"] / weight)
-        squares = so_far["squares"] + so_far["weight"] * step * shift
-        return _struct(weight=weight, mean=so_far["mean"] + shift, squares=squares)
-
-    def keep_near(moments: Column) -> Column:
-        reach = deviations * F.sqrt(moments["squares"] / moments["weight"]) + _SLACK
-        return F.filter(values, lambda item: F.abs(item["value"] - moments["mean"]) <= reach)
-
-    zero = F.lit(0.0)
-    return F.aggregate(values, _struct(weight=zero, mean=zero, squares=zero), add, keep_near)
-
-
 def _clip_in_rows(counted: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    def clip_once(state: Column, _: Column) -> Column:
-        size = F.array_size(state["kept"])
-        clipped = _struct(
-            kept=_inliers(state["kept"], deviations), size_before=size, rounds=state["rounds"] + 1
-        )
-        return F.when(size == state["size_before"], state).otherwise(clipped)
-
-    def summary(state: Column) -> Column:
-        kept = F.aggregate(state["kept"], F.lit(0).cast("long"), lambda n, x: n + x["weight"])
-        total = F.aggregate(state["kept"], F.lit(0.0), lambda s, x: s + x["value"] * x["weight"])
-        return _struct(kept=kept, rounds=state["rounds"], total=total)
+    @F.arrow_udf("kept bigint, rounds int, total double")
+    def clip(groups: pa.Array) -> pa.Array:
+        """Runs the rounds for a whole batch of groups at once."""
+        group = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
+        value, weight = (field.to_numpy() for field in groups.flatten().flatten())
+        rounds = np.zeros(len(groups), np.int32)
+        while True:
+            kept, total = np.bincount(group, weight), np.bincount(group, weight * value)
+            distance = np.abs(value - (total / kept)[group])
+            deviation = np.sqrt(np.bincount(group, weight * distance**2) / kept)
+            outlier = distance > deviations * deviation[group] + _SLACK
+            if not outlier.any():
+                columns = [kept.astype(np.int64), rounds, total]
+                return pa.StructArray.from_arrays(columns, ["kept", "rounds", "total"])
+            rounds[np.unique(group[outlier])] += 1
+            group, value, weight = group[~outlier], value[~outlier], weight[~outlier]
 
-    start = _struct(kept=F.col("values"), size_before=F.lit(-1), rounds=F.lit(-1))
-    # Every round but the last removes a value, so one step per value is always enough.
-    outcome = F.aggregate("values", start, clip_once, summary)
     values = F.sort_array(F.collect_list(F.struct("value", "weight")))
     return (
         counted.groupBy(*keys)
-        .agg(values.alias("values"), F.sum("weight").alias("weight"))
-        .select(*keys, "weight", F.inline(F.array(outcome)))
+        .agg(F.sum("weight").alias("weight"), clip(values).alias("clipped"))
+        .select(*keys, "weight", "clipped.*")
         .select(*keys, *_clipping_columns())
     )
 
@@ -158,7 +143,3 @@ def _clipping_columns() -> list[Column]:
         F.col("rounds"),
         (F.col("total") / kept).alias("mean_value"),
     ]
-
-
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -17,6 +17,8 @@ SLICE = "_slice"
 
 _PROBES_PER_HOT_KEY = 100
 _HOT_KEYS_PER_PARTITION = 2
+# Hashing only spreads salted rows evenly if there are several pieces for every task.
+_PIECES_PER_TASK = 8
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -41,7 +43,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if not largest:
         return None
     entries = ", ".join(
-        f"({key_hash}L, {min(math.ceil(size / limit), 4 * partitions)})"
+        f"({key_hash}L, {_PIECES_PER_TASK * min(math.ceil(size / limit), partitions)})"
         for key_hash, size in largest
     )
     return F.broadcast(spark.sql(f"VALUES {entries} AS hot(_key_hash, _pieces)"))
@@ -122,6 +124,11 @@ def split_hot_groups(
     return rows.join(hot, is_hot, "anti"), materialize(sliced, "slices")
 
 
+def by_slice(sliced: DataFrame) -> DataFrame:
+    """Give every slice a task of its own, for windows that are partitioned by `SLICE`."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), F.col(SLICE))
+
+
 def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add the sum of `weight` up to each row as `running`, and over its group as `total`.
 
@@ -143,7 +150,7 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str)
     shifts = summed(sliced.groupBy(*piece).agg(F.sum(weight).alias(weight)), keys, SLICE).select(
         *piece, (F.col("running") - F.col(weight)).alias("_shift"), "total"
     )
-    local = summed(sliced, piece, order).drop("total")
+    local = summed(by_slice(sliced), piece, order).drop("total")
     # One row per slice of a hot key: a small multiple of the number of partitions.
     shifted = _join(local, F.broadcast(shifts), piece, "inner", null_safe=True)
     shifted = shifted.withColumn("running", F.col("running") + F.col("_shift"))

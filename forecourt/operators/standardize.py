@@ -13,6 +13,15 @@ from forecourt.schemas import TEXT, Field
 VERDICT_FIELDS = (Field("reason"), Field("bad_fields"))
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column in such a way that filters on it do not compute it again.
+
+    Spark copies an ordinary expression into every filter that it pushes down. It cannot push a
+    filter past the generator that makes the column.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def standardize(
     rows: DataFrame, fields: Sequence[Field], required: str, malformed: Column
 ) -> DataFrame:
@@ -22,18 +31,22 @@ def standardize(
     'missing_id' (`required` is null) and 'bad_value' (some text did not convert). For the last,
     `bad_fields` names all such columns. No row is dropped and nothing raises.
     """
-    typed = {
-        field.name: convert(F.col(field.name), field.type) for field in fields if field.type != TEXT
-    }
-    failures = [F.when(F.isnotnull(name) & value.isNull(), name) for name, value in typed.items()]
+    columns, failures = {}, []
+    for field in fields:
+        if field.type != TEXT:
+            sent = f"_{field.name}_sent"
+            columns[field.name] = convert(F.col(field.name), field.type)
+            columns[sent] = F.isnotnull(field.name)
+            failures.append(F.when(F.col(sent) & F.isnull(field.name), field.name))
     failed = F.col("bad_fields")
     reason = (
         F.when(malformed, "malformed")
         .when(F.isnull(required), "missing_id")
         .when(failed != "", "bad_value")
     )
-    return rows.withColumns({**typed, "bad_fields": F.concat_ws(",", *failures)}).withColumns(
-        {"reason": reason, "bad_fields": F.when(reason == "bad_value", failed)}
+    typed = rows.withColumns(columns).withColumn("bad_fields", F.concat_ws(",", *failures))
+    return computed_once(typed, "reason", reason).select(
+        *rows.columns, "reason", F.when(F.col("reason") == "bad_value", failed).alias("bad_fields")
     )
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import SLICE, join_lookup, split_hot_groups
+from forecourt.operators.skew import SLICE, by_slice, join_lookup, split_hot_groups
 
 _BEFORE_ANY_DAY = -(2**40)
 
@@ -39,7 +39,7 @@ def number_versions(rows: DataFrame, key: str, day: str, tie_break: str) -> Data
         .select(*piece, rows_before.alias("_before"), day_number.alias("day_number"))
     )
     in_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(newest_tie))
-    hot = join_lookup(sliced, starts, piece, "inner", null_safe=True)
+    hot = by_slice(join_lookup(sliced, starts, piece, "inner", null_safe=True))
     return numbered.unionByName(
         hot.withColumn("row_number", F.col("_before") + in_piece).drop("_before", SLICE)
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from forecourt.cars import DEALS, METRICS, MODEL, current_ads, latest_messages
 from forecourt.operators.baseline import group_totals, means, merge_totals, total_fields
-from forecourt.operators.dedup import keep_latest
 from forecourt.operators.scoring import grade
 from forecourt.operators.upsert import accept_updates, total_changes
 from forecourt.schemas import (
@@ -32,8 +31,6 @@ from forecourt.scratch import materialize, measure, scratch_path
 from forecourt.sources.store import WRITTEN_IN, Batch, Store, Table
 from forecourt.sources.tables import read_table
 
-last_written = partial(keep_latest, keys=["unique_id"], version=[WRITTEN_IN.name])
-
 MODEL_TOTALS = Table(
     "baseline",
     (*ad_fields(*MODEL), *total_fields(METRICS)),
@@ -84,7 +81,7 @@ class DeliveryJob(ABC):
 class AdTable(DeliveryJob):
     """The deduplicated ads. Messages that name no ad are kept apart in `WITHOUT_ID`."""
 
-    ADS = Table("ads", (*AD_FIELDS, Field("action"), WRITTEN_IN), last_written)
+    ADS = Table.upserted("ads", (*AD_FIELDS, Field("action")), "unique_id")
     WITHOUT_ID = Table("without_id", (MESSAGE_ID, *AD_FIELDS), lambda rows: rows.distinct())
     TABLES = (ADS, WITHOUT_ID)
 
@@ -106,7 +103,7 @@ class AdTable(DeliveryJob):
 class BaselineTable(DeliveryJob):
     """The baseline, moved only by the ads that a delivery inserts or replaces."""
 
-    ADS = Table("ads", (*ad_fields(*GRADING_COLUMNS, "date"), WRITTEN_IN), last_written)
+    ADS = Table.upserted("ads", ad_fields(*GRADING_COLUMNS, "date"), "unique_id")
     TABLES = (ADS, MODEL_TOTALS)
     REPLACED_COLUMNS = GRADING_COLUMNS
 
@@ -126,7 +123,7 @@ class BaselineTable(DeliveryJob):
 class InsightsTable(DeliveryJob):
     """The graded ads, regraded against the moved baseline after every delivery."""
 
-    ADS = Table("insights", (*INSIGHT_FIELDS, WRITTEN_IN), last_written)
+    ADS = Table.upserted("insights", INSIGHT_FIELDS, "unique_id")
     CHANGES = Table("changes", tuple(map(Field, ("unique_id", "old_deal", "new_deal", "cause"))))
     TABLES = (ADS, MODEL_TOTALS, CHANGES)
     REPLACED_COLUMNS = (*GRADING_COLUMNS, "deal")

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.escaped_csv import escape, join_fields, split_fields
-from forecourt.operators.standardize import standardize
+from forecourt.operators.standardize import computed_once, standardize
 from forecourt.schemas import EXPORT_FIELDS, TEXT, Field
-from forecourt.sources.lines import read_lines, with_parsed
+from forecourt.sources.lines import read_lines
 from forecourt.sources.tables import replacing
 
 
 def _with_texts(
     lines: DataFrame, names: Sequence[str], line_breaks: bool, null_text: str = ""
 ) -> DataFrame:
-    split = with_parsed(lines, "record", split_fields(F.col("line"), line_breaks))
+    split = computed_once(lines, "record", split_fields(F.col("line"), line_breaks))
     null = F.lit(null_text)
     return split.withColumns(
         {name: F.nullif(F.get("record", index), null) for index, name in enumerate(names)}

@@ -8,32 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.functions.json_text import (
-    mark_strings,
-    marked_type,
-    parse_enclosed,
-    sole_object,
-    unmark,
-)
+from forecourt.functions.json_text import Kind, kind_of, mark_strings, parse_enclosed, sole_object
 from forecourt.functions.text import clean
-from forecourt.operators.standardize import standardize
+from forecourt.operators.standardize import computed_once, standardize
 from forecourt.schemas import AD_FIELDS, TEXT, Field, schema_of
-from forecourt.sources.lines import with_parsed
 from forecourt.sources.tables import replacing
 
 # The JSON types that each inferred type can hold, narrowest first. Any other mix is text.
 _HOLDS = {
-    "long": ("long",),
-    "double": ("long", "double"),
-    "boolean": ("boolean",),
-    "array": ("array",),
-    "struct": ("struct",),
+    "long": Kind.INTEGER,
+    "double": Kind.INTEGER | Kind.OTHER_NUMBER,
+    "boolean": Kind.BOOLEAN,
+    "array": Kind.ARRAY,
+    "struct": Kind.OBJECT,
 }
 
 
 def parse_objects(lines: DataFrame, shape: T.StructType | T.MapType) -> DataFrame:
     """Add `record`: the column `line` parsed to `shape`, null unless it is one JSON object."""
-    enclosed = with_parsed(lines, "record", parse_enclosed(F.col("line"), shape))
+    enclosed = computed_once(lines, "record", parse_enclosed(F.col("line"), shape))
     return enclosed.withColumn("record", sole_object(F.col("record")))
 
 
@@ -67,16 +60,16 @@ def infer_fields(lines: DataFrame, *extras: Column) -> DataFrame:
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
     values = (
         parse_objects(marked, T.MapType(TEXT, TEXT))
-        .select("*", F.inline(F.when(has_repeats, last_of_each).otherwise(entries)))
-        .withColumn("type", marked_type(F.col("value")))
+        .withColumn("record", F.when(has_repeats, last_of_each).otherwise(entries))
+        .select("*", F.inline_outer("record"))
+        .dropna(subset="key")
     )
-    fitting = [
-        F.when(F.every(F.col("type").isin(*held)), inferred) for inferred, held in _HOLDS.items()
-    ]
-    return values.groupBy(unmark(F.col("key")).alias("field")).agg(
+    kinds = F.bit_or(kind_of(F.col("value")))
+    fitting = [F.when(kinds.bitwiseAND(~held.value) == 0, name) for name, held in _HOLDS.items()]
+    return values.groupBy(F.col("key").alias("field")).agg(
         F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
         F.count("*").alias("lines"),
-        F.count_if(F.isnull("type")).alias("null_values"),
+        F.count_if(F.isnull("value")).alias("null_values"),
         *extras,
     )
 

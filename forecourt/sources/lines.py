@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.session import shuffle_partitions
+from forecourt.sources.tables import file_stream
 
 LARGE_GZIP_BYTES = 16 * 1024 * 1024
 
@@ -33,17 +34,4 @@ def stream_lines(
     files_per_batch: int | None = None,
     large_bytes: int = LARGE_GZIP_BYTES,
 ) -> DataFrame:
-    """The lines of every file in `path`, once, however old a file is when it appears."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _spread_large_files(reader.text(path), large_bytes)
-
-
-def with_parsed(lines: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a costly column that is computed once per row.
-
-    Spark copies an ordinary expression into every filter on it. It cannot move a filter past
-    the generator that makes the column.
-    """
-    return lines.withColumn(name, F.explode(F.array(parsed)))
+    return _spread_large_files(file_stream(spark, files_per_batch).text(path), large_bytes)

@@ -14,12 +14,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt import files
+from forecourt.operators.dedup import keep_latest
 from forecourt.operators.skew import fits_broadcast
 from forecourt.schemas import LONG, Field, schema_of
 from forecourt.scratch import Measured, measure, scratch_scope
@@ -42,6 +44,13 @@ class Table:
     name: str
     fields: Sequence[Field]
     merge: Callable[[DataFrame], DataFrame] | None = None
+    upsert_key: str | None = None
+
+    @classmethod
+    def upserted(cls, name: str, fields: Sequence[Field], key: str) -> Table:
+        """A table in which a later batch replaces the rows that have the same `key`."""
+        last_written = partial(keep_latest, keys=[key], version=[WRITTEN_IN.name])
+        return cls(name, (*fields, WRITTEN_IN), last_written, key)
 
     @property
     def schema(self) -> T.StructType:
@@ -109,7 +118,7 @@ class Store:
         return f"{self.path}/{'_folded/' if folded else ''}{table.name}/batch={number}"
 
     def _live_folders(self, table: Table, after: int = -1) -> list[str]:
-        """The fewest folders that hold all committed batches later than `after`."""
+        """The fewest folders that hold all committed batches later than `after`, newest first."""
         folders = []
         number = self.last_batch()
         while number > after:
@@ -127,8 +136,15 @@ class Store:
         return self.spark.read.schema(table.schema).parquet(*folders)
 
     def _merged(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(table, folders)
-        return table.merge(rows) if len(folders) > 1 else rows
+        if len(folders) < 2:
+            return self._scan(table, folders)
+        if table.upsert_key is None:
+            return table.merge(self._scan(table, folders))
+        # The oldest folder holds most rows, and is not shuffled while the changed keys are few.
+        *later, oldest = folders
+        changes = self._scan(table, later)
+        unchanged = self._scan(table, [oldest]).join(changes, table.upsert_key, "anti")
+        return (table.merge(changes) if len(later) > 1 else changes).unionByName(unchanged)
 
     def _including(self, table: Table, number: int, after: int = -1) -> DataFrame:
         pending = self._existing([self._folder(table, number)])

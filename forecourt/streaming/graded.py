@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from forecourt.cars import DEALS, MODEL, SEARCH_FILTERS, is_recommendable, latest_messages, points
 from forecourt.functions.json_text import json_record
 from forecourt.functions.values import utc_day
-from forecourt.operators.dedup import keep_first
-from forecourt.operators.matching import cheapest_matches
+from forecourt.operators.dedup import keep_any, keep_first
+from forecourt.operators.matching import best_match
 from forecourt.operators.scoring import grade
 from forecourt.plans.baselines import model_baseline
 from forecourt.schemas import (
@@ -27,6 +27,7 @@ from forecourt.schemas import (
     ad_fields,
 )
 from forecourt.scratch import materialize, measure, scratch_path
+from forecourt.session import shuffle_partitions
 from forecourt.sources.store import Batch, Table
 from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming.job import StreamJob, within_span
@@ -84,7 +85,7 @@ class InsightOutbox(GradingJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         seen = within_span(self.store.scan(self.SEEN), rows, "queued_at")
-        fresh = materialize(rows.distinct().join(seen, "message_id", "anti"))
+        fresh = materialize(keep_any(rows, "message_id").join(seen, "message_id", "anti"))
         graded = self.graded(fresh.dropna(subset="unique_id"))
         payload = json_record(INSIGHT_COLUMNS, RECORD_NAMES)
         batch.write(self.OUTBOX, graded.withColumn("payload", payload))
@@ -123,7 +124,8 @@ class SearchAlerts(GradingJob):
 
     def __init__(self, spark: SparkSession, path: str, baseline: DataFrame, searches: DataFrame):
         super().__init__(spark, path, baseline)
-        self._searches = searches
+        # Searches are compact but fan out by day, so their files alone would give too few tasks.
+        self._searches = searches.repartition(shuffle_partitions(spark), "search_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = utc_day(F.col("queued_at")).alias("alert_day")
@@ -132,10 +134,10 @@ class SearchAlerts(GradingJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         offers = self.graded(rows).where(is_recommendable()).drop("mileage", "year")
-        matches = cheapest_matches(
-            self._searches, offers, SEARCH_FILTERS, ["alert_day", "deal"], "message_id", limit=1
+        alerts = best_match(
+            self._searches, offers, SEARCH_FILTERS, ["alert_day"], points(), tie_break="message_id"
         )
-        batch.write(self.ALERTS, _best_of_day(matches))
+        batch.write(self.ALERTS, alerts)
 
     def alerts(self) -> DataFrame:
         return self.store.read(self.ALERTS).drop("message_id")

@@ -17,7 +17,7 @@ from forecourt.operators.timeline import (
     lasting_spans,
     version_spans,
 )
-from forecourt.plans.updates import MODEL_TOTALS, last_written, means_of
+from forecourt.plans.updates import MODEL_TOTALS, means_of
 from forecourt.schemas import DATE, GRADING_COLUMNS, Field
 from forecourt.scratch import materialize, measure, scratch_path
 from forecourt.sources.store import WRITTEN_IN, Batch, Table
@@ -47,7 +47,7 @@ class RegradeNotifier(StreamJob):
     notices of past days never change.
     """
 
-    GRADES = Table("grades", (Field("unique_id"), Field("deal"), WRITTEN_IN), last_written)
+    GRADES = Table.upserted("grades", (Field("unique_id"), Field("deal")), "unique_id")
     NOTICES = Table(
         "notices",
         (Field("notice_day", DATE), *map(Field, ("unique_id", "old_deal", "new_deal")), WRITTEN_IN),
