@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 _FIELD = r"(?s)\G((?:[^,\\]++|\\.)*+),"
 _WHOLE_ESCAPES = r"(?s)\A(?:[^\\]++|\\.)*+\z"
+
+# What follows the backslash, and the character it stands for. The backslash itself goes first.
 _LINE_BREAKS = {"n": "\n", "r": "\r"}
+_ESCAPES = {"\\": "\\", ",": ",", "\ufeff": "\ufeff", **_LINE_BREAKS}
 
 
 def escape(text: Column) -> Column:
@@ -20,10 +23,9 @@ def escape(text: Column) -> Column:
 
     A byte order mark is protected too, since readers drop one that starts a file.
     """
-    escaped = F.regexp_replace(text, r"[,\\\x{FEFF}]", r"\\$0")
-    for letter, line_break in _LINE_BREAKS.items():
-        escaped = F.replace(escaped, F.lit(line_break), F.lit("\\" + letter))
-    return escaped
+    for spelling, character in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit("\\" + spelling))
+    return text
 
 
 def join_fields(fields: Iterable[Column]) -> Column:

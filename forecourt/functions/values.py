@@ -26,6 +26,11 @@ def known(name: str) -> Column:
     return F.when(value != 0, value)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """`value` moved into a range; unlike with `least` and `greatest`, null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def convert(text: Column, target: T.DataType) -> Column:
     """`text` as a value of type `target`; null if it is misspelled, out of range or infinite."""
     if target == TEXT:

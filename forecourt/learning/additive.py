@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.values import clamp
 from forecourt.operators.skew import join_lookup
 from forecourt.scratch import Measured, measure
 from forecourt.sources.tables import write_measured, write_table
@@ -41,16 +42,15 @@ class AdditiveModel:
     def fit(cls, rows: DataFrame, target: str, terms: Sequence[Term], path: str) -> AdditiveModel:
         """Learn from the rows that have a `target`, one scan per term, and store it in `path`."""
         rows = rows.dropna(subset=target)
-        summary = rows.agg(
-            F.coalesce(F.avg(target), F.lit(0.0)).alias("intercept"), F.lit(len(terms)).alias("terms")
-        )
+        mean = F.coalesce(F.avg(target), F.lit(0.0))
+        summary = rows.agg(mean.alias("intercept"), F.lit(len(terms)).alias("terms"))
         intercept = write_table(summary, f"{path}/summary").first().intercept
 
         effects = []
         fitted = rows.withColumn("_estimate", F.lit(intercept))
         error = F.col(target) - F.col("_estimate")
         for number, term in enumerate(terms):
-            clipped = F.least(F.greatest(error, F.lit(-term.clip)), F.lit(term.clip))
+            clipped = clamp(error, -term.clip, term.clip)
             effect = (F.sum(clipped) / (F.count("*") + _PRIOR_ROWS)).alias("effect")
             table = fitted.groupBy(*term.keys).agg(effect)
             effects.append(write_measured(table, f"{path}/term-{number}"))

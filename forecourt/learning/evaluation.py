@@ -32,7 +32,8 @@ def evaluation_ads(estimates: DataFrame, ads: DataFrame, value: Column) -> DataF
         .agg(F.avg(value).alias("group_mean"), F.count("*").alias("training_ads"))
         .where(F.col("training_ads") >= MIN_TRAINING_ADS)
     )
-    return join_lookup(estimates.where(F.col("held_out") & value.isNotNull()), groups, MODEL, "inner")
+    held_out = estimates.where(F.col("held_out") & value.isNotNull())
+    return join_lookup(held_out, groups, MODEL, "inner")
 
 
 def write_report(tested: DataFrame, path: str, **measures: Column) -> None:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.cars import DEALS, METRICS, MODEL, current_ads, is_highly_graded
-from forecourt.functions.values import known
+from forecourt.functions.values import clamp, known
 from forecourt.learning.additive import AdditiveModel, Term
 from forecourt.learning.evaluation import evaluation_ads, is_held_out, write_report
 from forecourt.learning.features import (
@@ -46,8 +47,7 @@ _SMALLEST_DEVIATION = 0.1
 _DEVIATIONS_BETWEEN_QUARTILES = 1.349
 
 
-def with_price_features(ads: DataFrame) -> DataFrame:
-    """Add the derived columns that `PRICE_TERMS` name."""
+def _with_features(ads: DataFrame) -> DataFrame:
     built = plausible_year()
     return ads.withColumns(
         {
@@ -59,22 +59,33 @@ def with_price_features(ads: DataFrame) -> DataFrame:
     )
 
 
-def fit_price_model(ads: DataFrame, path: str) -> AdditiveModel:
-    """Learn from the priced ones among `ads`, which have the price features."""
-    rows = ads.withColumn("log_price", F.log(positive_price()))
-    return AdditiveModel.fit(rows, "log_price", PRICE_TERMS, path)
+@dataclass(frozen=True)
+class PriceModel:
+    """What a car should cost, by its make, model, year, mileage, fuel and transmission."""
 
+    log_price: AdditiveModel
 
-def with_fair_price(ads: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add `fair_price`, which is always finite and above 0."""
-    bounded = F.least(F.greatest("fair_price", F.lit(-_LARGEST_EXPONENT)), F.lit(_LARGEST_EXPONENT))
-    return model.predict(ads, "fair_price").withColumn("fair_price", F.exp(bounded))
+    @classmethod
+    def fit(cls, ads: DataFrame, path: str) -> PriceModel:
+        """Learn from the ads that have a price above 0, and store the model in `path`."""
+        rows = _with_features(ads).withColumn("log_price", F.log(positive_price()))
+        return cls(AdditiveModel.fit(rows, "log_price", PRICE_TERMS, path))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PriceModel:
+        return cls(AdditiveModel.load(spark, path))
 
-def _ads_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    def predict(self, ads: DataFrame) -> DataFrame:
+        """Add `fair_price`, which is always finite and above 0."""
+        estimated = self.log_price.predict(_with_features(ads), "log_price")
+        exponent = clamp(F.col("log_price"), -_LARGEST_EXPONENT, _LARGEST_EXPONENT)
+        return estimated.select(*ads.columns, F.exp(exponent).alias("fair_price"))
+
+
+def _stored_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["record_id", *GRADING_COLUMNS, "fuel", "transmission"]
     ads = current_ads(read_table(spark, data_dir, "raw_ads"), columns)
-    return materialize(with_price_features(ads).withColumn("held_out", is_held_out()))
+    return materialize(ads.withColumn("held_out", is_held_out()))
 
 
 def depreciation_by_model(spark: SparkSession, data_dir: str, min_ads: int = 20) -> DataFrame:
@@ -104,12 +115,10 @@ def fair_price_estimates(
     """
     path = output_dir or scratch_path(spark, "fair-price")
     with scratch_scope(spark):
-        ads = _ads_with_features(spark, data_dir)
-        model = fit_price_model(ads.where(~F.col("held_out")), f"{path}/model")
-        priced = with_fair_price(ads, model)
-        estimates = write_table(
-            priced.select("unique_id", *MODEL, "price", "held_out", "fair_price"), f"{path}/estimates"
-        )
+        ads = _stored_ads(spark, data_dir)
+        model = PriceModel.fit(ads.where(~F.col("held_out")), f"{path}/model")
+        priced = model.predict(ads).select("unique_id", *MODEL, "price", "held_out", "fair_price")
+        estimates = write_table(priced, f"{path}/estimates")
 
         def median_error(guess: str) -> Column:
             return F.percentile_approx(F.abs(F.col(guess) / F.col("price") - 1), 0.5)
@@ -135,10 +144,11 @@ def suspicious_bargains(
     """
     path = output_dir or scratch_path(spark, "bargains")
     with scratch_scope(spark):
-        ads = _ads_with_features(spark, data_dir)
+        ads = _stored_ads(spark, data_dir)
         ratio = F.col("price_ratio")
         priced = materialize(
-            with_fair_price(ads, fit_price_model(ads, f"{path}/model"))
+            PriceModel.fit(ads, f"{path}/model")
+            .predict(ads)
             .select(*GRADING_COLUMNS, "fair_price")
             .withColumn("price_ratio", known("price") / F.col("fair_price"))
         )

@@ -25,8 +25,8 @@ _PRIOR_ROWS = 5
 
 
 def _with_cues(rows: DataFrame, text: str) -> DataFrame:
-    """One row for each `cue` of a text. All texts start with the empty cue, the last resort."""
-    found = F.concat(F.array(F.lit("")), words(F.col(text)))
+    """One row for each `cue` of a text. Even a null has the empty cue, the last resort."""
+    found = F.concat(F.array(F.lit("")), words(F.coalesce(text, F.lit(""))))
     pair = F.concat("_word", F.lit(" "), F.get("_words", F.col("_at") + 1))
     return (
         computed_once(rows, "_words", found)
@@ -62,16 +62,16 @@ def model_from_title(
 ) -> DataFrame:
     """Predict make and model for every current ad that has a headline.
 
-    `output_dir` gets the `rules`, the `predictions`, and a `report` of the accuracy on held-out ads.
+    `output_dir` gets the `rules`, the `predictions`, and a `report` of the held-out accuracy.
     """
     path = output_dir or scratch_path(spark, "titles")
     raw = read_table(spark, data_dir, "raw_ads")
     with scratch_scope(spark):
         ads = materialize(
-            current_ads(raw, raw.columns).select(
-                "unique_id", *MODEL, "title_chunk", is_held_out().alias("held_out")
-            )
-        ).dropna(subset="title_chunk")
+            current_ads(raw, raw.columns)
+            .dropna(subset="title_chunk")
+            .select("unique_id", *MODEL, "title_chunk", is_held_out().alias("held_out"))
+        )
         training = ads.where(~F.col("held_out")).dropna(subset=MODEL)
         rules = write_measured(learn_rules(training, "title_chunk", MODEL), f"{path}/rules")
         predictions = write_table(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.cars import MODEL, PLAUSIBLE_YEARS, current_ads
+from forecourt.functions.values import clamp
 from forecourt.learning.additive import AdditiveModel, Term
 from forecourt.learning.evaluation import evaluation_ads, is_held_out, write_report
 from forecourt.learning.features import mileage_band, plausible_year, positive_price
@@ -27,43 +30,63 @@ _LOG_PRICE_PER_BAND = 0.25
 _PRICE_BANDS = (-12, 8)
 
 
-def _with_price_band(ads: DataFrame, path: str) -> DataFrame:
-    ads = ads.withColumn("log_price", F.log(positive_price()))
-    usual = AdditiveModel.fit(ads, "log_price", AGELESS_PRICE_TERMS, path).predict(ads, "usual")
+def _with_features(ads: DataFrame) -> DataFrame:
+    return ads.withColumns(
+        {
+            "built": plausible_year(),
+            "mileage_band": mileage_band(),
+            "has_mileage": mileage_band().isNotNull(),
+            "log_price": F.log(positive_price()),
+        }
+    )
+
+
+def _with_price_band(rows: DataFrame, ageless_price: AdditiveModel) -> DataFrame:
     band = F.floor((F.col("log_price") - F.col("usual")) / _LOG_PRICE_PER_BAND)
-    lowest, highest = _PRICE_BANDS
-    bounded = F.when(band < lowest, lowest).when(band > highest, highest).otherwise(band)
-    return usual.withColumn("price_band", bounded).drop("log_price", "usual")
+    return ageless_price.predict(rows, "usual").withColumn("price_band", clamp(band, *_PRICE_BANDS))
+
+
+@dataclass(frozen=True)
+class YearModel:
+    """When a car was built, by its mileage, its model and how cheap it is for these."""
+
+    ageless_price: AdditiveModel
+    built: AdditiveModel
+
+    @classmethod
+    def fit(cls, ads: DataFrame, path: str) -> YearModel:
+        """Learn from the ads that have a plausible year, and store the model in `path`."""
+        rows = _with_features(ads)
+        price = AdditiveModel.fit(rows, "log_price", AGELESS_PRICE_TERMS, f"{path}/price")
+        banded = _with_price_band(rows, price)
+        return cls(price, AdditiveModel.fit(banded, "built", YEAR_TERMS, f"{path}/built"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> YearModel:
+        return cls(*(AdditiveModel.load(spark, f"{path}/{part}") for part in ("price", "built")))
+
+    def predict(self, ads: DataFrame) -> DataFrame:
+        """Add `estimated_year`, which is always plausible and owes nothing to the ad's `year`."""
+        banded = _with_price_band(_with_features(ads), self.ageless_price)
+        estimate = clamp(F.col("estimate"), *PLAUSIBLE_YEARS).alias("estimated_year")
+        return self.built.predict(banded, "estimate").select(*ads.columns, estimate)
 
 
 def estimate_unknown_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate every current ad's year from its mileage, its model and how cheap it is for these.
+    """Estimate every current ad's year, from a model that never saw held-out years.
 
-    `output_dir` gets the two models, the `estimates`, and a `report` of the mean absolute error
-    on held-out ads beside that of the plain mean year.
+    `output_dir` gets the `model`, the `estimates`, and a `report` of the mean absolute error on
+    held-out ads beside that of the plain mean year.
     """
     path = output_dir or scratch_path(spark, "years")
-    earliest, latest = (F.lit(float(year)) for year in PLAUSIBLE_YEARS)
-    features = {
-        "held_out": is_held_out(),
-        "year": plausible_year(),
-        "mileage_band": mileage_band(),
-        "has_mileage": mileage_band().isNotNull(),
-    }
     with scratch_scope(spark):
         ads = current_ads(read_table(spark, data_dir, "raw_ads"), ["record_id", *GRADING_COLUMNS])
-        ads = materialize(ads.withColumns(features))
-        banded = _with_price_band(ads, f"{path}/price-model")
-        training = banded.where(~F.col("held_out"))
-        model = AdditiveModel.fit(training, "year", YEAR_TERMS, f"{path}/year-model")
-        estimates = write_table(
-            model.predict(banded, "estimated_year")
-            .withColumn("estimated_year", F.least(F.greatest("estimated_year", earliest), latest))
-            .select("unique_id", *MODEL, "year", "held_out", "estimated_year"),
-            f"{path}/estimates",
-        )
+        ads = materialize(ads.withColumns({"held_out": is_held_out(), "year": plausible_year()}))
+        model = YearModel.fit(ads.where(~F.col("held_out")), f"{path}/model")
+        dated = model.predict(ads).select("unique_id", *MODEL, "year", "held_out", "estimated_year")
+        estimates = write_table(dated, f"{path}/estimates")
         write_report(
             evaluation_ads(estimates, ads, F.col("year")),
             f"{path}/report",

@@ -47,6 +47,10 @@ class Metric:
         parts = len(_GRIDS) + 1 if self.fractional else 1
         return [f"{self.name}_sum_{part}" for part in range(parts)]
 
+    def count(self) -> Column:
+        """A row's own contribution to `count_column`."""
+        return known(self.name).isNotNull().cast("int")
+
     def parts(self) -> list[Column]:
         """A row's own contribution to each of `sum_columns`."""
         rest = F.coalesce(F.col(self.name).cast("double"), F.lit(0.0))
@@ -63,6 +67,11 @@ class Metric:
         """The mean of the known values in a row of totals, null if there are none."""
         return F.try_divide(self.total(), F.col(self.count_column))
 
+    def mean_of_others(self) -> Column:
+        """Like `mean`, less its own value, for a row that carries the totals of its group."""
+        sums = (F.col(name) - own for name, own in zip(self.sum_columns, self.parts()))
+        return F.try_divide(reduce(operator.add, sums), F.col(self.count_column) - self.count())
+
 
 def total_fields(metrics: Sequence[Metric]) -> list[Field]:
     """The additive columns of a table of totals."""
@@ -81,7 +90,7 @@ def totals(metrics: Sequence[Metric], sign: Column | None = None) -> list[Column
     """The aggregates that make totals. A row whose `sign` is -1 is taken out instead of added."""
     terms = [F.lit(1)]
     for metric in metrics:
-        terms += [known(metric.name).isNotNull().cast("int"), *metric.parts()]
+        terms += [metric.count(), *metric.parts()]
     if sign is not None:
         terms = [term * sign for term in terms]
     return [F.sum(term).alias(name) for term, name in zip(terms, total_columns(metrics))]

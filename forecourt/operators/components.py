@@ -72,7 +72,8 @@ def _roots(edges: DataFrame) -> DataFrame:
         .where((F.col("degree") == 1) & (F.col("high") != F.col("low")))
         .drop("degree")
     )
-    stars = _stars(join_lookup(edges, leaves.reduced_to(leaves.frame.drop("low")), ["high"], "anti"))
+    leaf_nodes = leaves.reduced_to(leaves.frame.drop("low"))
+    stars = _stars(join_lookup(edges, leaf_nodes, ["high"], "anti"))
     inner = stars.frame.select("high", "low")
     hung = join_lookup(leaves.frame, stars.reduced_to(inner.toDF("low", "root")), ["low"])
     return inner.union(hung.select("high", F.coalesce("root", "low")))

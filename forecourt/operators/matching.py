@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import top_rows
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import join_lookup, running_total
+from forecourt.scratch import materialize
+
+
+def _under_all_filters(offers: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """Repeat every offer for each combination of filters that it satisfies."""
+    for name in filters:
+        own_and_any = F.array_distinct(F.array(F.col(name), F.lit(None)))
+        offers = offers.withColumn(name, F.explode(own_and_any))
+    return offers
 
 
 def _shortlists(
@@ -24,15 +33,15 @@ def _shortlists(
         order = [F.col("price"), F.col(tie_break)]
         return top_rows(rows, [*per, *filters], order, limit, "_place").drop("_place")
 
-    listed = cheapest(offers)
-    for name in filters:
-        own_and_any = F.array_distinct(F.array(F.col(name), F.lit(None)))
-        listed = listed.withColumn(name, F.explode(own_and_any))
-    return cheapest(listed)
+    return cheapest(_under_all_filters(cheapest(offers), filters))
+
+
+def _budget() -> Column:
+    return F.coalesce("max_price", F.lit(float("inf")))
 
 
 def _affords(price: str) -> Column:
-    return F.col(price) <= F.coalesce("max_price", F.lit(float("inf")))
+    return F.col(price) <= _budget()
 
 
 def cheapest_matches(
@@ -67,10 +76,35 @@ def best_match(
         .orderBy(F.desc("_tier"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    shortlists = _shortlists(offers.withColumn("_tier", tier), filters, [*per, "_tier"], tie_break, 1)
+    tiered = offers.withColumn("_tier", tier)
+    shortlists = _shortlists(tiered, filters, [*per, "_tier"], tie_break, limit=1)
     shortlists = shortlists.withColumn("_upgrade", F.min("price").over(higher_tiers))
     return (
         join_lookup(searches, shortlists, filters, "inner", null_safe=True)
         .where(_affords("price") & (F.isnull("_upgrade") | ~_affords("_upgrade")))
         .drop("_tier", "_upgrade")
     )
+
+
+def count_matches(searches: DataFrame, offers: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """Every search with the number of its `matches`.
+
+    Searches are sorted in among the counted prices of their filters, each behind the prices that
+    it affords, and read the running total there.
+    """
+    counted = offers.groupBy(*filters, "price").agg(F.count("*").alias("_offers"))
+    prices = (
+        _under_all_filters(counted, filters)
+        .groupBy(*filters, "price")
+        .agg(F.sum("_offers").alias("_offers"))
+    )
+    caps = searches.withColumns({"price": _budget(), "_offers": F.lit(0)})
+    is_search = F.col("_offers") == 0
+    ladder = prices.unionByName(caps, allowMissingColumns=True).withColumn(
+        "_rung", F.struct("price", is_search.alias("is_search"))
+    )
+    return (
+        running_total(materialize(ladder, "ladder"), filters, "_rung", "_offers")
+        .where(is_search)
+        .select(*searches.columns, F.col("running").alias("matches"))
+    )

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -53,15 +51,12 @@ def with_peer_mean(
     before_first = along.rangeBetween(Window.unboundedPreceding, -long.reach - 1)
     nearby = {
         name: F.sum(name).over(up_to_last) - F.coalesce(F.sum(name).over(before_first), F.lit(0))
-        for name in ["ads", *metric.sum_columns]
+        for name in [metric.count_column, *metric.sum_columns]
     }
     at_home = (F.col("_lane") == lane) & (F.col("_band") == F.floor(position / width))
     around = spread.withColumns(nearby).where(at_home).select(*point, *nearby)
-
-    peers = F.col("ads") - 1
-    without_own = (F.col(name) - own for name, own in zip(metric.sum_columns, metric.parts()))
     return join_lookup(rows, around, point, "inner").select(
         *rows.columns,
-        peers.alias("peers"),
-        F.try_divide(reduce(operator.add, without_own), peers).alias("peer_mean"),
+        (F.col(metric.count_column) - 1).alias("peers"),
+        metric.mean_of_others().alias("peer_mean"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.values import known
 from forecourt.operators.baseline import Metric, baseline
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import join_long_tail
 from forecourt.scratch import Measured, materialize
 
 
@@ -121,7 +121,7 @@ def with_means(
     if means is None:
         rows = materialize(rows)
         means = baseline(rows, card.group, card.metrics)
-    return join_lookup(rows, means, card.group)
+    return join_long_tail(rows, means, card.group)
 
 
 def score(rows: DataFrame, card: Scorecard, means: DataFrame | Measured | None = None) -> DataFrame:

@@ -63,16 +63,16 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     row order. Here that is under an eighth of `share`, and the cut lies midway between the two
     limits. The tasks' sketches are merged in two steps so that no task receives them all.
     """
-    tracked = math.ceil(28 / share)
+    tracked = F.lit(math.ceil(28 / share))
     merged = (
         rows.withColumn("_lane", F.spark_partition_id() % _MERGING_TASKS)
         .groupBy("_lane")
         .agg(
-            F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked)).alias("sketch"),
+            F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"),
             F.count("*").alias("rows"),
         )
         .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("rows").alias("rows"),
         )
     )

@@ -21,23 +21,25 @@ _HOT_KEYS_PER_PARTITION = 2
 _PIECES_PER_TASK = 8
 
 
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_size` of the keys met in a thin probe, which decides where rows go, never whether."""
+    rate = min(1.0, _PROBES_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
+    probe = rows.select(*keys).sample(fraction=rate, seed=0)
+    return probe.groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hashes of the keys too large for one task, each with the `_pieces` it needs.
 
-    Sizes are estimated from a thin probe, which only decides where rows are processed, never
-    whether. The list is bounded by the number of partitions and so safe to broadcast: a key
-    that it has no room for holds less than one partition's fair share. None if no key is hot.
+    The list is bounded by the number of partitions and so safe to broadcast: a key that it has
+    no room for holds less than one partition's fair share. None if no key is hot.
     """
     spark = rows.sparkSession
     limit, partitions = hot_key_rows(spark), shuffle_partitions(spark)
-    rate = min(1.0, _PROBES_PER_HOT_KEY / limit)
     largest = (
-        rows.select(*keys)
-        .sample(fraction=rate, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg((F.count("*") / rate).alias("size"))
-        .where(F.col("size") > limit)
-        .orderBy(F.desc("size"))
+        _estimated_sizes(rows.select(F.xxhash64(*keys).alias("_key_hash")), ["_key_hash"])
+        .where(F.col("_size") > limit)
+        .orderBy(F.desc("_size"))
         .take(_HOT_KEYS_PER_PARTITION * partitions)
     )
     if not largest:
@@ -77,9 +79,9 @@ def join_lookup(
     """Join many `rows` to a `lookup` that has few rows per key but may have many keys.
 
     The lookup is measured. Within `spark.sql.autoBroadcastJoinThreshold` it is broadcast and
-    `rows` stay where they are. Beyond it the join shuffles: the rows of a hot key are salted by
-    a hash of their content, which is the same when a task is retried, and that key's lookup
-    rows are repeated for each salt. `rows` are then read twice, so they should be a cheap scan.
+    `rows` stay where they are. Beyond it the join shuffles: the rows of a hot key are salted,
+    and that key's lookup rows are repeated for each salt. `rows` are then read twice, so they
+    should be a cheap scan.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how}")
@@ -93,7 +95,8 @@ def join_lookup(
     hot = hot_keys(rows, keys)
     if hot is not None:
         pieces = F.col("_pieces")
-        salt = F.pmod(F.xxhash64(*rows.columns), pieces).cast("int")
+        # The partition spreads exact copies. Unlike a random salt, both survive a task's retry.
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces).cast("int")
         every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
         rows = _with_pieces(rows, keys, hot).withColumn("_salt", salt).drop("_pieces")
         other = _with_pieces(other, keys, hot).withColumn("_salt", every_salt).drop("_pieces")
@@ -102,6 +105,28 @@ def join_lookup(
     return _join(rows, other.hint("merge"), keys, how, null_safe).drop("_salt")
 
 
+def join_long_tail(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
+    """A left `join_lookup` for when a few common keys hold most rows and rare keys are many.
+
+    If the lookup is too large to broadcast, its entries for the commonest keys are broadcast on
+    their own, and only the rows of the other keys are shuffled.
+    """
+    if not isinstance(lookup, Measured):
+        lookup = measure(lookup)
+    limit = broadcast_limit(rows.sparkSession)
+    if fits_broadcast(lookup) or limit <= 0:
+        return join_lookup(rows, lookup, keys)
+    # At most `room` keys can each have more than that share of the rows.
+    room = lookup.rows * limit // (2 * lookup.bytes)
+    sizes = _estimated_sizes(rows, keys)
+    commonest = sizes.where(F.col("_size") * room > sizes.agg(F.sum("_size")).scalar())
+    head = measure(lookup.frame.join(commonest, list(keys), "semi"))
+    if head.rows == 0 or not fits_broadcast(head):
+        return join_lookup(rows, lookup, keys)
+    rare = join_lookup(rows, head, keys, "anti")
+    return join_lookup(rows, head, keys, "inner").unionByName(join_lookup(rare, lookup, keys))
+
+
 def split_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -21,17 +21,11 @@ from forecourt.cars import (
 from forecourt.functions.text import words
 from forecourt.operators.baseline import baseline
 from forecourt.operators.dedup import top_rows
-from forecourt.operators.matching import cheapest_matches
+from forecourt.operators.matching import cheapest_matches, count_matches
 from forecourt.operators.packing import pack_json
 from forecourt.operators.scoring import grade
 from forecourt.plans.grading import graded_ads
-from forecourt.schemas import (
-    GRADING_COLUMNS,
-    SHORT_COLUMNS,
-    Field,
-    ad_fields,
-    schema_of,
-)
+from forecourt.schemas import GRADING_COLUMNS, SHORT_COLUMNS, Field, ad_fields, schema_of
 from forecourt.scratch import materialize, measure, scratch_path, scratch_scope
 from forecourt.sources.messages import MessageSink, to_messages
 from forecourt.sources.store import Store, Table
@@ -71,6 +65,11 @@ def _write_best_lists(offers: DataFrame, keys: Sequence[str], length: int, path:
     return write_table(lists, path).select(*keys, F.inline("offers"))
 
 
+def _recommendable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    graded = graded_ads(spark, data_dir, [*GRADING_COLUMNS, "region"])
+    return graded.where(is_recommendable()).select(*SEARCH_FILTERS, "unique_id", "deal", "price")
+
+
 def publish_insight_messages(
     spark: SparkSession, data_dir: str, sink: MessageSink | None = None
 ) -> DataFrame:
@@ -103,11 +102,7 @@ def mail_digests(
     path = output_dir or scratch_path(spark, "digests")
     searches = read_table(spark, data_dir, "saved_searches")
     with scratch_scope(spark):
-        candidates = (
-            graded_ads(spark, data_dir, [*GRADING_COLUMNS, "region"])
-            .where(is_recommendable())
-            .select(*SEARCH_FILTERS, "unique_id", "deal", "price")
-        )
+        candidates = _recommendable_ads(spark, data_dir)
         matches = cheapest_matches(
             searches, candidates, SEARCH_FILTERS, per=["deal"], tie_break="unique_id", limit=offers
         )
@@ -115,6 +110,13 @@ def mail_digests(
         return _write_best_lists(per_user, ["user_id"], offers, path)
 
 
+def saved_search_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the current good deals of every saved search, to spot those too narrow or too wide."""
+    searches = read_table(spark, data_dir, "saved_searches")
+    reach = count_matches(searches, _recommendable_ads(spark, data_dir), SEARCH_FILTERS)
+    return reach.select("search_id", "user_id", F.col("matches").alias("deals"))
+
+
 def insights_search_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

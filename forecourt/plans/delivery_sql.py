@@ -29,3 +29,8 @@ INSIGHTS_SEARCH_INDEX = rf"""
         count(DISTINCT unique_id) FILTER (deal = 'Good') AS good_ads
     FROM (SELECT *, unnest(regexp_extract_all(lower(text), '[\pL\pM\pN]+')) AS term FROM texts)
     GROUP BY ALL"""
+
+SAVED_SEARCH_REACH = f"""
+    SELECT search_id, user_id, count(unique_id) AS deals
+    FROM saved_searches s LEFT JOIN {INSIGHTS} a ON {MATCHES_SEARCH}
+    GROUP BY ALL"""

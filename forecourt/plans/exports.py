@@ -31,6 +31,9 @@ class FormattedExport:
     rejects: DataFrame
     rejected_lines: int
 
+    def result(self) -> DataFrame:
+        return self.records
+
 
 def format_export(
     spark: SparkSession, csv_dir: str, output_dir: str, line_breaks: bool = False
@@ -79,6 +82,15 @@ def insights_sample_json(
         return write_sample(graded_ads(spark, data_dir), path, fraction, seed)
 
 
+def export_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine the exported lines that give no record, and so would look like removed ads."""
+    rejects = rejected(parse_csv_records(read_table(spark, data_dir, "export_lines")))
+    return write_table(
+        rejects.select("line_id", "exported_on", "reason", "bad_fields", "line"),
+        output_dir or scratch_path(spark, "export-quarantine"),
+    )
+
+
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records added, changed and removed from each full export to the next."""
     lines = read_table(spark, data_dir, "export_lines")

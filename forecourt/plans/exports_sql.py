@@ -9,18 +9,27 @@ _TYPED = ", ".join(
     for place, field in enumerate(EXPORT_FIELDS, 1)
 )
 
-_ALL_CONVERT = " AND ".join(
-    f"(fields[{place}] IS NULL) = ({field.name} IS NULL)"
+_FAILURES = ", ".join(
+    f"if(fields[{place}] IS NOT NULL AND {field.name} IS NULL, '{field.name}', NULL)"
     for place, field in enumerate(EXPORT_FIELDS, 1)
 )
 
-EXPORTED_RECORDS = rf"""(
-    SELECT line_id, exported_on, {_TYPED}
+_CHECKED_LINES = rf"""(
+    SELECT line_id, exported_on, line, {_TYPED}, concat_ws(',', {_FAILURES}) AS failures,
+        CASE WHEN len(fields) <> 16 OR NOT regexp_full_match(line, '([^\\]|\\.)*') THEN 'malformed'
+            WHEN unique_id IS NULL THEN 'missing_id'
+            WHEN failures <> '' THEN 'bad_value' END AS reason
     FROM (
         SELECT *, [nullif(regexp_replace(field, '\\(.)', '\1', 'g'), '')
             FOR field IN regexp_extract_all(line || ',', '((?:[^,\\]|\\.)*),', 1)] AS fields
-        FROM export_lines WHERE regexp_full_match(line, '([^\\]|\\.)*'))
-    WHERE len(fields) = 16 AND unique_id IS NOT NULL AND {_ALL_CONVERT})"""
+        FROM export_lines))"""
+
+EXPORTED_RECORDS = f"(SELECT * FROM {_CHECKED_LINES} WHERE reason IS NULL)"
+
+EXPORT_REJECTS = f"""
+    SELECT line_id, exported_on, reason,
+        if(reason = 'bad_value', failures, NULL) AS bad_fields, line
+    FROM {_CHECKED_LINES} WHERE reason IS NOT NULL"""
 
 _EMPTY_AS_NULL = ", ".join(
     f"nullif({field.name}, '') AS {field.name}" if field.type == TEXT else field.name

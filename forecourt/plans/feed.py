@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import is_blank
 from forecourt.functions.values import utc_day
+from forecourt.operators.dedup import keep_latest
 from forecourt.operators.skew import join_lookup
 from forecourt.operators.standardize import accepted, rejected
 from forecourt.schemas import AD_COLUMNS, AD_FIELDS, LINE_ID, LONG, Field
@@ -46,7 +47,8 @@ class StrictLoader:
         """Load the files in `lines` (line_id, file_name, line) that have no outcome yet."""
         with self.store.batch() as batch:
             if batch.number > 1:
-                lines = join_lookup(lines, self.outcomes().select("file_name"), ["file_name"], "anti")
+                judged = self.outcomes().select("file_name")
+                lines = join_lookup(lines, judged, ["file_name"], "anti")
             checked = materialize(
                 parse_records(lines).select("line_id", "file_name", "reason", *AD_COLUMNS)
             )
@@ -91,6 +93,27 @@ def feed_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of each file as rejected, superseded, or the current version of an ad.
+
+    Of two lines of an ad the later date wins, then the later delivery, then the higher line id.
+    A file without current lines no longer adds anything to the insights.
+    """
+    version = ["date", "delivered_at", "line_id"]
+    parsed = parse_records(read_table(spark, data_dir, "ad_feed"))
+    lines = materialize(parsed.select("file_name", "reason", "unique_id", *version))
+    received = lines.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.count("reason").alias("rejected")
+    )
+    surviving = keep_latest(accepted(lines), ["unique_id"], version).groupBy("file_name").count()
+    current = F.coalesce("count", F.lit(0))
+    return received.join(surviving, "file_name", "left").select(
+        *received.columns,
+        (F.col("lines") - F.col("rejected") - current).alias("superseded"),
+        current.alias("current_ads"),
+    )
+
+
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that senders use, with its type and first delivery day, to spot drift."""
     first_seen = utc_day(F.min("delivered_at")).alias("first_seen")

@@ -20,7 +20,8 @@ def converted(text: str, field: Field) -> str:
         return f"left({text}, {field.width})" if field.width else text
     kind = field.type.simpleString()
     value = f"try_cast({text} AS {kind})"
-    return f"if(regexp_full_match({text}, '{_SPELLINGS[kind]}') AND isfinite({value}), {value}, NULL)"
+    well_spelled = f"regexp_full_match({text}, '{_SPELLINGS[kind]}')"
+    return f"if({well_spelled} AND isfinite({value}), {value}, NULL)"
 
 
 def _filled(field: Field) -> str:
@@ -64,6 +65,17 @@ LOAD_FILES_ALL_OR_NOTHING = f"""
         if(bad_lines = 0, 'loaded', 'failed') AS status, if(bad_lines = 0, lines, 0) AS rows_loaded
     FROM {CHECKED_LINES} GROUP BY file_name"""
 
+FEED_RECONCILIATION = f"""
+    SELECT file_name, count(*) AS lines, count(reason) AS rejected,
+        count(*) FILTER (reason IS NULL AND place > 1) AS superseded,
+        count(*) FILTER (reason IS NULL AND place = 1) AS current_ads
+    FROM (
+        SELECT file_name, reason, row_number() OVER (
+            PARTITION BY reason, unique_id
+            ORDER BY date DESC NULLS LAST, delivered_at DESC, line_id DESC) AS place
+        FROM {CHECKED_LINES})
+    GROUP BY file_name"""
+
 FEED_SCHEMA_INFERENCE = f"""
     SELECT key AS field,
         CASE WHEN bool_and(kind IN ('BIGINT', 'UBIGINT') AND try_cast(text AS BIGINT) IS NOT NULL)

@@ -20,7 +20,7 @@ from forecourt.operators.baseline import (
 from forecourt.operators.peers import Near, with_peer_mean
 from forecourt.operators.robust import medians
 from forecourt.operators.scoring import Unknowns, grade, score
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import join_long_tail, join_lookup
 from forecourt.operators.snapshots import as_of_days, distinct_days
 from forecourt.schemas import GRADING_COLUMNS
 from forecourt.scratch import materialize, measure, scratch_path, scratch_scope
@@ -98,6 +98,21 @@ def median_baseline_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("unique_id", *shown, "deal")
 
 
+def leave_one_out_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each ad against the other ads of its model, beside its `usual_deal`.
+
+    In a small group a bargain pulls the mean towards itself, and so hides part of its lead.
+    """
+    ads = _stored_ads(spark, data_dir)
+    return (
+        join_long_tail(ads, group_totals(ads, MODEL, METRICS), MODEL)
+        .withColumns({metric.mean_column: metric.mean() for metric in METRICS})
+        .withColumn("usual_deal", DEALS.grade())
+        .withColumns({metric.mean_column: metric.mean_of_others() for metric in METRICS})
+        .select("unique_id", *DEALS.mean_columns, DEALS.grade().alias("deal"), "usual_deal")
+    )
+
+
 def comparable_ads_price(
     spark: SparkSession, data_dir: str, years: int = 1, kilometres: int = 20000
 ) -> DataFrame:

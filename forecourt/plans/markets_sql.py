@@ -59,3 +59,13 @@ COMPARABLE_ADS_PRICE = f"""
         ON a.make = b.make AND a.model = b.model AND a.unique_id <> b.unique_id
         AND abs(a.year - b.year) <= 1 AND abs(a.mileage - b.mileage) <= 20000
     GROUP BY a.unique_id, a.price"""
+
+LEAVE_ONE_OUT_DEALS = f"""
+    WITH ads AS {CURRENT_ADS},
+    compared AS (
+        SELECT * FROM ads LEFT JOIN (
+            SELECT own.unique_id, {MEANS}
+            FROM (SELECT unique_id, make, model FROM ads) own JOIN ads USING (make, model)
+            WHERE own.unique_id <> ads.unique_id GROUP BY ALL) USING (unique_id))
+    SELECT unique_id, a.avg_mileage, a.avg_price, a.avg_year, a.deal, b.deal AS usual_deal
+    FROM {graded("compared")} a JOIN {graded(with_means("ads"))} b USING (unique_id)"""

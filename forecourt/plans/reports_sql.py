@@ -48,6 +48,7 @@ GRADE_COVERAGE = f"""
     SELECT *, count(*) AS ads FROM (SELECT deal, {_STATES} FROM {INSIGHTS}) GROUP BY ALL"""
 
 DEAL_MIX_ROLLUP = f"""
-    SELECT CASE grouping(make, model) WHEN 0 THEN 'model' WHEN 1 THEN 'make' ELSE 'all' END AS level,
+    SELECT
+        CASE grouping(make, model) WHEN 0 THEN 'model' WHEN 1 THEN 'make' ELSE 'all' END AS level,
         make, model, count(*) AS ads, {_PER_GRADE}
     FROM {INSIGHTS} GROUP BY ROLLUP (make, model)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.cars import DEALS, METRICS, MODEL
@@ -75,6 +75,9 @@ class LightRun:
     sample: DataFrame
     fields: DataFrame
 
+    def result(self) -> DataFrame:
+        return self.insights
+
 
 def run_inferred_schema(
     spark: SparkSession, feed_dir: str, output_dir: str, fraction: float = 0.01, seed: int = 0
@@ -96,15 +99,16 @@ def run_inferred_schema(
 
 
 def _read_as_inferred(lines: DataFrame, fields: DataFrame) -> DataFrame:
-    """Read the fields inferred to be integers as such; convert the others value by value."""
-    wanted = [field.json_name for field in _LIGHT_FIELDS if field.type == LONG]
-    found = fields.where(F.col("field").isin(wanted) & (F.col("inferred_type") == "long"))
-    integers = {row.field for row in found.collect()}
-
-    shape, columns = [], []
-    for field in _LIGHT_FIELDS:
-        value = F.col(f"record.{field.json_name}")
-        is_typed = field.json_name in integers
-        shape.append(Field(field.json_name, LONG if is_typed else TEXT))
-        columns.append((value if is_typed else convert(value, field.type)).alias(field.name))
-    return parse_objects(lines, schema_of(shape)).dropna(subset="record").select(*columns)
+    """Take the fields inferred to be integers as such; check the others value by value."""
+    names = [field.json_name for field in _LIGHT_FIELDS]
+    found = fields.where(F.col("field").isin(names))
+    inferred = {row.field: row.inferred_type for row in found.collect()}
+
+    def typed(field: Field) -> Column:
+        text = F.col(f"record.{field.json_name}")
+        if field.type == LONG and inferred.get(field.json_name) == "long":
+            return text.cast("long")
+        return convert(text, field.type)
+
+    objects = parse_objects(lines, schema_of(map(Field, names))).dropna(subset="record")
+    return objects.select(*(typed(field).alias(field.name) for field in _LIGHT_FIELDS))

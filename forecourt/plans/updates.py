@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.cars import DEALS, METRICS, MODEL, current_ads, latest_messages
-from forecourt.operators.baseline import group_totals, means, merge_totals, total_fields
+from forecourt.operators.baseline import baseline, group_totals, means, merge_totals, total_fields
 from forecourt.operators.scoring import grade
-from forecourt.operators.upsert import accept_updates, total_changes
+from forecourt.operators.upsert import accept_updates, old, total_changes
 from forecourt.schemas import (
     AD_COLUMNS,
     AD_FIELDS,
@@ -152,7 +152,8 @@ class InsightsTable(DeliveryJob):
             .withColumnRenamed("deal", "old_deal")
             .withColumn("cause", F.lit("baseline"))
         )
-        regraded = grade(delivered.unionByName(untouched), DEALS, means_of(batch.read(MODEL_TOTALS)))
+        moved_means = means_of(batch.read(MODEL_TOTALS))
+        regraded = grade(delivered.unionByName(untouched), DEALS, moved_means)
         differs = ~F.col("deal").eqNullSafe(F.col("old_deal"))
         upserts = materialize(regraded.where(differs | (F.col("cause") != "baseline")))
         batch.write(self.ADS, upserts)
@@ -190,3 +191,25 @@ def regrade_after_updates(
     table = InsightsTable(spark, output_dir or scratch_path(spark, "insights"))
     _merge_updates(table, data_dir)
     return table.grade_changes()
+
+
+def price_drop_notices(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
+    """The stored ads whose price an update cuts by at least `min_share`, with their new grade.
+
+    The update must still name the same make and model, or else the id has passed to another car.
+    Grades rest on the baseline from before the updates.
+    """
+    columns = [*GRADING_COLUMNS, "date"]
+    stored = materialize(current_ads(read_table(spark, data_dir, "raw_ads"), columns))
+    candidates = latest_messages(read_table(spark, data_dir, "ad_updates")).select(*columns)
+    same_names = F.array(*MODEL) == F.array(*map(old, MODEL))
+    cut_share = F.try_divide(F.col("old_price") - F.col("price"), F.col("old_price"))
+    cuts = materialize(
+        accept_updates(stored, candidates, "unique_id", ["date"])
+        .where(same_names & (F.col("price") > 0) & (F.col("old_price") > 0))
+        .select(*GRADING_COLUMNS, "old_price", cut_share.alias("cut_share"))
+        .where(F.col("cut_share") >= min_share)
+    )
+    return grade(cuts, DEALS, baseline(stored, MODEL, METRICS)).select(
+        "unique_id", *MODEL, "old_price", F.col("price").alias("new_price"), "cut_share", "deal"
+    )

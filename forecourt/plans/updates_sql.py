@@ -1,6 +1,14 @@
 """What the jobs that merge deliveries return, as DuckDB SQL."""
 
-from forecourt.cars_sql import ADS, CURRENT_ADS, INSIGHTS, LATEST_MESSAGES, MEANS, graded, with_means
+from forecourt.cars_sql import (
+    ADS,
+    CURRENT_ADS,
+    INSIGHTS,
+    LATEST_MESSAGES,
+    MEANS,
+    graded,
+    with_means,
+)
 
 MERGE_AD_UPDATES = f"""
     SELECT {ADS},
@@ -23,3 +31,11 @@ REGRADE_AFTER_UPDATES = f"""
             ELSE 'baseline' END AS cause
     FROM {graded(with_means("merged"))} later LEFT JOIN {INSIGHTS} earlier USING (unique_id)
     WHERE old_deal IS DISTINCT FROM new_deal"""
+
+PRICE_DROP_NOTICES = f"""
+    SELECT unique_id, b.make, b.model, a.price AS old_price, b.price AS new_price,
+        (a.price - b.price) / a.price AS cut_share, deal
+    FROM {CURRENT_ADS} a JOIN {graded(with_means(LATEST_MESSAGES, CURRENT_ADS))} b USING (unique_id)
+    WHERE (a.date IS NULL OR b.date >= a.date)
+        AND a.make IS NOT DISTINCT FROM b.make AND a.model IS NOT DISTINCT FROM b.model
+        AND a.price > 0 AND b.price > 0 AND cut_share >= 0.05"""

@@ -13,11 +13,25 @@ _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state has an entry for every ad ever seen, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Micro-batches and repeated passes run the same plans again; let them share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Throughput matters more than pauses in a single JVM. Huge pages are only known on Linux.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -Xms1g"
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,11 +43,26 @@ def build_session(
     return builder.config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on this machine alone."""
+    sized = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", {**sized, **(settings or {})})
+
+
+def _bytes(spark: SparkSession, setting: str) -> int:
+    text = spark.conf.get(setting).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """Bytes up to which a measured table is broadcast; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -43,3 +72,8 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """The input for one bounded micro-batch: a full split of a file for every partition."""
+    return shuffle_partitions(spark) * _bytes(spark, "spark.sql.files.maxPartitionBytes")

@@ -20,7 +20,8 @@ def _spread_large_files(text: DataFrame, large_bytes: int) -> DataFrame:
     name = F.col("_metadata.file_name")
     large = name.endswith(".gz") & (F.col("_metadata.file_size") > large_bytes)
     columns = [name.alias("file_name"), F.col("value").alias("line")]
-    dealt_out = text.where(large).select(*columns).repartition(shuffle_partitions(text.sparkSession))
+    tasks = shuffle_partitions(text.sparkSession)
+    dealt_out = text.where(large).select(*columns).repartition(tasks)
     return text.where(~large).select(*columns).unionByName(dealt_out)
 
 
@@ -28,10 +29,5 @@ def read_lines(spark: SparkSession, path: str, large_bytes: int = LARGE_GZIP_BYT
     return _spread_large_files(spark.read.text(path), large_bytes)
 
 
-def stream_lines(
-    spark: SparkSession,
-    path: str,
-    files_per_batch: int | None = None,
-    large_bytes: int = LARGE_GZIP_BYTES,
-) -> DataFrame:
-    return _spread_large_files(file_stream(spark, files_per_batch).text(path), large_bytes)
+def stream_lines(spark: SparkSession, path: str, large_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
+    return _spread_large_files(file_stream(spark).text(path), large_bytes)

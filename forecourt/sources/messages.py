@@ -32,7 +32,17 @@ class MessageSink:
     @classmethod
     def kafka(cls, servers: str, topic: str) -> MessageSink:
         """Needs Spark's Kafka connector on the class path."""
-        return cls("kafka", {"kafka.bootstrap.servers": servers, "topic": topic, "subscribe": topic})
+        options = {"kafka.bootstrap.servers": servers, "topic": topic, "subscribe": topic}
+        return cls("kafka", options)
+
+    @classmethod
+    def at(cls, location: str) -> MessageSink:
+        """The topic that `kafka://SERVERS/TOPIC` names, or else a folder."""
+        scheme, _, address = location.partition("://")
+        if scheme != "kafka":
+            return cls.folder(location)
+        servers, topic = address.split("/")
+        return cls.kafka(servers, topic)
 
     def publish(self, messages: DataFrame) -> None:
         messages.write.format(self.format).options(**self.options).mode("append").save()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from forecourt import files
 from forecourt.schemas import TABLES
 from forecourt.scratch import Measured, measure
+from forecourt.session import micro_batch_bytes
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,17 +20,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every file once, oldest first, however old it is when it appears."""
+def file_stream(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
+    """A reader that takes every file once, oldest first, however old it is when it appears.
+
+    If `bounded`, a backlog is cut into micro-batches of a size that the cluster can hold, and a
+    stop loses the work of one of them at most.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)) if bounded else reader
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The input table `name` as a stream."""
-    reader = file_stream(spark, files_per_batch).schema(TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+    """The input table `name` as a stream.
+
+    Files that wait together are in no particular order. A job that depends on the order of
+    rows turns `bounded` off, takes them in one micro-batch and orders them there.
+    """
+    reader = file_stream(spark, bounded).schema(TABLES[name])
     # Only a pattern lets the file source accept a table that is one file, not a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -139,8 +139,13 @@ class SearchAlerts(GradingJob):
         )
         batch.write(self.ALERTS, alerts)
 
-    def alerts(self) -> DataFrame:
-        return self.store.read(self.ALERTS).drop("message_id")
+    def alerts(self, final_only: bool = False) -> DataFrame:
+        """The alerts so far. With `final_only`, those of the days before the latest alert's."""
+        alerts = self.store.read(self.ALERTS).drop("message_id")
+        if not final_only:
+            return alerts
+        open_day = self.store.scan(self.ALERTS).agg(F.max("alert_day")).scalar()
+        return alerts.where(F.col("alert_day") < open_day)
 
 
 def stream_live_insights(

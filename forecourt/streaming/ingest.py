@@ -63,8 +63,11 @@ class FeedLoader(StreamJob):
     def rejects(self) -> DataFrame:
         return self.store.read(self._rejects)
 
-    def reject_counts(self) -> DataFrame:
-        return self.rejects().groupBy("reason").agg(F.count("*").alias("lines"))
+    def result(self) -> DataFrame:
+        """How many `lines` have had each `outcome`: 'loaded', or a reason for rejection."""
+        loaded = self.raw().select(F.lit("loaded").alias("outcome"))
+        outcomes = loaded.union(self.rejects().select("reason"))
+        return outcomes.groupBy("outcome").agg(F.count("*").alias("lines"))
 
 
 def load_feed(

@@ -119,4 +119,4 @@ def stream_first_seen_ads(
 ) -> DataFrame:
     """Stream the updates and announce every ad at its first arrival."""
     job = FirstSeenAds(spark, output_dir or scratch_path(spark, "first-seen"))
-    return job.catch_up(stream_table(spark, data_dir, "ad_updates")).announcements()
+    return job.catch_up(stream_table(spark, data_dir, "ad_updates", bounded=False)).announcements()

@@ -7,7 +7,8 @@ STREAM_LATEST_ADS = f"SELECT message_id, {ADS} FROM {LATEST_MESSAGES}"
 
 STREAM_INSIGHTS_STORE = f"""
     SELECT {SHORT}, deal, exported_on FROM {EXPORTED_RECORDS}
-    QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY exported_on DESC, line_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY unique_id ORDER BY exported_on DESC, line_id DESC) = 1"""
 
 STREAM_FIRST_SEEN_ADS = """
     SELECT unique_id, message_id, date, make, model, price

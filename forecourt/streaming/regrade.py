@@ -64,7 +64,8 @@ class RegradeNotifier(StreamJob):
                 unnumbered = starting_ads.withColumn("message_id", F.lit(None).cast("long"))
                 ads = batch.write(COUNTED_ADS, unnumbered).frame
                 totals = batch.write(MODEL_TOTALS, group_totals(ads, MODEL, METRICS))
-                batch.write(self.GRADES, grade(ads, DEALS, totals.reduced_to(means_of(totals.frame))))
+                means = totals.reduced_to(means_of(totals.frame))
+                batch.write(self.GRADES, grade(ads, DEALS, means))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = utc_day(F.col("queued_at")).alias("day")
@@ -110,8 +111,8 @@ class RegradeNotifier(StreamJob):
         theirs are then merged.
         """
         versions = self.store.scan(COUNTED_ADS).select(*GRADING_COLUMNS)
-        suspects = baseline.wavering(versions).select("unique_id").join(changed, "unique_id", "anti")
-        return self.store.lookup(COUNTED_ADS, measure(suspects), "unique_id")
+        suspects = baseline.wavering(versions).join(changed, "unique_id", "anti")
+        return self.store.lookup(COUNTED_ADS, measure(suspects.select("unique_id")), "unique_id")
 
 
 def stream_regrade_notifications(
@@ -120,4 +121,4 @@ def stream_regrade_notifications(
     """Start from the raw ads' grades, stream the updates, and return each day's grade changes."""
     path = output_dir or scratch_path(spark, "regrade")
     job = RegradeNotifier(spark, path, current_ads(read_table(spark, data_dir, "raw_ads")))
-    return job.catch_up(stream_table(spark, data_dir, "ad_updates")).notices()
+    return job.catch_up(stream_table(spark, data_dir, "ad_updates", bounded=False)).notices()

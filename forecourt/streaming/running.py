@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.cars import MESSAGE_VERSION, METRICS, MODEL, latest_messages
@@ -37,7 +37,9 @@ class RunningBaseline(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         candidates = measure(latest_messages(rows))
         stored = self.store.lookup(COUNTED_ADS, candidates, "unique_id")
-        updates = materialize(accept_updates(stored, candidates.frame, "unique_id", MESSAGE_VERSION))
+        updates = materialize(
+            accept_updates(stored, candidates.frame, "unique_id", MESSAGE_VERSION)
+        )
         batch.write(COUNTED_ADS, updates)
         batch.write(MODEL_TOTALS, total_changes(updates, MODEL, METRICS))
 
@@ -45,6 +47,11 @@ class RunningBaseline(StreamJob):
         return means_of(self.store.read(MODEL_TOTALS))
 
 
+def _tick(counter: str, once_per: str | None = None) -> Column:
+    identity = F.col(once_per) if once_per else F.lit(None)
+    return F.struct(F.lit(counter).alias("counter"), identity.cast("string").alias("id"))
+
+
 def _add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("crawl_day").agg(*(F.sum(name).alias(name) for name in _AUDIT_COUNTS))
 
@@ -70,21 +77,14 @@ class DailyDuplicateAudit(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """One row for each `counter` that a message feeds, with the `id` that counts only once."""
-
-        def feeds(**ids: str | None):
-            values = {name: F.col(column) if column else F.lit(None) for name, column in ids.items()}
-            return F.array(
-                *(
-                    F.struct(F.lit(name).alias("counter"), value.cast("string").alias("id"))
-                    for name, value in values.items()
-                )
-            )
-
         is_late = F.unix_micros("queued_at") - F.unix_micros("crawled_at") > self._late_after
+        timely = F.array(
+            _tick("sum_ids"), _tick("messages", "message_id"), _tick("distinct_ids", "unique_id")
+        )
         counters = (
-            F.when(is_late, feeds(late_rows=None))
-            .when(F.isnull("unique_id"), feeds(without_id=None))
-            .otherwise(feeds(sum_ids=None, messages="message_id", distinct_ids="unique_id"))
+            F.when(is_late, F.array(_tick("late_rows")))
+            .when(F.isnull("unique_id"), F.array(_tick("without_id")))
+            .otherwise(timely)
         )
         day = utc_day(F.coalesce("crawled_at", "queued_at"))
         return stream.select(day.alias("crawl_day"), F.inline(counters))
