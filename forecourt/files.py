@@ -20,13 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, none if it is absent."""
-    system, target = _resolve(spark, folder)
-    if not system.exists(target):
-        return []
-    entries = system.listStatus(target)
-    return [entries[index].getPath().getName() for index in range(len(entries))]
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a single file; 0 for a folder."""
+    system, target = _resolve(spark, path)
+    return system.getFileStatus(target).getLen() if system.isFile(target) else 0
 
 
 def count_entries(spark: SparkSession, path: str) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from enum import Flag, auto
 
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
+# The last field of the envelope. Its name is random, so that no line can contain it.
+_SEAL = f"_{uuid.uuid4().hex}"
 # The opening quote of a string value whose content starts like another kind of value.
 _MISLEADING_STRING = r':[ \t\r\n]*+"(?=[-0-9tf{\[\\])'
 
@@ -36,10 +39,10 @@ def parse_enclosed(line: Column, shape: T.StructType | T.MapType) -> Column:
     envelope = (
         T.StructType()
         .add("_values", T.ArrayType(shape))
-        .add("_closed", T.BooleanType())
+        .add(_SEAL, T.BooleanType())
         .add("_error", T.StringType())
     )
-    enclosed = F.concat(F.lit('{"_values":['), line, F.lit(',null],"_closed":true}'))
+    enclosed = F.concat(F.lit('{"_values":['), line, F.lit(f',null],"{_SEAL}":true}}'))
     return F.from_json(
         enclosed, envelope, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_error"}
     )
@@ -48,7 +51,7 @@ def parse_enclosed(line: Column, shape: T.StructType | T.MapType) -> Column:
 def sole_object(envelope: Column) -> Column:
     """The parsed line if it was exactly one JSON object, else null."""
     values = envelope["_values"]
-    whole = envelope["_error"].isNull() & envelope["_closed"] & (F.size(values) == 2)
+    whole = envelope["_error"].isNull() & envelope[_SEAL] & (F.size(values) == 2)
     return F.when(whole, F.get(values, 0))
 
 

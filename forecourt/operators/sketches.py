@@ -71,6 +71,8 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # Combining fails without any sketch. Under a key, a task without rows has no result.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("rows").alias("rows"),

@@ -46,7 +46,7 @@ class StrictLoader:
     def load(self, lines: DataFrame) -> None:
         """Load the files in `lines` (line_id, file_name, line) that have no outcome yet."""
         with self.store.batch() as batch:
-            if batch.number > 1:
+            if not batch.is_first:
                 judged = self.outcomes().select("file_name")
                 lines = join_lookup(lines, judged, ["file_name"], "anti")
             checked = materialize(

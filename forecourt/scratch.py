@@ -23,7 +23,7 @@ from forecourt.files import OwnFolder
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
 
-_application_folders: dict[str, OwnFolder] = {}
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -40,11 +40,13 @@ def shared_root(spark: SparkSession) -> str:
 def _current_folder(spark: SparkSession) -> OwnFolder:
     if folder := _scope.get():
         return folder
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = OwnFolder(spark, shared_root(spark), "forecourt")
-        _application_folders[application].remove_at_exit()
-    return _application_folders[application]
+    root = shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, root, "forecourt")
+        folder.remove_at_exit()
+        _application_folders[key] = folder
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -70,27 +70,36 @@ class Store:
         self.spark = spark
         self.path = path
         self.tables = tables
-        commits = files.list_names(spark, f"{path}/_commits")
-        self._last = max((int(name) for name in commits if name.isdigit()), default=0)
+        self._last = 0
 
     def holds(self, number: int) -> bool:
         """Whether that batch is committed."""
         return files.exists(self.spark, f"{self.path}/_commits/{number}")
 
     def last_batch(self) -> int:
+        """Batches have no gaps, so doubling steps find the last without listing them all."""
         while self.holds(self._last + 1):
-            self._last += 1
+            step = 1
+            while self.holds(self._last + 2 * step):
+                step *= 2
+            self._last += step
         return self._last
 
     @contextmanager
     def batch(self, number: int | None = None) -> Iterator[Batch]:
-        """Write batch `number`, by default the next. It is committed if the block succeeds."""
+        """Write batch `number`, by default the next. It is committed if the block succeeds.
+
+        Whatever a stopped attempt had written under that number is emptied first.
+        """
         following = self.last_batch() + 1
         number = following if number is None else number
         if number != following and not (number == 0 and following == 1 and not self.holds(0)):
             raise ValueError(f"batch {number} cannot follow batch {following - 1} in {self.path}")
         with scratch_scope(self.spark):
             batch = Batch(self, number)
+            for table in self.tables:
+                if files.exists(self.spark, self._folder(table, number)):
+                    batch.write(table, empty_table(self.spark, table.schema))
             yield batch
             if _span(number) > 1:
                 self._fold(number)
@@ -167,13 +176,18 @@ class Store:
 
 @dataclass(frozen=True)
 class Batch:
-    """A batch being written. What an earlier, stopped attempt left behind is replaced."""
+    """A batch being written."""
 
     store: Store
     number: int
 
+    @property
+    def is_first(self) -> bool:
+        """Whether nothing but the starting content comes before it."""
+        return self.number == 1
+
     def write(self, table: Table, rows: DataFrame) -> Measured:
-        """Write the table's columns of `rows`, once per table, and return them as written."""
+        """Make `rows` this batch's part of the table, and return them as written."""
         stamped = rows.withColumn(WRITTEN_IN.name, F.lit(self.number).cast("long"))
         return measure(stamped.select(*table.schema.names), self.store._folder(table, self.number))
 

@@ -12,12 +12,24 @@ from pyspark.sql.streaming import DataStreamReader
 from forecourt import files
 from forecourt.schemas import TABLES
 from forecourt.scratch import Measured, measure
-from forecourt.session import micro_batch_bytes
+from forecourt.session import micro_batch_bytes, shuffle_partitions
+
+_LINE_BYTES_PER_TASK = 512 * 1024
+
+
+def _spread_lines(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out unparsed lines that came as one file, which is often a single row group."""
+    if "line" not in rows.columns:
+        return rows
+    spark = rows.sparkSession
+    tasks = min(files.file_size(spark, path) // _LINE_BYTES_PER_TASK, shuffle_partitions(spark))
+    return rows.repartition(tasks, "line_id") if tasks > 1 else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `name`, a file or folder `<name>.parquet` in `data_dir`."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return _spread_lines(spark.read.schema(TABLES[name]).parquet(path), path)
 
 
 def file_stream(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
@@ -38,7 +50,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool =
     """
     reader = file_stream(spark, bounded).schema(TABLES[name])
     # Only a pattern lets the file source accept a table that is one file, not a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread_lines(stream, f"{data_dir}/{name}.parquet")
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

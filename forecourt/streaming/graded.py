@@ -30,7 +30,7 @@ from forecourt.scratch import materialize, measure, scratch_path
 from forecourt.session import shuffle_partitions
 from forecourt.sources.store import Batch, Table
 from forecourt.sources.tables import read_table, stream_table
-from forecourt.streaming.job import StreamJob, within_span
+from forecourt.streaming.job import StreamJob, seen_in_span
 
 
 class GradingJob(StreamJob):
@@ -84,7 +84,7 @@ class InsightOutbox(GradingJob):
         return stream.select("message_id", "queued_at", *SHORT_COLUMNS)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        seen = within_span(self.store.scan(self.SEEN), rows, "queued_at")
+        seen = seen_in_span(batch, self.SEEN, rows, "queued_at")
         fresh = materialize(keep_any(rows, "message_id").join(seen, "message_id", "anti"))
         graded = self.graded(fresh.dropna(subset="unique_id"))
         payload = json_record(INSIGHT_COLUMNS, RECORD_NAMES)

@@ -61,12 +61,13 @@ class StreamJob(ABC):
         return self
 
 
-def within_span(stored: DataFrame, rows: DataFrame, time: str) -> DataFrame:
-    """The stored rows from the span of dates or timestamps that `rows` cover.
+def seen_in_span(batch: Batch, table: Table, rows: DataFrame, time: str) -> DataFrame:
+    """What earlier micro-batches wrote to `table` for the span of days or instants in `rows`.
 
     The ends are fetched first, because only constants let Parquet skip the rest of the table.
     """
-    if not stored.inputFiles():
+    stored = batch.store.scan(table)
+    if batch.is_first:
         return stored
     is_date = rows.schema[time].dataType == DATE
     number = F.unix_date(time) if is_date else F.unix_micros(time)

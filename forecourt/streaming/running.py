@@ -13,7 +13,7 @@ from forecourt.schemas import DATE, GRADING_COLUMNS, LONG, MESSAGE_ID, Field, ad
 from forecourt.scratch import materialize, measure, scratch_path
 from forecourt.sources.store import Batch, Table
 from forecourt.sources.tables import stream_table
-from forecourt.streaming.job import StreamJob, within_span
+from forecourt.streaming.job import StreamJob, seen_in_span
 
 COUNTED_ADS = Table("ads", (*ad_fields(*GRADING_COLUMNS, "date"), MESSAGE_ID), latest_messages)
 
@@ -91,7 +91,7 @@ class DailyDuplicateAudit(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         keys = self.SEEN.schema.names
-        seen = within_span(self.store.scan(self.SEEN), rows.dropna(subset="id"), "crawl_day")
+        seen = seen_in_span(batch, self.SEEN, rows.dropna(subset="id"), "crawl_day")
         fresh = materialize(rows.groupBy(*keys).count().join(seen, keys, "anti"))
         amount = F.when(F.isnull("id"), F.col("count")).otherwise(1)
         counts = {
