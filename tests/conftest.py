@@ -1,54 +1,80 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from forecourt.session import HOT_KEY_ROWS, build_session
+from forecourt import files
+from forecourt.session import HOT_KEY_ROWS, LOCAL_JVM_OPTIONS, local_session
 from tests import made_up
-from tests.helpers import settings, write_tables
+from tests.helpers import Dataset, Stops, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
+    session = local_session(
+        os.cpu_count(),
         {
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that a job that relies on the session's time zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The tables are too small for the JVM's optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def cramped(spark):
-    """Broadcast nothing and call ten rows a hot key, so small data takes the paths of large."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "10"}):
-        yield
+    """Broadcasts nothing and calls ten rows a hot key, so small data takes the paths of large."""
+    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "10"})
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample(spark):
+    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables(seed=1))
+def awkward(spark, tmp_path_factory):
+    tables = made_up.awkward_tables(seed=1)
+    return Dataset(spark, write_tables(tmp_path_factory.mktemp("awkward"), **tables))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty(spark, tmp_path_factory):
+    return Dataset(spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
+@pytest.fixture(scope="session")
+def datasets(sample, awkward, empty, cramped):
     """The sample tables, awkward and skewed ones in a cramped session, and empty ones."""
-    if request.param == "awkward":
-        request.getfixturevalue("cramped")
-    return request.getfixturevalue(f"{request.param}_dir")
+    return {"sample": sample, "awkward": awkward._replace(spark=cramped), "empty": empty}
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data(request, datasets):
+    return datasets[request.param]
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Starts a function for the parameters of every selected test of a module, on a few threads.
+
+    On small tables a job spends its time planning, which leaves all cores but one idle.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=min(6, os.cpu_count()))
+    yield lambda run: {test.name: pool.submit(run, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def stops():
+    planned = Stops(files.touch)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "touch", planned.touch)
+        yield planned

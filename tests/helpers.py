@@ -2,15 +2,23 @@
 
 import gzip
 import math
-from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from forecourt.schemas import TABLES
+from forecourt.schemas import INSIGHT_COLUMNS, TABLES
+
+
+class Dataset(NamedTuple):
+    """The first two arguments of every job."""
+
+    spark: SparkSession
+    dir: str
 
 
 def arrow_table(name, rows):
@@ -38,6 +46,20 @@ def records(result):
     return [row.asDict() for row in result.collect()]
 
 
+def by_id(result):
+    """The rows of a result by their `unique_id`, which must not repeat."""
+    rows = result if isinstance(result, list) else records(result)
+    found = {row["unique_id"]: row for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def as_json(row):
+    """A row of the insights as the JSON record that services get."""
+    record = {"carType" if name == "car_type" else name: row[name] for name in INSIGHT_COLUMNS}
+    return record | {"date": row["date"] and row["date"].isoformat()}
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -87,16 +109,30 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark, settings):
+    """Another session on the same cores, so that its settings affect no other test."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+class Stopped(Exception):
+    """Stands for the end of the process in the middle of a job."""
+
+
+class Stops:
+    """Stops the writer of a store once, just before or just after it commits a chosen batch."""
+
+    def __init__(self, touch):
+        self._touch = touch
+        self._after_commit = {}
+
+    def plan(self, store, batch, after_commit=False):
+        self._after_commit[f"{store}/_commits/{batch}"] = after_commit
+
+    def touch(self, spark, path):
+        if self._after_commit.get(path, True):
+            self._touch(spark, path)
+        if self._after_commit.pop(path, None) is not None:
+            raise Stopped(path)

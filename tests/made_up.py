@@ -39,6 +39,8 @@ ABSURD = {
     "price": [-5000.0, 950000.0, 0.25],
     "year": [4000, -2000, 1, 2147483647],
 }
+SPOILED_FIELDS = ["date", "mileage", "price", "year", "model", "uniqueId", "extra", "Make"]
+ODD_VALUES = ["n/a", "12", "12.0", 12.5, 7, 2**31, True, " \t", "2023-02-30", "🚗" * 250, [1]]
 START = datetime(2024, 2, 1, tzinfo=UTC)
 
 
@@ -76,7 +78,8 @@ def _messages(draw, ids):
     messages = []
     for number in draw.sample(range(-50, 5000), 300):
         queued = START + timedelta(hours=6 * draw.randrange(24), microseconds=-draw.randrange(2))
-        delay = timedelta(hours=draw.choice([-1, 0, 5, 48, 48, 100]), microseconds=draw.randrange(2))
+        hours = draw.choice([-1, 0, 5, 48, 48, 100])
+        delay = timedelta(hours=hours, microseconds=draw.randrange(2))
         message = {"message_id": number, "queued_at": queued, "crawled_at": queued - delay}
         missing = {name: None for name in ("crawled_at", "unique_id") if draw.random() < 0.1}
         messages.append(_ad(draw, ids) | message | missing)
@@ -87,10 +90,8 @@ def _feed_line(draw, ids):
     ad = _ad(draw, ids)
     sent = {field.json_name: ad[field.name] for field in AD_FIELDS if draw.random() < 0.95}
     if draw.random() < 0.3:
-        name = draw.choice(["date", "mileage", "price", "year", "model", "uniqueId", "extra", "Make"])
-        sent[name] = draw.choice(
-            ["n/a", "12", "12.0", 12.5, 7, 2**31, True, " \t", "2023-02-30", "\U0001f697" * 250, [1]]
-        )
+        name = draw.choice(SPOILED_FIELDS)
+        sent[name] = draw.choice(ODD_VALUES)
     line = json.dumps(sent, default=str, ensure_ascii=draw.random() < 0.5)
     if draw.random() < 0.08:
         repeated = line[:-1] + ', "price": null, "doors": 4}'
@@ -118,7 +119,8 @@ def export_line(record):
 
 def _exports(draw, ids):
     lines = [export_line(_ad(draw, ids[:30]) | {"city": "Ulm", "deal": "Bad"}) for _ in range(60)]
-    lines += ["", lines[0] + ",", lines[1] + "\\", lines[2] + ",\\", lines[3][:20], "\\n" + lines[4]]
+    lines += ["", lines[0] + ",", lines[1] + "\\", lines[2] + ",\\", lines[3][:20]]
+    lines += ["\\n" + lines[4]]
     lines += [export_line({"unique_id": "x", "year": year}) for year in ("1.0", " 1", "+1", 2**31)]
     days = [date(2023, 1, day) for day in (4, 11, 25, 31)]
     rows = [
@@ -152,3 +154,26 @@ def awkward_tables(seed):
         "export_lines": _exports(draw, ids),
         "saved_searches": _searches(draw),
     }
+
+
+def market(seed, ads=3000):
+    """Raw ads with something to learn: cars lose value with age, and headlines name the model."""
+    draw = random.Random(seed)
+    new_prices = {("Avor", "One"): 20000, ("Avor", "Grand One"): 45000, ("Belt", "308"): 30000}
+    rows = []
+    for number in range(ads):
+        make, model = draw.choice(list(new_prices))
+        age = draw.randrange(1, 20)
+        rows.append(
+            {
+                "record_id": number,
+                "unique_id": f"car-{number}",
+                "make": make,
+                "model": model,
+                "title_chunk": f"{draw.choice([make, 'Nice'])} {model} {draw.choice('!?.')}",
+                "year": 2024 - age,
+                "mileage": round(age * draw.uniform(11000, 15000)),
+                "price": round(new_prices[make, model] * 0.88**age * draw.uniform(0.9, 1.1), 2),
+            }
+        )
+    return rows
