@@ -27,6 +27,7 @@ MILEAGE = Metric("mileage")
 PRICE = Metric("price", fractional=True)
 YEAR = Metric("year")
 METRICS = (MILEAGE, PRICE, YEAR)
+GRADED_VALUES = (*MODEL, *(metric.name for metric in METRICS))
 
 # The grades for 0 to 3 points, the gaps that earn a point, and the stand-ins for unknowns.
 GRADES = ("Bad", "Average", "Interesting", "Good")

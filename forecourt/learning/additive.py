@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.values import clamp
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import join_long_tail, rescannable
 from forecourt.scratch import Measured, measure
 from forecourt.sources.tables import write_measured, write_table
 
@@ -41,7 +41,8 @@ class AdditiveModel:
     @classmethod
     def fit(cls, rows: DataFrame, target: str, terms: Sequence[Term], path: str) -> AdditiveModel:
         """Learn from the rows that have a `target`, one scan per term, and store it in `path`."""
-        rows = rows.dropna(subset=target)
+        features = dict.fromkeys(key for term in terms for key in term.keys)
+        rows = rows.select(target, *features).dropna(subset=target)
         mean = F.coalesce(F.avg(target), F.lit(0.0))
         summary = rows.agg(mean.alias("intercept"), F.lit(len(terms)).alias("terms"))
         intercept = write_table(summary, f"{path}/summary").first().intercept
@@ -50,11 +51,12 @@ class AdditiveModel:
         fitted = rows.withColumn("_estimate", F.lit(intercept))
         error = F.col(target) - F.col("_estimate")
         for number, term in enumerate(terms):
+            if effects:
+                fitted = _add_effect(fitted, effects[-1], "_estimate")
             clipped = clamp(error, -term.clip, term.clip)
             effect = (F.sum(clipped) / (F.count("*") + _PRIOR_ROWS)).alias("effect")
             table = fitted.groupBy(*term.keys).agg(effect)
             effects.append(write_measured(table, f"{path}/term-{number}"))
-            fitted = _add_effect(fitted, effects[-1], "_estimate")
         return cls(intercept, effects)
 
     @classmethod
@@ -73,8 +75,9 @@ class AdditiveModel:
 
 def _add_effect(rows: DataFrame, effects: Measured, estimate: str) -> DataFrame:
     keys = [name for name in effects.frame.columns if name != "effect"]
-    return (
-        join_lookup(rows, effects, keys, null_safe=True)
+    added = (
+        join_long_tail(rows, effects, keys, null_safe=True)
         .withColumn(estimate, F.col(estimate) + F.coalesce("effect", F.lit(0.0)))
         .drop("effect")
     )
+    return rescannable(added, effects)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +44,7 @@ _INSTALMENT_SHARE = 0.06
 _SUSPICIOUS_DEVIATIONS = 4
 _SMALLEST_DEVIATION = 0.1
 _DEVIATIONS_BETWEEN_QUARTILES = 1.349
+_EVIDENCE = ("has_year", "has_mileage")
 
 
 def _with_features(ads: DataFrame) -> DataFrame:
@@ -132,47 +132,60 @@ def fair_price_estimates(
     return estimates.select("unique_id", "held_out", "fair_price")
 
 
+def _lowest_usual_ratios(priced: DataFrame) -> DataFrame:
+    """Per kind of `_EVIDENCE`, the `price_ratio` below which honest scatter is no explanation.
+
+    The limit comes from the quartiles, which the suspicious prices themselves hardly move.
+    """
+    quartiles = F.percentile_approx(F.log("price_ratio"), [0.25, 0.5, 0.75])
+    deviation = (quartiles[2] - quartiles[0]) / _DEVIATIONS_BETWEEN_QUARTILES
+    reach = _SUSPICIOUS_DEVIATIONS * F.greatest(deviation, F.lit(_SMALLEST_DEVIATION))
+    return priced.groupBy(*_EVIDENCE).agg(F.exp(quartiles[1] - reach).alias("lowest_usual_ratio"))
+
+
+def _reason_to_hold_back() -> Column:
+    ratio = F.col("price_ratio")
+    too_cheap = ratio < F.coalesce("lowest_usual_ratio", F.lit(0.0))
+    return (
+        F.when(too_cheap & (ratio < _TOKEN_SHARE), "token_price")
+        .when(too_cheap & (ratio < _INSTALMENT_SHARE), "instalment")
+        .when(too_cheap, "far_below_fair_price")
+        .when((F.col("mileage") != 0) & ~F.col("has_mileage"), "impossible_mileage")
+        .when((F.col("year") != 0) & ~F.col("has_year"), "impossible_year")
+    )
+
+
 def suspicious_bargains(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Screen the Good and Interesting ads, and mark those to hold back with a `reason`.
 
-    Both the fair price and the usual scatter of asking prices around it are learned. A price far
-    below that scatter is a 'token_price', an 'instalment' or just 'far_below_fair_price'. An
-    'impossible_mileage' or 'impossible_year' holds an ad back too; an unknown value does not.
-    `output_dir` gets the `model`, all `screened` ads, and those `released` to users.
+    Both the fair price and the usual scatter of asking prices around it are learned; the scatter
+    is wider where an ad gives no year or mileage. A price far below it is a 'token_price', an
+    'instalment' or just 'far_below_fair_price'. An 'impossible_mileage' or 'impossible_year'
+    holds an ad back too; an unknown value does not. `output_dir` gets the `model`, the learned
+    `limits`, all `screened` ads, and those `released` to users.
     """
     path = output_dir or scratch_path(spark, "bargains")
+    derived = {
+        "price_ratio": known("price") / F.col("fair_price"),
+        "has_year": plausible_year().isNotNull(),
+        "has_mileage": plausible_mileage().isNotNull(),
+    }
     with scratch_scope(spark):
         ads = _stored_ads(spark, data_dir)
-        ratio = F.col("price_ratio")
-        priced = materialize(
-            PriceModel.fit(ads, f"{path}/model")
-            .predict(ads)
-            .select(*GRADING_COLUMNS, "fair_price")
-            .withColumn("price_ratio", known("price") / F.col("fair_price"))
-        )
-        too_cheap = ratio < _lowest_usual_ratio(priced)
-        reason = (
-            F.when(too_cheap & (ratio < _TOKEN_SHARE), "token_price")
-            .when(too_cheap & (ratio < _INSTALMENT_SHARE), "instalment")
-            .when(too_cheap, "far_below_fair_price")
-            .when((F.col("mileage") != 0) & plausible_mileage().isNull(), "impossible_mileage")
-            .when((F.col("year") != 0) & plausible_year().isNull(), "impossible_year")
-        )
+        estimated = PriceModel.fit(ads, f"{path}/model").predict(ads)
+        priced = materialize(estimated.select(*GRADING_COLUMNS, "fair_price").withColumns(derived))
+        limits = write_table(_lowest_usual_ratios(priced), f"{path}/limits")
+        reason = _reason_to_hold_back()
         screened = write_table(
             grade(priced, DEALS, baseline(ads, MODEL, METRICS))
             .where(is_highly_graded())
-            .withColumns({"held_back": reason.isNotNull(), "reason": reason}),
+            # Two flags make at most four limits.
+            .join(F.broadcast(limits), list(_EVIDENCE))
+            .withColumns({"held_back": reason.isNotNull(), "reason": reason})
+            .select(*GRADING_COLUMNS, "fair_price", "price_ratio", "deal", "held_back", "reason"),
             f"{path}/screened",
         )
     write_table(screened.where(~F.col("held_back")).drop("held_back", "reason"), f"{path}/released")
     return screened
-
-
-def _lowest_usual_ratio(priced: DataFrame) -> float:
-    """The limit comes from the quartiles, which the suspicious prices themselves hardly move."""
-    quartiles = F.percentile_approx(F.log("price_ratio"), [0.25, 0.5, 0.75])
-    lower, middle, upper = priced.agg(quartiles).first()[0] or (0.0, 0.0, 0.0)
-    deviation = max((upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES, _SMALLEST_DEVIATION)
-    return math.exp(middle - _SUSPICIOUS_DEVIATIONS * deviation)

@@ -16,7 +16,7 @@ from forecourt.cars import MODEL, current_ads
 from forecourt.functions.text import words
 from forecourt.learning.evaluation import evaluation_ads, is_held_out, write_report
 from forecourt.operators.dedup import keep_first
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import join_long_tail
 from forecourt.operators.standardize import computed_once
 from forecourt.scratch import Measured, materialize, scratch_path, scratch_scope
 from forecourt.sources.tables import read_table, write_measured, write_table
@@ -53,7 +53,7 @@ def learn_rules(rows: DataFrame, text: str, labels: Sequence[str]) -> DataFrame:
 
 def apply_rules(rows: DataFrame, key: str, text: str, rules: DataFrame | Measured) -> DataFrame:
     """The rows with their most reliable rule in place of their text."""
-    matched = join_lookup(_with_cues(rows, text), rules, ["cue"])
+    matched = join_long_tail(_with_cues(rows, text), rules, ["cue"])
     return keep_first(matched, [key], [F.desc_nulls_last("reliability"), F.col("cue")])
 
 

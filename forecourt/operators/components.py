@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import join_lookup, rescannable
 from forecourt.scratch import Measured, materialize, measure
 
 
@@ -34,6 +34,7 @@ def _contract(edges: Measured) -> DataFrame:
     """
     parents = edges.frame.groupBy("high").agg(F.min("low"))
     found = join_lookup(edges.frame, edges.reduced_to(parents.toDF("high", "above_high")), ["high"])
+    found = rescannable(found, edges)
     found = join_lookup(found, edges.reduced_to(parents.toDF("low", "above_low")), ["low"])
     to_parent = F.col("low") == F.col("above_high")
     one = F.when(to_parent, F.col("high")).otherwise(F.col("above_high"))

@@ -17,11 +17,20 @@ _QUANTILE_ACCURACY = 1000
 _MERGING_TASKS = 64
 
 
+def _lane() -> Column:
+    """Groups the tasks' sketches for a first step of merging, so that no task gets them all."""
+    return F.spark_partition_id() % _MERGING_TASKS
+
+
 def key_summaries(rows: DataFrame, key: str, period: Column) -> DataFrame:
     """Per period, the exact number of keys and a HyperLogLog sketch of the distinct ones."""
-    return rows.groupBy(period.alias("period")).agg(
-        F.count(key).alias("sum_ids"),
-        F.hll_sketch_agg(F.when(F.isnotnull(key), F.xxhash64(key)), _REGISTER_BITS).alias("sketch"),
+    sketch = F.hll_sketch_agg(F.when(F.isnotnull(key), F.xxhash64(key)), _REGISTER_BITS)
+    return (
+        rows.withColumn("_lane", _lane())
+        .groupBy(period.alias("period"), "_lane")
+        .agg(F.count(key).alias("sum_ids"), sketch.alias("sketch"))
+        .groupBy("period")
+        .agg(F.sum("sum_ids").alias("sum_ids"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -61,11 +70,11 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
 
     A frequent-items sketch that tracks k keys is wrong by at most 3.5 / k of all rows, in any
     row order. Here that is under an eighth of `share`, and the cut lies midway between the two
-    limits. The tasks' sketches are merged in two steps so that no task receives them all.
+    limits.
     """
     tracked = F.lit(math.ceil(28 / share))
     merged = (
-        rows.withColumn("_lane", F.spark_partition_id() % _MERGING_TASKS)
+        rows.withColumn("_lane", _lane())
         .groupBy("_lane")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,26 +105,39 @@ def join_lookup(
     return _join(rows, other.hint("merge"), keys, how, null_safe).drop("_salt")
 
 
-def join_long_tail(rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
+def _common_entries(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> Measured | None:
+    """As much of a large lookup as can be broadcast, for the keys that most `rows` have."""
+    room = lookup.rows * broadcast_limit(rows.sparkSession) // (2 * lookup.bytes + 1)
+    if room <= 0:
+        return None
+    # Fewer than `room` keys can each have more than that share of the rows.
+    sizes = _estimated_sizes(rows, keys)
+    commonest = sizes.where(F.col("_size") * room > sizes.agg(F.sum("_size")).scalar())
+    entries = measure(_join(lookup.frame, commonest, keys, "semi", null_safe=True))
+    return entries if entries.rows and fits_broadcast(entries) else None
+
+
+def join_long_tail(
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
     """A left `join_lookup` for when a few common keys hold most rows and rare keys are many.
 
     If the lookup is too large to broadcast, its entries for the commonest keys are broadcast on
     their own, and only the rows of the other keys are shuffled.
     """
+    join = partial(join_lookup, keys=keys, null_safe=null_safe)
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
-    limit = broadcast_limit(rows.sparkSession)
-    if fits_broadcast(lookup) or limit <= 0:
-        return join_lookup(rows, lookup, keys)
-    # At most `room` keys can each have more than that share of the rows.
-    room = lookup.rows * limit // (2 * lookup.bytes)
-    sizes = _estimated_sizes(rows, keys)
-    commonest = sizes.where(F.col("_size") * room > sizes.agg(F.sum("_size")).scalar())
-    head = measure(lookup.frame.join(commonest, list(keys), "semi"))
-    if head.rows == 0 or not fits_broadcast(head):
-        return join_lookup(rows, lookup, keys)
-    rare = join_lookup(rows, head, keys, "anti")
-    return join_lookup(rows, head, keys, "inner").unionByName(join_lookup(rare, lookup, keys))
+    common = None if fits_broadcast(lookup) else _common_entries(rows, lookup, keys)
+    if common is None:
+        return join(rows, lookup)
+    rare_rows = join(rows, common, how="anti")
+    return join(rows, common, how="inner").unionByName(join(rare_rows, lookup))
+
+
+def rescannable(joined: DataFrame, lookup: Measured) -> DataFrame:
+    """The result of a join with `lookup`, cheap to read again: written down if it shuffles."""
+    return joined if fits_broadcast(lookup) else materialize(joined, "joined")
 
 
 def split_hot_groups(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.baseline import added_totals, group_totals, total_columns
 from forecourt.operators.scoring import Scorecard, Unknowns
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import join_long_tail, join_lookup, rescannable
 from forecourt.scratch import measure
 
 
@@ -115,9 +115,11 @@ class MovingBaseline:
         """Every `day` on which a key's grade goes from `old`, null for a new key, to `new`."""
         card = self._card
         grade = card.grade().alias("new")
-        steady = self._with_wavers(spans).where(~F.col("_wavers")).select(key, "day", grade)
+        marked = rescannable(self._with_wavers(spans), self._ranges)
+        steady = marked.where(~F.col("_wavers")).select(key, "day", grade)
+        wavering = marked.where("_wavers").select(*spans.columns)
         day_by_day = (
-            join_lookup(self.wavering(spans), self._steps, card.group, "inner")
+            join_lookup(wavering, self._steps, card.group, "inner")
             .where((F.col("_from") < F.col("until")) & (F.col("day") < F.col("_to")))
             .select(key, F.greatest("day", "_from").alias("day"), grade)
         )
@@ -137,4 +139,4 @@ class MovingBaseline:
                 != (rule.lead(Unknowns.STAND_IN, greatest) > rule.gap)
             )
         wavers = reduce(operator.or_, flips).eqNullSafe(True)
-        return join_lookup(rows, self._ranges, self._card.group).withColumn("_wavers", wavers)
+        return join_long_tail(rows, self._ranges, self._card.group).withColumn("_wavers", wavers)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.cars import METRICS, MODEL, RECORD_VERSION
+from forecourt.cars import GRADED_VALUES, MODEL, RECORD_VERSION
 from forecourt.functions.values import known
 from forecourt.operators.versions import (
     contested_rows,
@@ -15,8 +15,6 @@ from forecourt.operators.versions import (
 )
 from forecourt.sources.tables import read_table
 
-_GRADED_VALUES = (*MODEL, *(metric.name for metric in METRICS))
-
 
 def ad_version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every ad's records from the newest, by row and by distinct date."""
@@ -33,12 +31,12 @@ def ad_version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ads whose newest records disagree, so that the tie-break decides their grade."""
     raw = read_table(spark, data_dir, "raw_ads")
-    records = raw.select("unique_id", *RECORD_VERSION, *_GRADED_VALUES)
+    records = raw.select("unique_id", *RECORD_VERSION, *GRADED_VALUES)
     return (
-        contested_rows(records, "unique_id", "date", _GRADED_VALUES)
+        contested_rows(records, "unique_id", "date", GRADED_VALUES)
         .groupBy("unique_id", "date")
         .agg(
-            F.count_distinct(F.struct(*_GRADED_VALUES)).alias("variants"),
+            F.count_distinct(F.struct(*GRADED_VALUES)).alias("variants"),
             F.count_distinct("record_id").alias("records"),
             F.min(known("price")).alias("min_price"),
             F.max(known("price")).alias("max_price"),
@@ -48,7 +46,7 @@ def latest_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_fill_unknowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ad, with what its newest version lacks filled in from older ones."""
-    values = {name: F.col(name) if name in MODEL else known(name) for name in _GRADED_VALUES}
+    values = {name: F.col(name) if name in MODEL else known(name) for name in GRADED_VALUES}
     raw = read_table(spark, data_dir, "raw_ads")
     return fill_from_history(raw, "unique_id", RECORD_VERSION, values)
 

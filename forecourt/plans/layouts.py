@@ -32,7 +32,8 @@ def ads_by_date_folders(
     if dates is not None:
         undated = F.isnull("date") & F.lit(None in dates)
         records = records.where(F.col("date").isin([day for day in dates if day]) | undated)
-    stored = write_folders(records, output_dir or scratch_path(spark, "ads-by-date"), "date")
+    path = output_dir or scratch_path(spark, "ads-by-date")
+    stored = write_folders(records, path, "date", keep_others=dates is not None)
     per_date = stored.groupBy("date").agg(
         F.count("*").alias("row_count"), F.count_distinct("unique_id").alias("distinct_ids")
     )

@@ -44,12 +44,12 @@ def monthly_insights_backfill(
     """
     path = output_dir or scratch_path(spark, "snapshots")
     raw = read_table(spark, data_dir, "raw_ads").select(*GRADING_COLUMNS, *RECORD_VERSION)
-    if month_ends is None:
-        month_ends = distinct_days(raw, F.last_day("date"))
-    states = as_of_days(raw, "unique_id", RECORD_VERSION, month_ends).drop("record_id")
+    days = distinct_days(raw, F.last_day("date")) if month_ends is None else month_ends
+    states = as_of_days(raw, "unique_id", RECORD_VERSION, days).drop("record_id")
     with scratch_scope(spark):
         graded = grade(states, replace(DEALS, group=("as_of", *MODEL)))
-        return write_folders(graded.select("as_of", "unique_id", "date", "deal"), path, "as_of")
+        snapshots = graded.select("as_of", "unique_id", "date", "deal")
+        return write_folders(snapshots, path, "as_of", keep_others=month_ends is not None)
 
 
 def trailing_baseline_deals(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
@@ -85,7 +85,7 @@ def fallback_baseline_deals(spark: SparkSession, data_dir: str, min_ads: int = 1
         .withColumn("chosen", chosen)
         .select(*MODEL, "chosen.*")
     )
-    return join_lookup(ads, markets, MODEL, null_safe=True).select(
+    return join_long_tail(ads, markets, MODEL, null_safe=True).select(
         "unique_id", "baseline_level", "baseline_ads", DEALS.grade().alias("deal")
     )
 

@@ -7,18 +7,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.cars import DEALS, GRADES, METRICS, MODEL, current_ads
+from forecourt.cars import DEALS, GRADED_VALUES, GRADES, METRICS, MODEL, current_ads
 from forecourt.functions.values import known
 from forecourt.operators.baseline import group_totals, means
-from forecourt.operators.scoring import Unknowns, score
-from forecourt.plans.grading import scored_ads
-from forecourt.schemas import GRADING_COLUMNS
+from forecourt.operators.scoring import Unknowns, score, with_means
 from forecourt.scratch import materialize
 from forecourt.sources.tables import read_table
 
 SWEPT_GAPS = {"mileage": (25000, 50000, 75000), "price": (2000, 4000, 6000), "year": (2, 3, 4)}
 
 
+def _current_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the current ads are graded by. Counting them needs no ids, which are most bytes."""
+    return current_ads(read_table(spark, data_dir, "raw_ads"), GRADED_VALUES)
+
+
 def _ads_per_grade() -> list[Column]:
     """Aggregates that spread counts in `ads` over one column per `deal`."""
     return [
@@ -64,7 +67,7 @@ def scoring_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     grades = [DEALS.treating(unknowns).grade().alias(name) for name, unknowns in policies.items()]
     return (
-        scored_ads(spark, data_dir)
+        with_means(_current_values(spark, data_dir), DEALS)
         .groupBy(*grades)
         .agg(F.count("*").alias("ads"), F.count_if(known("price").isNull()).alias("unpriced_ads"))
     )
@@ -83,7 +86,7 @@ def threshold_sweep(
         lead = rule.lead(DEALS.unknowns)
         steps = (F.when(lead > gap, 1).otherwise(0) for gap in set(gaps[rule.metric.name]))
         cleared.append(sum(steps).alias(f"{rule.metric.name}_cleared"))
-    grid = _count_ads(scored_ads(spark, data_dir), *cleared)
+    grid = _count_ads(with_means(_current_values(spark, data_dir), DEALS), *cleared)
 
     scores = []
     for metric in METRICS:
@@ -103,7 +106,7 @@ def grade_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     A metric's state is 'no_value' if the ad lacks it, 'no_baseline' if the ad names no make or
     model, 'alone' if no other ad of the model has it, and else 'compared'.
     """
-    ads = materialize(current_ads(read_table(spark, data_dir, "raw_ads"), GRADING_COLUMNS))
+    ads = materialize(_current_values(spark, data_dir))
     counts = [metric.count_column for metric in METRICS]
     groups = group_totals(ads, MODEL, METRICS).select(*MODEL, *counts, *means(METRICS))
     states = [
@@ -121,7 +124,7 @@ def deal_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of grades for the whole market, per make and per model, told apart by `level`."""
     level = F.when(F.grouping("make") == 1, "all").when(F.grouping("model") == 1, "make")
     return (
-        _count_ads(scored_ads(spark, data_dir), *MODEL, "deal")
+        _count_ads(score(_current_values(spark, data_dir), DEALS), *MODEL, "deal")
         .rollup(*MODEL)
         .agg(level.otherwise("model").alias("level"), F.sum("ads").alias("ads"), *_ads_per_grade())
         .where((F.col("ads") > 0) | (F.col("level") == "all"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.cars import DEALS, METRICS, MODEL, current_ads, latest_messages
 from forecourt.operators.baseline import baseline, group_totals, means, merge_totals, total_fields
 from forecourt.operators.scoring import grade
-from forecourt.operators.upsert import accept_updates, old, total_changes
+from forecourt.operators.upsert import accept_updates, old, total_changes, unreplaced
 from forecourt.schemas import (
     AD_COLUMNS,
     AD_FIELDS,
@@ -144,21 +144,24 @@ class InsightsTable(DeliveryJob):
         updates = materialize(self._updates(messages))
         batch.write(MODEL_TOTALS, total_changes(updates, MODEL, METRICS))
 
-        cause = F.when(F.col("action") == "inserted", "new_ad").otherwise("new_version")
-        delivered = updates.select(*SHORT_COLUMNS, "old_deal", cause.alias("cause"))
-        untouched = (
-            self.insights()
-            .join(updates, "unique_id", "anti")
-            .withColumnRenamed("deal", "old_deal")
-            .withColumn("cause", F.lit("baseline"))
-        )
-        moved_means = means_of(batch.read(MODEL_TOTALS))
-        regraded = grade(delivered.unionByName(untouched), DEALS, moved_means)
+        # Stored ads are regraded where they lie, and only those whose grade moved are joined.
+        versions = self._all_versions(updates, batch.number)
+        regraded = grade(versions, DEALS, means_of(batch.read(MODEL_TOTALS)))
         differs = ~F.col("deal").eqNullSafe(F.col("old_deal"))
-        upserts = materialize(regraded.where(differs | (F.col("cause") != "baseline")))
+        touched = materialize(regraded.where(differs | (F.col("cause") != "baseline")))
+        replacements = versions.where(F.col(WRITTEN_IN.name) > 0)
+        upserts = unreplaced(touched, replacements, "unique_id", WRITTEN_IN.name)
         batch.write(self.ADS, upserts)
         batch.write(self.CHANGES, upserts.where(differs).withColumnRenamed("deal", "new_deal"))
 
+    def _all_versions(self, updates: DataFrame, number: int) -> DataFrame:
+        """Updates and stored rows, replaced ones too, with the `cause` that a change would have."""
+        stored = self.store.scan(self.ADS).withColumnRenamed("deal", "old_deal")
+        stored = stored.withColumn("cause", F.lit("baseline"))
+        cause = F.when(F.col("action") == "inserted", "new_ad").otherwise("new_version")
+        delivered = updates.withColumns({WRITTEN_IN.name: F.lit(number), "cause": cause})
+        return stored.union(delivered.select(*stored.columns))
+
 
 def _merge_updates(job: DeliveryJob, data_dir: str) -> None:
     spark = job.store.spark

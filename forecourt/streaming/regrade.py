@@ -111,8 +111,9 @@ class RegradeNotifier(StreamJob):
         theirs are then merged.
         """
         versions = self.store.scan(COUNTED_ADS).select(*GRADING_COLUMNS)
-        suspects = baseline.wavering(versions).join(changed, "unique_id", "anti")
-        return self.store.lookup(COUNTED_ADS, measure(suspects.select("unique_id")), "unique_id")
+        suspects = measure(baseline.wavering(versions).select("unique_id"))
+        unchanged = suspects.reduced_to(suspects.frame.join(changed, "unique_id", "anti"))
+        return self.store.lookup(COUNTED_ADS, unchanged, "unique_id")
 
 
 def stream_regrade_notifications(

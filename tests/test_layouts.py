@@ -8,7 +8,7 @@ from forecourt.plans.deduplication import deduplicate_ads
 from forecourt.plans.grading import deal_insights
 from forecourt.plans.layouts import ads_by_date_folders, colocated_ad_tables
 from forecourt.plans.markets import monthly_insights_backfill
-from tests.helpers import assert_same_rows, physical_plan, records
+from tests.helpers import assert_same_rows, physical_plan, records, write_tables
 
 
 def folders_changed(path, before):
@@ -30,6 +30,13 @@ def test_rewriting_some_dates_leaves_the_other_folders_untouched(awkward, tmp_pa
     assert folders_changed(tmp_path, before) == rewritten
 
 
+def test_a_full_rewrite_drops_the_dates_that_are_gone(awkward, tmp_path):
+    ads_by_date_folders(*awkward, f"{tmp_path}/ads")
+    left = write_tables(tmp_path / "tables", raw_ads=[{"record_id": 1, "unique_id": "a"}])
+    report = ads_by_date_folders(awkward.spark, left, f"{tmp_path}/ads")
+    assert list(map(tuple, report.collect())) == [(None, 1, 1, 1.0)]
+
+
 def test_redoing_a_month_replaces_only_its_snapshot(awkward, tmp_path):
     snapshots = records(monthly_insights_backfill(*awkward, str(tmp_path)))
     before = set(tmp_path.glob("*/part-*"))

@@ -99,7 +99,7 @@ def test_headlines_give_away_most_models(sample, tmp_path):
     ids=["price", "year"],
 )
 def test_estimates_of_odd_ads_are_sane_repeatable_and_owe_nothing_to_held_out_values(
-    awkward, tmp_path, job, model, name, spoiled, limits
+    awkward, cramped, tmp_path, job, model, name, spoiled, limits
 ):
     ads = run_sql(awkward.dir, f"FROM {CURRENT_ADS}")
     estimates = column(job(*awkward, f"{tmp_path}/out"), name)
@@ -109,7 +109,7 @@ def test_estimates_of_odd_ads_are_sane_repeatable_and_owe_nothing_to_held_out_va
     stored = model.load(awkward.spark, f"{tmp_path}/out/model")
     assert column(stored.predict(frame(awkward.spark, "raw_ads", ads)), name) == estimates
     changed = with_held_out_changed(awkward, tmp_path / "changed", **spoiled)
-    assert column(job(*changed), name) == pytest.approx(estimates, rel=1e-12)
+    assert column(job(cramped, changed.dir), name) == pytest.approx(estimates, rel=1e-12)
 
 
 def test_predicted_names_are_of_training_ads_and_owe_nothing_to_held_out_ones(awkward, tmp_path):

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from forecourt.cars import current_ads
 from forecourt.cars_sql import SHORT, graded, with_means
 from forecourt.plans.updates import (
     AdTable,
@@ -16,8 +17,11 @@ from forecourt.plans.updates_sql import (
     MERGE_AD_UPDATES,
     REGRADE_AFTER_UPDATES,
 )
+from forecourt.sources.tables import read_table
 from tests.helpers import Stopped, assert_same_rows, frame, run_sql
 
+REGRADED_AFRESH = f"SELECT {SHORT}, deal FROM {graded(with_means(f'({MERGE_AD_UPDATES})'))}"
+
 
 def version(number, ad, day, price):
     return {"message_id": number, "unique_id": ad, "date": date(2023, 1, day), "price": price}
@@ -54,7 +58,14 @@ def test_regraded_insights_equal_a_full_rerun_and_changes_are_told_once(awkward,
     regrade_after_updates(*awkward, str(tmp_path))
     changes = regrade_after_updates(*awkward, str(tmp_path))
     assert_same_rows(changes, run_sql(awkward.dir, REGRADE_AFTER_UPDATES))
-
-    afresh = f"SELECT {SHORT}, deal FROM {graded(with_means(f'({MERGE_AD_UPDATES})'))}"
     stored = InsightsTable(awkward.spark, str(tmp_path)).insights()
-    assert_same_rows(stored, run_sql(awkward.dir, afresh))
+    assert_same_rows(stored, run_sql(awkward.dir, REGRADED_AFRESH))
+
+
+def test_regrading_stays_right_over_several_deliveries(awkward, tmp_path):
+    table = InsightsTable(awkward.spark, str(tmp_path))
+    table.start_from(current_ads(read_table(*awkward, "raw_ads")))
+    messages = read_table(*awkward, "ad_updates")
+    for delivery in ("message_id < 2500", "message_id >= 2500"):
+        table.merge(messages.where(delivery))
+    assert_same_rows(table.insights(), run_sql(awkward.dir, REGRADED_AFRESH))
