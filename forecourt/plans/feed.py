@@ -52,7 +52,7 @@ class StrictLoader:
             checked = materialize(
                 parse_records(lines).select("line_id", "file_name", "reason", *AD_COLUMNS)
             )
-            outcomes = batch.write(self.OUTCOMES, self._outcomes_of(checked))
+            outcomes = batch.write_measured(self.OUTCOMES, self._outcomes_of(checked))
             failed = outcomes.frame.where(F.col("status") == "failed").select("file_name")
             passing = join_lookup(checked, outcomes.reduced_to(failed), ["file_name"], "anti")
             batch.write(self.RAW, passing)

@@ -99,16 +99,20 @@ def run_inferred_schema(
 
 
 def _read_as_inferred(lines: DataFrame, fields: DataFrame) -> DataFrame:
-    """Take the fields inferred to be integers as such; check the others value by value."""
-    names = [field.json_name for field in _LIGHT_FIELDS]
-    found = fields.where(F.col("field").isin(names))
-    inferred = {row.field: row.inferred_type for row in found.collect()}
+    """Parse the ad fields that the feed turned out to have; the other columns are null.
+
+    A field inferred to be of integers is taken as such. Any other is checked value by value.
+    """
+    wanted = F.col("field").isin([field.json_name for field in _LIGHT_FIELDS])
+    inferred = dict(fields.where(wanted).select("field", "inferred_type").collect())
 
     def typed(field: Field) -> Column:
+        if field.json_name not in inferred:
+            return F.lit(None).cast(field.type)
         text = F.col(f"record.{field.json_name}")
-        if field.type == LONG and inferred.get(field.json_name) == "long":
-            return text.cast("long")
+        if field.type == LONG and inferred[field.json_name] == "long":
+            return text.cast(LONG)
         return convert(text, field.type)
 
-    objects = parse_objects(lines, schema_of(map(Field, names))).dropna(subset="record")
+    objects = parse_objects(lines, schema_of(map(Field, inferred))).dropna(subset="record")
     return objects.select(*(typed(field).alias(field.name) for field in _LIGHT_FIELDS))

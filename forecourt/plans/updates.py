@@ -111,7 +111,7 @@ class BaselineTable(DeliveryJob):
         return means_of(self.store.read(MODEL_TOTALS))
 
     def _seed(self, batch: Batch, ads: DataFrame) -> None:
-        stored = batch.write(self.ADS, ads).frame
+        stored = batch.write(self.ADS, ads)
         batch.write(MODEL_TOTALS, group_totals(stored, MODEL, METRICS))
 
     def _apply(self, batch: Batch, messages: DataFrame) -> None:
@@ -137,7 +137,7 @@ class InsightsTable(DeliveryJob):
 
     def _seed(self, batch: Batch, ads: DataFrame) -> None:
         ads = materialize(ads.select(*SHORT_COLUMNS))
-        totals = batch.write(MODEL_TOTALS, group_totals(ads, MODEL, METRICS))
+        totals = batch.write_measured(MODEL_TOTALS, group_totals(ads, MODEL, METRICS))
         batch.write(self.ADS, grade(ads, DEALS, totals.reduced_to(means_of(totals.frame))))
 
     def _apply(self, batch: Batch, messages: DataFrame) -> None:

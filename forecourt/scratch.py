@@ -76,16 +76,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows", path: str | None = None) -> DataFrame:
+    """Compute `rows` now, once, into `path` or a scratch folder, and return a scan of them."""
+    path = path or scratch_path(rows.sparkSession, label)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute `rows` now, once, and return a scan of the result."""
-    return _write(rows, scratch_path(rows.sparkSession, label))
-
-
 @dataclass(frozen=True)
 class Measured:
     """A table with known upper bounds on its rows and its uncompressed bytes."""
@@ -110,6 +107,6 @@ def measure(rows: DataFrame, path: str | None = None) -> Measured:
             raise TypeError(f"cannot measure the nested column {field.name}")
     seen = Observation()
     observed = rows.observe(seen, F.count("*").alias("rows"), F.sum(variable).alias("bytes"))
-    frame = _write(observed, path or scratch_path(rows.sparkSession, "measured"))
+    frame = materialize(observed, "measured", path)
     size = seen.get
     return Measured(frame, size["rows"], size["rows"] * fixed + (size["bytes"] or 0))

@@ -24,7 +24,7 @@ from forecourt import files
 from forecourt.operators.dedup import keep_latest
 from forecourt.operators.skew import fits_broadcast
 from forecourt.schemas import LONG, Field, schema_of
-from forecourt.scratch import Measured, measure, scratch_scope
+from forecourt.scratch import Measured, materialize, measure, scratch_scope
 from forecourt.sources.tables import empty_table
 
 FOLD_EVERY = 16
@@ -123,6 +123,19 @@ class Store:
         found = self._scan(table, folders).join(keys, key, "semi")
         return table.merge(found) if len(folders) > 1 else found
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that folding has replaced. No new read uses them, so they may be deleted."""
+        folders = set()
+        for table in self._merged_tables():
+            for number in range(1, self.last_batch() + 1):
+                folders.add(self._folder(table, number))
+                folders.add(self._folder(table, number, folded=_span(number) > 1))
+            folders.difference_update(self._live_folders(table))
+        return self._existing(sorted(folders))
+
+    def _merged_tables(self) -> list[Table]:
+        return [table for table in self.tables if table.merge is not None]
+
     def _folder(self, table: Table, number: int, folded: bool = False) -> str:
         return f"{self.path}/{'_folded/' if folded else ''}{table.name}/batch={number}"
 
@@ -168,10 +181,9 @@ class Store:
         return rows.where(committed).drop("batch")
 
     def _fold(self, number: int) -> None:
-        for table in self.tables:
-            if table.merge is not None:
-                rows = self._including(table, number, after=number - _span(number))
-                rows.write.mode("overwrite").parquet(self._folder(table, number, folded=True))
+        for table in self._merged_tables():
+            rows = self._including(table, number, after=number - _span(number))
+            materialize(rows, path=self._folder(table, number, folded=True))
 
 
 @dataclass(frozen=True)
@@ -186,11 +198,18 @@ class Batch:
         """Whether nothing but the starting content comes before it."""
         return self.number == 1
 
-    def write(self, table: Table, rows: DataFrame) -> Measured:
-        """Make `rows` this batch's part of the table, and return them as written."""
-        stamped = rows.withColumn(WRITTEN_IN.name, F.lit(self.number).cast("long"))
-        return measure(stamped.select(*table.schema.names), self.store._folder(table, self.number))
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make the table's columns of `rows` this batch's part of it; returns them as written."""
+        return materialize(self._shaped(table, rows), path=self.store._folder(table, self.number))
+
+    def write_measured(self, table: Table, rows: DataFrame) -> Measured:
+        """Like `write`, for rows whose number or size is needed."""
+        return measure(self._shaped(table, rows), self.store._folder(table, self.number))
 
     def read(self, table: Table) -> DataFrame:
         """A merged table as it will stand once this batch is committed."""
         return self.store._including(table, self.number)
+
+    def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
+        stamped = rows.withColumn(WRITTEN_IN.name, F.lit(self.number).cast("long"))
+        return stamped.select(*table.schema.names)

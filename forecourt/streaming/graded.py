@@ -46,7 +46,7 @@ class GradingJob(StreamJob):
             self._baseline = measure(self.store.read(self.BASELINE))
         else:
             with self.store.batch(0) as batch:
-                self._baseline = batch.write(self.BASELINE, baseline)
+                self._baseline = batch.write_measured(self.BASELINE, baseline)
 
     def graded(self, ads: DataFrame) -> DataFrame:
         return grade(ads, DEALS, self._baseline)

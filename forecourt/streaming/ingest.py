@@ -43,16 +43,15 @@ class FeedLoader(StreamJob):
         self._raw = Table("raw", (*origin, *AD_FIELDS))
         self._rejects = Table("rejects", (*origin, *VERDICT_FIELDS, Field("line")))
         self._max_rejects = max_rejects
-        self.TABLES = (self._raw, self._rejects)
-        super().__init__(spark, path)
+        super().__init__(spark, path, tables=[self._raw, self._rejects])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return slim(parse_records(stream))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            good = batch.write(self._raw, accepted(rows)).rows
-            bad = batch.write(self._rejects, rejected(rows)).rows
+            good = batch.write_measured(self._raw, accepted(rows)).rows
+            bad = batch.write_measured(self._rejects, rejected(rows)).rows
         log.info("batch %d: %d lines accepted, %d rejected", batch.number, good, bad)
         if self._max_rejects is not None and bad > self._max_rejects:
             raise TooManyRejectsError(f"{bad} lines rejected, {self._max_rejects} allowed")

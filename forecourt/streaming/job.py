@@ -23,8 +23,8 @@ class StreamJob(ABC):
 
     TABLES: Sequence[Table]
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, self.TABLES)
+    def __init__(self, spark: SparkSession, path: str, tables: Sequence[Table] | None = None):
+        self.store = Store(spark, path, tables or self.TABLES)
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ class RegradeNotifier(StreamJob):
             with self.store.batch(0) as batch:
                 # Without a message id, a starting ad loses to any message of the same date.
                 unnumbered = starting_ads.withColumn("message_id", F.lit(None).cast("long"))
-                ads = batch.write(COUNTED_ADS, unnumbered).frame
-                totals = batch.write(MODEL_TOTALS, group_totals(ads, MODEL, METRICS))
+                ads = batch.write(COUNTED_ADS, unnumbered)
+                totals = batch.write_measured(MODEL_TOTALS, group_totals(ads, MODEL, METRICS))
                 means = totals.reduced_to(means_of(totals.frame))
                 batch.write(self.GRADES, grade(ads, DEALS, means))
 
@@ -83,7 +83,7 @@ class RegradeNotifier(StreamJob):
         changes = baseline.grade_changes(spans.unionByName(bystanders), "unique_id")
 
         names = {"day": "notice_day", "old": "old_deal", "new": "new_deal"}
-        notices = batch.write(self.NOTICES, changes.withColumnsRenamed(names)).frame
+        notices = batch.write(self.NOTICES, changes.withColumnsRenamed(names))
         newest = keep_latest(notices, ["unique_id"], ["notice_day"])
         batch.write(self.GRADES, newest.withColumnRenamed("new_deal", "deal"))
         batch.write(COUNTED_ADS, final_spans(spans))

@@ -1,12 +1,19 @@
-"""Messages and request bodies parse back to the graded ads that they carry."""
+"""What services get: messages, ordered lists and request bodies."""
 
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.cars_sql import CURRENT_ADS, INSIGHTS, LATEST_MESSAGES, graded, with_means
-from forecourt.plans.delivery import RequestOutbox, post_request_bodies, publish_insight_messages
+from forecourt.plans.delivery import (
+    RequestOutbox,
+    mail_digests,
+    post_request_bodies,
+    publish_insight_messages,
+    top_deals_per_model,
+)
 from forecourt.sources.messages import MessageSink
 from tests.helpers import as_json, assert_same_rows, run_sql
 
@@ -28,6 +35,15 @@ def test_a_sink_is_named_by_its_location():
     assert MessageSink.at("kafka://a:1,b:1/deals") == MessageSink.kafka("a:1,b:1", "deals")
 
 
+@pytest.mark.parametrize("job", [top_deals_per_model, mail_digests])
+def test_the_best_offers_are_stored_as_one_ordered_list_per_key(awkward, tmp_path, job):
+    job(*awkward, str(tmp_path), offers=3)
+    lists = awkward.spark.read.parquet(str(tmp_path)).collect()
+    assert len({row[:-1] for row in lists}) == len(lists)
+    places = {tuple(offer.place for offer in row.offers) for row in lists}
+    assert {(1, 2, 3)} <= places <= {(1,), (1, 2), (1, 2, 3)}
+
+
 def test_every_new_ad_is_in_exactly_one_request_body(data, tmp_path):
     listed = post_request_bodies(*data, str(tmp_path)).drop("request_id")
     assert_same_rows(listed, run_sql(data.dir, f"SELECT unique_id, price, deal {NEW_ADS}"))

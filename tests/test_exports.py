@@ -37,14 +37,14 @@ def test_any_text_can_stand_for_null(spark):
 
 
 def test_formatted_json_has_every_field_typed_and_accents_unescaped(spark, tmp_path):
-    good = export_line({"unique_id": "a", "city": "Logroño", "price": "0", "car_type": "van"})
+    good = export_line({"unique_id": "a", "city": "Logroño🚗", "price": "0", "car_type": "van"})
     bad = export_line({"unique_id": "b", "year": "n/a"})
     write_gzip(tmp_path / "csv" / "export.gz", [good, bad, "cut,off"])
     for _ in range(2):
         export = format_export(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
 
     (line,) = written_lines(tmp_path / "out" / "json")
-    assert '"city":"Logroño"' in line and '"price":0.0' in line and '"year":null' in line
+    assert '"city":"Logroño🚗"' in line and '"price":0.0' in line and '"year":null' in line
     assert len(json.loads(line)) == 16 and json.loads(line)["carType"] == "van"
     assert export.rejected_lines == 2
     reasons = export.rejects.select("line", "reason")

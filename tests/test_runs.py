@@ -97,3 +97,11 @@ def test_the_light_run_grades_one_whole_line_of_every_ad(data, tmp_path):
     for record in sampled:
         ad = ads[record.get("uniqueId")]
         assert record == {camel_case(name): ad[name] for name in ad if ad[name] is not None}
+
+
+def test_the_light_run_takes_a_feed_with_other_fields(spark, tmp_path):
+    write_gzip(tmp_path / "feed" / "1.gz", ['{"uniqueId": 7, "year": "old", "year": 2010, "x": 1}'])
+    run = runs.run_inferred_schema(spark, f"{tmp_path}/feed", f"{tmp_path}/run")
+    ad = run.insights.first()
+    assert (ad.unique_id, ad.year, ad.price, ad.deal) == ("7", 2010, None, "Bad")
+    assert {row.field for row in run.fields.collect()} == {"uniqueId", "year", "x"}

@@ -74,7 +74,10 @@ def test_folding_keeps_reads_short_and_the_content_the_same(spark, tmp_path, mon
         with Store(spark, str(tmp_path), [LATEST]).batch(number) as batch:
             batch.write(LATEST, spark.range(number, number + 2, numPartitions=1))
 
-    latest = Store(spark, str(tmp_path), [LATEST]).read(LATEST)
+    tables = Store(spark, str(tmp_path), [LATEST])
+    latest = tables.read(LATEST)
     assert sorted(map(tuple, latest.collect())) == [(key, min(key, 7)) for key in range(9)]
     folders = {path.split("/")[-2] for path in latest.inputFiles()}
     assert folders == {"batch=0", "batch=4", "batch=6", "batch=7"}
+    replaced = ["_folded/latest/batch=2", *(f"latest/batch={number}" for number in range(1, 7))]
+    assert tables.superseded_folders() == [f"{tmp_path}/{folder}" for folder in replaced]
