@@ -20,10 +20,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes of a single file; 0 for a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
-    return system.getFileStatus(target).getLen() if system.isFile(target) else 0
+    return system.isFile(target)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder; 0 if it is absent."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength() if system.exists(target) else 0
 
 
 def count_entries(spark: SparkSession, path: str) -> int:

@@ -5,16 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import keep_latest
 from forecourt.operators.sampling import sample_records
 from forecourt.operators.snapshots import distinct_days, snapshot_changes
-from forecourt.operators.standardize import accepted, rejected, slim
+from forecourt.operators.standardize import accepted, rejected
 from forecourt.plans.grading import graded_ads
 from forecourt.schemas import INSIGHT_COLUMNS, RECORD_NAMES, SAMPLE_NAMES
-from forecourt.scratch import cached, scratch_path, scratch_scope
+from forecourt.scratch import scratch_path, scratch_scope
 from forecourt.sources.csv_records import parse_csv_records, write_csv
 from forecourt.sources.json_records import write_json
 from forecourt.sources.lines import read_lines
@@ -44,14 +44,17 @@ def format_export(
     wrote; in other exports a backslash only makes the next character literal.
     """
     parsed = parse_csv_records(read_lines(spark, csv_dir), line_breaks=line_breaks)
-    with cached(slim(parsed)) as lines:
-        good = accepted(lines).select(*INSIGHT_COLUMNS)
-        bad = rejected(lines).select("file_name", "reason", "bad_fields", "line")
-        records = write_json(good, f"{output_dir}/json", RECORD_NAMES)
-        rejects = write_table(bad, f"{output_dir}/rejects")
-    result = FormattedExport(records, rejects, rejects.count())
-    log.info("%d lines of %s were rejected", result.rejected_lines, csv_dir)
-    return result
+    seen = Observation()
+    judged = parsed.select(*INSIGHT_COLUMNS, "reason")
+    good = accepted(judged.observe(seen, F.count("reason").alias("rejected"))).drop("reason")
+    records = write_json(good, f"{output_dir}/json", RECORD_NAMES)
+    rejected_lines = seen.get["rejected"]
+    log.info("%d lines of %s were rejected", rejected_lines, csv_dir)
+
+    # A flawless export is not read a second time.
+    bad = rejected(parsed).where(F.lit(rejected_lines > 0))
+    bad = bad.select("file_name", "reason", "bad_fields", "line")
+    return FormattedExport(records, write_table(bad, f"{output_dir}/rejects"), rejected_lines)
 
 
 def write_sample(insights: DataFrame, path: str, fraction: float, seed: int) -> DataFrame:

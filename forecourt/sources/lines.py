@@ -5,29 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.session import shuffle_partitions
+from forecourt import files
+from forecourt.session import micro_batch_bytes, shuffle_partitions
 from forecourt.sources.tables import file_stream
 
-LARGE_GZIP_BYTES = 16 * 1024 * 1024
+# A gzip file is left to one task if it is this small, or within this many tasks' fair shares.
+SMALL_GZIP_BYTES = 16 * 1024 * 1024
+_FAIR_SHARES = 1.5
 
 
-def _spread_large_files(text: DataFrame, large_bytes: int) -> DataFrame:
-    """A gzip file can only be unpacked by one task, so deal out the lines of large ones.
+def _spread_large_files(text: DataFrame, total_bytes: int) -> DataFrame:
+    """A gzip file can only be unpacked by one task, so deal out the lines of outsized ones.
 
     Spark applies conditions on `_metadata` to the file list: no file is read twice, and the
     lines of ordinary files are not shuffled.
     """
+    tasks = shuffle_partitions(text.sparkSession)
+    limit = max(SMALL_GZIP_BYTES, int(_FAIR_SHARES * total_bytes / tasks))
     name = F.col("_metadata.file_name")
-    large = name.endswith(".gz") & (F.col("_metadata.file_size") > large_bytes)
+    large = name.endswith(".gz") & (F.col("_metadata.file_size") > limit)
     columns = [name.alias("file_name"), F.col("value").alias("line")]
-    tasks = shuffle_partitions(text.sparkSession)
     dealt_out = text.where(large).select(*columns).repartition(tasks)
     return text.where(~large).select(*columns).unionByName(dealt_out)
 
 
-def read_lines(spark: SparkSession, path: str, large_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
-    return _spread_large_files(spark.read.text(path), large_bytes)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return _spread_large_files(spark.read.text(path), files.size(spark, path))
 
 
-def stream_lines(spark: SparkSession, path: str, large_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
-    return _spread_large_files(file_stream(spark).text(path), large_bytes)
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    batch_bytes = min(files.size(spark, path), micro_batch_bytes(spark))
+    return _spread_large_files(file_stream(spark).text(path), batch_bytes)

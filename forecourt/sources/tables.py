@@ -18,12 +18,14 @@ _LINE_BYTES_PER_TASK = 512 * 1024
 
 
 def _spread_lines(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out unparsed lines that came as one file, which is often a single row group."""
-    if "line" not in rows.columns:
-        return rows
+    """Deal out lines, which are costly to parse, if they are one file with too few row groups."""
     spark = rows.sparkSession
-    tasks = min(files.file_size(spark, path) // _LINE_BYTES_PER_TASK, shuffle_partitions(spark))
-    return rows.repartition(tasks, "line_id") if tasks > 1 else rows
+    if "line" not in rows.columns or not files.is_file(spark, path):
+        return rows
+    size = files.size(spark, path)
+    tasks = min(size // _LINE_BYTES_PER_TASK, shuffle_partitions(spark))
+    splits_by_itself = size > micro_batch_bytes(spark)
+    return rows if tasks < 2 or splits_by_itself else rows.repartition(tasks, "line_id")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,6 +113,6 @@ def write_bucketed(
         replacing(rows.repartition(buckets, key), path)
         .bucketBy(buckets, key)
         .sortBy(*sort_keys)
-        .saveAsTable(table, format="parquet", path=path)
+        .saveAsTable(table, format="parquet", path=files.absolute(rows.sparkSession, path))
     )
     return rows.sparkSession.table(table)

@@ -1,6 +1,8 @@
 """Loading delivered files. The lines, broken ones included, are made up for the tests."""
 
 import json
+import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from forecourt.plans.feed import StrictLoader
 from forecourt.sources.json_records import infer_fields, parse_records
 from forecourt.sources.lines import read_lines
+from forecourt.sources.tables import read_table
 from forecourt.streaming.ingest import FeedLoader, load_feed
-from tests.helpers import Stopped, frame, write_gzip
+from tests.helpers import Stopped, frame, write_gzip, write_tables
 
 
 def ad(unique_id, **fields):
@@ -72,16 +75,28 @@ def test_too_many_bad_lines_stop_the_load_with_nothing_loaded(spark, tmp_path):
     assert FeedLoader(spark, output).raw().isEmpty()
 
 
-def test_the_lines_of_a_large_gzip_file_are_dealt_out_to_all_tasks(spark, tmp_path):
-    write_gzip(tmp_path / "large.gz", range(1000))
-    write_gzip(tmp_path / "small.gz", range(3))
-    lines = read_lines(spark, str(tmp_path), large_bytes=500)
+@pytest.mark.parametrize(
+    ("sizes", "tasks"), [([1000, 3], [4, 1]), ([1000] * 4, [1] * 4)], ids=["outsized", "even"]
+)
+def test_only_an_outsized_gzip_file_is_dealt_out(spark, tmp_path, monkeypatch, sizes, tasks):
+    monkeypatch.setattr("forecourt.sources.lines.SMALL_GZIP_BYTES", 500)
+    for number, size in enumerate(sizes):
+        write_gzip(tmp_path / f"{number}.gz", range(size))
     spread = (
-        lines.withColumn("task", F.spark_partition_id())
+        read_lines(spark, str(tmp_path))
+        .withColumn("task", F.spark_partition_id())
         .groupBy("file_name")
         .agg(F.count("line"), F.count_distinct("task"))
     )
-    assert sorted(map(tuple, spread.collect())) == [("large.gz", 1000, 4), ("small.gz", 3, 1)]
+    assert [row[1:] for row in sorted(spread.collect())] == list(zip(sizes, tasks))
+
+
+def test_a_feed_table_of_one_row_group_is_parsed_by_several_tasks(spark, tmp_path):
+    draw = random.Random(0)
+    lines = [{"line_id": number, "line": draw.randbytes(500).hex()} for number in range(3000)]
+    feed = read_table(spark, write_tables(tmp_path, ad_feed=lines), "ad_feed")
+    per_task = Counter(feed.select(F.spark_partition_id()).collect())
+    assert len(per_task) == 4 and per_task.total() == 3000
 
 
 def test_a_strict_load_resumes_with_the_files_still_missing(spark, tmp_path, stops):

@@ -1,5 +1,6 @@
 """Stored tables can be written again, in whole or in part, and join without a shuffle."""
 
+import os
 from datetime import date
 
 import pytest
@@ -47,3 +48,8 @@ def test_redoing_a_month_replaces_only_its_snapshot(awkward, tmp_path):
 
 def test_colocated_tables_join_without_moving_a_row(awkward):
     assert "Exchange" not in physical_plan(colocated_ad_tables(*awkward))
+
+
+def test_colocated_tables_take_a_relative_path_as_other_jobs_do(awkward, tmp_path):
+    colocated_ad_tables(*awkward, os.path.relpath(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {"ads", "baseline", "scores"}
