@@ -2,6 +2,8 @@
 
 Each `*_sql` module states what the jobs beside it return, in the plainest SQL and with no regard
 for scale. The tests compare the two. These are the parts that the statements share.
+
+DuckDB lowers case letter by letter, so it differs from the jobs on dotted İ and final Σ.
 """
 
 ADS = """city, content_chunk, country, date, make, mileage, model, price, region, title_chunk,

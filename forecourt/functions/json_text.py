@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_KEEP_NULLS = {"ignoreNullFields": "false"}
+_LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # The last field of the envelope. Its name is random, so that no line can contain it.
 _SEAL = f"_{uuid.uuid4().hex}"
 # The opening quote of a string value whose content starts like another kind of value.
@@ -81,4 +81,4 @@ def kind_of(value: Column) -> Column:
 def json_record(columns: Iterable[str], names: Mapping[str, str]) -> Column:
     """One line of JSON with every column present, nulls as null and accents unescaped."""
     fields = [F.col(name).alias(names[name]) if name in names else name for name in columns]
-    return F.to_json(F.struct(*fields), _KEEP_NULLS)
+    return F.to_json(F.struct(*fields), _LOSSLESS)

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.forecourt.hotKeyRows"
 
 _RECOMMENDED = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Streaming state has an entry for every ad ever seen, which is too much for the heap.
@@ -21,7 +20,9 @@ _RECOMMENDED = {
     # Micro-batches and repeated passes run the same plans again; let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording a Python call site for every expression makes plans four times slower to build.
+    # Measured sizes arrive as events, which a flood of finishing tasks must not push out.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+    # Recording a Python call site for every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forecourt.functions.json_text import json_record
 from forecourt.schemas import RECORD_NAMES
+from forecourt.sources.tables import file_stream
 
 
 def to_messages(rows: DataFrame, key: str, names: Mapping[str, str] = RECORD_NAMES) -> DataFrame:
@@ -18,6 +20,19 @@ def to_messages(rows: DataFrame, key: str, names: Mapping[str, str] = RECORD_NAM
     return rows.select(F.col(key).cast("string").alias("key"), value.alias("value"))
 
 
+def from_messages(
+    messages: DataFrame, schema: T.StructType, names: Mapping[str, str] = RECORD_NAMES
+) -> DataFrame:
+    """The rows that `to_messages` turned into messages. Any other message is an error."""
+    sent = [T.StructField(names.get(field.name, field.name), field.dataType) for field in schema]
+    record = F.from_json("value", T.StructType(sent), {"mode": "FAILFAST"})
+    return messages.select(record.alias("record")).select("record.*").toDF(*schema.names)
+
+
+def _as_text(messages: DataFrame) -> DataFrame:
+    return messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
 @dataclass(frozen=True)
 class MessageSink:
     """Any Spark data source that takes `key` and `value` columns. Publishing appends."""
@@ -48,5 +63,12 @@ class MessageSink:
         messages.write.format(self.format).options(**self.options).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        messages = spark.read.format(self.format).options(**self.options).load()
-        return messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        return _as_text(spark.read.format(self.format).options(**self.options).load())
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages from the first on, for a consumer."""
+        if self.format == "kafka":
+            reader = spark.readStream.option("startingOffsets", "earliest")
+        else:
+            reader = file_stream(spark).schema("key string, value string")
+        return _as_text(reader.format(self.format).options(**self.options).load())

@@ -66,6 +66,8 @@ def _span(number: int) -> int:
 
 
 class Store:
+    """The `tables` under `path`. Reads see the batches that are committed when they are planned."""
+
     def __init__(self, spark: SparkSession, path: str, tables: Sequence[Table]):
         self.spark = spark
         self.path = path
@@ -93,7 +95,8 @@ class Store:
         """
         following = self.last_batch() + 1
         number = following if number is None else number
-        if number != following and not (number == 0 and following == 1 and not self.holds(0)):
+        starts_empty_store = number == 0 and following == 1 and not self.holds(0)
+        if number != following and not starts_empty_store:
             raise ValueError(f"batch {number} cannot follow batch {following - 1} in {self.path}")
         with scratch_scope(self.spark):
             batch = Batch(self, number)

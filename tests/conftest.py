@@ -8,11 +8,13 @@ from forecourt.session import HOT_KEY_ROWS, LOCAL_JVM_OPTIONS, local_session
 from tests import made_up
 from tests.helpers import Dataset, Stops, session_with, write_tables
 
+CORES = min(8, os.cpu_count())
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
-        os.cpu_count(),
+        CORES,
         {
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that a job that relies on the session's time zone fails.
@@ -67,7 +69,7 @@ def run_ahead(request):
     On small tables a job spends its time planning, which leaves all cores but one idle.
     """
     tests = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=min(6, os.cpu_count()))
+    pool = ThreadPoolExecutor(max_workers=min(6, CORES))
     yield lambda run: {test.name: pool.submit(run, **test.callspec.params) for test in tests}
     pool.shutdown(cancel_futures=True)
 

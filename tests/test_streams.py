@@ -7,12 +7,23 @@ import pyarrow.parquet as pq
 
 from forecourt.cars import METRICS, MODEL
 from forecourt.operators.baseline import baseline
-from forecourt.sources.tables import stream_table
+from forecourt.sources.messages import MessageSink, from_messages, to_messages
+from forecourt.sources.tables import read_table, stream_table
 from forecourt.streaming.graded import LiveInsights, SearchAlerts, stream_insight_outbox
 from forecourt.streaming.graded_sql import GRADED_MESSAGES
 from forecourt.streaming.latest import LatestAds
+from forecourt.streaming.latest_sql import STREAM_LATEST_ADS
 from forecourt.streaming.regrade import RegradeNotifier
-from tests.helpers import arrow_table, as_json, by_id, frame, records, run_sql, session_with
+from tests.helpers import (
+    arrow_table,
+    as_json,
+    assert_same_rows,
+    by_id,
+    frame,
+    records,
+    run_sql,
+    session_with,
+)
 from tests.made_up import START
 
 CAR = {"make": "Avor", "model": "One", "mileage": 100000, "price": 10000.0, "year": 2010}
@@ -40,6 +51,17 @@ def test_outbox_payloads_parse_back_to_the_graded_messages(data):
     }
 
 
+def test_a_job_can_consume_published_json_messages(awkward, tmp_path):
+    updates = read_table(*awkward, "ad_updates")
+    topic = MessageSink.folder(f"{tmp_path}/topic")
+    topic.publish(to_messages(updates, "unique_id"))
+    assert_same_rows(from_messages(topic.read(awkward.spark), updates.schema), updates)
+
+    job = LatestAds(awkward.spark, f"{tmp_path}/store")
+    job.catch_up(from_messages(topic.stream(awkward.spark), updates.schema))
+    assert_same_rows(job.ads(), run_sql(awkward.dir, STREAM_LATEST_ADS))
+
+
 def test_a_restart_keeps_the_stored_baseline(spark, tmp_path):
     store = str(tmp_path / "store")
     LiveInsights(spark, store, baseline_of(spark))
