@@ -112,8 +112,8 @@ def group_totals(
 
 
 def merge_totals(parts: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
-    """Add up totals by `keys`. A group whose rows were all taken out disappears."""
-    return parts.groupBy(*keys).agg(*added_totals(metrics)).where(F.col("ads") > 0)
+    """Add up totals by `keys`. They may be changes, so a group without `ads` still matters."""
+    return parts.groupBy(*keys).agg(*added_totals(metrics))
 
 
 def baseline(rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:

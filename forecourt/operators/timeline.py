@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.baseline import added_totals, group_totals, total_columns
+from forecourt.operators.baseline import group_totals, merge_totals, total_columns
 from forecourt.operators.scoring import Scorecard, Unknowns
 from forecourt.operators.skew import join_long_tail, join_lookup, rescannable
 from forecourt.scratch import measure
@@ -84,12 +84,8 @@ class MovingBaseline:
             raise ValueError("a moving baseline needs stand-ins for missing means")
         self._card = card
         so_far = Window.partitionBy(*card.group).orderBy("day")
-        daily = (
-            opening.withColumn("day", _outset())
-            .unionByName(changes)
-            .groupBy(*card.group, "day")
-            .agg(*added_totals(card.metrics))
-        )
+        parts = opening.withColumn("day", _outset()).unionByName(changes)
+        daily = merge_totals(parts, [*card.group, "day"], card.metrics)
         means = [
             F.coalesce(rule.metric.mean(), F.lit(rule.missing_mean)).alias(rule.metric.mean_column)
             for rule in card.rules

@@ -39,8 +39,8 @@ MODEL_TOTALS = Table(
 
 
 def means_of(model_totals: DataFrame) -> DataFrame:
-    """The number of ads and the three means of every make and model."""
-    return model_totals.select(*MODEL, "ads", *means(METRICS))
+    """The number of ads and the three means of every make and model that still has ads."""
+    return model_totals.where(F.col("ads") > 0).select(*MODEL, "ads", *means(METRICS))
 
 
 class DeliveryJob(ABC):

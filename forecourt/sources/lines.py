@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt import files
 from forecourt.session import micro_batch_bytes, shuffle_partitions
-from forecourt.sources.tables import file_stream
+from forecourt.sources.tables import file_stream, streamable
 
 # A gzip file is left to one task if it is this small, or within this many tasks' fair shares.
 SMALL_GZIP_BYTES = 16 * 1024 * 1024
@@ -35,4 +35,4 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     batch_bytes = min(files.size(spark, path), micro_batch_bytes(spark))
-    return _spread_large_files(file_stream(spark).text(path), batch_bytes)
+    return _spread_large_files(file_stream(spark).text(streamable(spark, path)), batch_bytes)

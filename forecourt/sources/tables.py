@@ -44,6 +44,12 @@ def file_stream(spark: SparkSession, bounded: bool = True) -> DataStreamReader:
     return reader.option("maxBytesPerTrigger", micro_batch_bytes(spark)) if bounded else reader
 
 
+def streamable(spark: SparkSession, path: str) -> str:
+    """`path` as the file source accepts it: a folder as it is, a single file as a pattern."""
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}" if files.is_file(spark, path) else path
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
     """The input table `name` as a stream.
 
@@ -51,9 +57,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool =
     rows turns `bounded` off, takes them in one micro-batch and orders them there.
     """
     reader = file_stream(spark, bounded).schema(TABLES[name])
-    # Only a pattern lets the file source accept a table that is one file, not a folder.
-    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread_lines(stream, f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return _spread_lines(reader.parquet(streamable(spark, path)), path)
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.cars import DEALS, MESSAGE_VERSION, METRICS, MODEL, current_ads
 from forecourt.functions.values import utc_day
-from forecourt.operators.baseline import added_totals, group_totals
+from forecourt.operators.baseline import group_totals, merge_totals
 from forecourt.operators.dedup import keep_latest
 from forecourt.operators.scoring import grade
 from forecourt.operators.timeline import (
@@ -87,7 +87,7 @@ class RegradeNotifier(StreamJob):
         newest = keep_latest(notices, ["unique_id"], ["notice_day"])
         batch.write(self.GRADES, newest.withColumnRenamed("new_deal", "deal"))
         batch.write(COUNTED_ADS, final_spans(spans))
-        batch.write(MODEL_TOTALS, shifts.groupBy(*MODEL).agg(*added_totals(METRICS)))
+        batch.write(MODEL_TOTALS, merge_totals(shifts, MODEL, METRICS))
         batch.write(self.DAYS, daily.frame.select("day").distinct())
 
     def notices(self, final_only: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from forecourt import files
 from forecourt.session import HOT_KEY_ROWS, LOCAL_JVM_OPTIONS, local_session
+from forecourt.sources import store
 from tests import made_up
 from tests.helpers import Dataset, Stops, session_with, write_tables
 
@@ -74,6 +75,14 @@ def run_ahead(request):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def early_folding():
+    """Stores fold every second batch, so that short tests meet what long-running jobs do."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(store, "FOLD_EVERY", 2)
+        yield
+
+
 @pytest.fixture(scope="module")
 def stops():
     planned = Stops(files.touch)

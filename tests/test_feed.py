@@ -5,7 +5,7 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from forecourt.plans.feed import StrictLoader
@@ -67,6 +67,13 @@ def test_each_file_is_loaded_once_and_repeated_lines_stay(spark, tmp_path):
     assert dict(outcomes.collect()) == {"loaded": 3, "malformed": 1, "missing_id": 1}
 
 
+def test_a_single_file_can_be_loaded_and_a_mistyped_path_cannot(spark, tmp_path):
+    write_gzip(tmp_path / "ads.gz", [ad("a")])
+    assert load_feed(spark, f"{tmp_path}/ads.gz", f"{tmp_path}/load").raw().count() == 1
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load_feed(spark, f"{tmp_path}/asd.gz", f"{tmp_path}/other")
+
+
 def test_too_many_bad_lines_stop_the_load_with_nothing_loaded(spark, tmp_path):
     feed, output = tmp_path / "feed", str(tmp_path / "load")
     write_gzip(feed / "ads.json.gz", [ad("a"), "cut off"])

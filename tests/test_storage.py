@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from forecourt.schemas import LONG, Field
 from forecourt.scratch import materialize, measure, scratch_scope
-from forecourt.sources import store
 from forecourt.sources.store import Store, Table
 from forecourt.sources.tables import write_table
 from tests.helpers import Stopped
@@ -68,8 +67,7 @@ def test_batches_cannot_skip_a_number(spark, tmp_path):
         pass
 
 
-def test_folding_keeps_reads_short_and_the_content_the_same(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "FOLD_EVERY", 2)
+def test_folding_keeps_reads_short_and_the_content_the_same(spark, tmp_path):
     for number in range(8):
         with Store(spark, str(tmp_path), [LATEST]).batch(number) as batch:
             batch.write(LATEST, spark.range(number, number + 2, numPartitions=1))

@@ -14,6 +14,7 @@ from forecourt.streaming.graded_sql import GRADED_MESSAGES
 from forecourt.streaming.latest import LatestAds
 from forecourt.streaming.latest_sql import STREAM_LATEST_ADS
 from forecourt.streaming.regrade import RegradeNotifier
+from forecourt.streaming.running import DailyDuplicateAudit
 from tests.helpers import (
     arrow_table,
     as_json,
@@ -89,6 +90,13 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert by_id(job.ads())["a"]["price"] == 9000.0
 
 
+def test_a_micro_batch_may_hold_nothing_but_late_rows(spark, tmp_path):
+    job = DailyDuplicateAudit(spark, str(tmp_path / "store"))
+    job.catch_up(deliver(spark, tmp_path, 1, day=0, unique_id="a", crawled_at=START))
+    job.catch_up(deliver(spark, tmp_path, 2, day=3, unique_id="a", crawled_at=START))
+    assert list(map(tuple, job.counts().collect())) == [(START.date(), 1, 1, 1, 1)]
+
+
 def test_an_alert_is_final_once_a_later_day_has_begun(spark, tmp_path):
     searches = frame(spark, "saved_searches", [{"search_id": 1, "user_id": 1}])
     job = SearchAlerts(spark, str(tmp_path / "store"), baseline_of(spark), searches)
