@@ -88,53 +88,57 @@ def _clip_in_rows(counted: DataFrame, keys: Sequence[str], deviations: float) ->
 
 
 def _clip_by_aggregation(counted: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    value, kept = F.col("value"), F.col("kept")
-    # Squares are taken about a central value, so that large means do not cancel small spreads.
-    offset = value - F.col("centre")
-    bounds = measure(
-        counted.groupBy(*keys).agg(
+    """The values stay where they are. One row per group says which of them remain."""
+    unfinished = measure(
+        counted.groupBy(*keys)
+        .agg(
             F.sum("weight").alias("all_weight"),
-            F.percentile_approx(value, 0.5, 100).alias("centre"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
+            F.percentile_approx("value", 0.5, 100).alias("centre"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
         )
+        .withColumns({"mean": F.col("centre"), "reach": F.lit(float("inf"))})
     )
+    has_outliers = _is_outlier("low") | _is_outlier("high")
     finished = []
     for rounds in count():
-        found = measure(
-            join_lookup(counted, bounds, keys, "inner", null_safe=True)
-            .where(value.between(F.col("low"), F.col("high")))
-            .groupBy(*keys, "all_weight", "centre")
-            .agg(
-                F.sum("weight").alias("kept"),
-                F.sum(value * F.col("weight")).alias("total"),
-                F.sum(offset * offset * F.col("weight")).alias("squares"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-            )
-        )
-        mean = F.col("total") / kept
-        variance = F.col("squares") / kept - F.pow(mean - F.col("centre"), 2)
-        reach = deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + _SLACK
-        has_outliers = (mean - F.col("low") > reach) | (F.col("high") - mean > reach)
+        values = join_lookup(counted, unfinished, keys, "inner", null_safe=True)
+        groups = measure(_remainder(values, keys, deviations))
         finished.append(
-            found.frame.where(~has_outliers)
+            groups.frame.where(~has_outliers)
             .withColumns({"weight": F.col("all_weight"), "rounds": F.lit(rounds)})
             .select(*keys, *_clipping_columns())
         )
-        bounds = found.reduced_to(
-            found.frame.where(has_outliers).select(
-                *keys,
-                "all_weight",
-                "centre",
-                F.greatest("low", mean - reach).alias("low"),
-                F.least("high", mean + reach).alias("high"),
-            )
-        )
-        if bounds.frame.isEmpty():
+        unfinished = groups.reduced_to(groups.frame.where(has_outliers))
+        if unfinished.frame.isEmpty():
             return reduce(DataFrame.unionByName, finished)
 
 
+def _is_outlier(name: str) -> Column:
+    return F.abs(F.col(name) - F.col("mean")) > F.col("reach")
+
+
+def _remainder(values: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+    """The range, `mean` and `reach` of the values that pass those of the round before."""
+    value, weight, kept = F.col("value"), F.col("weight"), F.sum("weight")
+    total = F.sum(value * weight)
+    # Squares are taken about a central value, so that large means do not cancel small spreads.
+    offset = value - F.col("centre")
+    variance = F.sum(offset * offset * weight) / kept - F.pow(F.sum(offset * weight) / kept, 2)
+    return (
+        values.where(value.between(F.col("low"), F.col("high")) & ~_is_outlier("value"))
+        .groupBy(*keys, "all_weight", "centre")
+        .agg(
+            kept.alias("kept"),
+            total.alias("total"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            (total / kept).alias("mean"),
+            (deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + _SLACK).alias("reach"),
+        )
+    )
+
+
 def _clipping_columns() -> list[Column]:
     kept = F.col("kept")
     return [

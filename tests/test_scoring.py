@@ -1,13 +1,15 @@
-"""Means, points and grades, on cases worked out by hand."""
+"""Means, points and grades, on cases worked out by hand or by brute force."""
 
 import math
 import random
+from statistics import fmean, pstdev
 
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.cars import DEALS, GRADES, PRICE
 from forecourt.operators.baseline import Metric, baseline, group_totals, merge_totals
+from forecourt.operators.robust import clipped_means
 from forecourt.operators.scoring import Rule, Scorecard, Unknowns, grade, label
 
 MEANS = {
@@ -80,3 +82,17 @@ def test_an_absurd_price_that_is_taken_back_leaves_no_trace(spark):
     )
     deliveries = group_totals(rows, ["delivery"], [PRICE], F.col("sign"))
     assert merge_totals(deliveries, [], [PRICE]).select(PRICE.mean()).first()[0] == 0.1
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_outliers_that_hide_behind_larger_ones_are_clipped_in_turn(request, session):
+    values = [1e9 + number for number in (*range(30), -1e3, 1e5, 1e7, 1e12)]
+    kept, rounds = values, 0
+    while outliers := [x for x in kept if abs(x - fmean(kept)) > 3 * pstdev(kept) + 0.000001]:
+        kept, rounds = [x for x in kept if x not in outliers], rounds + 1
+
+    counted = request.getfixturevalue(session).createDataFrame(
+        [("a", value, 2) for value in values], "key string, value double, weight long"
+    )
+    (found,) = clipped_means(counted, ["key"]).collect()
+    assert rounds == 4 and tuple(found) == ("a", 2 * len(kept), 8, rounds, fmean(kept))
