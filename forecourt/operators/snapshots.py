@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import keep_latest
+from forecourt.scratch import materialize
 
 
 def distinct_days(rows: DataFrame, day: Column) -> list[date]:
@@ -25,8 +26,9 @@ def as_of_days(
 ) -> DataFrame:
     """For each of `days` (`as_of`), every key's latest version dated on or before it.
 
-    The first `version` column is the date. Versions are read once: each is kept for the first
-    of the days that sees it and repeated until the key's next version takes over.
+    The first `version` column is the date. Each version is written down once, with the first of
+    the days that sees it and the number of days until the next takes over. The result repeats
+    these rows without a shuffle, so it is cheap to read again.
     """
     calendar = _calendar(days)
     dated, first = F.col(version[0]), F.col("_first")
@@ -34,11 +36,9 @@ def as_of_days(
         "_first", F.size(F.filter(calendar, lambda day: day < dated))
     )
     until = F.coalesce(F.lead(first).over(Window.partitionBy(key).orderBy(first)), F.size(calendar))
-    return (
-        keep_latest(seen, [key, "_first"], version)
-        .withColumn("_days", until - first)
-        .select(F.explode(F.slice(calendar, first + 1, "_days")).alias("as_of"), *rows.columns)
-    )
+    spans = keep_latest(seen, [key, "_first"], version).withColumn("_days", until - first)
+    as_of = F.explode(F.slice(calendar, first + 1, "_days")).alias("as_of")
+    return materialize(spans, "spans").select(as_of, *rows.columns)
 
 
 def snapshot_changes(records: DataFrame, key: str, day: str, days: Sequence[date]) -> DataFrame:

@@ -1,6 +1,18 @@
 """What the jobs that prepare insights for services return, as DuckDB SQL."""
 
-from forecourt.cars_sql import BEST_DEAL_FIRST, INSIGHTS, MATCHES_SEARCH
+from forecourt.cars_sql import (
+    BEST_DEAL_FIRST,
+    CURRENT_ADS,
+    INSIGHTS,
+    LATEST_MESSAGES,
+    MATCHES_SEARCH,
+    graded,
+    with_means,
+)
+
+GRADED_NEW_ADS = f"""(
+    SELECT * FROM {graded(with_means(LATEST_MESSAGES, CURRENT_ADS))}
+    WHERE unique_id NOT IN (SELECT unique_id FROM raw_ads))"""
 
 TOP_DEALS_PER_MODEL = f"""
     SELECT make, model,

@@ -33,7 +33,9 @@ def ads_by_date_folders(
         undated = F.isnull("date") & F.lit(None in dates)
         records = records.where(F.col("date").isin([day for day in dates if day]) | undated)
     path = output_dir or scratch_path(spark, "ads-by-date")
-    stored = write_folders(records, path, "date", keep_others=dates is not None)
+    # Rebalancing splits a large date over many tasks, and gathers a small one into one file.
+    balanced = records.hint("rebalance", "date")
+    stored = write_folders(balanced, path, "date", keep_others=dates is not None)
     per_date = stored.groupBy("date").agg(
         F.count("*").alias("row_count"), F.count_distinct("unique_id").alias("distinct_ids")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.cars import DEALS, METRICS, MODEL, PRICE, RECORD_VERSION, current_ads
 from forecourt.operators.baseline import (
     added_totals,
+    baseline,
     group_totals,
     means,
     merge_totals,
@@ -45,9 +46,10 @@ def monthly_insights_backfill(
     path = output_dir or scratch_path(spark, "snapshots")
     raw = read_table(spark, data_dir, "raw_ads").select(*GRADING_COLUMNS, *RECORD_VERSION)
     days = distinct_days(raw, F.last_day("date")) if month_ends is None else month_ends
-    states = as_of_days(raw, "unique_id", RECORD_VERSION, days).drop("record_id")
+    card = replace(DEALS, group=("as_of", *MODEL))
     with scratch_scope(spark):
-        graded = grade(states, replace(DEALS, group=("as_of", *MODEL)))
+        states = as_of_days(raw, "unique_id", RECORD_VERSION, days).drop("record_id")
+        graded = grade(states, card, baseline(states, card.group, METRICS))
         snapshots = graded.select("as_of", "unique_id", "date", "deal")
         return write_folders(snapshots, path, "as_of", keep_others=month_ends is not None)
 

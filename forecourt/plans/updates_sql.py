@@ -6,6 +6,7 @@ from forecourt.cars_sql import (
     INSIGHTS,
     LATEST_MESSAGES,
     MEANS,
+    SHORT,
     graded,
     with_means,
 )
@@ -24,6 +25,9 @@ MERGE_AD_UPDATES = f"""
 BASELINE_INCREMENTAL = f"""
     SELECT make, model, count(*) AS ads, {MEANS} FROM ({MERGE_AD_UPDATES}) GROUP BY ALL"""
 
+REGRADED_AFRESH = f"""
+    WITH merged AS ({MERGE_AD_UPDATES}) SELECT {SHORT}, deal FROM {graded(with_means("merged"))}"""
+
 REGRADE_AFTER_UPDATES = f"""
     WITH merged AS ({MERGE_AD_UPDATES})
     SELECT unique_id, earlier.deal AS old_deal, later.deal AS new_deal,

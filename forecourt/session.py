@@ -50,6 +50,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+        # Every sort and hash table first clears a whole page, which by default is up to 64 MB.
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(f"local[{cores}]", {**sized, **(settings or {})})

@@ -72,7 +72,7 @@ class Store:
         self.spark = spark
         self.path = path
         self.tables = tables
-        self._last = 0
+        self._last_seen = 0
 
     def holds(self, number: int) -> bool:
         """Whether that batch is committed."""
@@ -80,12 +80,15 @@ class Store:
 
     def last_batch(self) -> int:
         """Batches have no gaps, so doubling steps find the last without listing them all."""
-        while self.holds(self._last + 1):
+        # A local variable, because a running stream and its readers share this object.
+        last = self._last_seen
+        while self.holds(last + 1):
             step = 1
-            while self.holds(self._last + 2 * step):
+            while self.holds(last + 2 * step):
                 step *= 2
-            self._last += step
-        return self._last
+            last += step
+        self._last_seen = last
+        return last
 
     @contextmanager
     def batch(self, number: int | None = None) -> Iterator[Batch]:

@@ -94,11 +94,10 @@ def write_measured(rows: DataFrame, path: str) -> Measured:
 def write_folders(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> DataFrame:
     """Store rows in one folder per value of `column`; returns the whole stored table.
 
-    With `keep_others`, only the folders that get rows are replaced. Rebalancing splits a large
-    value over many tasks and gathers a small one into one file.
+    With `keep_others`, only the folders that get rows are replaced.
     """
     (
-        replacing(rows.hint("rebalance", column), path)
+        replacing(rows, path)
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(column)
         .parquet(path)

@@ -15,6 +15,8 @@ GRADED_MESSAGES = graded(
     with_means("(SELECT DISTINCT * FROM ad_updates WHERE unique_id IS NOT NULL)", CURRENT_ADS)
 )
 
+OUTBOX_GRADES = f"SELECT message_id, unique_id, deal FROM {GRADED_MESSAGES}"
+
 STREAM_LIVE_INSIGHTS = f"""
     SELECT {SHORT}, deal FROM {graded(with_means(LATEST_MESSAGES, CURRENT_ADS))}"""
 

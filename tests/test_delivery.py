@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.cars_sql import CURRENT_ADS, INSIGHTS, LATEST_MESSAGES, graded, with_means
+from forecourt.cars_sql import INSIGHTS
 from forecourt.plans.delivery import (
     RequestOutbox,
     mail_digests,
@@ -14,13 +14,10 @@ from forecourt.plans.delivery import (
     publish_insight_messages,
     top_deals_per_model,
 )
+from forecourt.plans.delivery_sql import GRADED_NEW_ADS
 from forecourt.sources.messages import MessageSink
 from tests.helpers import as_json, assert_same_rows, run_sql
 
-NEW_ADS = f"""
-    FROM {graded(with_means(LATEST_MESSAGES, CURRENT_ADS))}
-    WHERE unique_id NOT IN (SELECT unique_id FROM raw_ads)"""
-
 
 def test_every_graded_ad_is_one_message_on_one_line(data):
     expected = {row["unique_id"]: as_json(row) for row in run_sql(data.dir, f"FROM {INSIGHTS}")}
@@ -45,12 +42,14 @@ def test_the_best_offers_are_stored_as_one_ordered_list_per_key(awkward, tmp_pat
 
 
 def test_every_new_ad_is_in_exactly_one_request_body(data, tmp_path):
+    new_ads = run_sql(data.dir, f"FROM {GRADED_NEW_ADS}")
     listed = post_request_bodies(*data, str(tmp_path)).drop("request_id")
-    assert_same_rows(listed, run_sql(data.dir, f"SELECT unique_id, price, deal {NEW_ADS}"))
+    shown = [{name: ad[name] for name in ("unique_id", "price", "deal")} for ad in new_ads]
+    assert_same_rows(listed, shown)
 
     bodies = RequestOutbox(data.spark, str(tmp_path)).bodies().collect()
     packed = [record for row in bodies for record in json.loads(row.body)]
-    assert_same_rows(packed, [as_json(row) for row in run_sql(data.dir, NEW_ADS)])
+    assert_same_rows(packed, list(map(as_json, new_ads)))
     assert len(bodies) <= 1 + len(packed) / 100
 
 

@@ -1,5 +1,7 @@
 """Where results are written, and what may be replaced or removed."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,15 @@ def test_batches_cannot_skip_a_number(spark, tmp_path):
         pass
 
 
+def test_concurrent_readers_agree_on_the_last_batch(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    for number in range(1, 301):
+        (tmp_path / "_commits" / str(number)).touch()
+    tables = Store(spark, str(tmp_path), [LOG])
+    with ThreadPoolExecutor(4) as pool:
+        assert set(pool.map(Store.last_batch, [tables] * 8)) == {300}
+
+
 def test_folding_keeps_reads_short_and_the_content_the_same(spark, tmp_path):
     for number in range(8):
         with Store(spark, str(tmp_path), [LATEST]).batch(number) as batch:

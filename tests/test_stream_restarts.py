@@ -21,12 +21,10 @@ from forecourt.streaming import (
 from tests import made_up
 from tests.helpers import arrow_table, assert_same_rows, records, run_sql
 
-OUTBOX_GRADES = f"SELECT message_id, unique_id, deal FROM {graded_sql.GRADED_MESSAGES}"
-
 STREAMS = {
     regrade.stream_regrade_notifications: ("ad_updates", regrade_sql.STREAM_REGRADE_NOTIFICATIONS),
     graded.stream_search_alerts: ("ad_updates", graded_sql.STREAM_SEARCH_ALERTS),
-    graded.stream_insight_outbox: ("ad_updates", OUTBOX_GRADES),
+    graded.stream_insight_outbox: ("ad_updates", graded_sql.OUTBOX_GRADES),
     graded.stream_live_insights: ("ad_updates", graded_sql.STREAM_LIVE_INSIGHTS),
     running.stream_running_baseline: ("ad_updates", running_sql.STREAM_RUNNING_BASELINE),
     running.stream_daily_duplicate_audit: ("ad_updates", running_sql.STREAM_DAILY_DUPLICATE_AUDIT),

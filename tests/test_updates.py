@@ -5,23 +5,16 @@ from datetime import date
 import pytest
 
 from forecourt.cars import current_ads
-from forecourt.cars_sql import SHORT, graded, with_means
 from forecourt.plans.updates import (
     AdTable,
     InsightsTable,
     baseline_incremental,
     regrade_after_updates,
 )
-from forecourt.plans.updates_sql import (
-    BASELINE_INCREMENTAL,
-    MERGE_AD_UPDATES,
-    REGRADE_AFTER_UPDATES,
-)
+from forecourt.plans.updates_sql import BASELINE_INCREMENTAL, REGRADE_AFTER_UPDATES, REGRADED_AFRESH
 from forecourt.sources.tables import read_table
 from tests.helpers import Stopped, assert_same_rows, frame, run_sql
 
-REGRADED_AFRESH = f"SELECT {SHORT}, deal FROM {graded(with_means(f'({MERGE_AD_UPDATES})'))}"
-
 
 def version(number, ad, day, price):
     return {"message_id": number, "unique_id": ad, "date": date(2023, 1, day), "price": price}
