@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.baseline import Metric, value_counts
 from forecourt.operators.skew import join_lookup, running_total
 from forecourt.scratch import materialize, measure
-from forecourt.session import hot_key_rows
+from forecourt.session import values_per_row
 
 # Keeps rounding from removing a value that lies exactly on the limit.
 _SLACK = 0.000001
@@ -48,7 +48,7 @@ def clipped_means(counted: DataFrame, keys: Sequence[str], deviations: float = 3
     large = measure(
         counted.groupBy(*keys)
         .count()
-        .where(F.col("count") > hot_key_rows(counted.sparkSession))
+        .where(F.col("count") > values_per_row(counted.sparkSession))
         .drop("count")
     )
     if large.rows == 0:

@@ -44,8 +44,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     )
     if not largest:
         return None
+    task_rows = max(limit, sum(size for _, size in largest) / partitions)
     entries = ", ".join(
-        f"({key_hash}L, {_PIECES_PER_TASK * min(math.ceil(size / limit), partitions)})"
+        f"({key_hash}L, {math.ceil(_PIECES_PER_TASK * size / task_rows)})"
         for key_hash, size in largest
     )
     return F.broadcast(spark.sql(f"VALUES {entries} AS hot(_key_hash, _pieces)"))
@@ -69,6 +70,21 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFr
     return marked.drop("_key_hash").fillna(1, ["_pieces"])
 
 
+def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """The partition spreads exact copies. Unlike a random salt, this one survives a retry."""
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_pieces"))
+    return _with_pieces(rows, keys, hot).withColumn("_salt", salt.cast("int")).drop("_pieces")
+
+
+def repartition_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of an ordinary key into one task, and those of a hot key into several."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows.repartition(tasks, *keys)
+    return _salted(rows, keys, hot).repartition(tasks, *keys, "_salt").drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame | Measured,
@@ -94,11 +110,8 @@ def join_lookup(
         raise TypeError("the keys of a lookup join must have the same types on both sides")
     hot = hot_keys(rows, keys)
     if hot is not None:
-        pieces = F.col("_pieces")
-        # The partition spreads exact copies. Unlike a random salt, both survive a task's retry.
-        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-        rows = _with_pieces(rows, keys, hot).withColumn("_salt", salt).drop("_pieces")
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        rows = _salted(rows, keys, hot)
         other = _with_pieces(other, keys, hot).withColumn("_salt", every_salt).drop("_pieces")
         keys = [*keys, "_salt"]
     # Without the hint Spark would go by the compressed size and might broadcast after all.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.cars import DEALS, METRICS, MODEL, current_ads
 from forecourt.operators.baseline import baseline
 from forecourt.operators.scoring import score
+from forecourt.operators.skew import repartition_evenly
 from forecourt.schemas import GRADING_COLUMNS, LONG_TEXTS
 from forecourt.scratch import scratch_path
 from forecourt.session import shuffle_partitions
@@ -33,8 +34,7 @@ def ads_by_date_folders(
         undated = F.isnull("date") & F.lit(None in dates)
         records = records.where(F.col("date").isin([day for day in dates if day]) | undated)
     path = output_dir or scratch_path(spark, "ads-by-date")
-    # Rebalancing splits a large date over many tasks, and gathers a small one into one file.
-    balanced = records.hint("rebalance", "date")
+    balanced = repartition_evenly(records, ["date"])
     stored = write_folders(balanced, path, "date", keep_others=dates is not None)
     per_date = stored.groupBy("date").agg(
         F.count("*").alias("row_count"), F.count_distinct("unique_id").alias("distinct_ids")

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.forecourt.hotKeyRows"
+VALUES_PER_ROW = "spark.forecourt.valuesPerRow"
 
 _RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,7 +71,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which one key's work is split over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "20000"))
+
+
+def values_per_row(spark: SparkSession) -> int:
+    """The most distinct values of a group that may be gathered in one row."""
+    return int(spark.conf.get(VALUES_PER_ROW, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from forecourt import files
-from forecourt.session import HOT_KEY_ROWS, LOCAL_JVM_OPTIONS, local_session
+from forecourt.session import HOT_KEY_ROWS, LOCAL_JVM_OPTIONS, VALUES_PER_ROW, local_session
 from forecourt.sources import store
 from tests import made_up
 from tests.helpers import Dataset, Stops, session_with, write_tables
@@ -36,7 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def cramped(spark):
     """Broadcasts nothing and calls ten rows a hot key, so small data takes the paths of large."""
-    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "10"})
+    limits = {HOT_KEY_ROWS: "10", VALUES_PER_ROW: "10"}
+    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **limits})
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ from forecourt.operators.skew import (
     SLICE,
     join_long_tail,
     join_lookup,
+    repartition_evenly,
     running_total,
     split_hot_groups,
 )
@@ -76,6 +77,13 @@ def test_salt_spreads_exact_copies_too(spark):
     assert largest_task(join_lookup(copies, names(session), ["key"])) < ROWS / 3
 
 
+def test_an_even_repartition_splits_hot_keys_only(spark):
+    spread = repartition_evenly(skewed(uncoalesced(spark, "-1")), ["key"])
+    tasks = Counter(key for key, _ in set(spread.select("key", F.spark_partition_id()).collect()))
+    assert {key for key in tasks if tasks[key] > 1} == {0, None}
+    assert spread.count() == ROWS and largest_task(spread) < ROWS / 6
+
+
 def test_a_long_tail_join_broadcasts_common_keys_and_shuffles_the_rest(spark):
     session = uncoalesced(spark, "2k")
     rows, lookup = skewed(session), names(session)
