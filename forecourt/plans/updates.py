@@ -79,7 +79,7 @@ class DeliveryJob(ABC):
 
 
 class AdTable(DeliveryJob):
-    """The deduplicated ads. Messages that name no ad are kept apart in `WITHOUT_ID`."""
+    """The deduplicated ads. Messages that name no ad are kept apart."""
 
     ADS = Table.upserted("ads", (*AD_FIELDS, Field("action")), "unique_id")
     WITHOUT_ID = Table("without_id", (MESSAGE_ID, *AD_FIELDS), lambda rows: rows.distinct())
@@ -91,6 +91,9 @@ class AdTable(DeliveryJob):
         action = F.when(in_last, F.col("action")).otherwise("kept")
         return self.store.read(self.ADS).select(*AD_COLUMNS, action.alias("action"))
 
+    def without_id(self) -> DataFrame:
+        return self.store.read(self.WITHOUT_ID)
+
     def _seed(self, batch: Batch, ads: DataFrame) -> None:
         batch.write(self.ADS, ads.withColumn("action", F.lit("kept")))
 

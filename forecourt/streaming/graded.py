@@ -95,6 +95,9 @@ class InsightOutbox(GradingJob):
     def messages(self) -> DataFrame:
         return self.store.read(self.OUTBOX)
 
+    def without_id(self) -> DataFrame:
+        return self.store.read(self.WITHOUT_ID)
+
 
 def _best_of_day(alerts: DataFrame) -> DataFrame:
     order = [points().desc(), F.col("price"), F.col("message_id")]

@@ -64,6 +64,9 @@ class InsightsStore(StreamJob):
     def records(self) -> DataFrame:
         return self.store.read(self.RECORDS).drop("line_id")
 
+    def rejects(self) -> DataFrame:
+        return self.store.read(self.REJECTS)
+
 
 class FirstSeenAds(StreamJob):
     """Announces every ad once, from its first message. Messages come in `queued_at` order.

@@ -1,12 +1,13 @@
 """Where results are written, and what may be replaced or removed."""
 
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.schemas import LONG, Field
-from forecourt.scratch import materialize, measure, scratch_scope
+from forecourt.scratch import materialize, measure, scratch_scope, shared_root
 from forecourt.sources.store import Store, Table
 from forecourt.sources.tables import write_table
 from tests.helpers import Stopped
@@ -31,6 +32,13 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(
     assert (shared / "foreign").exists()
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_measure_counts_rows_and_unpacked_bytes(spark):
     measured = measure(spark.range(100).select(F.repeat(F.lit("é"), 500).alias("text")))
     assert measured.rows == 100 and 100_000 <= measured.bytes <= 110_000

@@ -7,11 +7,20 @@ import pyarrow.parquet as pq
 
 from forecourt.cars import METRICS, MODEL
 from forecourt.operators.baseline import baseline
+from forecourt.plans.exports_sql import EXPORT_REJECTS
+from forecourt.plans.feed_sql import FEED_REJECTS
+from forecourt.schemas import LINE_ID, Field
 from forecourt.sources.messages import MessageSink, from_messages, to_messages
 from forecourt.sources.tables import read_table, stream_table
-from forecourt.streaming.graded import LiveInsights, SearchAlerts, stream_insight_outbox
+from forecourt.streaming.graded import (
+    InsightOutbox,
+    LiveInsights,
+    SearchAlerts,
+    stream_insight_outbox,
+)
 from forecourt.streaming.graded_sql import GRADED_MESSAGES
-from forecourt.streaming.latest import LatestAds
+from forecourt.streaming.ingest import FeedLoader
+from forecourt.streaming.latest import InsightsStore, LatestAds
 from forecourt.streaming.latest_sql import STREAM_LATEST_ADS
 from forecourt.streaming.regrade import RegradeNotifier
 from forecourt.streaming.running import DailyDuplicateAudit
@@ -24,6 +33,7 @@ from tests.helpers import (
     records,
     run_sql,
     session_with,
+    table_rows,
 )
 from tests.made_up import START
 
@@ -52,6 +62,24 @@ def test_outbox_payloads_parse_back_to_the_graded_messages(data):
     }
 
 
+def test_bad_lines_end_up_in_a_quarantine_with_their_reason(awkward, tmp_path):
+    loader = FeedLoader(awkward.spark, f"{tmp_path}/feed", origin=(LINE_ID, Field("file_name")))
+    loader.catch_up(stream_table(*awkward, "ad_feed"))
+    assert_same_rows(loader.rejects(), run_sql(awkward.dir, FEED_REJECTS))
+
+    store = InsightsStore(awkward.spark, f"{tmp_path}/exports")
+    store.catch_up(stream_table(*awkward, "export_lines"))
+    assert_same_rows(store.rejects(), run_sql(awkward.dir, EXPORT_REJECTS))
+
+
+def test_each_message_without_an_id_is_kept_apart_once(awkward, tmp_path):
+    job = InsightOutbox(awkward.spark, str(tmp_path), baseline_of(awkward.spark))
+    kept_apart = job.catch_up(stream_table(*awkward, "ad_updates")).without_id().collect()
+    messages = table_rows(awkward.dir, "ad_updates")
+    nameless = {row["message_id"] for row in messages if row["unique_id"] is None}
+    assert nameless and sorted(row.message_id for row in kept_apart) == sorted(nameless)
+
+
 def test_a_job_can_consume_published_json_messages(awkward, tmp_path):
     updates = read_table(*awkward, "ad_updates")
     topic = MessageSink.folder(f"{tmp_path}/topic")

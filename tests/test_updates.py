@@ -38,7 +38,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, tm
     table.merge(messages)
     merged = [("fresh", None, "updated"), ("new", 8.0, "inserted"), ("stale", 10.0, "kept")]
     assert prices() == merged
-    assert [row.message_id for row in table.store.read(table.WITHOUT_ID).collect()] == [4]
+    assert [row.message_id for row in table.without_id().collect()] == [4]
 
 
 def test_the_baseline_counts_repeated_updates_once(awkward, tmp_path):
