@@ -59,7 +59,7 @@ def _stars(edges: DataFrame) -> Measured:
             return current
 
 
-def _roots(edges: DataFrame) -> DataFrame:
+def lowest_nodes(edges: DataFrame) -> DataFrame:
     """Every node but the lowest of each component (`high`), with that lowest node (`low`).
 
     Most nodes are leaves, with a single edge and that to a lower node. They connect nothing, so
@@ -82,7 +82,7 @@ def _roots(edges: DataFrame) -> DataFrame:
 
 def with_clusters(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `cluster_id`, the lowest node that `edges` connect a row to, and `cluster_size`."""
-    roots = materialize(_roots(edges), "roots")
+    roots = materialize(lowest_nodes(edges), "roots")
     sizes = measure(roots.groupBy("low").agg((F.count("*") + 1).alias("cluster_size")))
     members = (
         join_lookup(roots, sizes, ["low"], "inner")

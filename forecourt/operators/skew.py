@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -28,7 +29,7 @@ def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return probe.groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame | None:
     """The hashes of the keys too large for one task, each with the `_pieces` it needs.
 
     The list is bounded by the number of partitions and so safe to broadcast: a key that it has
@@ -65,14 +66,15 @@ def _join(
     return left.join(right.withColumnsRenamed(others), match, how).drop(*others.values())
 
 
-def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def _with_pieces(rows: DataFrame, keys: Sequence[str | Column], hot: DataFrame) -> DataFrame:
     marked = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
     return marked.drop("_key_hash").fillna(1, ["_pieces"])
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def _salted(rows: DataFrame, keys: Sequence[str | Column], hot: DataFrame) -> DataFrame:
     """The partition spreads exact copies. Unlike a random salt, this one survives a retry."""
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_pieces"))
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col("_pieces"))
     return _with_pieces(rows, keys, hot).withColumn("_salt", salt.cast("int")).drop("_pieces")
 
 
@@ -85,6 +87,12 @@ def repartition_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _salted(rows, keys, hot).repartition(tasks, *keys, "_salt").drop("_salt")
 
 
+def _as_compared(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in the types that both sides widen to, in which equal keys hash alike."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return [F.col(field.name).cast(field.dataType) for field in common]
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame | Measured,
@@ -106,13 +114,12 @@ def join_lookup(
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup.frame), keys, how, null_safe)
     other = lookup.frame
-    if any(rows.schema[key].dataType != other.schema[key].dataType for key in keys):
-        raise TypeError("the keys of a lookup join must have the same types on both sides")
-    hot = hot_keys(rows, keys)
+    compared = _as_compared(rows, other, keys)
+    hot = hot_keys(rows, compared)
     if hot is not None:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        rows = _salted(rows, keys, hot)
-        other = _with_pieces(other, keys, hot).withColumn("_salt", every_salt).drop("_pieces")
+        rows = _salted(rows, compared, hot)
+        other = _with_pieces(other, compared, hot).withColumn("_salt", every_salt).drop("_pieces")
         keys = [*keys, "_salt"]
     # Without the hint Spark would go by the compressed size and might broadcast after all.
     return _join(rows, other.hint("merge"), keys, how, null_safe).drop("_salt")

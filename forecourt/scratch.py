@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,7 @@ from forecourt.files import OwnFolder
 
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
+_SECONDS_FOR_METRICS = 30
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -96,17 +98,41 @@ class Measured:
         return replace(self, frame=frame)
 
 
-def measure(rows: DataFrame, path: str | None = None) -> Measured:
-    """Materialize `rows`, in `path` if one is given, and count their size in the same pass."""
-    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
-    variable = F.lit(0).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            variable += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            raise TypeError(f"cannot measure the nested column {field.name}")
+def _variable_bytes(value: Column, kind: T.DataType) -> Column | None:
+    """What a value takes beyond its field; None for the types that fit into their field."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value).cast("long")
+    elif isinstance(kind, T.StructType):
+        size = _bytes([(value[field.name], field.dataType) for field in kind])
+    elif isinstance(kind, T.ArrayType):
+        size = F.aggregate(value, _bytes([]), lambda n, one: n + _bytes([(one, kind.elementType)]))
+    elif isinstance(kind, T.MapType):
+        raise TypeError("cannot measure a map")
+    else:
+        return None
+    return F.coalesce(size, F.lit(0))
+
+
+def _bytes(fields: Sequence[tuple[Column, T.DataType]]) -> Column:
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(fields)).cast("long")
+    sizes = (_variable_bytes(value, kind) for value, kind in fields)
+    return sum((size for size in sizes if size is not None), fixed)
+
+
+def _observed(seen: Observation) -> dict | None:
+    """The metrics of a finished write. They come as an event, which a busy Spark may drop."""
+    arrived = []
+    waiting = threading.Thread(target=lambda: arrived.append(seen.get), daemon=True)
+    waiting.start()
+    waiting.join(_SECONDS_FOR_METRICS)
+    return arrived[0] if arrived else None
+
+
+def measure(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> Measured:
+    """Store `rows` with `write`, by default in a scratch folder, and size them in that pass."""
+    row_bytes = _bytes([(F.col(field.name), field.dataType) for field in rows.schema])
+    metrics = F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")
     seen = Observation()
-    observed = rows.observe(seen, F.count("*").alias("rows"), F.sum(variable).alias("bytes"))
-    frame = materialize(observed, "measured", path)
-    size = seen.get
-    return Measured(frame, size["rows"], size["rows"] * fixed + (size["bytes"] or 0))
+    frame = write(rows.observe(seen, *metrics))
+    size = _observed(seen) or frame.agg(*metrics).first()
+    return Measured(frame, size["rows"], size["bytes"] or 0)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +59,22 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(f"local[{cores}]", {**sized, **(settings or {})})
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the queries that a block starts, then restore the session's own."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _bytes(spark: SparkSession, setting: str) -> int:
     text = spark.conf.get(setting).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()

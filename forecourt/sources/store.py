@@ -210,7 +210,8 @@ class Batch:
 
     def write_measured(self, table: Table, rows: DataFrame) -> Measured:
         """Like `write`, for rows whose number or size is needed."""
-        return measure(self._shaped(table, rows), self.store._folder(table, self.number))
+        folder = self.store._folder(table, self.number)
+        return measure(self._shaped(table, rows), lambda seen: materialize(seen, path=folder))
 
     def read(self, table: Table) -> DataFrame:
         """A merged table as it will stand once this batch is committed."""

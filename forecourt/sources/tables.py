@@ -87,8 +87,7 @@ def write_table(rows: DataFrame, path: str, append: bool = False) -> DataFrame:
 
 def write_measured(rows: DataFrame, path: str) -> Measured:
     """Like `write_table`, for a table that is going to be the lookup of a join."""
-    _require_replaceable(rows.sparkSession, path)
-    return measure(rows, path)
+    return measure(rows, lambda observed: write_table(observed, path))
 
 
 def write_folders(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> DataFrame:
