@@ -25,8 +25,16 @@ BLOCK_TAGS = _names(
 _VOID_TAGS = _names(
     "area base body br col embed head hr html img input link meta param source track wbr"
 )
-_SIBLING_TAGS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th"}
-_SIBLING_TAGS |= {"tr": "td th tr"}
+_SIBLING_TAGS = {
+    "li": "li",
+    "dd": "dd dt",
+    "dt": "dd dt",
+    "td": "td th",
+    "th": "td th",
+    "tr": "td th tr",
+}
+# Elements that only style text. They are often misnested, and nothing is lost by skipping them.
+_STYLE_TAGS = _names("b big em font i s small strike strong sub sup tt u")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -66,7 +74,11 @@ class Page:
 
 def plain_text(raw: str) -> str:
     """Decode character references, turn white space into single spaces, and trim."""
-    return _WHITE_SPACE.sub(" ", html.unescape(_ENDLESS_REFERENCE.sub("�", raw))).strip()
+    return _WHITE_SPACE.sub(" ", html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw))).strip()
+
+
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
 
 
 def parse(source: str) -> Page:
@@ -97,12 +109,13 @@ def parse(source: str) -> Page:
         if match["end"]:
             if open_tags[tag]:
                 close(tag)
-        elif tag not in _VOID_TAGS and not attributes.endswith(("\"/", "'/", " /")):
+        elif tag in _VOID_TAGS or tag in _STYLE_TAGS:
+            continue
+        elif attributes[-2:] not in ("/", '"/', "'/", " /"):
             ended = ("p", *_SIBLING_TAGS.get(tag, "").split()) if tag in BLOCK_TAGS else ()
             while current.container.tag in ended:
                 close(current.container.tag)
-            pairs = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-            current = Element(tag, pairs, current)
+            current = Element(tag, _attribute_values(attributes), current)
             page.elements.append(current)
             open_tags[tag] += 1
     page.blocks[-1].append((current, source[position:]))

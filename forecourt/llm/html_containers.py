@@ -83,13 +83,14 @@ class ScoredPage:
     def _find_furniture(self) -> set[Element]:
         # A layout's wrapper may be a form, or be named after its sidebar; it holds the headline.
         wrappers = self._headlined | self._around("main")
-        content = self._within({e for e in self._elements if self._is_article(e) or e.tag == "main"})
+        articles = {e for e in self._elements if self._is_article(e) or e.tag == "main"}
+        content = self._within(articles)
 
         def is_furniture(element: Element) -> bool:
             attributes, words = element.attributes, self._words.get(element, ())
             if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
                 return True
-            if attributes and ("hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))):
+            if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
                 return True
             if element.tag == "header" or "header" in words:
                 return not (element.parent in content and element in self._headlined)
@@ -110,7 +111,8 @@ class ScoredPage:
             score = prose[element]
             if score and element.container is element and element.tag not in _TEXT_TAGS:
                 bonus = _ARTICLE_BONUS if self._is_article(element) else 1
-                scores[element] = score * bonus * (_HEADLINE_BONUS if element in self._headlined else 1)
+                bonus *= _HEADLINE_BONUS if element in self._headlined else 1
+                scores[element] = score * bonus
                 score *= _INHERITED
             prose[element.parent] += score
         return scores
@@ -131,7 +133,7 @@ class ScoredPage:
         steps, depths = path.split(" "), {self._root: 1}
         for element in self._elements:
             depth = depths.get(element.parent.container, len(steps))
-            if element.container is element and depth < len(steps) and _step(element) == steps[depth]:
+            if element.container is element and [_step(element)] == steps[depth : depth + 1]:
                 depths[element] = depth + 1
         return [e for e, depth in depths.items() if depth == len(steps) and e in self._scores]
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.llm import spans
-from forecourt.llm.columns import let, lower_ascii
+from forecourt.llm.columns import lower_ascii
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 
@@ -38,7 +38,8 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return let(_digits(value), lambda digits: F.length(digits).between(14, 19) & _passes_luhn(digits))
+    digits = _digits(value)
+    return F.length(digits).between(14, 19) & _passes_luhn(digits)
 
 
 def _is_phone(value: Column) -> Column:

@@ -3,13 +3,15 @@
 The agenda holds every pair of neighbouring symbols that makes a piece, best score first and then
 leftmost. A candidate that comes up is skipped for good if a hash of the document's key, its
 position and its piece falls below the dropout rate. So each seed gives another segmentation, while
-a retried task, on any partitioning, gives the same one. Without dropout the ids are SentencePiece's.
+a retried task, on any partitioning, gives the same one. Without dropout, the ids are those of
+SentencePiece itself.
 """
 
 from __future__ import annotations
 
 import heapq
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -45,13 +47,13 @@ class PieceCodec:
         ids = pieces.ids
         self._prefix, self._skip_below = pieces.prefix, round(dropout * 2**32)
         self._byte_ids = np.array(pieces.byte_ids)
-        self._surfaces = pa.array([*pieces.surfaces, "�".encode()])
+        self._surfaces = pa.array([*pieces.surfaces, "\ufffd".encode()])
 
         single = {ord(piece): at for piece, at in ids.items() if len(piece) == 1}
         self._character_ids = np.full(max(single) + 2, _UNKNOWN)
         self._character_ids[list(single)] = list(single.values())
-        adjacent = {pair for piece in ids for pair in zip(piece, piece[1:])}
-        self._adjacent = pd.Index([_pair(ids[a], ids[b]) for a, b in adjacent if {a, b} <= ids.keys()])
+        adjacent = {(a, b) for piece in ids for a, b in pairwise(piece) if a in ids and b in ids}
+        self._adjacent = pd.Index([_pair(ids[a], ids[b]) for a, b in adjacent], dtype=np.int64)
 
         merges = {
             _pair(ids[piece[:cut]], ids[piece[cut:]]): at

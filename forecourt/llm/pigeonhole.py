@@ -263,5 +263,6 @@ def hamming_links(
             yield from _verify(batch, max_distance)
 
     entries = _tiled(fingerprints, SearchPlan.fit(fingerprints, size, max_distance), tile_rows)
-    ordered = entries.repartition("tile").sortWithinPartitions("tile", "fingerprint", F.desc("probe"))
+    order = "tile", "fingerprint", F.desc("probe")
+    ordered = entries.repartition("tile").sortWithinPartitions(*order)
     return ordered.mapInArrow(verify, "high long, low long")

@@ -137,7 +137,8 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
     measured = with_measurements(_documents(spark, data_dir)).drop("text")
     measured = materialize(measured, "measurements").withColumn("held_out", _in_fold(2, 4))
     labels = read_corpus(spark, data_dir, "labels").select("doc_id", "quality").distinct()
-    model = QualityModel.fit(join_lookup(measured.where("NOT held_out"), labels, ["doc_id"], "inner"))
+    training = join_lookup(measured.where("NOT held_out"), labels, ["doc_id"], "inner")
+    model = QualityModel.fit(training)
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return model.score(measured).select("doc_id", "held_out", "score", predicted)
 

@@ -39,8 +39,13 @@ def published(folder: str, name: str) -> Iterator[pa.NativeFile]:
     system, path = _locate(folder, name)
     _, attempt = _locate(folder, f".{name}.{uuid.uuid4().hex}")
     system.create_dir(path.rpartition("/")[0])
-    with system.open_output_stream(attempt, compression=None) as stream:
-        yield stream
+    stream = system.open_output_stream(attempt, compression=None)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(attempt)
+        raise
     system.move(attempt, path)
 
 

@@ -79,12 +79,15 @@ class NearDuplicates:
                 F.min(precedence).alias("first"), F.count("*").alias("rows")
             )
         )
-        links = hamming_links(distinct.frame.select("fingerprint"), distinct.rows, self.max_distance)
+        values = distinct.frame.select("fingerprint")
+        links = hamming_links(values, distinct.rows, self.max_distance)
         roots = lowest_nodes(links).toDF("fingerprint", "root")
         rooted = join_lookup(distinct.frame, roots, ["fingerprint"])
         rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
-        groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("n"))
-        led = join_lookup(rooted, groups.where("n > 1").drop("n"), ["root"], "inner")
+        groups = rooted.groupBy("root").agg(
+            F.min("first").alias("leader"), F.sum("rows").alias("members")
+        )
+        led = join_lookup(rooted, groups.where("members > 1").drop("members"), ["root"], "inner")
         return join_lookup(printed, led.select("fingerprint", "leader"), ["fingerprint"])
 
     def components(self, docs: DataFrame) -> DataFrame:

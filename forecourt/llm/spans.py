@@ -45,7 +45,7 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return let(found, lambda values: F.when(F.size(values) > 0, locate(values)).otherwise(F.array()))
+    return let(found, lambda some: F.when(F.size(some) > 0, locate(some)).otherwise(F.array()))
 
 
 def _with_covered(spans: Column, body: Callable[[Column, Column], Column]) -> Column:

@@ -97,15 +97,16 @@ class UnigramCounter:
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens and the pre-tokens of each text."""
-        prefixes = pc.if_else(pc.equal(texts, ""), "", self.prefix).cast(texts.type)
-        data, offsets = utf8_bytes(pc.binary_join_element_wise(prefixes, texts, pa.scalar("", texts.type)))
+        prefixed = pc.utf8_replace_slice(texts, 0, 0, self.prefix)
+        data, offsets = utf8_bytes(pc.if_else(pc.equal(texts, ""), texts, prefixed))
         is_space = data == ord(" ")
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        encoded = pre_tokens.dictionary_encode()
 
         distinct, places = utf8_bytes(encoded.dictionary)
         short = np.diff(places) <= _TRIE_DEPTH
@@ -140,12 +141,11 @@ def with_token_counts(
 
 
 def token_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Documents and tokens for the whole corpus and for each further `level` of the columns `by`."""
-    totals = counted.rollup(*map(column, by)).agg(
+    """Documents and tokens of the corpus, and at each further `level` of the columns `by`."""
+    return counted.rollup(*map(column, by)).agg(
         (len(by) - F.bit_count(F.grouping_id())).alias("level"),
         F.count("*").alias("documents"),
         F.sum("n_tokens").alias("tokens"),
         F.max("n_tokens").alias("longest"),
         F.try_divide(F.sum("n_tokens"), F.sum("n_pre_tokens")).alias("tokens_per_pre_token"),
     )
-    return totals

@@ -26,7 +26,7 @@ from forecourt.llm.batches import limit_batches, slices
 from forecourt.llm.columns import column, text_or_empty
 from forecourt.llm.shard_files import MANIFEST, Manifest, published, shard_name
 from forecourt.scratch import materialize
-from forecourt.session import configured
+from forecourt.session import configured, shuffle_partitions
 
 # Where byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s"""
@@ -60,7 +60,9 @@ class ByteTokenizer:
 
     def runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The token stream of one ordered `part` of the texts, in runs with their `start` in it."""
-        bpe = tiktoken.Encoding("", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
+        bpe = tiktoken.Encoding(
+            "shards", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}
+        )
         end, dtype, start = np.array([self.end_of_text], np.uint32), self.dtype, 0
 
         def encoded(text: str) -> list[np.ndarray]:
@@ -140,13 +142,25 @@ def _token_stream(texts: DataFrame, tokenizer: ByteTokenizer) -> tuple[DataFrame
     return shifted.select((F.col("start") + F.col("shift")).alias("start"), "tokens"), total
 
 
+def _write_wave(runs: DataFrame, manifest: Manifest, folder: str, shards: range) -> DataFrame:
+    """Give every task a range of whole shards. Slots are uniform, so ranges need no sample."""
+    tasks = min(len(shards), shuffle_partitions(runs.sparkSession))
+    in_wave = f"slot div {manifest.shard_sequences} - {shards.start}"
+    pieces = (
+        runs.mapInArrow(partial(_slotted, manifest, shards), "slot long, start long, tokens binary")
+        .repartitionById(tasks, F.expr(f"int(({in_wave}) * {tasks} div {len(shards)})"))
+        .sortWithinPartitions("slot", "start")
+    )
+    return materialize(pieces.mapInArrow(partial(_write, manifest, folder), _INDEX), "index")
+
+
 def write_training_shards(
     docs: DataFrame,
     folder: str,
     tokenizer: ByteTokenizer,
     key: int = 0,
     sequence_length: int = 2048,
-    shard_sequences: int = 4096,
+    shard_sequences: int = 8192,
     waves: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -175,18 +189,10 @@ def write_training_shards(
         if padding := np.full(-total % sequence_length, end, dtype).tobytes():
             runs = runs.union(spark.range(total, total + 1, 1, 1).select("id", F.lit(padding)))
 
-        def write_wave(shards: range) -> DataFrame:
-            cut = partial(_slotted, manifest, shards)
-            in_wave = F.expr(f"int(slot div {shard_sequences} - {shards.start})")
-            pieces = (
-                runs.mapInArrow(cut, "slot long, start long, tokens binary")
-                .repartitionById(len(shards), in_wave)
-                .sortWithinPartitions("slot", "start")
-            )
-            return materialize(pieces.mapInArrow(partial(_write, manifest, folder), _INDEX))
-
         per_wave = max(-(-manifest.shards // waves), spark.sparkContext.defaultParallelism)
-        firsts = range(0, max(manifest.shards, 1), per_wave)
-        index = [write_wave(range(first, first + per_wave)) for first in firsts]
+        index = [
+            _write_wave(runs, manifest, folder, range(first, first + per_wave))
+            for first in range(0, max(manifest.shards, 1), per_wave)
+        ]
     manifest.write(folder)
     return reduce(DataFrame.union, index)

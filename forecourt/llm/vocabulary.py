@@ -57,7 +57,7 @@ class Pieces:
         }
         surfaces = {at: piece.encode() for piece, at in ids.items()}
         surfaces |= {at: bytes([byte]) for byte, at in enumerate(byte_ids)}
-        surfaces[model.unk_id()] = "�".encode()
+        surfaces[model.unk_id()] = "\ufffd".encode()
         return cls(
             ids,
             [model.get_score(at) for at in every_id],

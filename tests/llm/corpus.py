@@ -13,7 +13,7 @@ ODD_TEXTS = [
     "Two WORDS",
     "  leading and   trailing  ",
     "a b c a b c\na b c\na b c\n\n \na b c ",
-    "İstanbul ΣΊΣΥΦΟΣ ﬁ é é  no break \x1c\x85 ﻿",
+    "İstanbul ΣΊΣΥΦΟΣ ﬁ é e\u0301 \u00a0no break \x1c\x85 \ufeff",
     "😀 𝒳 \U0010ffff \x00 ▁marked▁ <s> <|endoftext|> <0x41>",
     "漢字だけの文章で空白がない" * 20,
     "12345 67890 !!! ###",

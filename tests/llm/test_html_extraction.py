@@ -44,7 +44,7 @@ def test_the_article_is_read_without_its_furniture():
         ("no markup", "no markup"),
         ("<nav>only a menu</nav>", ""),
         ("</div></p><p>stray<p>unclosed<script>cut off", "stray\n\nunclosed"),
-        ("<p>&lt;b&gt; &amp;amp; &#" + "9" * 5000 + ";", "<b> &amp; �"),
+        ("<p>&lt;b&gt; &amp;amp; &#" + "9" * 5000 + ";", "<b> &amp; \ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>kept" + "<a " * 50_000, "kept"),
     ],

@@ -57,7 +57,8 @@ def test_held_out_languages_are_predicted(sample, sample_documents):
     rows = in_order(queries.document_languages(*sample))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
     pairs = zip(rows, sample_documents, strict=True)
-    assert np.mean([row["lang_pred"] == doc["lang"] for row, doc in pairs if row["held_out"]]) > 0.97
+    right = [row["lang_pred"] == document["lang"] for row, document in pairs if row["held_out"]]
+    assert np.mean(right) > 0.97
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):

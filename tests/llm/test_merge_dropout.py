@@ -107,4 +107,4 @@ def test_odd_rows_survive_the_round_trip(spark, codec):
 def test_ids_that_spell_no_text_have_a_defined_result(spark, codec, pieces):
     lists = [None, [], [1, pieces.ids[" the"], 2], [-5, None, 10**6, pieces.byte_ids[0xFF]]]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, token_ids array<long>")
-    assert [row["text"] for row in in_order(decode(rows, codec))] == [None, "", "the", "�" * 4]
+    assert [row["text"] for row in in_order(decode(rows, codec))] == [None, "", "the", "\ufffd" * 4]

@@ -143,7 +143,8 @@ def test_held_out_labels_are_predicted_and_never_learned(sample, tmp_path):
     tampered.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample.dir}/documents.parquet")
     again = in_order(queries.quality_scores(sample.spark, str(tmp_path)))
-    assert [row["score"] for row in again] == pytest.approx([row["score"] for row in rows], abs=1e-8)
+    scores = [row["score"] for row in rows]
+    assert [row["score"] for row in again] == pytest.approx(scores, abs=1e-8)
 
 
 @pytest.mark.parametrize(

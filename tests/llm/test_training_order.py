@@ -24,7 +24,8 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def bpe(tokenizer):
-    return tiktoken.Encoding("", pat_str=PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    ranks = tokenizer.ranks
+    return tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def stored_documents(folder):
