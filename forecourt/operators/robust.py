@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.baseline import Metric, value_counts
 from forecourt.operators.skew import join_lookup, running_total
-from forecourt.scratch import materialize, measure
+from forecourt.scratch import Measured, materialize, measure
 from forecourt.session import values_per_row
 
 # Keeps rounding from removing a value that lies exactly on the limit.
@@ -42,7 +42,7 @@ def clipped_means(counted: DataFrame, keys: Sequence[str], deviations: float = 3
 
     Returns the `kept` and `removed` weight, the `rounds` that removed something and the final
     `mean_value`. A group with few distinct values is finished inside one row. The values of a
-    larger one stay distributed, at the cost of an aggregation for each round.
+    larger one stay distributed, at the cost of two aggregations for each round.
     """
     counted = materialize(counted, "values")
     large = measure(
@@ -93,17 +93,15 @@ def _clip_by_aggregation(counted: DataFrame, keys: Sequence[str], deviations: fl
         counted.groupBy(*keys)
         .agg(
             F.sum("weight").alias("all_weight"),
-            F.percentile_approx("value", 0.5, 100).alias("centre"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )
-        .withColumns({"mean": F.col("centre"), "reach": F.lit(float("inf"))})
+        .withColumns({"mean": F.col("low"), "reach": F.lit(float("inf"))})
     )
     has_outliers = _is_outlier("low") | _is_outlier("high")
     finished = []
     for rounds in count():
-        values = join_lookup(counted, unfinished, keys, "inner", null_safe=True)
-        groups = measure(_remainder(values, keys, deviations))
+        groups = measure(_remainder(counted, unfinished, keys, deviations))
         finished.append(
             groups.frame.where(~has_outliers)
             .withColumns({"weight": F.col("all_weight"), "rounds": F.lit(rounds)})
@@ -118,25 +116,35 @@ def _is_outlier(name: str) -> Column:
     return F.abs(F.col(name) - F.col("mean")) > F.col("reach")
 
 
-def _remainder(values: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    """The range, `mean` and `reach` of the values that pass those of the round before."""
-    value, weight, kept = F.col("value"), F.col("weight"), F.sum("weight")
-    total = F.sum(value * weight)
-    # Squares are taken about a central value, so that large means do not cancel small spreads.
-    offset = value - F.col("centre")
-    variance = F.sum(offset * offset * weight) / kept - F.pow(F.sum(offset * weight) / kept, 2)
-    return (
-        values.where(value.between(F.col("low"), F.col("high")) & ~_is_outlier("value"))
-        .groupBy(*keys, "all_weight", "centre")
+def _remainder(
+    counted: DataFrame, before: Measured, keys: Sequence[str], deviations: float
+) -> DataFrame:
+    """The range, `mean` and `reach` of the values that pass those of the round `before`.
+
+    Squares are taken in a second pass, about the new mean: in one pass, a large mean would cancel
+    a small spread.
+    """
+    value, weight = F.col("value"), F.col("weight")
+
+    def within(groups: DataFrame | Measured) -> DataFrame:
+        joined = join_lookup(counted, groups, keys, "inner", null_safe=True)
+        return joined.where(value.between(F.col("low"), F.col("high")))
+
+    centres = (
+        within(before)
+        .where(~_is_outlier("value"))
+        .groupBy(*keys, "all_weight")
         .agg(
-            kept.alias("kept"),
-            total.alias("total"),
+            F.sum(weight).alias("kept"),
+            F.sum(value * weight).alias("total"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
-            (total / kept).alias("mean"),
-            (deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + _SLACK).alias("reach"),
         )
+        .withColumn("mean", F.col("total") / F.col("kept"))
     )
+    variance = F.sum(F.pow(value - F.col("mean"), 2) * weight) / F.col("kept")
+    reach = (deviations * F.sqrt(variance) + _SLACK).alias("reach")
+    return within(centres).groupBy(*centres.columns).agg(reach)
 
 
 def _clipping_columns() -> list[Column]:

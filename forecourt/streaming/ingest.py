@@ -23,14 +23,14 @@ _FILE_NAME = Field("file_name")
 
 
 class TooManyRejectsError(RuntimeError):
-    """A batch had more bad lines than the load tolerates; nothing of it was loaded."""
+    """A file had more bad lines than the load tolerates; nothing of its batch was loaded."""
 
 
 class FeedLoader(StreamJob):
     """Appends good lines, cleaned and typed, to `raw`, and bad ones with the reason to `rejects`.
 
-    Both tables also keep the stream's `origin` columns. With `max_rejects`, a batch that has
-    more bad lines than that stops the load.
+    Both tables also keep the stream's `origin` columns. With `max_rejects`, a file that has
+    more bad lines than that stops the load. A file never lies in two batches.
     """
 
     def __init__(
@@ -51,10 +51,12 @@ class FeedLoader(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             good = batch.write_measured(self._raw, accepted(rows)).rows
-            bad = batch.write_measured(self._rejects, rejected(rows)).rows
-        log.info("batch %d: %d lines accepted, %d rejected", batch.number, good, bad)
-        if self._max_rejects is not None and bad > self._max_rejects:
-            raise TooManyRejectsError(f"{bad} lines rejected, {self._max_rejects} allowed")
+            bad = batch.write_measured(self._rejects, rejected(rows))
+        log.info("batch %d: %d lines accepted, %d rejected", batch.number, good, bad.rows)
+        if self._max_rejects is not None and bad.rows > self._max_rejects:
+            file, lines = bad.frame.groupBy("file_name").count().orderBy(F.desc("count")).first()
+            if lines > self._max_rejects:
+                raise TooManyRejectsError(f"{file}: {lines} bad lines, {self._max_rejects} allowed")
 
     def raw(self) -> DataFrame:
         return self.store.read(self._raw)

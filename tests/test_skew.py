@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators.robust import clipped_means
 from forecourt.operators.skew import (
     SLICE,
     join_long_tail,
@@ -14,7 +15,7 @@ from forecourt.operators.skew import (
     running_total,
     split_hot_groups,
 )
-from forecourt.session import HOT_KEY_ROWS
+from forecourt.session import HOT_KEY_ROWS, VALUES_PER_ROW
 from tests.helpers import assert_same_rows, physical_plan, session_with
 
 ROWS = 3000
@@ -108,3 +109,20 @@ def test_running_totals_carry_on_from_slice_to_slice(cramped):
     for rows in groups.values():
         assert [row.running for row in rows] == list(accumulate(row.id for row in rows))
         assert {row.total for row in rows} == {rows[-1].running}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_keys_of_different_widths_join_at_any_size(spark, broadcast_limit):
+    session = uncoalesced(spark, broadcast_limit)
+    rows = skewed(session).withColumn("key", F.col("key").cast("int"))
+    lookup = names(session)
+    assert_same_rows(join_lookup(rows, lookup, ["key"]), rows.join(lookup, "key", "left"))
+
+
+@pytest.mark.parametrize("values_per_row", ["10", "100000"])
+def test_outliers_far_from_zero_are_removed_alike_at_any_size(spark, values_per_row):
+    weights = dict.fromkeys(range(1, 21), 1) | {2147483647: 1000, 2147483646: 1000, 2147483640: 1}
+    session = session_with(spark, {VALUES_PER_ROW: values_per_row})
+    rows = [("a", float(value), weight) for value, weight in weights.items()]
+    counted = session.createDataFrame(rows, "key string, value double, weight long")
+    assert clipped_means(counted, ["key"]).collect() == [("a", 2000, 21, 2, 2147483646.5)]
