@@ -99,13 +99,14 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "left",
     null_safe: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `lookup` that has few rows per key but may have many keys.
 
     The lookup is measured. Within `spark.sql.autoBroadcastJoinThreshold` it is broadcast and
     `rows` stay where they are. Beyond it the join shuffles: the rows of a hot key are salted,
     and that key's lookup rows are repeated for each salt. `rows` are then read twice, so they
-    should be a cheap scan.
+    should be a cheap scan, or else be `like` one that has about the same keys.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how}")
@@ -115,7 +116,7 @@ def join_lookup(
         return _join(rows, F.broadcast(lookup.frame), keys, how, null_safe)
     other = lookup.frame
     compared = _as_compared(rows, other, keys)
-    hot = hot_keys(rows, compared)
+    hot = hot_keys(rows if like is None else like, compared)
     if hot is not None:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         rows = _salted(rows, compared, hot)
@@ -138,7 +139,11 @@ def _common_entries(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> M
 
 
 def join_long_tail(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    keys: Sequence[str],
+    null_safe: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """A left `join_lookup` for when a few common keys hold most rows and rare keys are many.
 
@@ -146,13 +151,14 @@ def join_long_tail(
     their own, and only the rows of the other keys are shuffled.
     """
     join = partial(join_lookup, keys=keys, null_safe=null_safe)
+    like = rows if like is None else like
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
-    common = None if fits_broadcast(lookup) else _common_entries(rows, lookup, keys)
+    common = None if fits_broadcast(lookup) else _common_entries(like, lookup, keys)
     if common is None:
-        return join(rows, lookup)
-    rare_rows = join(rows, common, how="anti")
-    return join(rows, common, how="inner").unionByName(join(rare_rows, lookup))
+        return join(rows, lookup, like=like)
+    rare = join(join(rows, common, how="anti"), lookup, like=join(like, common, how="anti"))
+    return join(rows, common, how="inner").unionByName(rare)
 
 
 def rescannable(joined: DataFrame, lookup: Measured) -> DataFrame:

@@ -5,19 +5,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.cars import DEALS, current_ads
+from forecourt.cars import DEALS, GRADED_VALUES, METRICS, MODEL, current_ads
+from forecourt.operators.baseline import baseline
 from forecourt.operators.scoring import Scorecard, Unknowns, grade, score
+from forecourt.operators.skew import join_long_tail
 from forecourt.schemas import GRADING_COLUMNS, SHORT_COLUMNS
 from forecourt.scratch import scratch_path, scratch_scope
 from forecourt.sources.tables import read_table, write_table
 
 
+def _current_means(raw: DataFrame) -> DataFrame:
+    return baseline(current_ads(raw, GRADED_VALUES), MODEL, METRICS)
+
+
 def graded_ads(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = SHORT_COLUMNS
 ) -> DataFrame:
-    """The current ads with their `deal`. Only `columns` are read and shuffled."""
-    return grade(current_ads(read_table(spark, data_dir, "raw_ads"), columns), DEALS)
+    """The current ads with their `deal`. Only `columns` are read and shuffled.
+
+    The baseline comes from a deduplication of the few graded columns. Wide rows therefore run from
+    their one shuffle straight to the sink; narrow ones are cheaper to write down and read twice.
+    """
+    raw = read_table(spark, data_dir, "raw_ads")
+    ads = current_ads(raw, columns)
+    if not set(SHORT_COLUMNS) <= set(columns):
+        return grade(ads, DEALS)
+    with_means = join_long_tail(ads, _current_means(raw), MODEL, like=raw)
+    return with_means.select(*columns, DEALS.grade().alias("deal"))
 
 
 def scored_ads(spark: SparkSession, data_dir: str, card: Scorecard = DEALS) -> DataFrame:
@@ -37,8 +53,11 @@ def deal_insights(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def insights_preview(spark: SparkSession, data_dir: str, rows: int = 200) -> DataFrame:
-    """The first insights in order of id."""
-    return graded_ads(spark, data_dir).orderBy("unique_id").limit(rows)
+    """The first insights in order of id. Only these ads are graded."""
+    raw = read_table(spark, data_dir, "raw_ads")
+    first_ids = raw.select("unique_id").distinct().orderBy("unique_id").limit(rows)
+    shown = raw.where(F.col("unique_id") <= first_ids.agg(F.max("unique_id")).scalar())
+    return grade(current_ads(shown, SHORT_COLUMNS), DEALS, _current_means(raw)).orderBy("unique_id")
 
 
 def ad_scores(spark: SparkSession, data_dir: str) -> DataFrame:
