@@ -19,7 +19,7 @@ from forecourt.learning.features import (
 )
 from forecourt.operators.baseline import baseline
 from forecourt.operators.regression import fit_planes
-from forecourt.operators.scoring import grade
+from forecourt.operators.scoring import score
 from forecourt.schemas import GRADING_COLUMNS
 from forecourt.scratch import materialize, scratch_path, scratch_scope
 from forecourt.sources.tables import read_table, write_table
@@ -150,6 +150,7 @@ def _reason_to_hold_back() -> Column:
         F.when(too_cheap & (ratio < _TOKEN_SHARE), "token_price")
         .when(too_cheap & (ratio < _INSTALMENT_SHARE), "instalment")
         .when(too_cheap, "far_below_fair_price")
+        .when(known("price").isNull() & (F.col("price_score") == 1), "point_without_price")
         .when((F.col("mileage") != 0) & ~F.col("has_mileage"), "impossible_mileage")
         .when((F.col("year") != 0) & ~F.col("has_year"), "impossible_year")
     )
@@ -163,8 +164,9 @@ def suspicious_bargains(
     Both the fair price and the usual scatter of asking prices around it are learned; the scatter
     is wider where an ad gives no year or mileage. A price far below it is a 'token_price', an
     'instalment' or just 'far_below_fair_price'. An 'impossible_mileage' or 'impossible_year'
-    holds an ad back too; an unknown value does not. `output_dir` gets the `model`, the learned
-    `limits`, all `screened` ads, and those `released` to users.
+    holds an ad back too. An unknown value does not, unless its stand-in made the ad look cheap:
+    'point_without_price'. `output_dir` gets the `model`, the learned `limits`, all `screened` ads,
+    and those `released` to users.
     """
     path = output_dir or scratch_path(spark, "bargains")
     derived = {
@@ -179,7 +181,7 @@ def suspicious_bargains(
         limits = write_table(_lowest_usual_ratios(priced), f"{path}/limits")
         reason = _reason_to_hold_back()
         screened = write_table(
-            grade(priced, DEALS, baseline(ads, MODEL, METRICS))
+            score(priced, DEALS, baseline(ads, MODEL, METRICS))
             .where(is_highly_graded())
             # Two flags make at most four limits.
             .join(F.broadcast(limits), list(_EVIDENCE))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.cars import MODEL, PLAUSIBLE_YEARS, current_ads
+from forecourt.cars import DEALS, MODEL, PLAUSIBLE_YEARS, YEAR, current_ads
 from forecourt.functions.values import clamp
 from forecourt.learning.additive import AdditiveModel, Term
 from forecourt.learning.evaluation import evaluation_ads, is_held_out, write_report
@@ -78,7 +78,8 @@ def estimate_unknown_year(
     """Estimate every current ad's year, from a model that never saw held-out years.
 
     `output_dir` gets the `model`, the `estimates`, and a `report` of the mean absolute error on
-    held-out ads beside that of the plain mean year.
+    held-out ads beside that of the plain mean year. The report also counts the `year_points` that
+    estimates would earn in grading, and how many of them the true year earns too.
     """
     path = output_dir or scratch_path(spark, "years")
     with scratch_scope(spark):
@@ -87,10 +88,16 @@ def estimate_unknown_year(
         model = YearModel.fit(ads.where(~F.col("held_out")), f"{path}/model")
         dated = model.predict(ads).select("unique_id", *MODEL, "year", "held_out", "estimated_year")
         estimates = write_table(dated, f"{path}/estimates")
+        guessed, true = (
+            F.round(year) - F.col("group_mean") > DEALS.rule_for(YEAR).gap
+            for year in ("estimated_year", "year")
+        )
         write_report(
             evaluation_ads(estimates, ads, F.col("year")),
             f"{path}/report",
             mean_error=F.avg(F.abs(F.col("estimated_year") - F.col("year"))),
             mean_error_of_mean=F.avg(F.abs(F.col("group_mean") - F.col("year"))),
+            year_points=F.count_if(guessed),
+            deserved_year_points=F.count_if(guessed & true),
         )
     return estimates.select("unique_id", "held_out", "estimated_year")
