@@ -47,6 +47,21 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(target) or ())
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a small folder; none if it is absent."""
+    system, target = _resolve(spark, path)
+    entries = system.listStatus(target) if system.exists(target) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, to)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot move {path} to {to}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file; fails if it is there already."""
     system, target = _resolve(spark, path)

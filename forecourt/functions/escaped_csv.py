@@ -13,42 +13,33 @@ from pyspark.sql import functions as F
 _FIELD = r"(?s)\G((?:[^,\\]++|\\.)*+),"
 _WHOLE_ESCAPES = r"(?s)\A(?:[^\\]++|\\.)*+\z"
 
-# What follows the backslash, and the character it stands for. The backslash itself goes first.
-_LINE_BREAKS = {"n": "\n", "r": "\r"}
-_ESCAPES = {"\\": "\\", ",": ",", "\ufeff": "\ufeff", **_LINE_BREAKS}
+# The characters that get a backslash before them. The backslash itself goes first.
+_ESCAPED = "\\,\n\r\ufeff"
 
 
 def escape(text: Column) -> Column:
-    r"""Protect commas and backslashes, and spell line breaks `\n` and `\r`.
+    """Protect backslashes, commas and line breaks, so that a record may span several lines.
 
     A byte order mark is protected too, since readers drop one that starts a file.
     """
-    for spelling, character in _ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit("\\" + spelling))
+    for character in _ESCAPED:
+        text = F.replace(text, F.lit(character), F.lit("\\" + character))
     return text
 
 
 def join_fields(fields: Iterable[Column]) -> Column:
-    """One line from escaped fields, with null as an empty field."""
+    """One record from escaped fields, with null as an empty field."""
     return F.array_join(F.array(*fields), ",", null_replacement="")
 
 
-def _unescape(field: Column, line_breaks: bool) -> Column:
-    plain = field
-    if line_breaks:
-        for letter, line_break in _LINE_BREAKS.items():
-            up_to_escape = rf"(?s)\G((?:[^\\]++|\\[^{letter}])*+)\\{letter}"
-            plain = F.regexp_replace(plain, up_to_escape, "$1" + line_break)
-    plain = F.regexp_replace(plain, r"(?s)\\(.)", "$1")
+def _unescape(field: Column) -> Column:
+    plain = F.regexp_replace(field, r"(?s)\\(.)", "$1")
     return F.when(field.contains("\\"), plain).otherwise(field)
 
 
-def split_fields(line: Column, line_breaks: bool = False) -> Column:
-    r"""The unescaped fields of a line, or null if it ends in a lone backslash.
-
-    With `line_breaks`, `\n` and `\r` are read as `escape` wrote them; without, as letters.
-    """
+def split_fields(line: Column) -> Column:
+    """The unescaped fields of a record, or null if it ends in a lone backslash."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(~line.contains("\\"), F.split(line, ",")).when(
-        line.rlike(_WHOLE_ESCAPES), F.transform(fields, lambda field: _unescape(field, line_breaks))
+        line.rlike(_WHOLE_ESCAPES), F.transform(fields, _unescape)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from enum import Flag, auto
@@ -12,8 +13,9 @@ from pyspark.sql import types as T
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-# The last field of the envelope. Its name is random, so that no line can contain it.
+# Marks what is added to a line. It is random, so that no line can contain it.
 _SEAL = f"_{uuid.uuid4().hex}"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # The opening quote of a string value whose content starts like another kind of value.
 _MISLEADING_STRING = r':[ \t\r\n]*+"(?=[-0-9tf{\[\\])'
 
@@ -33,16 +35,13 @@ def parse_enclosed(line: Column, shape: T.StructType | T.MapType) -> Column:
     """Parse a line inside an envelope; `sole_object` takes the result out again.
 
     Spark's parser stops after the first value, so it would accept two records glued together
-    and lose the second. Inside the envelope the parser has to cross the whole line to reach
-    the closing field.
+    and lose the second. The envelope is an array of the line and a sealed object, which the parser
+    finds in second place only if the line was one whole value.
     """
-    envelope = (
-        T.StructType()
-        .add("_values", T.ArrayType(shape))
-        .add(_SEAL, T.BooleanType())
-        .add("_error", T.StringType())
-    )
-    enclosed = F.concat(F.lit('{"_values":['), line, F.lit(f',null],"{_SEAL}":true}}'))
+    is_map = isinstance(shape, T.MapType)
+    sealable = shape if is_map else T.StructType([*shape]).add(_SEAL, "string")
+    envelope = T.StructType().add(_SEAL, T.ArrayType(sealable)).add("_error", "string")
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":"end"}}]}}'))
     return F.from_json(
         enclosed, envelope, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_error"}
     )
@@ -50,11 +49,25 @@ def parse_enclosed(line: Column, shape: T.StructType | T.MapType) -> Column:
 
 def sole_object(envelope: Column) -> Column:
     """The parsed line if it was exactly one JSON object, else null."""
-    values = envelope["_values"]
-    whole = envelope["_error"].isNull() & envelope[_SEAL] & (F.size(values) == 2)
+    values = envelope[_SEAL]
+    whole = envelope["_error"].isNull() & F.get(values, 1)[_SEAL].isNotNull()
     return F.when(whole, F.get(values, 0))
 
 
+def protect_numbers(line: Column, names: Iterable[str]) -> Column:
+    """Quote the numbers in these fields, which the parser would respell: 1.10 as 1.1.
+
+    `as_sent` takes the quotes off again, also where they came to lie inside a nested value.
+    """
+    field = rf'("(?:{"|".join(map(re.escape, names))})"[ \t\r\n]*+:[ \t\r\n]*+)({_NUMBER})'
+    return F.regexp_replace(line, field, f'$1"{_SEAL}$2"')
+
+
+def as_sent(value: Column) -> Column:
+    restored = F.regexp_replace(value, rf'\A{_SEAL}|"{_SEAL}([^"]*+)"', "$1")
+    return F.when(value.contains(_SEAL), restored).otherwise(value)
+
+
 def mark_strings(line: Column) -> Column:
     """Put a letter before the string values that, parsed as text, would pass for something else.
 

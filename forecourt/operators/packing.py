@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,19 +13,21 @@ from forecourt.scratch import Measured
 _BODIES_PER_BUCKET = 20
 
 
-def pack_json(records: Measured, key: str, record: str, limit: int) -> DataFrame:
-    """JSON arrays (`body`) of 1 to `limit` records, each with a `name` of its own.
+def pack_json(
+    records: Measured, key: str, record: str, limit: int, per: Sequence[str] = ()
+) -> DataFrame:
+    """JSON arrays (`body`) of 1 to `limit` records, each with its own `name` within `per`.
 
     Records are hashed into buckets of a few bodies each and counted off there, so no task sees
     more than its buckets and only the last body of a bucket is not full.
     """
     buckets = max(1, math.ceil(records.rows / (limit * _BODIES_PER_BUCKET)))
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
+    position = F.row_number().over(Window.partitionBy(*per, "_bucket").orderBy(key)) - 1
     items = F.array_join(F.collect_list(record), ",")
     return (
         records.frame.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
         .withColumn("_number", F.floor(position / limit))
-        .groupBy("_bucket", "_number")
+        .groupBy(*per, "_bucket", "_number")
         .agg(F.concat(F.lit("["), items, F.lit("]")).alias("body"))
-        .select(F.format_string("%d-%d", "_bucket", "_number").alias("name"), "body")
+        .select(*per, F.format_string("%d-%d", "_bucket", "_number").alias("name"), "body")
     )

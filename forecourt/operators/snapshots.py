@@ -76,3 +76,34 @@ def snapshot_changes(records: DataFrame, key: str, day: str, days: Sequence[date
     )
     changes = history.select(key, F.inline(F.array(arrival, departure)))
     return changes.dropna(subset=[day, "change"])
+
+
+def lifetimes(
+    records: DataFrame, key: str, day: str, days: Sequence[date], *extras: Column
+) -> DataFrame:
+    """Per key, the `days` from its first snapshot to the one after its last, and if it `ended`.
+
+    A key of the latest snapshot has not ended, and lasts until that one. `days` has the date of
+    every snapshot, and `extras` are further aggregates of a key's records.
+    """
+    calendar = _calendar(days)
+    following = F.get(calendar, F.array_position(calendar, F.max(day)).cast("int"))
+    return records.groupBy(key).agg(
+        F.datediff(F.coalesce(following, F.max(day)), F.min(day)).alias("days"),
+        following.isNotNull().alias("ended"),
+        *extras,
+    )
+
+
+def survival(lifetimes: DataFrame, group: str) -> DataFrame:
+    """The Kaplan-Meier table of every group. Its windows hold one row per number of days."""
+    up_to = Window.partitionBy(group).orderBy("days")
+    from_on = Window.partitionBy(group).orderBy(F.desc("days"))
+    gone, listed = F.col("gone"), F.col("still_listed")
+    return (
+        lifetimes.groupBy(group, "days")
+        .agg(F.count_if("ended").alias("gone"), F.count_if(~F.col("ended")).alias("still_listed"))
+        .withColumn("at_risk", F.sum(gone + listed).over(from_on))
+        .select(group, "days", "at_risk", gone, listed)
+        .withColumn("staying", F.product(1 - gone / F.col("at_risk")).over(up_to))
+    )

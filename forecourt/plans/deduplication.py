@@ -21,9 +21,11 @@ from forecourt.sources.tables import read_table, write_table
 def deduplicate_ads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the newest version of every ad, and verify that each id is there exactly once."""
     raw = read_table(spark, data_dir, "raw_ads")
-    stored = write_table(current_ads(raw), output_dir or scratch_path(spark, "dedup"))
-    require_deduplicated(audit_duplicates({"raw": raw, "dedup": stored}, "unique_id"), "dedup")
-    return stored
+
+    def verify(written: DataFrame) -> None:
+        require_deduplicated(audit_duplicates({"raw": raw, "dedup": written}, "unique_id"), "dedup")
+
+    return write_table(current_ads(raw), output_dir or scratch_path(spark, "dedup"), verify=verify)
 
 
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

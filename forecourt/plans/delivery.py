@@ -38,7 +38,7 @@ class RequestOutbox:
     """Request bodies, each a JSON array of graded ads. No ad is ever packed a second time."""
 
     BODIES = Table("bodies", (Field("request_id"), Field("body")))
-    PACKED = Table("packed", ad_fields("unique_id"))
+    PACKED = Table.of_new_keys("packed", ad_fields("unique_id"), "unique_id")
 
     def __init__(self, spark: SparkSession, path: str, records_per_body: int = 500):
         self.store = Store(spark, path, [self.BODIES, self.PACKED])
@@ -57,12 +57,22 @@ class RequestOutbox:
         return self.store.read(self.BODIES)
 
 
-def _write_best_lists(offers: DataFrame, keys: Sequence[str], length: int, path: str) -> DataFrame:
-    """Store one ordered list of the best offers per key, and return the stored lists' entries."""
+def _best_lists(offers: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """One row per key, with the ordered list of its best `offers`."""
     best = top_rows(offers, keys, [points().desc(), F.col("price"), F.col("unique_id")], length)
     entry = F.struct("place", *(name for name in offers.columns if name not in keys))
-    lists = best.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("offers"))
-    return write_table(lists, path).select(*keys, F.inline("offers"))
+    return best.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("offers"))
+
+
+def digests(
+    searches: DataFrame, candidates: DataFrame, offers: int, per: Sequence[str] = ()
+) -> DataFrame:
+    """For every user and value of `per`, the best `offers` that match the user's searches."""
+    matches = cheapest_matches(
+        searches, candidates, SEARCH_FILTERS, [*per, "deal"], tie_break="unique_id", limit=offers
+    )
+    per_user = matches.select(*per, "user_id", "unique_id", "deal", "price").distinct()
+    return _best_lists(per_user, [*per, "user_id"], offers)
 
 
 def _recommendable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +83,11 @@ def _recommendable_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_insight_messages(
     spark: SparkSession, data_dir: str, sink: MessageSink | None = None
 ) -> DataFrame:
-    """Publish every graded ad as a JSON message keyed by its id, and read the sink back."""
+    """Publish every graded ad as a JSON message keyed by its id, and read these messages back."""
     sink = sink or MessageSink.folder(scratch_path(spark, "messages"))
     with scratch_scope(spark):
-        sink.publish(to_messages(graded_ads(spark, data_dir), "unique_id"))
-    return sink.read(spark).toDF("message_key", "message_value")
+        published = sink.publish(to_messages(graded_ads(spark, data_dir), "unique_id"))
+    return published.toDF("message_key", "message_value")
 
 
 def top_deals_per_model(
@@ -92,7 +102,8 @@ def top_deals_per_model(
             .where(F.col("price") > 0)
             .select(*MODEL, "unique_id", "deal", "price", "mileage", "year")
         )
-        return _write_best_lists(candidates, MODEL, offers, path)
+        lists = write_table(_best_lists(candidates, MODEL, offers), path)
+    return lists.select(*MODEL, F.inline("offers"))
 
 
 def mail_digests(
@@ -102,12 +113,8 @@ def mail_digests(
     path = output_dir or scratch_path(spark, "digests")
     searches = read_table(spark, data_dir, "saved_searches")
     with scratch_scope(spark):
-        candidates = _recommendable_ads(spark, data_dir)
-        matches = cheapest_matches(
-            searches, candidates, SEARCH_FILTERS, per=["deal"], tie_break="unique_id", limit=offers
-        )
-        per_user = matches.select("user_id", "unique_id", "deal", "price").distinct()
-        return _write_best_lists(per_user, ["user_id"], offers, path)
+        outbox = write_table(digests(searches, _recommendable_ads(spark, data_dir), offers), path)
+    return outbox.select("user_id", F.inline("offers"))
 
 
 def saved_search_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,26 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import keep_latest
 from forecourt.operators.sampling import sample_records
-from forecourt.operators.snapshots import distinct_days, snapshot_changes
-from forecourt.operators.standardize import accepted, rejected
+from forecourt.operators.snapshots import distinct_days, lifetimes, snapshot_changes, survival
+from forecourt.operators.standardize import accepted, rejected, slim
 from forecourt.plans.grading import graded_ads
-from forecourt.schemas import INSIGHT_COLUMNS, RECORD_NAMES, SAMPLE_NAMES
-from forecourt.scratch import scratch_path, scratch_scope
+from forecourt.schemas import (
+    DESCRIBED_EXPORT_FIELDS,
+    EXPORT_FIELDS,
+    INSIGHT_COLUMNS,
+    RECORD_NAMES,
+    SAMPLE_NAMES,
+)
+from forecourt.scratch import materialize, scratch_path, scratch_scope
 from forecourt.sources.csv_records import parse_csv_records, write_csv
 from forecourt.sources.json_records import write_json
-from forecourt.sources.lines import read_lines
-from forecourt.sources.tables import read_table, write_table
+from forecourt.sources.lines import read_continued_lines, read_lines
+from forecourt.sources.tables import read_table, write_measured, write_table
 
 log = logging.getLogger(__name__)
 
@@ -36,25 +42,32 @@ class FormattedExport:
 
 
 def format_export(
-    spark: SparkSession, csv_dir: str, output_dir: str, line_breaks: bool = False
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    descriptions: bool = False,
+    single_lines: bool = False,
 ) -> FormattedExport:
     """Turn the CSV files in `csv_dir` into typed JSON lines with real nulls.
 
-    Replaces `json` and `rejects` in `output_dir`. Set `line_breaks` for files that `write_csv`
-    wrote; in other exports a backslash only makes the next character literal.
+    Replaces `json` and `rejects` in `output_dir`. An escaped line break belongs to its value. Set
+    `single_lines` for exports that have none, so that a line cut off after a backslash is rejected
+    alone. Set `descriptions` for exports that were unloaded with them; each record then also gets
+    `csv_lines`, the number of lines that it spanned.
     """
-    parsed = parse_csv_records(read_lines(spark, csv_dir), line_breaks=line_breaks)
-    seen = Observation()
-    judged = parsed.select(*INSIGHT_COLUMNS, "reason")
-    good = accepted(judged.observe(seen, F.count("reason").alias("rejected"))).drop("reason")
-    records = write_json(good, f"{output_dir}/json", RECORD_NAMES)
-    rejected_lines = seen.get["rejected"]
-    log.info("%d lines of %s were rejected", rejected_lines, csv_dir)
-
-    # A flawless export is not read a second time.
-    bad = rejected(parsed).where(F.lit(rejected_lines > 0))
-    bad = bad.select("file_name", "reason", "bad_fields", "line")
-    return FormattedExport(records, write_table(bad, f"{output_dir}/rejects"), rejected_lines)
+    fields = DESCRIBED_EXPORT_FIELDS if descriptions else EXPORT_FIELDS
+    lines = (read_lines if single_lines else read_continued_lines)(spark, csv_dir)
+    columns = [field.name for field in fields]
+    if descriptions:
+        lines = lines.withColumn("csv_lines", F.regexp_count("line", F.lit("\n")) + 1)
+        columns.append("csv_lines")
+    with scratch_scope(spark):
+        parsed = materialize(slim(parse_csv_records(lines, fields)), "parsed")
+        records = write_json(accepted(parsed).select(*columns), f"{output_dir}/json", RECORD_NAMES)
+        bad = rejected(parsed).select("file_name", "reason", "bad_fields", "line")
+        rejects = write_measured(bad, f"{output_dir}/rejects")
+    log.info("%d records of %s were rejected", rejects.rows, csv_dir)
+    return FormattedExport(records, rejects.frame, rejects.rows)
 
 
 def write_sample(insights: DataFrame, path: str, fraction: float, seed: int) -> DataFrame:
@@ -64,12 +77,29 @@ def write_sample(insights: DataFrame, path: str, fraction: float, seed: int) ->
 
 
 def unload_insights_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    descriptions: bool = False,
 ) -> DataFrame:
-    """Export the insights as gzip CSV in place of any earlier export, and read them back."""
+    """Export the insights as gzip CSV in place of any earlier export, and read them back.
+
+    With `descriptions`, each ad's `content_chunk` is the second field.
+    """
     path = output_dir or scratch_path(spark, "export")
+    *columns, _ = (f.name for f in (DESCRIBED_EXPORT_FIELDS if descriptions else EXPORT_FIELDS))
     with scratch_scope(spark):
-        return write_csv(graded_ads(spark, data_dir), path, single_file)
+        return write_csv(graded_ads(spark, data_dir, columns), path, single_file)
+
+
+def unload_and_format_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Unload the graded ads with their descriptions to `csv`, and format that into `formatted`."""
+    path = output_dir or scratch_path(spark, "unload-and-format")
+    unload_insights_csv(spark, data_dir, f"{path}/csv", descriptions=True)
+    return format_export(spark, f"{path}/csv", f"{path}/formatted", descriptions=True).records
 
 
 def insights_sample_json(
@@ -110,3 +140,17 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("old.price").alias("old_price"),
         F.col("new.price").alias("new_price"),
     )
+
+
+def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ads stay in the exports, by the grade that they started with.
+
+    An ad is gone from the export after its last one; absences in between do not count. For every
+    `deal` and number of `days`, `staying` is the Kaplan-Meier estimate of the share of ads that
+    stay longer, in which ads that are still listed count for as long as they have been seen.
+    """
+    lines = read_table(spark, data_dir, "export_lines")
+    exports = distinct_days(lines, F.col("exported_on"))
+    first_deal = F.max_by("deal", F.struct(-F.unix_date("exported_on"), "line_id")).alias("deal")
+    records = accepted(parse_csv_records(lines))
+    return survival(lifetimes(records, "unique_id", "exported_on", exports, first_deal), "deal")

@@ -2,7 +2,7 @@
 
 from forecourt.cars_sql import INSIGHTS, SHORT
 from forecourt.plans.feed_sql import converted
-from forecourt.schemas import EXPORT_FIELDS, INSIGHT_FIELDS, TEXT
+from forecourt.schemas import DESCRIBED_EXPORT_FIELDS, EXPORT_FIELDS, INSIGHT_FIELDS, TEXT
 
 _TYPED = ", ".join(
     f"{converted(f'fields[{place}]', field)} AS {field.name}"
@@ -26,6 +26,10 @@ _CHECKED_LINES = rf"""(
 
 EXPORTED_RECORDS = f"(SELECT * FROM {_CHECKED_LINES} WHERE reason IS NULL)"
 
+RECORDS_OF_EXPORTS = f"""(
+    SELECT * FROM {EXPORTED_RECORDS}
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY exported_on, unique_id))"""
+
 EXPORT_REJECTS = f"""
     SELECT line_id, exported_on, reason,
         if(reason = 'bad_value', failures, NULL) AS bad_fields, line
@@ -38,11 +42,20 @@ _EMPTY_AS_NULL = ", ".join(
 
 UNLOAD_INSIGHTS_CSV = f"SELECT {_EMPTY_AS_NULL} FROM {INSIGHTS}"
 
+_AS_FORMATTED = ", ".join(
+    f"nullif({field.name}::VARCHAR, '') AS {field.name}" if field.type == TEXT else field.name
+    for field in DESCRIBED_EXPORT_FIELDS
+)
+
+UNLOAD_AND_FORMAT_RUN = f"""
+    SELECT {_AS_FORMATTED},
+        len(string_split(concat({SHORT}, content_chunk), chr(10)))::INT AS csv_lines
+    FROM {INSIGHTS} WHERE unique_id <> ''"""
+
 EXPORT_CHANGES = f"""
     WITH records AS (
         SELECT exported_on, unique_id, deal, price, ({SHORT}, deal) AS content
-        FROM {EXPORTED_RECORDS}
-        QUALIFY line_id = max(line_id) OVER (PARTITION BY exported_on, unique_id)),
+        FROM {RECORDS_OF_EXPORTS}),
     exports AS (
         SELECT exported_on, lead(exported_on) OVER (ORDER BY exported_on) AS next_export
         FROM export_lines GROUP BY exported_on),
@@ -55,3 +68,23 @@ EXPORT_CHANGES = f"""
         a.deal AS old_deal, b.deal AS new_deal, a.price AS old_price, b.price AS new_price
     FROM carried a FULL JOIN records b USING (exported_on, unique_id)
     WHERE a.content IS DISTINCT FROM b.content"""
+
+DAYS_ON_MARKET = f"""
+    WITH ads AS (
+        SELECT first(deal ORDER BY exported_on) AS deal, min(exported_on) AS first_seen,
+            max(exported_on) AS last_seen
+        FROM {RECORDS_OF_EXPORTS} GROUP BY unique_id),
+    ends AS (
+        SELECT *, (SELECT min(exported_on) FROM export_lines WHERE exported_on > last_seen) AS ended
+        FROM ads),
+    counts AS (
+        SELECT deal, (ifnull(ended, last_seen) - first_seen)::INT AS days, count(ended) AS gone,
+            count(*) - gone AS still_listed
+        FROM ends GROUP BY deal, days),
+    risks AS (
+        SELECT deal, days,
+            sum(gone + still_listed) OVER (PARTITION BY deal ORDER BY days DESC)::BIGINT AS at_risk,
+            gone, still_listed
+        FROM counts)
+    SELECT *, product(1 - gone / at_risk) OVER (PARTITION BY deal ORDER BY days) AS staying
+    FROM risks"""

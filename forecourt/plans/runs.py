@@ -14,20 +14,10 @@ from forecourt.operators.baseline import baseline
 from forecourt.operators.dedup import audit_duplicates, keep_any, keep_latest, require_deduplicated
 from forecourt.operators.scoring import Unknowns, grade
 from forecourt.plans.exports import format_export, write_sample
-from forecourt.schemas import (
-    AD_COLUMNS,
-    DOUBLE,
-    INT,
-    LONG,
-    SHORT_COLUMNS,
-    TEXT,
-    Field,
-    ad_fields,
-    schema_of,
-)
+from forecourt.schemas import AD_COLUMNS, DOUBLE, INT, LONG, SHORT_COLUMNS, TEXT, Field, ad_fields
 from forecourt.scratch import measure, scratch_scope
 from forecourt.sources.csv_records import write_csv
-from forecourt.sources.json_records import infer_fields, parse_objects
+from forecourt.sources.json_records import infer_fields, parse_texts
 from forecourt.sources.lines import read_lines
 from forecourt.sources.tables import write_table
 from forecourt.streaming.ingest import load_feed
@@ -51,16 +41,18 @@ def run_feed_to_insights(spark: SparkSession, feed_dir: str, output_dir: str) ->
     with scratch_scope(spark):
         raw = load_feed(spark, feed_dir, f"{output_dir}/load").raw().select(*AD_COLUMNS)
 
+        def verify(written: DataFrame) -> None:
+            audit = audit_duplicates({"raw": raw, "dedup": written}, "unique_id")
+            require_deduplicated(write_table(audit, f"{output_dir}/audit"), "dedup")
+
         # Files give no load order, so the values themselves settle a tie on the date.
         latest = keep_latest(raw, ["unique_id"], ["date", *SHORT_COLUMNS])
-        ads = write_table(latest, f"{output_dir}/dedup")
-        audit = audit_duplicates({"raw": raw, "dedup": ads}, "unique_id")
-        require_deduplicated(write_table(audit, f"{output_dir}/audit"), "dedup")
+        ads = write_table(latest, f"{output_dir}/dedup", verify=verify)
 
         graded = grade(ads.select(*SHORT_COLUMNS), DEALS, baseline(ads, MODEL, METRICS))
         write_csv(write_table(graded, f"{output_dir}/insights"), f"{output_dir}/csv")
 
-    export = format_export(spark, f"{output_dir}/csv", f"{output_dir}/formatted", line_breaks=True)
+    export = format_export(spark, f"{output_dir}/csv", f"{output_dir}/formatted")
     if export.rejected_lines:
         raise RuntimeError(f"{export.rejected_lines} exported lines could not be read back")
     return export.records
@@ -114,5 +106,6 @@ def _read_as_inferred(lines: DataFrame, fields: DataFrame) -> DataFrame:
             return text.cast(LONG)
         return convert(text, field.type)
 
-    objects = parse_objects(lines, schema_of(map(Field, inferred))).dropna(subset="record")
+    present = [field for field in _LIGHT_FIELDS if field.json_name in inferred]
+    objects = parse_texts(lines, present).dropna(subset="record")
     return objects.select(*(typed(field).alias(field.name) for field in _LIGHT_FIELDS))

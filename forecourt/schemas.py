@@ -78,6 +78,7 @@ INSIGHT_COLUMNS = tuple(field.name for field in INSIGHT_FIELDS)
 EXPORT_FIELDS = tuple(
     Field(field.name, TEXT if field.type == DATE else field.type) for field in INSIGHT_FIELDS
 )
+DESCRIBED_EXPORT_FIELDS = (EXPORT_FIELDS[0], Field("content_chunk"), *EXPORT_FIELDS[1:])
 
 # Names in outgoing JSON: records for services rename one column, samples mirror the feed.
 RECORD_NAMES = {"car_type": "carType"}
@@ -96,6 +97,9 @@ TABLES = {
         [LINE_ID, Field("file_name"), Field("delivered_at", TIMESTAMP), Field("line")]
     ),
     "export_lines": schema_of([LINE_ID, EXPORTED_ON, Field("line")]),
+    "mileage_readings": schema_of(
+        [Field("reading_id", LONG), *ad_fields("unique_id", "date", "mileage")]
+    ),
     "saved_searches": schema_of(
         [
             Field("search_id", LONG),

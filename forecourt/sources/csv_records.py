@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from forecourt.functions.escaped_csv import escape, join_fields, split_fields
 from forecourt.operators.standardize import computed_once, standardize
 from forecourt.schemas import EXPORT_FIELDS, TEXT, Field
-from forecourt.sources.lines import read_lines
+from forecourt.sources.lines import read_continued_lines
 from forecourt.sources.tables import replacing
 
 
-def _with_texts(
-    lines: DataFrame, names: Sequence[str], line_breaks: bool, null_text: str = ""
-) -> DataFrame:
-    split = computed_once(lines, "record", split_fields(F.col("line"), line_breaks))
+def _with_texts(lines: DataFrame, names: Sequence[str], null_text: str = "") -> DataFrame:
+    split = computed_once(lines, "record", split_fields(F.col("line")))
     null = F.lit(null_text)
     return split.withColumns(
         {name: F.nullif(F.get("record", index), null) for index, name in enumerate(names)}
@@ -28,15 +26,14 @@ def parse_csv_records(
     lines: DataFrame,
     fields: Sequence[Field] = EXPORT_FIELDS,
     required: str = "unique_id",
-    line_breaks: bool = False,
     null_text: str = "",
 ) -> DataFrame:
     """Add the typed `fields` of every `line`, and the verdict of `standardize`.
 
     A field equal to `null_text` is null. A line is malformed if it has another number of fields
-    or ends in a lone backslash. Set `line_breaks` for lines that `write_csv` wrote.
+    or ends in a lone backslash.
     """
-    texts = _with_texts(lines, [field.name for field in fields], line_breaks, null_text)
+    texts = _with_texts(lines, [field.name for field in fields], null_text)
     return standardize(texts, fields, required, ~F.array_size("record").eqNullSafe(len(fields)))
 
 
@@ -51,6 +48,7 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> DataFram
         for field in rows.schema
     ]
     lines = rows.select(join_fields(fields).alias("line"))
-    replacing(lines.repartition(1) if single_file else lines, path).text(path, compression="gzip")
-    texts = _with_texts(read_lines(rows.sparkSession, path), rows.columns, line_breaks=True)
+    with replacing(rows.sparkSession, path) as draft:
+        (lines.repartition(1) if single_file else lines).write.text(draft, compression="gzip")
+    texts = _with_texts(read_continued_lines(rows.sparkSession, path), rows.columns)
     return texts.select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.functions.json_text import Kind, kind_of, mark_strings, parse_enclosed, sole_object
+from forecourt.functions.json_text import (
+    Kind,
+    as_sent,
+    kind_of,
+    mark_strings,
+    parse_enclosed,
+    protect_numbers,
+    sole_object,
+)
 from forecourt.functions.text import clean
 from forecourt.operators.standardize import computed_once, standardize
 from forecourt.schemas import AD_FIELDS, TEXT, Field, schema_of
@@ -24,12 +32,25 @@ _HOLDS = {
 }
 
 
-def parse_objects(lines: DataFrame, shape: T.StructType | T.MapType) -> DataFrame:
-    """Add `record`: the column `line` parsed to `shape`, null unless it is one JSON object."""
-    enclosed = computed_once(lines, "record", parse_enclosed(F.col("line"), shape))
+def _parse_objects(lines: DataFrame, line: Column, shape: T.StructType | T.MapType) -> DataFrame:
+    """Add `record`: `line` parsed to `shape`, null unless it is one JSON object."""
+    enclosed = computed_once(lines, "record", parse_enclosed(line, shape))
     return enclosed.withColumn("record", sole_object(F.col("record")))
 
 
+def parse_texts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add `record`: the `fields` of every `line` as text, under their camelCase names.
+
+    A number in a text field keeps the sender's spelling, so the ids 1.10 and 1.1 stay apart.
+    """
+    texts = [field.json_name for field in fields if field.type == TEXT]
+    shape = schema_of(Field(field.json_name) for field in fields)
+    parsed = _parse_objects(lines, protect_numbers(F.col("line"), texts), shape)
+    record = F.col("record")
+    values = [(as_sent(record[n]) if n in texts else record[n]).alias(n) for n in shape.names]
+    return computed_once(parsed, "record", F.when(record.isNotNull(), F.struct(*values)))
+
+
 def parse_records(
     lines: DataFrame, fields: Sequence[Field] = AD_FIELDS, required: str = "unique_id"
 ) -> DataFrame:
@@ -38,7 +59,7 @@ def parse_records(
     Every field is first read as text, under its camelCase name, and stays so in `record`.
     That way quoted and unquoted numbers convert alike, and a number is a valid model name.
     """
-    parsed = parse_objects(lines, schema_of(Field(field.json_name) for field in fields))
+    parsed = parse_texts(lines, fields)
     texts = {field.name: clean(F.col(f"record.{field.json_name}"), field.width) for field in fields}
     return standardize(parsed.withColumns(texts), fields, required, F.isnull("record"))
 
@@ -50,7 +71,6 @@ def infer_fields(lines: DataFrame, *extras: Column) -> DataFrame:
     `extras` are further aggregates over them. Spark's own inference fails on names that differ
     only in case and takes an array for many records, so this is an ordinary aggregation.
     """
-    marked = lines.withColumn("line", mark_strings(F.col("line")))
     entries = F.map_entries("record")
     names = F.map_keys("record")
     last_of_each = F.filter(
@@ -59,7 +79,7 @@ def infer_fields(lines: DataFrame, *extras: Column) -> DataFrame:
     )
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
     values = (
-        parse_objects(marked, T.MapType(TEXT, TEXT))
+        _parse_objects(lines, mark_strings(F.col("line")), T.MapType(TEXT, TEXT))
         .withColumn("record", F.when(has_repeats, last_of_each).otherwise(entries))
         .select("*", F.inline_outer("record"))
         .dropna(subset="key")
@@ -82,6 +102,7 @@ def write_json(
     Returns the written records, read back under the columns' own names.
     """
     records = rows.toDF(*(names.get(name, name) for name in rows.columns))
-    replacing(records, path).json(path, ignoreNullFields=omit_nulls)
+    with replacing(rows.sparkSession, path) as draft:
+        records.write.json(draft, ignoreNullFields=omit_nulls)
     reader = rows.sparkSession.read.schema(records.schema)
     return reader.json(path, mode="FAILFAST").toDF(*rows.columns)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import files
@@ -14,25 +19,78 @@ SMALL_GZIP_BYTES = 16 * 1024 * 1024
 _FAIR_SHARES = 1.5
 
 
+def _is_gzip() -> Column:
+    return F.col("_metadata.file_name").endswith(".gz")
+
+
+def _is_outsized_gzip(spark: SparkSession, total_bytes: int) -> Column:
+    limit = max(SMALL_GZIP_BYTES, int(_FAIR_SHARES * total_bytes / shuffle_partitions(spark)))
+    return _is_gzip() & (F.col("_metadata.file_size") > limit)
+
+
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
+    name = F.col("_metadata.file_name").alias("file_name")
+    return text.select(name, F.col("value").alias("line"), *more)
+
+
 def _spread_large_files(text: DataFrame, total_bytes: int) -> DataFrame:
     """A gzip file can only be unpacked by one task, so deal out the lines of outsized ones.
 
     Spark applies conditions on `_metadata` to the file list: no file is read twice, and the
     lines of ordinary files are not shuffled.
     """
-    tasks = shuffle_partitions(text.sparkSession)
-    limit = max(SMALL_GZIP_BYTES, int(_FAIR_SHARES * total_bytes / tasks))
-    name = F.col("_metadata.file_name")
-    large = name.endswith(".gz") & (F.col("_metadata.file_size") > limit)
-    columns = [name.alias("file_name"), F.col("value").alias("line")]
-    dealt_out = text.where(large).select(*columns).repartition(tasks)
-    return text.where(~large).select(*columns).unionByName(dealt_out)
+    large = _is_outsized_gzip(text.sparkSession, total_bytes)
+    dealt_out = _named_lines(text.where(large)).repartition(shuffle_partitions(text.sparkSession))
+    return _named_lines(text.where(~large)).unionByName(dealt_out)
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join each line whose line feed is escaped to the next one of its `file`.
+
+    The lines of a file must lie in one partition, in order. A window would shuffle them all.
+    """
+
+    def joined(batch: pa.RecordBatch, ends: np.ndarray) -> pa.RecordBatch:
+        parts = pa.ListArray.from_arrays(np.append(0, ends), batch["line"])
+        whole = pc.binary_join(parts, pa.scalar("\n", batch["line"].type))
+        return pa.record_batch({"file_name": batch["file_name"].take(ends - 1), "line": whole})
+
+    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in batches:
+            batch = pa.concat_batches([*rest, batch])
+            line, file = batch["line"], batch["file"].to_numpy()
+            bare = pc.ascii_rtrim(line, "\\")
+            backslashes = pc.subtract(pc.binary_length(line), pc.binary_length(bare)).to_numpy()
+            ends = np.flatnonzero((backslashes % 2 == 0) | np.append(np.diff(file) != 0, False)) + 1
+            yield joined(batch, ends)
+            rest = [batch[ends.max(initial=0) :]]
+        yield from (joined(batch, np.array([len(batch)])) for batch in rest if len(batch))
+
+    return lines.mapInArrow(rejoin, "file_name string, line string")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _spread_large_files(spark.read.text(path), files.size(spark, path))
 
 
+def read_continued_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, where only a line feed that no backslash escapes ends a `line`.
+
+    Gzip files are rejoined by the task that unpacks them. Spark may split other files anywhere,
+    so the lines of each are first brought together again.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    large = _is_outsized_gzip(spark, files.size(spark, path))
+    split = _named_lines(text.where(~_is_gzip()), file, place)
+    gathered = split.repartition("file").sortWithinPartitions("file", "place").drop("place")
+    dealt_out = _rejoined(_named_lines(text.where(large), file).union(gathered))
+    ordinary = _rejoined(_named_lines(text.where(_is_gzip() & ~large), file))
+    return ordinary.union(dealt_out.repartition(shuffle_partitions(spark)))
+
+
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     batch_bytes = min(files.size(spark, path), micro_batch_bytes(spark))
     return _spread_large_files(file_stream(spark).text(streamable(spark, path)), batch_bytes)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,14 @@ def _as_text(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MessageSink:
-    """Any Spark data source that takes `key` and `value` columns. Publishing appends."""
+    """A topic, or a folder with a subfolder for every publication. Publishing appends."""
 
     format: str
     options: Mapping[str, str]
 
     @classmethod
     def folder(cls, path: str) -> MessageSink:
-        return cls("parquet", {"path": path})
+        return cls("parquet", {"path": path, "recursiveFileLookup": "true"})
 
     @classmethod
     def kafka(cls, servers: str, topic: str) -> MessageSink:
@@ -59,11 +60,30 @@ class MessageSink:
         servers, topic = address.split("/")
         return cls.kafka(servers, topic)
 
-    def publish(self, messages: DataFrame) -> None:
-        messages.write.format(self.format).options(**self.options).mode("append").save()
+    def publish(self, messages: DataFrame) -> DataFrame:
+        """Append the messages, and return them, without any earlier ones, as read back."""
+        publication, spark = uuid.uuid4().hex, messages.sparkSession
+        if self.format != "kafka":
+            own = self._with(path=f"{self.options['path']}/{publication}")
+            own._append(messages)
+            return own.read(spark)
+        header = F.expr(f"named_struct('key', 'publication', 'value', binary('{publication}'))")
+        self._append(messages.withColumn("headers", F.array(header)))
+        topic = self._with(includeHeaders="true")._load(spark)
+        return _as_text(topic.where(F.array_contains("headers", header)))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _as_text(spark.read.format(self.format).options(**self.options).load())
+        """The messages of all publications."""
+        return _as_text(self._load(spark))
+
+    def _with(self, **options: str) -> MessageSink:
+        return replace(self, options={**self.options, **options})
+
+    def _append(self, messages: DataFrame) -> None:
+        messages.write.format(self.format).options(**self.options).mode("append").save()
+
+    def _load(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format(self.format).options(**self.options).load()
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the first on, for a consumer."""

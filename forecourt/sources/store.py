@@ -3,10 +3,13 @@
     <store>/<table>/batch=<n>/         the rows that batch n added or changed
     <store>/_commits/<n>               written last; readers ignore a batch without it
     <store>/_folded/<table>/batch=<n>/ several batches up to n, merged to keep reads short
+    <store>/_buckets/<n>               the number of buckets, fixed by the first batch
 
 Batch 0 is the optional starting content; later batches are numbered from 1 without gaps.
 An upsert only writes the changed rows, and the table's `merge` combines them when it is read.
-Committed files never change, so readers need no locks. A store has one writer at a time.
+A table with a key is bucketed by it in every folder, so neither merging nor looking keys up
+shuffles stored rows. Committed files never change, so readers need no locks. A store has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +28,12 @@ from forecourt.operators.dedup import keep_latest
 from forecourt.operators.skew import fits_broadcast
 from forecourt.schemas import LONG, Field, schema_of
 from forecourt.scratch import Measured, materialize, measure, scratch_scope
-from forecourt.sources.tables import empty_table
+from forecourt.session import shuffle_partitions
+from forecourt.sources.tables import empty_table, read_buckets, write_buckets
 
 FOLD_EVERY = 16
+# So many keys are looked up as constants, which lets Spark skip the buckets of all others.
+_FEW_KEYS = 500
 
 WRITTEN_IN = Field("written_in", LONG)
 """A table with this column gets the number of the writing batch in it."""
@@ -38,19 +44,26 @@ class Table:
     """A table of a store; append-only unless it has a `merge`.
 
     `merge` reduces the rows of several batches to the table's content. It must be associative,
-    and each batch must write rows that are already merged among themselves.
+    and each batch must write rows that are already merged among themselves. With a `key`, it
+    must combine only rows that have the same one.
     """
 
     name: str
     fields: Sequence[Field]
     merge: Callable[[DataFrame], DataFrame] | None = None
-    upsert_key: str | None = None
+    key: str | None = None
+    later_wins: bool = False
 
     @classmethod
     def upserted(cls, name: str, fields: Sequence[Field], key: str) -> Table:
         """A table in which a later batch replaces the rows that have the same `key`."""
         last_written = partial(keep_latest, keys=[key], version=[WRITTEN_IN.name])
-        return cls(name, (*fields, WRITTEN_IN), last_written, key)
+        return cls(name, (*fields, WRITTEN_IN), last_written, key, later_wins=True)
+
+    @classmethod
+    def of_new_keys(cls, name: str, fields: Sequence[Field], key: str) -> Table:
+        """A table to which batches only add keys that it does not have yet."""
+        return cls(name, fields, lambda rows: rows, key)
 
     @property
     def schema(self) -> T.StructType:
@@ -121,12 +134,17 @@ class Store:
         """The rows of a merged table without the shuffle of merging: replaced ones may remain."""
         return self._scan(table, self._live_folders(table))
 
-    def lookup(self, table: Table, wanted: Measured, key: str) -> DataFrame:
-        """The content of a merged table for the keys in `wanted`, merging only their rows."""
-        keys = wanted.frame.select(key)
-        keys = F.broadcast(keys) if fits_broadcast(wanted) else keys
+    def lookup(self, table: Table, wanted: Measured) -> DataFrame:
+        """The content of a keyed table for the keys in `wanted`, merging only their rows."""
         folders = self._live_folders(table)
-        found = self._scan(table, folders).join(keys, key, "semi")
+        stored, keys = self._scan(table, folders), wanted.frame.select(table.key)
+        if not fits_broadcast(wanted):
+            found = stored.join(keys.hint("shuffle_hash"), table.key, "semi")
+        elif wanted.rows > _FEW_KEYS:
+            found = stored.join(F.broadcast(keys), table.key, "semi")
+        else:
+            found = stored.where(F.col(table.key).isin([key for (key,) in keys.collect()]))
+        found = found.select(*stored.columns)
         return table.merge(found) if len(folders) > 1 else found
 
     def superseded_folders(self) -> list[str]:
@@ -139,6 +157,12 @@ class Store:
             folders.difference_update(self._live_folders(table))
         return self._existing(sorted(folders))
 
+    @cached_property
+    def _buckets(self) -> int:
+        if not files.names(self.spark, f"{self.path}/_buckets"):
+            files.touch(self.spark, f"{self.path}/_buckets/{shuffle_partitions(self.spark)}")
+        return int(files.names(self.spark, f"{self.path}/_buckets")[0])
+
     def _merged_tables(self) -> list[Table]:
         return [table for table in self.tables if table.merge is not None]
 
@@ -161,17 +185,28 @@ class Store:
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        if table.key is None:
+            return self.spark.read.schema(table.schema).parquet(*folders)
+        any_of = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
+        pattern = f"{self.path}/{{{any_of}}}"
+        return read_buckets(self.spark, pattern, table.schema, table.key, self._buckets)
+
+    def _write(self, table: Table, folder: str, rows: DataFrame) -> DataFrame:
+        if table.key is None:
+            return materialize(rows, path=folder)
+        write_buckets(rows, folder, [table.key], self._buckets)
+        return self._scan(table, [folder])
 
     def _merged(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if len(folders) < 2:
             return self._scan(table, folders)
-        if table.upsert_key is None:
+        if not table.later_wins:
             return table.merge(self._scan(table, folders))
-        # The oldest folder holds most rows, and is not shuffled while the changed keys are few.
+        # The oldest folder holds most rows, and is not even sorted.
         *later, oldest = folders
         changes = self._scan(table, later)
-        unchanged = self._scan(table, [oldest]).join(changes, table.upsert_key, "anti")
+        changed_keys = changes.select(table.key).hint("shuffle_hash")
+        unchanged = self._scan(table, [oldest]).join(changed_keys, table.key, "anti")
         return (table.merge(changes) if len(later) > 1 else changes).unionByName(unchanged)
 
     def _including(self, table: Table, number: int, after: int = -1) -> DataFrame:
@@ -189,7 +224,7 @@ class Store:
     def _fold(self, number: int) -> None:
         for table in self._merged_tables():
             rows = self._including(table, number, after=number - _span(number))
-            materialize(rows, path=self._folder(table, number, folded=True))
+            self._write(table, self._folder(table, number, folded=True), rows)
 
 
 @dataclass(frozen=True)
@@ -206,17 +241,19 @@ class Batch:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the table's columns of `rows` this batch's part of it; returns them as written."""
-        return materialize(self._shaped(table, rows), path=self.store._folder(table, self.number))
+        return self._writer(table)(self._shaped(table, rows))
 
     def write_measured(self, table: Table, rows: DataFrame) -> Measured:
         """Like `write`, for rows whose number or size is needed."""
-        folder = self.store._folder(table, self.number)
-        return measure(self._shaped(table, rows), lambda seen: materialize(seen, path=folder))
+        return measure(self._shaped(table, rows), self._writer(table))
 
     def read(self, table: Table) -> DataFrame:
         """A merged table as it will stand once this batch is committed."""
         return self.store._including(table, self.number)
 
+    def _writer(self, table: Table) -> Callable[[DataFrame], DataFrame]:
+        return partial(self.store._write, table, self.store._folder(table, self.number))
+
     def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
         stamped = rows.withColumn(WRITTEN_IN.name, F.lit(self.number).cast("long"))
         return stamped.select(*table.schema.names)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from forecourt import files
 from forecourt.schemas import TABLES
-from forecourt.scratch import Measured, measure
+from forecourt.scratch import Measured, materialize, measure
 from forecourt.session import micro_batch_bytes, shuffle_partitions
 
 _LINE_BYTES_PER_TASK = 512 * 1024
@@ -54,7 +57,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool =
     """The input table `name` as a stream.
 
     Files that wait together are in no particular order. A job that depends on the order of
-    rows turns `bounded` off, takes them in one micro-batch and orders them there.
+    rows turns `bounded` off, and cuts the backlog into ordered steps itself.
     """
     reader = file_stream(spark, bounded).schema(TABLES[name])
     path = f"{data_dir}/{name}.parquet"
@@ -72,16 +75,42 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier result")
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result in `path`, but refuses any other content."""
-    _require_replaceable(rows.sparkSession, path)
-    return rows.write.mode("overwrite")
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write to, which takes the place of `path` if the block succeeds.
 
+    Until then, and after a failure, an earlier result stays readable. It is then moved to
+    `.<name>.replaced` beside it, never deleted. A folder with any other content is refused.
+    """
+    _require_replaceable(spark, path)
+    parent, _, name = files.absolute(spark, path).rpartition("/")
+    drafts = files.OwnFolder(spark, parent, f".{name}.draft")
+    try:
+        yield f"{drafts.path}/result"
+        if files.exists(spark, path):
+            moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            files.move(spark, path, f"{parent}/.{name}.replaced/{moment}")
+        files.move(spark, f"{drafts.path}/result", path)
+        spark.catalog.refreshByPath(path)
+    finally:
+        drafts.remove()
+
+
+def write_table(
+    rows: DataFrame,
+    path: str,
+    append: bool = False,
+    verify: Callable[[DataFrame], None] = lambda written: None,
+) -> DataFrame:
+    """Create or replace the table, or else `append` to it; returns the stored table.
 
-def write_table(rows: DataFrame, path: str, append: bool = False) -> DataFrame:
-    """Create the table or replace its rows, or else `append` to it; returns the stored table."""
-    writer = rows.write.mode("append") if append else replacing(rows, path)
-    writer.parquet(path)
+    `verify` is shown a new table before any reader, and raises to keep the earlier one.
+    """
+    if append:
+        rows.write.mode("append").parquet(path)
+    else:
+        with replacing(rows.sparkSession, path) as draft:
+            verify(materialize(rows, path=draft))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -95,13 +124,52 @@ def write_folders(rows: DataFrame, path: str, column: str, keep_others: bool = F
 
     With `keep_others`, only the folders that get rows are replaced.
     """
-    (
-        replacing(rows, path)
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(column)
-        .parquet(path)
+    spark, writer = rows.sparkSession, rows.write.partitionBy(column)
+    if keep_others:
+        _require_replaceable(spark, path)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    else:
+        with replacing(spark, path) as draft:
+            writer.parquet(draft)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table. Spark knows buckets only of tables in its catalog."""
+    table = f"forecourt_{uuid.uuid4().hex}"
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _declare(
+    spark: SparkSession, table: str, schema: T.StructType, path: str, keys: Sequence[str], n: int
+) -> DataFrame:
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    location = files.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({keys[0]})"
+        f" SORTED BY ({', '.join(keys)}) INTO {n} BUCKETS LOCATION '{location}'"
     )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.table(table)
+
+
+def write_buckets(rows: DataFrame, path: str, sort_keys: Sequence[str], buckets: int) -> None:
+    """Write one file per bucket of the first of `sort_keys`, sorted by them all."""
+    spark, key = rows.sparkSession, sort_keys[0]
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*sort_keys)
+    with _passing_table(spark) as table:
+        writer.saveAsTable(table, "parquet", "overwrite", path=files.absolute(spark, path))
+
+
+def read_buckets(
+    spark: SparkSession, pattern: str, schema: T.StructType, key: str, buckets: int
+) -> DataFrame:
+    """Folders from `write_buckets` as one table, on which work by `key` needs no shuffle."""
+    with _passing_table(spark) as table:
+        return _declare(spark, table, schema, pattern, [key], buckets)
 
 
 def write_bucketed(
@@ -111,11 +179,10 @@ def write_bucketed(
 
     Tables with the same key and number of buckets join without a shuffle.
     """
-    key = sort_keys[0]
-    (
-        replacing(rows.repartition(buckets, key), path)
-        .bucketBy(buckets, key)
-        .sortBy(*sort_keys)
-        .saveAsTable(table, format="parquet", path=files.absolute(rows.sparkSession, path))
-    )
-    return rows.sparkSession.table(table)
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise FileExistsError(f"{table} is something other than an earlier result")
+    with replacing(spark, path) as draft:
+        write_buckets(rows, draft, sort_keys, buckets)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return _declare(spark, table, rows.schema, path, sort_keys, buckets)

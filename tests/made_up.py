@@ -144,6 +144,11 @@ def _searches(draw):
     ]
 
 
+def _readings(draw, ids):
+    readings = [_ad(draw, [None, *ids]) | {"reading_id": number} for number in range(400)]
+    return _with_copies(draw, readings)
+
+
 def awkward_tables(seed):
     draw = random.Random(seed)
     ids = ODD_IDS + [f"ad-{number}" for number in range(400)]
@@ -153,6 +158,7 @@ def awkward_tables(seed):
         "ad_feed": _feed(draw, ids[:120]),
         "export_lines": _exports(draw, ids),
         "saved_searches": _searches(draw),
+        "mileage_readings": _readings(draw, ids),
     }
 
 

@@ -27,6 +27,13 @@ def test_every_graded_ad_is_one_message_on_one_line(data):
     assert not any("\n" in value or "\\u00f1" in value.lower() for _, value in messages)
 
 
+def test_publishing_again_returns_each_ad_once_and_keeps_the_earlier_messages(awkward, tmp_path):
+    sink = MessageSink.folder(str(tmp_path))
+    first, second = (publish_insight_messages(*awkward, sink) for _ in range(2))
+    assert_same_rows(second, first)
+    assert sink.read(awkward.spark).count() == 2 * first.select("message_key").distinct().count()
+
+
 def test_a_sink_is_named_by_its_location():
     assert MessageSink.at("hdfs://host/messages") == MessageSink.folder("hdfs://host/messages")
     assert MessageSink.at("kafka://a:1,b:1/deals") == MessageSink.kafka("a:1,b:1", "deals")

@@ -9,10 +9,11 @@ import pytest
 
 from forecourt.cars_sql import INSIGHTS
 from forecourt.operators.sampling import sample_records
-from forecourt.plans.exports import format_export, insights_sample_json
+from forecourt.plans.exports import format_export, insights_sample_json, unload_insights_csv
 from forecourt.schemas import INSIGHT_COLUMNS, Field
 from forecourt.sources.csv_records import parse_csv_records, write_csv
-from tests.helpers import by_id, run_sql, write_gzip, written_lines
+from forecourt.sources.lines import read_continued_lines
+from tests.helpers import by_id, run_sql, session_with, write_gzip, write_tables, written_lines
 from tests.made_up import export_line
 
 
@@ -20,7 +21,7 @@ def test_csv_is_escaped_and_never_quoted(spark, tmp_path):
     row = (' a,"b" \\ é\n', None, 0, 12.5, date(2023, 1, 2))
     rows = spark.createDataFrame([row], "a string, b string, c int, d double, e date")
     assert tuple(write_csv(rows, str(tmp_path)).first()) == row
-    assert written_lines(tmp_path) == [r' a\,"b" \\ é\n,,0,12.5,2023-01-02']
+    assert written_lines(tmp_path) == [r' a\,"b" \\ é' + "\\", ",,0,12.5,2023-01-02"]
 
 
 def test_an_export_replaces_the_earlier_one_and_can_be_one_file(spark, tmp_path):
@@ -71,3 +72,25 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_partitions(spark):
     assert drawn(1, seed=1) == drawn(7, seed=1) != drawn(1, seed=2)
     with pytest.raises(ValueError):
         sample_records(spark.range(1), "id", fraction=5, seed=0)
+
+
+def test_line_breaks_survive_unload_and_format_without_any_option(spark, tmp_path):
+    cities = dict(zip("abcde", ["Two\nLines", "\r\n\n", "\\n", "ends in \\", "\\\n"]))
+    ads = [{"record_id": 0, "unique_id": name, "city": city} for name, city in cities.items()]
+    unload_insights_csv(spark, write_tables(tmp_path, raw_ads=ads), f"{tmp_path}/csv")
+    export = format_export(spark, f"{tmp_path}/csv", f"{tmp_path}/out")
+    assert dict(export.records.select("unique_id", "city").collect()) == cities
+    assert export.rejected_lines == 0
+
+
+def test_records_are_rejoined_across_splits_and_batches_but_not_across_files(spark, tmp_path):
+    records = [f"{n}" + "\\\n" * (n % 5) + "\\\\" * (n % 2) for n in range(40)] + ["cut off\\"]
+    write_gzip(tmp_path / "a.gz", records)
+    write_gzip(tmp_path / "b.gz", records)
+    (tmp_path / "plain.csv").write_text("\n".join(records))
+    for split in ("50", "128m"):
+        sizes = {"files.maxPartitionBytes": split, "execution.arrow.maxRecordsPerBatch": "2"}
+        sizes |= {"files.openCostInBytes": "0", "files.minPartitionNum": "1"}
+        session = session_with(spark, {f"spark.sql.{key}": size for key, size in sizes.items()})
+        found = read_continued_lines(session, str(tmp_path)).collect()
+        assert sorted(row.line for row in found) == sorted(records * 3)

@@ -119,3 +119,41 @@ def test_a_strict_load_resumes_with_the_files_still_missing(spark, tmp_path, sto
     assert sorted(row.unique_id for row in loader.raw().collect()) == ["a", "c"]
     loaded = loader.outcomes().select("file_name", "rows_loaded").collect()
     assert sorted(map(tuple, loaded)) == [("good", 1), ("late", 1), ("spoiled", 0)]
+
+
+@pytest.mark.parametrize("size", [1, 1 << 30])
+def test_the_limit_on_rejects_holds_per_file_at_any_batch_size(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr("forecourt.sources.tables.micro_batch_bytes", lambda spark: size)
+    feed, output = tmp_path / "feed", str(tmp_path / "load")
+    for name in "abc":
+        write_gzip(feed / f"{name}.gz", [ad(name), "cut off"])
+    assert load_feed(spark, str(feed), output, max_rejects=1).raw().count() == 3
+    write_gzip(feed / "d.gz", [ad("d"), "cut", "off"])
+    with pytest.raises(StreamingQueryException, match="d.gz: 2 bad lines"):
+        load_feed(spark, str(feed), output, max_rejects=1)
+
+
+def test_mutated_lines_are_malformed_exactly_if_python_finds_no_object(spark):
+    def is_object(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    draw, lines = random.Random(0), set()
+    scraps = [*'{}[]",:\\ 0.e-', "", "null", '"x":[1', "],", "},{", '"model":1.50', ad("b")]
+    for _ in range(6000):
+        line = ad("a", model=1.5, extra=[{"make": -2}, None], city='"model": 1')
+        for _ in range(draw.randint(1, 4)):
+            at = draw.choice([0, len(line), len(line), draw.randrange(len(line))])
+            line = line[:at] + draw.choice(scraps) + line[at + draw.randrange(2) :]
+        lines.add(line)
+    verdicts = dict(parse_records(lines_of(spark, lines)).select("line", "reason").collect())
+    assert [line for line in lines if (verdicts[line] == "malformed") == is_object(line)] == []
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    sent = ["1.10", "1.1", "12345678.5", "1e999", "-0", "308", '{"model":1.10}', "true"]
+    lines = [f'{{"uniqueId": "a", "model" : {value}, "price": 1e3}}' for value in sent]
+    parsed = parse_records(lines_of(spark, lines)).select("model", "price")
+    assert parsed.collect() == [(value, 1000.0) for value in sent]

@@ -1,5 +1,6 @@
 """The column expressions. All texts here, broken JSON included, are made up for the tests."""
 
+import re
 from datetime import UTC, date, datetime
 
 import pytest
@@ -74,6 +75,7 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     taken = {' {"a": "x"} ': "x", '{"a": 1, "a": 2}': "2", '{"a": {"b": [1]}}': '{"b":[1]}'}
     refused = ["", '{"a": 1', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '[{"a": 1}]', "{'a': 1}"]
     refused += ['{"a": 1} x', '{"a": NaN}', '{"a": 1,}', '{"a": 1},null],"_closed":true}']
+    refused += ['{"a":"a"},{"a":"b"}],"x":[1', '{"a":"a"},null],"x":[1', '{"a":1}]}']
     assert_maps(spark, parse, taken | dict.fromkeys(refused))
 
 
@@ -91,9 +93,9 @@ FIELD = st.text(',\\nr\n\r"$1 \ufeffé🚗', max_size=8)
 
 @given(st.lists(st.tuples(FIELD, FIELD), min_size=100))
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
-def test_escaped_fields_survive_a_round_trip_through_one_line(spark, pairs):
+def test_escaped_fields_survive_a_round_trip_through_one_record(spark, pairs):
     line = join_fields([escape(F.col("a")), escape(F.col("b"))])
     rows = spark.createDataFrame(pairs, "a string, b string")
-    found = rows.select(line, split_fields(line, line_breaks=True)).collect()
+    found = rows.select(line, split_fields(line)).collect()
     assert [tuple(fields) for _, fields in found] == pairs
-    assert not any("\n" in text or "\r" in text for text, _ in found)
+    assert not any(re.search(r"[\n\r]", re.sub(r"(?s)\\.", "", text)) for text, _ in found)

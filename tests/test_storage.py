@@ -4,13 +4,15 @@ from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt import scratch
 from forecourt.schemas import LONG, Field
 from forecourt.scratch import materialize, measure, scratch_scope, shared_root
 from forecourt.sources.store import Store, Table
 from forecourt.sources.tables import write_table
-from tests.helpers import Stopped
+from tests.helpers import Stopped, physical_plan, session_with
 
 LOG = Table("log", [Field("id", LONG)])
 LATEST = Table.upserted("latest", [Field("id", LONG)], "id")
@@ -44,6 +46,32 @@ def test_measure_counts_rows_and_unpacked_bytes(spark):
     assert measured.rows == 100 and 100_000 <= measured.bytes <= 110_000
 
 
+def test_a_size_that_never_arrives_is_counted_from_the_files(spark, monkeypatch):
+    rows = spark.range(10).select(F.array(F.struct(F.lit("a" * 100))).alias("nested"))
+    observed = measure(rows)
+    monkeypatch.setattr(scratch, "_observed", lambda seen: None)
+    assert (measure(rows).rows, measure(rows).bytes) == (10, observed.bytes) > (10, 1000)
+
+
+def test_a_failed_rerun_leaves_the_earlier_table(spark, tmp_path):
+    def refuse(written):
+        assert ids(spark.read.parquet(path)) == [0, 1] != ids(written)
+        raise Stopped
+
+    path = str(tmp_path / "table")
+    write_table(spark.range(2), path)
+    with pytest.raises(Exception, match="broken"):
+        write_table(spark.range(5).where(F.isnull(F.raise_error("broken"))), path)
+    with pytest.raises(Stopped):
+        write_table(spark.range(5), path, verify=refuse)
+    assert ids(spark.read.parquet(path)) == [0, 1]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+    assert ids(write_table(spark.read.parquet(path).where("id = 1"), path)) == [1]
+    (earlier,) = (tmp_path / ".table.replaced").iterdir()
+    assert ids(spark.read.parquet(str(earlier))) == [0, 1]
+
+
 def test_a_table_is_replaced_unless_appended_to(spark, tmp_path):
     path = str(tmp_path / "table")
     write_table(spark.range(5), path)
@@ -98,3 +126,28 @@ def test_folding_keeps_reads_short_and_the_content_the_same(spark, tmp_path):
     assert folders == {"batch=0", "batch=4", "batch=6", "batch=7"}
     replaced = ["_folded/latest/batch=2", *(f"latest/batch={number}" for number in range(1, 7))]
     assert tables.superseded_folders() == [f"{tmp_path}/{folder}" for folder in replaced]
+
+
+@pytest.mark.parametrize("table", [LATEST, Table("distinct", LOG.fields, DataFrame.distinct, "id")])
+def test_stored_rows_are_shuffled_neither_by_reads_nor_by_lookups(cramped, tmp_path, table):
+    for number, partitions in enumerate("3527"):
+        session = session_with(cramped, {"spark.sql.shuffle.partitions": partitions})
+        with Store(session, str(tmp_path), [table]).batch(number) as batch:
+            batch.write(table, session.range(50 * number, 50 * number + 100))
+
+    tables = Store(cramped, str(tmp_path), [table])
+    content, found = tables.read(table), tables.lookup(table, measure(cramped.range(40, 60)))
+    assert physical_plan(content).count("Exchange") == 0
+    (shuffled,) = physical_plan(found).split("Exchange")[1:]
+    assert "Bucketed" not in shuffled
+    assert (ids(content), ids(found)) == (list(range(250)), list(range(40, 60)))
+
+
+def test_a_few_keys_are_looked_up_in_their_buckets_alone(spark, tmp_path):
+    tables = Store(spark, str(tmp_path), [LATEST])
+    for number in range(2):
+        with tables.batch(number) as batch:
+            batch.write(LATEST, spark.range(100))
+    found = tables.lookup(LATEST, measure(spark.range(7, 8)))
+    assert "SelectedBucketsCount: 1 out of 4" in physical_plan(found)
+    assert found.collect() == [(7, 1)]
