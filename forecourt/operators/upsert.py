@@ -36,13 +36,6 @@ def accept_updates(
     )
 
 
-def unreplaced(rows: DataFrame, later: DataFrame, key: str, order: str) -> DataFrame:
-    """The rows for whose key `later` has no row with a higher `order`."""
-    rivals = later.select(F.col(key).alias("_key"), F.col(order).alias("_order"))
-    replaces = (F.col(key) == F.col("_key")) & (F.col(order) < F.col("_order"))
-    return rows.join(rivals, replaces, "anti")
-
-
 def total_changes(
     updates: DataFrame, keys: Sequence[str], metrics: Sequence[Metric], per: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Merging deliveries of new ad versions into stored ads, baselines and insights.
 
-A delivered version replaces the stored one unless its date is earlier. Each delivery is one
-batch of a store: only what it changes is written, and it becomes visible all at once.
+A delivered version replaces the stored one unless its date is earlier or, on the same date, its
+message id is lower; a starting ad has none. So messages can come in any order, and again. Each
+delivery is one batch of a store: only what it changes is written, and it is visible all at once.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.cars import DEALS, METRICS, MODEL, current_ads, latest_messages
+from forecourt.cars import DEALS, MESSAGE_VERSION, METRICS, MODEL, current_ads, latest_messages
 from forecourt.operators.baseline import baseline, group_totals, means, merge_totals, total_fields
 from forecourt.operators.scoring import grade
-from forecourt.operators.upsert import accept_updates, old, total_changes, unreplaced
+from forecourt.operators.upsert import accept_updates, old, total_changes
 from forecourt.schemas import (
     AD_COLUMNS,
     AD_FIELDS,
     GRADING_COLUMNS,
+    INSIGHT_COLUMNS,
     INSIGHT_FIELDS,
     MESSAGE_ID,
     SHORT_COLUMNS,
@@ -31,6 +33,9 @@ from forecourt.scratch import materialize, measure, scratch_path
 from forecourt.sources.store import WRITTEN_IN, Batch, Store, Table
 from forecourt.sources.tables import read_table
 
+# Keeps binary fractions from hiding a cut that lies exactly on the limit.
+_SHARE_TOLERANCE = 1e-12
+
 MODEL_TOTALS = Table(
     "baseline",
     (*ad_fields(*MODEL), *total_fields(METRICS)),
@@ -43,6 +48,11 @@ def means_of(model_totals: DataFrame) -> DataFrame:
     return model_totals.where(F.col("ads") > 0).select(*MODEL, "ads", *means(METRICS))
 
 
+def as_starting_ads(ads: DataFrame) -> DataFrame:
+    """Without a message id, a starting ad loses to any message of the same date."""
+    return ads.withColumn("message_id", F.lit(None).cast("long"))
+
+
 class DeliveryJob(ABC):
     """Keeps the table `ADS`, and whatever follows from it, current across deliveries."""
 
@@ -57,7 +67,7 @@ class DeliveryJob(ABC):
         """Store the starting ads, one row per id, unless that was done before."""
         if not self.store.holds(0):
             with self.store.batch(0) as batch:
-                self._seed(batch, ads)
+                self._seed(batch, as_starting_ads(ads))
 
     def merge(self, messages: DataFrame) -> None:
         """Merge one delivery. Merging it again replaces its versions by themselves."""
@@ -66,10 +76,10 @@ class DeliveryJob(ABC):
 
     def _updates(self, messages: DataFrame) -> DataFrame:
         columns = [name for name in self.ADS.schema.names if name in AD_COLUMNS]
-        candidates = measure(latest_messages(messages).select(*columns))
-        stored = self.store.lookup(self.ADS, candidates, "unique_id")
-        stored = stored.select("date", *self.REPLACED_COLUMNS)
-        return accept_updates(stored, candidates.frame, "unique_id", ["date"])
+        candidates = measure(latest_messages(messages).select(*columns, "message_id"))
+        stored = self.store.lookup(self.ADS, candidates)
+        stored = stored.select(*MESSAGE_VERSION, *self.REPLACED_COLUMNS)
+        return accept_updates(stored, candidates.frame, "unique_id", MESSAGE_VERSION)
 
     @abstractmethod
     def _seed(self, batch: Batch, ads: DataFrame) -> None: ...
@@ -81,7 +91,7 @@ class DeliveryJob(ABC):
 class AdTable(DeliveryJob):
     """The deduplicated ads. Messages that name no ad are kept apart."""
 
-    ADS = Table.upserted("ads", (*AD_FIELDS, Field("action")), "unique_id")
+    ADS = Table.upserted("ads", (*AD_FIELDS, MESSAGE_ID, Field("action")), "unique_id")
     WITHOUT_ID = Table("without_id", (MESSAGE_ID, *AD_FIELDS), lambda rows: rows.distinct())
     TABLES = (ADS, WITHOUT_ID)
 
@@ -106,7 +116,7 @@ class AdTable(DeliveryJob):
 class BaselineTable(DeliveryJob):
     """The baseline, moved only by the ads that a delivery inserts or replaces."""
 
-    ADS = Table.upserted("ads", ad_fields(*GRADING_COLUMNS, "date"), "unique_id")
+    ADS = Table.upserted("ads", (*ad_fields(*GRADING_COLUMNS, "date"), MESSAGE_ID), "unique_id")
     TABLES = (ADS, MODEL_TOTALS)
     REPLACED_COLUMNS = GRADING_COLUMNS
 
@@ -126,44 +136,64 @@ class BaselineTable(DeliveryJob):
 class InsightsTable(DeliveryJob):
     """The graded ads, regraded against the moved baseline after every delivery."""
 
-    ADS = Table.upserted("insights", INSIGHT_FIELDS, "unique_id")
-    CHANGES = Table("changes", tuple(map(Field, ("unique_id", "old_deal", "new_deal", "cause"))))
+    ADS = Table.upserted(
+        "insights", (*INSIGHT_FIELDS, MESSAGE_ID, Field("starting_deal")), "unique_id"
+    )
+    CHANGES = Table(
+        "changes", (WRITTEN_IN, *map(Field, ("unique_id", "old_deal", "new_deal", "cause")))
+    )
     TABLES = (ADS, MODEL_TOTALS, CHANGES)
-    REPLACED_COLUMNS = (*GRADING_COLUMNS, "deal")
+    REPLACED_COLUMNS = (*GRADING_COLUMNS, "deal", "starting_deal")
 
     def insights(self) -> DataFrame:
-        return self.store.read(self.ADS).drop(WRITTEN_IN.name)
+        return self.store.read(self.ADS).select(*INSIGHT_COLUMNS)
 
     def grade_changes(self) -> DataFrame:
-        """Every new or changed grade with its `cause`: 'new_ad', 'new_version' or 'baseline'."""
-        return self.store.read(self.CHANGES)
+        """One row per ad whose grade is not its starting one, however many deliveries it took.
+
+        The `cause` is 'new_ad', 'new_version' or 'baseline'.
+        """
+        cause = (
+            F.when(F.isnull("starting_deal"), "new_ad")
+            .when(F.isnotnull("message_id"), "new_version")
+            .otherwise("baseline")
+        )
+        differs = ~F.col("deal").eqNullSafe(F.col("starting_deal"))
+        return (
+            self.store.read(self.ADS)
+            .where((F.col(WRITTEN_IN.name) > 0) & differs)
+            .select("unique_id", "starting_deal", "deal", cause)
+            .toDF("unique_id", "old_deal", "new_deal", "cause")
+        )
+
+    def change_log(self) -> DataFrame:
+        """What each `delivery`, numbered from 1, changed against the state before it."""
+        return self.store.read(self.CHANGES).withColumnRenamed(WRITTEN_IN.name, "delivery")
 
     def _seed(self, batch: Batch, ads: DataFrame) -> None:
-        ads = materialize(ads.select(*SHORT_COLUMNS))
+        ads = materialize(ads.select(*SHORT_COLUMNS, "message_id"))
         totals = batch.write_measured(MODEL_TOTALS, group_totals(ads, MODEL, METRICS))
-        batch.write(self.ADS, grade(ads, DEALS, totals.reduced_to(means_of(totals.frame))))
+        graded = grade(ads, DEALS, totals.reduced_to(means_of(totals.frame)))
+        batch.write(self.ADS, graded.withColumn("starting_deal", F.col("deal")))
 
     def _apply(self, batch: Batch, messages: DataFrame) -> None:
         updates = materialize(self._updates(messages))
         batch.write(MODEL_TOTALS, total_changes(updates, MODEL, METRICS))
+        means = measure(means_of(batch.read(MODEL_TOTALS)))
+        differs = ~F.col("deal").eqNullSafe(F.col("old_deal"))
 
         # Stored ads are regraded where they lie, and only those whose grade moved are joined.
-        versions = self._all_versions(updates, batch.number)
-        regraded = grade(versions, DEALS, means_of(batch.read(MODEL_TOTALS)))
-        differs = ~F.col("deal").eqNullSafe(F.col("old_deal"))
-        touched = materialize(regraded.where(differs | (F.col("cause") != "baseline")))
-        replacements = versions.where(F.col(WRITTEN_IN.name) > 0)
-        upserts = unreplaced(touched, replacements, "unique_id", WRITTEN_IN.name)
-        batch.write(self.ADS, upserts)
-        batch.write(self.CHANGES, upserts.where(differs).withColumnRenamed("deal", "new_deal"))
+        stored = self.store.read(self.ADS).drop(WRITTEN_IN.name)
+        moved = grade(stored.withColumnRenamed("deal", "old_deal"), DEALS, means).where(differs)
+        bystanders = materialize(moved.withColumn("cause", F.lit("baseline")))
+        bystanders = bystanders.join(updates, "unique_id", "anti")
 
-    def _all_versions(self, updates: DataFrame, number: int) -> DataFrame:
-        """Updates and stored rows, replaced ones too, with the `cause` that a change would have."""
-        stored = self.store.scan(self.ADS).withColumnRenamed("deal", "old_deal")
-        stored = stored.withColumn("cause", F.lit("baseline"))
         cause = F.when(F.col("action") == "inserted", "new_ad").otherwise("new_version")
-        delivered = updates.withColumns({WRITTEN_IN.name: F.lit(number), "cause": cause})
-        return stored.union(delivered.select(*stored.columns))
+        carried = {"cause": cause, "starting_deal": F.col(old("starting_deal"))}
+        delivered = grade(updates, DEALS, means).withColumns(carried).select(*bystanders.columns)
+        upserts = bystanders.union(delivered)
+        batch.write(self.ADS, upserts)
+        batch.write(self.CHANGES, upserts.where(differs).withColumnRenamed("deal", "new_deal"))
 
 
 def _merge_updates(job: DeliveryJob, data_dir: str) -> None:
@@ -214,7 +244,7 @@ def price_drop_notices(spark: SparkSession, data_dir: str, min_share: float = 0.
         accept_updates(stored, candidates, "unique_id", ["date"])
         .where(same_names & (F.col("price") > 0) & (F.col("old_price") > 0))
         .select(*GRADING_COLUMNS, "old_price", cut_share.alias("cut_share"))
-        .where(F.col("cut_share") >= min_share)
+        .where(F.col("cut_share") >= min_share - _SHARE_TOLERANCE)
     )
     return grade(cuts, DEALS, baseline(stored, MODEL, METRICS)).select(
         "unique_id", *MODEL, "old_price", F.col("price").alias("new_price"), "cut_share", "deal"

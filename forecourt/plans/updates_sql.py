@@ -42,4 +42,4 @@ PRICE_DROP_NOTICES = f"""
     FROM {CURRENT_ADS} a JOIN {graded(with_means(LATEST_MESSAGES, CURRENT_ADS))} b USING (unique_id)
     WHERE (a.date IS NULL OR b.date >= a.date)
         AND a.make IS NOT DISTINCT FROM b.make AND a.model IS NOT DISTINCT FROM b.model
-        AND a.price > 0 AND b.price > 0 AND cut_share >= 0.05"""
+        AND a.price > 0 AND b.price > 0 AND round(cut_share, 12) >= 0.05"""

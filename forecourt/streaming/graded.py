@@ -55,7 +55,7 @@ class GradingJob(StreamJob):
 class LiveInsights(GradingJob):
     """The newest streamed version of every ad, with its grade."""
 
-    INSIGHTS = Table("insights", (*INSIGHT_FIELDS, MESSAGE_ID), latest_messages)
+    INSIGHTS = Table("insights", (*INSIGHT_FIELDS, MESSAGE_ID), latest_messages, "unique_id")
     TABLES = (GradingJob.BASELINE, INSIGHTS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -122,6 +122,7 @@ class SearchAlerts(GradingJob):
             MESSAGE_ID,
         ),
         _best_of_day,
+        "search_id",
     )
     TABLES = (GradingJob.BASELINE, ALERTS)
 

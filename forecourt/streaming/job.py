@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Self
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.schemas import DATE
+from forecourt.schemas import DATE, LONG, Field
+from forecourt.scratch import materialize, measure, scratch_scope
+from forecourt.session import micro_batch_bytes, shuffle_partitions
 from forecourt.sources.store import Batch, Store, Table
 
 
@@ -61,6 +64,50 @@ class StreamJob(ABC):
         return self
 
 
+class OrderedStreamJob(StreamJob):
+    """A job that needs its messages in order of `queued_at`.
+
+    Waiting files are in no order, so a micro-batch has to hold them all. It is cut into spans of
+    `queued_at` of about the size of a bounded micro-batch, and each span is committed on its own,
+    together with its end. A replay goes on from there, so a stop loses one span at most.
+
+    `prepare` must keep `queued_at`; `process` gets it as `queued`, in microseconds.
+    """
+
+    PROGRESS = Table(
+        "progress", (Field("micro_batch", LONG), Field("until", LONG)), lambda rows: rows.distinct()
+    )
+    _ALL = 2**63 - 1
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, [*self.TABLES, self.PROGRESS])
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        spark, queued = self.store.spark, F.col("queued")
+        progress = self.store.scan(self.PROGRESS).where(F.col("micro_batch") == batch_id)
+        (done,) = progress.agg(F.coalesce(F.max("until"), F.lit(-self._ALL))).first()
+        rows = rows.withColumn("queued", F.unix_micros("queued_at")).drop("queued_at")
+        with scratch_scope(spark):
+            waiting, ends = self._spans(rows.where(queued > done))
+            for after, until in zip([done, *ends], ends):
+                with self.store.batch() as batch:
+                    self.process(waiting.where((queued > after) & (queued <= until)), batch)
+                    reached = f"SELECT {batch_id}L AS micro_batch, {until}L AS until"
+                    batch.write(self.PROGRESS, spark.sql(reached))
+
+    def _spans(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The rows, stored so that a span reads only its own files, and the ends of the spans."""
+        spark, waiting = self.store.spark, measure(rows)
+        spans = min(waiting.rows, math.ceil(waiting.bytes / micro_batch_bytes(spark)))
+        if spans < 2:
+            return waiting.frame, [self._ALL] * spans
+        shares = [span / spans for span in range(1, spans)]
+        (ends,) = waiting.frame.agg(F.percentile_approx("queued", shares)).first()
+        tasks = spans * shuffle_partitions(spark)
+        ordered = waiting.frame.repartitionByRange(tasks, "queued", F.xxhash64(*rows.columns))
+        return materialize(ordered, "backlog"), [*sorted(set(ends)), self._ALL]
+
+
 def seen_in_span(batch: Batch, table: Table, rows: DataFrame, time: str) -> DataFrame:
     """What earlier micro-batches wrote to `table` for the span of days or instants in `rows`.
 

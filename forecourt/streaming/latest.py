@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.cars import latest_messages
-from forecourt.operators.dedup import keep_latest
+from forecourt.operators.dedup import keep_first, keep_latest
 from forecourt.operators.standardize import VERDICT_FIELDS, accepted, rejected, slim
 from forecourt.schemas import (
     AD_FIELDS,
@@ -19,17 +19,17 @@ from forecourt.schemas import (
     Field,
     ad_fields,
 )
-from forecourt.scratch import cached, scratch_path
+from forecourt.scratch import cached, measure, scratch_path
 from forecourt.sources.csv_records import parse_csv_records
 from forecourt.sources.store import Batch, Table
 from forecourt.sources.tables import stream_table
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import OrderedStreamJob, StreamJob
 
 
 class LatestAds(StreamJob):
     """The latest version of every ad. No message is too late, and none can undo a newer one."""
 
-    ADS = Table("ads", (MESSAGE_ID, *AD_FIELDS), latest_messages)
+    ADS = Table("ads", (MESSAGE_ID, *AD_FIELDS), latest_messages, "unique_id")
     TABLES = (ADS,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -49,6 +49,7 @@ class InsightsStore(StreamJob):
         "records",
         (*EXPORT_FIELDS, EXPORTED_ON, LINE_ID),
         partial(keep_latest, keys=["unique_id"], version=["exported_on", "line_id"]),
+        "unique_id",
     )
     REJECTS = Table("rejects", (LINE_ID, EXPORTED_ON, *VERDICT_FIELDS, Field("line")))
     TABLES = (RECORDS, REJECTS)
@@ -68,34 +69,27 @@ class InsightsStore(StreamJob):
         return self.store.read(self.REJECTS)
 
 
-class FirstSeenAds(StreamJob):
-    """Announces every ad once, from its first message. Messages come in `queued_at` order.
+class FirstSeenAds(OrderedStreamJob):
+    """Announces every ad once, from its first message.
 
-    Spark's state store remembers the ads. It is fed by an aggregation, which unlike
-    `dropDuplicates` picks the earliest message within a micro-batch and reduces a flooding id
-    before the shuffle. An ad is new while its first micro-batch is also its latest.
+    The announcements themselves, bucketed by id, are the memory of the job. So nothing is kept on
+    the executors' heaps, and no watermark lets an ad be announced again.
     """
 
-    ANNOUNCED = Table(
+    ANNOUNCED = Table.of_new_keys(
         "announced",
         (*ad_fields("unique_id"), MESSAGE_ID, *ad_fields("date", "make", "model", "price")),
+        "unique_id",
     )
     TABLES = (ANNOUNCED,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        message = F.struct("queued_at", "message_id", "date", "make", "model", "price")
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return (
-            stream.dropna(subset="unique_id")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("unique_id")
-            .agg(F.min(message).alias("first"), is_new.alias("is_new"))
-            .where("is_new")
-            .select("unique_id", "first.*")
-        )
+        return stream.dropna(subset="unique_id").select("queued_at", *self.ANNOUNCED.schema.names)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        batch.write(self.ANNOUNCED, rows)
+        first = measure(keep_first(rows, ["unique_id"], [F.col("queued"), F.col("message_id")]))
+        announced = self.store.lookup(self.ANNOUNCED, first)
+        batch.write(self.ANNOUNCED, first.frame.join(announced, "unique_id", "anti"))
 
     def announcements(self) -> DataFrame:
         return self.store.read(self.ANNOUNCED)

@@ -17,12 +17,12 @@ from forecourt.operators.timeline import (
     lasting_spans,
     version_spans,
 )
-from forecourt.plans.updates import MODEL_TOTALS, means_of
-from forecourt.schemas import DATE, GRADING_COLUMNS, Field
+from forecourt.plans.updates import MODEL_TOTALS, as_starting_ads, means_of
+from forecourt.schemas import DATE, Field
 from forecourt.scratch import materialize, measure, scratch_path
 from forecourt.sources.store import WRITTEN_IN, Batch, Table
 from forecourt.sources.tables import read_table, stream_table
-from forecourt.streaming.job import StreamJob
+from forecourt.streaming.job import OrderedStreamJob
 from forecourt.streaming.running import COUNTED_ADS
 
 
@@ -39,12 +39,11 @@ def _net_changes(notices: DataFrame) -> DataFrame:
     )
 
 
-class RegradeNotifier(StreamJob):
+class RegradeNotifier(OrderedStreamJob):
     """Merges messages into stored ads, and notes for each UTC day whose grade it changed.
 
-    Messages come in `queued_at` order. A micro-batch may span many days and a day many
-    micro-batches. A straggler from a day that is over counts for the open day instead, so the
-    notices of past days never change.
+    A batch may span many days and a day many batches. A straggler from a day that is over counts
+    for the open day instead, so the notices of past days never change.
     """
 
     GRADES = Table.upserted("grades", (Field("unique_id"), Field("deal")), "unique_id")
@@ -52,6 +51,7 @@ class RegradeNotifier(StreamJob):
         "notices",
         (Field("notice_day", DATE), *map(Field, ("unique_id", "old_deal", "new_deal")), WRITTEN_IN),
         _net_changes,
+        "unique_id",
     )
     DAYS = Table("days", (Field("day", DATE),), lambda days: days.distinct())
     TABLES = (COUNTED_ADS, MODEL_TOTALS, GRADES, NOTICES, DAYS)
@@ -60,21 +60,19 @@ class RegradeNotifier(StreamJob):
         super().__init__(spark, path)
         if not self.store.holds(0):
             with self.store.batch(0) as batch:
-                # Without a message id, a starting ad loses to any message of the same date.
-                unnumbered = starting_ads.withColumn("message_id", F.lit(None).cast("long"))
-                ads = batch.write(COUNTED_ADS, unnumbered)
+                ads = batch.write(COUNTED_ADS, as_starting_ads(starting_ads))
                 totals = batch.write_measured(MODEL_TOTALS, group_totals(ads, MODEL, METRICS))
                 means = totals.reduced_to(means_of(totals.frame))
                 batch.write(self.GRADES, grade(ads, DEALS, means))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = utc_day(F.col("queued_at")).alias("day")
-        return stream.dropna(subset="unique_id").select(*COUNTED_ADS.schema.names, day)
+        return stream.dropna(subset="unique_id").select(*COUNTED_ADS.schema.names, day, "queued_at")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        messages = rows.withColumn("day", F.greatest("day", self._open_day()))
+        messages = rows.drop("queued").withColumn("day", F.greatest("day", self._open_day()))
         daily = measure(keep_latest(messages, ["unique_id", "day"], MESSAGE_VERSION))
-        stored = self.store.lookup(COUNTED_ADS, daily, "unique_id")
+        stored = self.store.lookup(COUNTED_ADS, daily)
         spans = materialize(version_spans(stored, daily.frame, "unique_id", MESSAGE_VERSION))
 
         shifts = daily_total_changes(spans, DEALS)
@@ -105,15 +103,8 @@ class RegradeNotifier(StreamJob):
         return self.store.scan(self.DAYS).agg(F.max("day")).scalar()
 
     def _bystanders(self, baseline: MovingBaseline, changed: DataFrame) -> DataFrame:
-        """The ads without a new version whose grade the moving means may change.
-
-        Suspects are found without a shuffle among all stored versions, replaced ones too. Only
-        theirs are then merged.
-        """
-        versions = self.store.scan(COUNTED_ADS).select(*GRADING_COLUMNS)
-        suspects = measure(baseline.wavering(versions).select("unique_id"))
-        unchanged = suspects.reduced_to(suspects.frame.join(changed, "unique_id", "anti"))
-        return self.store.lookup(COUNTED_ADS, unchanged, "unique_id")
+        """The ads without a new version whose grade the moving means may change."""
+        return baseline.wavering(self.store.read(COUNTED_ADS)).join(changed, "unique_id", "anti")
 
 
 def stream_regrade_notifications(

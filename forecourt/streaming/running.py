@@ -15,7 +15,9 @@ from forecourt.sources.store import Batch, Table
 from forecourt.sources.tables import stream_table
 from forecourt.streaming.job import StreamJob, seen_in_span
 
-COUNTED_ADS = Table("ads", (*ad_fields(*GRADING_COLUMNS, "date"), MESSAGE_ID), latest_messages)
+COUNTED_ADS = Table(
+    "ads", (*ad_fields(*GRADING_COLUMNS, "date"), MESSAGE_ID), latest_messages, "unique_id"
+)
 
 _CRAWL_DAY = Field("crawl_day", DATE)
 _AUDIT_COUNTS = ("sum_ids", "messages", "distinct_ids", "late_rows")
@@ -36,7 +38,7 @@ class RunningBaseline(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         candidates = measure(latest_messages(rows))
-        stored = self.store.lookup(COUNTED_ADS, candidates, "unique_id")
+        stored = self.store.lookup(COUNTED_ADS, candidates)
         updates = materialize(
             accept_updates(stored, candidates.frame, "unique_id", MESSAGE_VERSION)
         )

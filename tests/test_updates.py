@@ -7,11 +7,17 @@ import pytest
 from forecourt.cars import current_ads
 from forecourt.plans.updates import (
     AdTable,
+    BaselineTable,
     InsightsTable,
     baseline_incremental,
     regrade_after_updates,
 )
-from forecourt.plans.updates_sql import BASELINE_INCREMENTAL, REGRADE_AFTER_UPDATES, REGRADED_AFRESH
+from forecourt.plans.updates_sql import (
+    BASELINE_INCREMENTAL,
+    MERGE_AD_UPDATES,
+    REGRADE_AFTER_UPDATES,
+    REGRADED_AFRESH,
+)
 from forecourt.sources.tables import read_table
 from tests.helpers import Stopped, assert_same_rows, frame, run_sql
 
@@ -55,10 +61,25 @@ def test_regraded_insights_equal_a_full_rerun_and_changes_are_told_once(awkward,
     assert_same_rows(stored, run_sql(awkward.dir, REGRADED_AFRESH))
 
 
-def test_regrading_stays_right_over_several_deliveries(awkward, tmp_path):
-    table = InsightsTable(awkward.spark, str(tmp_path))
-    table.start_from(current_ads(read_table(*awkward, "raw_ads")))
-    messages = read_table(*awkward, "ad_updates")
-    for delivery in ("message_id < 2500", "message_id >= 2500"):
-        table.merge(messages.where(delivery))
+def merged_piecemeal(kind, data, path):
+    """Later messages first, then earlier ones, then a third of them all again."""
+    table = kind(data.spark, str(path))
+    table.start_from(current_ads(read_table(*data, "raw_ads")))
+    for delivery in ("message_id >= 2500", "message_id < 2500", "message_id % 3 = 0"):
+        table.merge(read_table(*data, "ad_updates").where(delivery))
+    return table
+
+
+def test_any_order_of_deliveries_gives_the_ads_and_baseline_of_one_merge(awkward, tmp_path):
+    ads = merged_piecemeal(AdTable, awkward, tmp_path / "ads").ads().drop("action")
+    at_once = f"SELECT * EXCLUDE action FROM ({MERGE_AD_UPDATES})"
+    assert_same_rows(ads, run_sql(awkward.dir, at_once))
+    means = merged_piecemeal(BaselineTable, awkward, tmp_path / "baseline").baseline()
+    assert_same_rows(means, run_sql(awkward.dir, BASELINE_INCREMENTAL))
+
+
+def test_any_order_of_deliveries_gives_the_grades_of_one_merge(awkward, tmp_path):
+    table = merged_piecemeal(InsightsTable, awkward, tmp_path)
     assert_same_rows(table.insights(), run_sql(awkward.dir, REGRADED_AFRESH))
+    assert_same_rows(table.grade_changes(), run_sql(awkward.dir, REGRADE_AFTER_UPDATES))
+    assert {row.delivery for row in table.change_log().collect()} == {1, 2}
