@@ -16,7 +16,7 @@ from forecourt.plans import (
     runs,
     updates,
 )
-from forecourt.streaming import graded, ingest, latest, regrade, running
+from forecourt.streaming import graded, ingest, latest, regrade, running, users
 
 JOBS = {
     "From files": (
@@ -43,6 +43,7 @@ JOBS = {
         history.latest_date_conflicts,
         history.dedup_fill_unknowns,
         history.ad_price_history,
+        history.mileage_rollbacks,
         estimates.approx_duplicate_audit,
         estimates.frequent_ad_ids,
     ),
@@ -85,9 +86,12 @@ JOBS = {
     ),
     "Exports and delivery": (
         exports.unload_insights_csv,
+        exports.unload_and_format_run,
         exports.insights_sample_json,
         exports.export_rejects,
         exports.export_changes,
+        exports.days_on_market,
+        users.exports_to_users_run,
         delivery.publish_insight_messages,
         delivery.top_deals_per_model,
         delivery.mail_digests,

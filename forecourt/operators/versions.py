@@ -106,3 +106,26 @@ def value_periods(rows: DataFrame, key: str, day: str, tie_break: str, value: st
             (F.col(value) - F.col("_previous")).alias("change"),
         )
     )
+
+
+def falls(rows: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """The keys whose whole-number `value` ever lies below that of their day before.
+
+    A day's value is its highest, so the calendar bounds a key's window. Rows with a null do not
+    count. Each key gets its number of `falls`, the `largest_fall`, `last_fall` and its `peak`.
+    """
+    known_rows = rows.dropna(subset=[key, day, value])
+    daily = known_rows.groupBy(key, day).agg(F.max(value).alias(value))
+    drop = F.lag(value).over(Window.partitionBy(key).orderBy(day)).cast("long") - F.col(value)
+    fell = F.col("_drop") > 0
+    return (
+        daily.withColumn("_drop", drop)
+        .groupBy(key)
+        .agg(
+            F.count_if(fell).alias("falls"),
+            F.max("_drop").alias("largest_fall"),
+            F.max(F.when(fell, F.col(day))).alias("last_fall"),
+            F.max(value).alias("peak"),
+        )
+        .where(F.col("falls") > 0)
+    )

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.cars import GRADED_VALUES, MODEL, RECORD_VERSION
+from forecourt.cars import DEALS, GRADED_VALUES, MILEAGE, MODEL, RECORD_VERSION
 from forecourt.functions.values import known
 from forecourt.operators.versions import (
     contested_rows,
+    falls,
     fill_from_history,
     number_versions,
     value_periods,
 )
+from forecourt.plans.grading import scored_ads
 from forecourt.sources.tables import read_table
 
 
@@ -57,3 +59,31 @@ def ad_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = raw.where(F.isnotnull("date") & (F.col("price") != 0))
     periods = value_periods(priced, "unique_id", *RECORD_VERSION, value="price")
     return periods.withColumnRenamed("change", "price_change")
+
+
+def mileage_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads whose stated mileage falls over time, in their records or in further readings.
+
+    An `undeserved_point` is one for low mileage that the ad would not get at its peak mileage.
+    """
+    raw, visits = (
+        read_table(spark, data_dir, name).select("unique_id", "date", "mileage")
+        for name in ("raw_ads", "mileage_readings")
+    )
+    fallen = falls(raw.union(visits).where(F.col("mileage") != 0), "unique_id", "date", "mileage")
+    rule = DEALS.rule_for(MILEAGE)
+    deserved = rule.mean_or_stand_in() - F.col("peak") > rule.gap
+    return (
+        scored_ads(spark, data_dir)
+        .join(fallen, "unique_id")
+        .select(
+            "unique_id",
+            "mileage",
+            "deal",
+            "falls",
+            "largest_fall",
+            "last_fall",
+            F.col("peak").alias("peak_mileage"),
+            ((F.col(rule.score_column) == 1) & ~deserved).alias("undeserved_point"),
+        )
+    )

@@ -1,5 +1,7 @@
 """What the jobs on ad versions return, as DuckDB SQL."""
 
+from forecourt.cars_sql import INSIGHTS
+
 AD_VERSION_NUMBERS = """
     SELECT unique_id,
         row_number() OVER (of_ad ORDER BY date DESC NULLS LAST, record_id DESC) AS ad_number,
@@ -46,3 +48,17 @@ AD_PRICE_HISTORY = """
     SELECT unique_id, date AS valid_from, lead(date) OVER in_time AS valid_to, price,
         price - lag(price) OVER in_time AS price_change
     FROM starts WINDOW in_time AS (PARTITION BY unique_id ORDER BY date)"""
+
+MILEAGE_ROLLBACKS = f"""
+    WITH readings AS (
+        SELECT unique_id, date, mileage FROM raw_ads
+        UNION SELECT unique_id, date, mileage FROM mileage_readings),
+    daily AS (
+        SELECT unique_id, date AS day, max(mileage) AS stated,
+            lag(max(mileage)) OVER (PARTITION BY unique_id ORDER BY date)::BIGINT - stated AS fall
+        FROM readings WHERE date IS NOT NULL AND mileage <> 0 GROUP BY unique_id, date)
+    SELECT unique_id, mileage, deal, count(*) FILTER (fall > 0) AS falls, max(fall) AS largest_fall,
+        max(day) FILTER (fall > 0) AS last_fall, max(stated) AS peak_mileage,
+        mileage_score = 1 AND ifnull(avg_mileage, 0) - peak_mileage <= 50000 AS undeserved_point
+    FROM {INSIGHTS} JOIN daily USING (unique_id)
+    GROUP BY unique_id, mileage, deal, mileage_score, avg_mileage HAVING falls > 0"""

@@ -38,6 +38,8 @@ from forecourt.streaming import (
     regrade_sql,
     running,
     running_sql,
+    users,
+    users_sql,
 )
 from tests.helpers import assert_same_rows, records, run_sql
 
@@ -57,8 +59,10 @@ STATEMENTS = {
     delivery.mail_digests: delivery_sql.MAIL_DIGESTS,
     delivery.saved_search_reach: delivery_sql.SAVED_SEARCH_REACH,
     delivery.top_deals_per_model: delivery_sql.TOP_DEALS_PER_MODEL,
+    exports.days_on_market: exports_sql.DAYS_ON_MARKET,
     exports.export_changes: exports_sql.EXPORT_CHANGES,
     exports.export_rejects: exports_sql.EXPORT_REJECTS,
+    exports.unload_and_format_run: exports_sql.UNLOAD_AND_FORMAT_RUN,
     exports.unload_insights_csv: exports_sql.UNLOAD_INSIGHTS_CSV,
     feed.feed_cleaning_report: feed_sql.FEED_CLEANING_REPORT,
     feed.feed_reconciliation: feed_sql.FEED_RECONCILIATION,
@@ -76,6 +80,7 @@ STATEMENTS = {
     history.ad_version_numbers: history_sql.AD_VERSION_NUMBERS,
     history.dedup_fill_unknowns: history_sql.DEDUP_FILL_UNKNOWNS,
     history.latest_date_conflicts: history_sql.LATEST_DATE_CONFLICTS,
+    history.mileage_rollbacks: history_sql.MILEAGE_ROLLBACKS,
     ingest.stream_feed_ingest: ingest_sql.STREAM_FEED_INGEST,
     latest.stream_first_seen_ads: latest_sql.STREAM_FIRST_SEEN_ADS,
     latest.stream_insights_store: latest_sql.STREAM_INSIGHTS_STORE,
@@ -101,6 +106,7 @@ STATEMENTS = {
     updates.merge_ad_updates: updates_sql.MERGE_AD_UPDATES,
     updates.price_drop_notices: updates_sql.PRICE_DROP_NOTICES,
     updates.regrade_after_updates: updates_sql.REGRADE_AFTER_UPDATES,
+    users.exports_to_users_run: users_sql.EXPORTS_TO_USERS_RUN,
 }
 
 

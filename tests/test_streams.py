@@ -4,6 +4,8 @@ import json
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from forecourt.cars import METRICS, MODEL
 from forecourt.operators.baseline import baseline
@@ -20,11 +22,15 @@ from forecourt.streaming.graded import (
 )
 from forecourt.streaming.graded_sql import GRADED_MESSAGES
 from forecourt.streaming.ingest import FeedLoader
-from forecourt.streaming.latest import InsightsStore, LatestAds
-from forecourt.streaming.latest_sql import STREAM_LATEST_ADS
-from forecourt.streaming.regrade import RegradeNotifier
+from forecourt.streaming.latest import InsightsStore, LatestAds, stream_first_seen_ads
+from forecourt.streaming.latest_sql import STREAM_FIRST_SEEN_ADS, STREAM_LATEST_ADS
+from forecourt.streaming.regrade import RegradeNotifier, stream_regrade_notifications
+from forecourt.streaming.regrade_sql import STREAM_REGRADE_NOTIFICATIONS
 from forecourt.streaming.running import DailyDuplicateAudit
+from forecourt.streaming.users import exports_to_users_run
+from forecourt.streaming.users_sql import EXPORTS_TO_USERS_RUN
 from tests.helpers import (
+    Stopped,
     arrow_table,
     as_json,
     assert_same_rows,
@@ -151,3 +157,35 @@ def test_a_straggler_moves_the_baseline_on_the_open_day(spark, tmp_path):
     assert dict(job.grades().collect()) == {"old": "Average", "other": "Bad", "dear": "Bad"}
     prices = job.baseline().select("model", "avg_price")
     assert dict(prices.collect()) == {"One": 15000.0, "Two": 10000.0}
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(stream_first_seen_ads, STREAM_FIRST_SEEN_ADS, id="first seen"),
+        pytest.param(stream_regrade_notifications, STREAM_REGRADE_NOTIFICATIONS, id="regrade"),
+    ],
+)
+def test_an_unordered_backlog_is_committed_in_steps(awkward, tmp_path, stops, job, statement):
+    small = session_with(awkward.spark, {"spark.sql.files.maxPartitionBytes": "3k"})
+    stops.plan(tmp_path, batch=2)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        job(small, awkward.dir, str(tmp_path))
+    assert (tmp_path / "_commits" / "1").exists()
+    assert_same_rows(job(small, awkward.dir, str(tmp_path)), run_sql(awkward.dir, statement))
+    assert (tmp_path / "_commits" / "3").exists()
+
+
+def test_users_get_the_same_however_the_exports_are_cut_and_stopped(awkward, tmp_path, stops):
+    (tmp_path / "saved_searches.parquet").symlink_to(f"{awkward.dir}/saved_searches.parquet")
+    inbox, output = tmp_path / "export_lines.parquet", f"{tmp_path}/out"
+    inbox.mkdir()
+    lines = sorted(table_rows(awkward.dir, "export_lines"), key=lambda line: line["exported_on"])
+    for number, stopped in enumerate(["publisher", "outbox", "consumer"]):
+        part = lines[number * 100 : number * 100 + 100]
+        pq.write_table(arrow_table("export_lines", part), inbox / f"{number}.parquet")
+        stops.plan(f"{output}/{stopped}", batch=number + 1)
+        with pytest.raises((Stopped, StreamingQueryException), match="_commits"):
+            exports_to_users_run(awkward.spark, str(tmp_path), output)
+        result = exports_to_users_run(awkward.spark, str(tmp_path), output)
+    assert_same_rows(result, run_sql(awkward.dir, EXPORTS_TO_USERS_RUN))
