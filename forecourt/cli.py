@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,10 @@ from forecourt.session import build_session, local_session
 from forecourt.sources.messages import MessageSink
 from forecourt.sources.tables import write_table
 
+Jobs = Mapping[str, Sequence[Callable]]
+
+_PURPOSE = "Load, deduplicate, grade and publish car ads."
+
 # How to read a parameter of each type. Parameters of other types can only be set from Python.
 _ARGUMENTS = {
     "str": {},
@@ -29,10 +33,10 @@ _ARGUMENTS = {
 _DESTINATIONS = ("output_dir", "sink")
 
 
-def _overview() -> str:
+def _overview(jobs: Jobs) -> str:
     lines = []
-    for subject, jobs in JOBS.items():
-        lines += [f"{subject}:", *(f"  {job.__name__}" for job in jobs), ""]
+    for subject, listed in jobs.items():
+        lines += [f"{subject}:", *(f"  {job.__name__}" for job in listed), ""]
     return "\n".join(lines)
 
 
@@ -56,7 +60,7 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, purpose: str = _PURPOSE) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     group = shared.add_argument_group("session and result")
     group.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -66,21 +70,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(
         prog="forecourt",
-        description="Load, deduplicate, grade and publish car ads. JOB --help explains a job.",
-        epilog=_overview(),
+        description=f"{purpose} JOB --help explains a job.",
+        epilog=_overview(jobs),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for jobs in JOBS.values():
-        for job in jobs:
+    for listed in jobs.values():
+        for job in listed:
             command = commands.add_parser(job.__name__, description=job.__doc__, parents=[shared])
             command.set_defaults(job=job)
             _add_parameters(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, purpose: str = _PURPOSE) -> None:
+    arguments = vars(build_parser(jobs, purpose).parse_args(argv))
     job, cores, conf, save, show = map(arguments.pop, ("job", "local", "conf", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)

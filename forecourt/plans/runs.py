@@ -78,7 +78,7 @@ def run_inferred_schema(
 
     Zeros are graded as values. `output_dir` gets the inferred `schema` and a JSON `sample`.
     """
-    lines = read_lines(spark, feed_dir)
+    lines = read_lines(spark, feed_dir, reused=True)
     fields = write_table(infer_fields(lines), f"{output_dir}/schema")
     # Written down once, so that means, grades and sample all see the same arbitrary survivors.
     survivors = measure(keep_any(_read_as_inferred(lines, fields), "unique_id"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import files
+from forecourt.scratch import materialize
 from forecourt.session import micro_batch_bytes, shuffle_partitions
 from forecourt.sources.tables import file_stream, streamable
 
@@ -33,7 +34,7 @@ def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
     return text.select(name, F.col("value").alias("line"), *more)
 
 
-def _spread_large_files(text: DataFrame, total_bytes: int) -> DataFrame:
+def _spread_large_files(text: DataFrame, total_bytes: int, reused: bool = False) -> DataFrame:
     """A gzip file can only be unpacked by one task, so deal out the lines of outsized ones.
 
     Spark applies conditions on `_metadata` to the file list: no file is read twice, and the
@@ -41,6 +42,8 @@ def _spread_large_files(text: DataFrame, total_bytes: int) -> DataFrame:
     """
     large = _is_outsized_gzip(text.sparkSession, total_bytes)
     dealt_out = _named_lines(text.where(large)).repartition(shuffle_partitions(text.sparkSession))
+    if reused and total_bytes > SMALL_GZIP_BYTES:
+        dealt_out = materialize(dealt_out, "unpacked")
     return _named_lines(text.where(~large)).unionByName(dealt_out)
 
 
@@ -70,8 +73,9 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     return lines.mapInArrow(rejoin, "file_name string, line string")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return _spread_large_files(spark.read.text(path), files.size(spark, path))
+def read_lines(spark: SparkSession, path: str, reused: bool = False) -> DataFrame:
+    """If the lines will be `reused`, those of outsized gzip files are unpacked now, once."""
+    return _spread_large_files(spark.read.text(path), files.size(spark, path), reused)
 
 
 def read_continued_lines(spark: SparkSession, path: str) -> DataFrame:

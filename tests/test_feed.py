@@ -157,3 +157,11 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     lines = [f'{{"uniqueId": "a", "model" : {value}, "price": 1e3}}' for value in sent]
     parsed = parse_records(lines_of(spark, lines)).select("model", "price")
     assert parsed.collect() == [(value, 1000.0) for value in sent]
+
+
+def test_an_outsized_gzip_file_is_unpacked_once_for_several_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.lines.SMALL_GZIP_BYTES", 500)
+    write_gzip(tmp_path / "large.gz", range(1000))
+    lines = read_lines(spark, str(tmp_path), reused=True)
+    write_gzip(tmp_path / "large.gz", [])
+    assert lines.count() == 1000
