@@ -51,13 +51,16 @@ def _even_shares(total: int, parts: int) -> list[int]:
 
 
 def part_count(size: int, max_distance: int) -> int:
-    """The number of parts that costs least for `size` evenly spread fingerprints."""
+    """The number of parts that costs least for `size` evenly spread fingerprints.
+
+    It stays below `max_distance` + 1, where the thresholds would have no slack to hand out.
+    """
 
     def cost(parts: int) -> float:
         shares = zip(_even_shares(BITS, parts), _even_shares(max_distance + 1, parts))
         return sum(_ball_size(bits, n - 1) * (_PROBE_COST + size / 2**bits) for bits, n in shares)
 
-    return min(range(1, min(max_distance + 1, BITS) + 1), key=cost)
+    return min(range(1, min(max_distance, BITS) + 1), key=cost, default=1)
 
 
 def correlated_parts(together: np.ndarray, size: int, parts: int) -> list[list[int]]:

@@ -77,17 +77,18 @@ def test_thresholds_are_the_cheapest_of_all_valid_ones():
 
 
 def test_larger_corpora_get_fewer_and_wider_parts():
-    assert [pigeonhole.part_count(size, 3) for size in (10**4, 10**7, 10**10)] == [4, 3, 2]
+    assert [pigeonhole.part_count(size, 3) for size in (10**4, 10**7, 10**10)] == [3, 3, 2]
 
 
 def test_correlated_bits_share_a_part_that_crowded_fingerprints_skip(spark):
     values = np.random.default_rng(1).integers(0, 2**63, 9000)
-    tied = list(range(0, 48, 3))
+    tied = list(range(0, 63, 3))
     values[:3000] |= sum(1 << bit for bit in tied)
     stored = spark.createDataFrame(pa.table({"fingerprint": values}))
     plan = pigeonhole.SearchPlan.fit(stored, len(values), 3)
     thresholds = plan.thresholds(values)
     assert (thresholds[plan.parts.index(tied), :3000] == -1).all()
+    assert len({*map(tuple, thresholds.T)}) > 2
     assert (thresholds.sum(axis=0) == 3 - len(plan.parts) + 1).all()
 
 
