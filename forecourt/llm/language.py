@@ -161,7 +161,10 @@ class LanguageModel:
         """
         label, text = column(label_column).cast("string"), text_or_empty(text_column)
         sample = _training_sample(pack(docs, label=label, text=text), per_language)
-        languages = sorted(row.label for row in sample.where("rank = 1").select("label").collect())
+        labels = sample.where("rank = 1").select("label").take(landmarks + 1)
+        languages = sorted(row.label for row in labels)
+        if len(languages) > landmarks:
+            raise ValueError(f"there are more languages than the {landmarks} landmarks")
         if not languages:
             return cls([], np.zeros(0, int), np.zeros((0, 0), np.float32))
 

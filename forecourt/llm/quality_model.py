@@ -126,11 +126,11 @@ class QualityModel:
         """Add `score`, the probability of label 1, to rows that have measurements.
 
         Null and empty texts are scored on their zero counts. A model that met one label gives that
-        label as every score, and one that met none gives 0.5. Scores are rounded to nine places,
+        label as every score, and one that met none gives 0.5. Log odds are rounded to six places,
         so that the order in which moments were summed does not show.
         """
         if len(self.classes) < 2:
             return measured.withColumn("score", F.lit(float(next(iter(self.classes), 0.5))))
         bad, good = (self.classes[label].log_density(_names(self.features)) for label in (0, 1))
-        probability = F.round(1 / (1 + F.exp(bad - good)), 9)
+        probability = 1 / (1 + F.exp(F.round(bad - good, 6)))
         return unpack(pack(measured, **_values(self.features)), score=probability)

@@ -20,6 +20,7 @@ from forecourt.llm import spans
 from forecourt.llm.columns import ROW, let, pack, text_or_empty, unpack
 from forecourt.llm.identifiers import DETECTORS, Detector, mentions
 from forecourt.operators.skew import join_lookup
+from forecourt.operators.standardize import computed_once
 from forecourt.scratch import materialize, measure
 
 REMOVED = "[REMOVED]"
@@ -163,10 +164,10 @@ class Sanitiser:
         row comes back once; ids play no part, and repeated rows count as documents.
         """
         packed = pack(docs, text=text_or_empty(self.text_column))
-        text = F.make_valid_utf8(F.col(ROW)[self.text_column].cast("string"))
-        # The result of a generator, unlike that of a projection, is not computed again by filters.
-        found = F.explode(F.array(mentions(F.col("text"), self.detectors)))
-        marked = packed.select(ROW, found.alias("mentions"))
+        original = F.col(ROW)[self.text_column].cast("string")
+        text = F.make_valid_utf8(original)
+        found = mentions(F.col("text"), self.detectors)
+        marked = computed_once(packed, "mentions", found).drop("text")
         is_exposed = (F.size("mentions") > 0) | F.lit(self.everywhere)
 
         numbered = marked.where(is_exposed).withColumn("document", F.monotonically_increasing_id())
@@ -176,5 +177,5 @@ class Sanitiser:
         masked = spans.rewrite(text, F.col("spans"), lambda span, _: span["replacement"])
 
         changed = self._with_spans(exposed, replacements).select(ROW, "spans", masked.alias("text"))
-        untouched = marked.where(~is_exposed).select(ROW, F.array().cast(_SPANS), text)
+        untouched = marked.where(~is_exposed).select(ROW, F.array().cast(_SPANS), original)
         return unpack(changed.union(untouched), "spans", **{self.text_column: F.col("text")})

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from forecourt.cli import main
+from forecourt.llm.__main__ import JOBS
 from forecourt.llm.tables import DOCUMENT_COLUMNS
 from tests.llm.corpus import documents, in_order, prose, with_clashes
 
@@ -44,3 +46,9 @@ def test_every_stage_takes_odd_rows_and_empty_tables(spark, tables, number, kept
     docs = corpus(spark, [None, None, "", "kalo mi", "kalo mi", LONG], [None, None, 1, 2, 2, 3])
     assert stage(spark, docs, tables).count() == kept
     assert stage(spark, corpus(spark, []), tables).collect() == []
+
+
+def test_a_single_operator_runs_as_a_command(spark, tables):
+    corpus(spark, ["the"]).write.parquet(f"{tables}/documents.parquet")
+    main(["piece_encodings", tables, "--dropout", "1", "--save", f"{tables}/ids"], JOBS)
+    assert spark.read.parquet(f"{tables}/ids").first()[:3] == (0, 4, True)
