@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Sequence
+from itertools import chain
 
 from forecourt.llm.html_blocks import Element, parse, plain_text
 
@@ -56,15 +57,18 @@ class ScoredPage:
         self._page = parse(source)
         self._root, *self._elements = self._page.elements
         self._words = {e: _role_words(e) for e in self._elements if e.attributes}
-        self._headlined = self._around("h1")
+        self._headlines = {element for element in self._elements if element.tag == "h1"}
+        self._lengths = Counter()
+        for element, raw in chain.from_iterable(self._page.blocks):
+            self._lengths[element] += len(raw.strip())
         self._furniture = self._find_furniture()
         self._scores = self._score()
 
-    def _around(self, tag: str) -> set[Element]:
-        """The elements that have one with this `tag` inside."""
-        found = set()
+    def _around(self, inner: set[Element]) -> set[Element]:
+        """These elements and all that have one of them inside."""
+        found = set(inner)
         for element in reversed(self._elements):
-            if element.tag == tag or element in found:
+            if element in found:
                 found.add(element.parent)
         return found
 
@@ -80,11 +84,19 @@ class ScoredPage:
         named = not _ARTICLE_WORDS.isdisjoint(self._words.get(element, ()))
         return named or element.tag == "article"
 
+    def _bulky(self) -> set[Element]:
+        """The elements that hold more than half of the page's text."""
+        lengths = self._lengths.copy()
+        for element in reversed(self._elements):
+            lengths[element.parent] += lengths[element]
+        return {element for element, length in lengths.items() if 2 * length > lengths[self._root]}
+
     def _find_furniture(self) -> set[Element]:
-        # A layout's wrapper may be a form, or be named after its sidebar; it holds the headline.
-        wrappers = self._headlined | self._around("main")
-        articles = {e for e in self._elements if self._is_article(e) or e.tag == "main"}
-        content = self._within(articles)
+        mains = {element for element in self._elements if element.tag == "main"}
+        articles = set(filter(self._is_article, self._elements))
+        content, headlined = self._within(mains | articles), self._around(self._headlines)
+        # A layout's wrapper may be a form, or be named after the sidebar that it also holds.
+        wrappers = self._around(mains | (headlined & (articles | self._bulky())))
 
         def is_furniture(element: Element) -> bool:
             attributes, words = element.attributes, self._words.get(element, ())
@@ -93,25 +105,22 @@ class ScoredPage:
             if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
                 return True
             if element.tag == "header" or "header" in words:
-                return not (element.parent in content and element in self._headlined)
+                return not (element.parent in content and element in headlined)
             suspect = element.tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
-            return suspect and element not in wrappers and element.tag != "main"
+            return suspect and element not in wrappers
 
         return self._within(set(filter(is_furniture, self._elements)))
 
     def _score(self) -> dict[Element, float]:
         ignored = self._furniture | self._within({e for e in self._elements if e.tag == "a"})
-        prose = Counter()
-        for block in self._page.blocks:
-            for element, raw in block:
-                if element not in ignored:
-                    prose[element] += len(raw.strip())
+        prose = Counter({e: length for e, length in self._lengths.items() if e not in ignored})
+        headlined = self._around(self._headlines - self._furniture)
         scores = {}
         for element in [*reversed(self._elements), self._root]:
             score = prose[element]
             if score and element.container is element and element.tag not in _TEXT_TAGS:
                 bonus = _ARTICLE_BONUS if self._is_article(element) else 1
-                bonus *= _HEADLINE_BONUS if element in self._headlined else 1
+                bonus *= _HEADLINE_BONUS if element in headlined else 1
                 scores[element] = score * bonus
                 score *= _INHERITED
             prose[element.parent] += score

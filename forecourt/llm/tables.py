@@ -13,7 +13,7 @@ _BYTES_PER_TASK = 1 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet`. One file too small for Spark to split is dealt out by id."""
+    """The table `<name>.parquet`. One file too small for Spark to split is dealt out."""
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.parquet(path)
     if not files.is_file(spark, path):
@@ -22,4 +22,4 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tasks = min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     if tasks < 2 or size > micro_batch_bytes(spark):
         return rows
-    return rows.repartition(tasks, rows[0])
+    return rows.repartition(tasks)

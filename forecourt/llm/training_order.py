@@ -31,7 +31,6 @@ from forecourt.session import configured, shuffle_partitions
 # Where byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s"""
 
-# That pattern backtracks over white space, so endless runs of it are encoded in pieces.
 _ENDLESS_SPACE = 100_000
 _SPACE_RUN = re.compile(rf"(\s{{1,{_ENDLESS_SPACE}}})")
 _RUN_BYTES = 1 << 16
@@ -45,7 +44,11 @@ _SETTINGS = {
 
 @dataclass(frozen=True)
 class ByteTokenizer:
-    """Byte-level BPE. The first id beyond the `ranks` ends a text; no text can spell it."""
+    """Byte-level BPE. The first id beyond the `ranks` ends a text; no text can spell it.
+
+    The split pattern backtracks over white space, so a run of more than 100,000 such characters
+    is encoded in pieces of that length.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN

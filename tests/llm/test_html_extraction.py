@@ -37,6 +37,11 @@ def test_the_article_is_read_without_its_furniture():
     assert own_text(FURNISHED).split("\n\n") == [*blocks, "One", "Two", "Left", "Right", "Below"]
 
 
+def test_a_site_name_in_a_top_heading_is_no_headline():
+    source = f'<div id="masthead"><h1>Site</h1></div>Hello<div><p>{prose(1, 30)}</div>'
+    assert own_text(source) == prose(1, 30)
+
+
 @pytest.mark.parametrize(
     "source, text",
     [
@@ -45,6 +50,7 @@ def test_the_article_is_read_without_its_furniture():
         ("<nav>only a menu</nav>", ""),
         ("</div></p><p>stray<p>unclosed<script>cut off", "stray\n\nunclosed"),
         ("<p>&lt;b&gt; &amp;amp; &#" + "9" * 5000 + ";", "<b> &amp; \ufffd"),
+        ("<b><article><p>mis</b>nested<p>style</article>", "misnested\n\nstyle"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>kept" + "<a " * 50_000, "kept"),
     ],
