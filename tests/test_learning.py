@@ -78,7 +78,10 @@ def test_estimated_years_beat_the_mean_year(sample, tmp_path):
     )
     assert error <= 0.75 * error_of_mean
     report = sample.spark.read.parquet(f"{tmp_path}/report").first()
-    assert tuple(report) == pytest.approx((len(tested), error, error_of_mean))
+    bars = [(ad, fmean(other["year"] for other in group) + 3) for ad, group in tested]
+    points = [ad["year"] > bar for ad, bar in bars if round(years[ad["unique_id"]]) > bar]
+    expected = (len(tested), error, error_of_mean, len(points), sum(points))
+    assert tuple(report) == pytest.approx(expected)
 
 
 def test_headlines_give_away_most_models(sample, tmp_path):
@@ -146,6 +149,13 @@ def test_only_bargains_that_cannot_be_true_are_held_back(spark, tmp_path):
     assert released.keys() == reasons.keys() - bait.keys() >= honest.keys()
 
 
+def test_a_missing_price_that_passes_for_a_low_one_is_held_back(spark, tmp_path):
+    luxury = NEARLY_NEW | {"model": "Royal"}
+    ads = {"dear": luxury | {"price": 150000.0, "mileage": 200000}, "mute": luxury | {"price": 0.0}}
+    reasons = column(suspicious_bargains(*market_with(spark, tmp_path, ads)), "reason")
+    assert reasons["mute"] == "point_without_price"
+
+
 def test_gaps_are_filled_from_what_the_ad_does_say(spark, tmp_path):
     ads = {
         "terse": {"title_chunk": "Nice Grand One", "mileage": 26000, "price": 35000.0, "year": 0},
