@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-An operator takes any DataFrame with a text column and returns its rows with more columns. A
-column of the input that has the name of a result is replaced; all others pass through untouched,
-whatever they are called. Nothing else in the library imports this package.
+An operator takes any DataFrame with a text column, and reads every text whole. Most return their
+input with more columns: a column that has the name of a result is replaced, and all others pass
+through untouched, whatever they are called. Nothing else in the library imports this package.
 """

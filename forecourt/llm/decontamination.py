@@ -6,7 +6,9 @@ up where it lies, a hit is verified word for word, and only the hits are shuffle
 Words are runs of digits, ASCII letters and characters beyond ASCII, with A-Z lower-cased. An item
 shorter than a window is one window. Null and empty texts have no words, so they neither hit nor
 are hit. An item without an id marks words but is not listed. Every row of the corpus is judged on
-its own text, also if it is repeated or its id is null or shared.
+its own whole text, also if it is repeated or its id is null or shared. An empty corpus gives an
+empty result, and an empty benchmark no hits. Input columns that are named like a result are
+replaced, and all others stay.
 """
 
 from __future__ import annotations

@@ -72,7 +72,9 @@ def extract_main_text(
     `paths` are the `host_paths` of these pages, unless those of an earlier crawl are given. A page
     that none of them fits falls back on its own best container, and its path is null. Blocks are
     joined by an empty line. Null or empty HTML, and HTML without prose, give an empty text. Every
-    row comes back once, also if it is repeated or has no URL.
+    row comes back once, also if it is repeated or has no URL, and an empty table empty. Pages of
+    any length or depth are read whole. Of two containers with equal scores the later wins. Input
+    columns named like a result are replaced, and all others stay.
     """
     if paths is None:
         paths = host_paths(pages, url_column=url_column, html_column=html_column)

@@ -195,7 +195,9 @@ class LanguageModel:
 
         The score is a softmax over the languages and "none of them", whose output is 0. Of tied
         languages the first in text order wins. A text without a letter, be it null or empty, is
-        `UNDETERMINED` with the score 0, and so is every text if no language was learned.
+        `UNDETERMINED` with the score 0, and so is every text if no language was learned. Repeated
+        rows are predicted alike, an empty table stays empty, and input columns named like a result
+        are replaced.
         """
         return unpack(self._predicted(docs, text_column), "lang_pred", "score")
 

@@ -178,7 +178,8 @@ def encode(
     """Add `token_ids`, `n_tokens` and `lossless`, which says that the ids decode to the text.
 
     Use the epoch as `seed`. Null and empty texts have no tokens. Equal texts are segmented alike
-    if their ids are equal or both null, and otherwise independently.
+    if their ids are equal or both null, and otherwise independently. Texts and words of any length
+    are encoded whole, an empty table stays empty, and columns named like a result are replaced.
     """
     key = F.xxhash64(F.lit(seed).cast("long"), column(id_column))
     packed = pack(docs, text=text_or_empty(text_column), key=key)

@@ -127,7 +127,9 @@ class QualityModel:
 
         Null and empty texts are scored on their zero counts. A model that met one label gives that
         label as every score, and one that met none gives 0.5. Log odds are rounded to six places,
-        so that the order in which moments were summed does not show.
+        so that the order in which moments were summed does not show. Rows with equal measurements
+        score alike, whatever their other columns; one named `score` is replaced. A very long text
+        is a point like any other, and an empty table gives an empty result.
         """
         if len(self.classes) < 2:
             return measured.withColumn("score", F.lit(float(next(iter(self.classes), 0.5))))

@@ -88,7 +88,8 @@ class Ledger:
 
         Every row gets an entry, also if it is repeated or its keys are null. A null or empty text
         has no words and fails `few_words` alone. A value exactly on a limit passes, and so does a
-        rule that evaluates to null. Columns other than the keys and the text are ignored.
+        rule that evaluates to null. A very long text is measured whole. Columns other than the keys
+        and the text are ignored, whatever their names. An empty table gives an empty ledger.
         """
         if len(rules) > 63:
             raise ValueError("a ledger holds at most 63 rules")

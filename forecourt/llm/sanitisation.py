@@ -161,7 +161,9 @@ class Sanitiser:
         A span has `kind`, `start`, `end` (code points, end left out) and `replacement`. Spans are
         ordered by start, then by detector; those of different detectors may overlap, and are then
         masked together. A text without spans, be it null or empty, comes back as it was. Every
-        row comes back once; ids play no part, and repeated rows count as documents.
+        row comes back once, and an empty table empty; ids play no part, and repeated rows count as
+        documents. Texts of any length are searched whole. A term exactly on the threshold
+        discloses. An input column named `spans` is replaced, and all others stay.
         """
         packed = pack(docs, text=text_or_empty(self.text_column))
         original = F.col(ROW)[self.text_column].cast("string")

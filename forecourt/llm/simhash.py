@@ -56,8 +56,10 @@ def _with_fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
 class NearDuplicates:
     """Groups documents that chains of fingerprints, at most `max_distance` bits apart, connect.
 
-    Null, empty and blank texts have the fingerprint 0 and link like any other. A row without an
-    id links too, but leads its group only if no row of the group has one.
+    All shingles count, however long the text. Null, empty and blank texts have the fingerprint 0
+    and link like any other. A row without an id links too, but leads its group only if no row of
+    the group has one. Other columns, of any name, do not affect the groups. An empty table gives
+    an empty result.
     """
 
     shingle_words: int = 3

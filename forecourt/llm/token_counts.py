@@ -132,7 +132,8 @@ def with_token_counts(
 ) -> DataFrame:
     """Add `n_tokens` and `n_pre_tokens` to every row; both are 0 for a null or empty text.
 
-    A count depends on nothing but the row's own whole text, however long that is.
+    A count depends on nothing but the row's own whole text, however long that is, so repeated rows
+    count alike and an empty table stays empty. Input columns named like a result are replaced.
     """
     packed = pack(docs, text=text_or_empty(text_column))
     schema = "n_tokens long, n_pre_tokens long"

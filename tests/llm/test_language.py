@@ -91,3 +91,8 @@ def test_a_model_of_an_empty_table_determines_nothing(spark, model):
     assert {row[2:] for row in blank.predict(docs).collect()} == {("und", 0.0)}
     assert blank.accept(docs).collect() == [(0, "words")]
     assert model.predict(documents(spark, [])).collect() == []
+
+
+def test_of_two_languages_with_the_same_texts_the_first_wins(spark):
+    tied = LanguageModel.fit(labelled(spark, [("kalo mi", "b"), ("kalo mi", "a")]))
+    assert tied.predict(documents(spark, ["kalo mi"])).first().lang_pred == "a"
