@@ -6,7 +6,8 @@ Parquet, so the loss of an executor costs a part of one stage at most.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-Every stage ignores columns beyond those of `documents`, and passes an empty table on as one.
+Every stage reads texts of any length whole, drops columns beyond those of `documents` whatever
+their names, and passes an empty table on as one.
 """
 
 from __future__ import annotations
