@@ -71,7 +71,7 @@ class OrderedStreamJob(StreamJob):
     `queued_at` of about the size of a bounded micro-batch, and each span is committed on its own,
     together with its end. A replay goes on from there, so a stop loses one span at most.
 
-    `prepare` must keep `queued_at`; `process` gets it as `queued`, in microseconds.
+    `prepare` must keep `queued_at`; `process` gets it as `queued`, in microseconds, 0 if null.
     """
 
     PROGRESS = Table(
@@ -86,7 +86,8 @@ class OrderedStreamJob(StreamJob):
         spark, queued = self.store.spark, F.col("queued")
         progress = self.store.scan(self.PROGRESS).where(F.col("micro_batch") == batch_id)
         (done,) = progress.agg(F.coalesce(F.max("until"), F.lit(-self._ALL))).first()
-        rows = rows.withColumn("queued", F.unix_micros("queued_at")).drop("queued_at")
+        instant = F.coalesce(F.unix_micros("queued_at"), F.lit(0))
+        rows = rows.withColumn("queued", instant).drop("queued_at")
         with scratch_scope(spark):
             waiting, ends = self._spans(rows.where(queued > done))
             for after, until in zip([done, *ends], ends):

@@ -4,9 +4,10 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt.plans.deduplication import deduplicate_ads
-from forecourt.plans.grading import deal_insights
+from forecourt.plans.grading import deal_insights, insights_preview
 from forecourt.plans.layouts import ads_by_date_folders, colocated_ad_tables
 from forecourt.plans.markets import monthly_insights_backfill
 from tests.helpers import assert_same_rows, physical_plan, records, write_tables
@@ -53,3 +54,15 @@ def test_colocated_tables_join_without_moving_a_row(awkward):
 def test_colocated_tables_take_a_relative_path_as_other_jobs_do(awkward, tmp_path):
     colocated_ad_tables(*awkward, os.path.relpath(tmp_path))
     assert {path.name for path in tmp_path.iterdir()} == {"ads", "baseline", "scores"}
+
+
+@pytest.mark.parametrize(("job", "writes"), [(deal_insights, 1), (insights_preview, 0)])
+def test_grading_writes_wide_rows_to_its_table_alone(awkward, monkeypatch, job, writes):
+    def recording(rows):
+        written.append(rows.columns)
+        return DataFrameWriter(rows)
+
+    written = []
+    monkeypatch.setattr(type(awkward.spark.range(0)), "write", property(recording))
+    assert job(*awkward).collect()
+    assert sum("color" in columns for columns in written) == writes
