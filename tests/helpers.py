@@ -109,6 +109,19 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_stored_rows(result):
+    """Whether a scan of bucketed files lies anywhere below an exchange."""
+    exchange_depth = math.inf
+    for line in physical_plan(result).splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        if depth <= exchange_depth:
+            exchange_depth = depth if "Exchange" in node.split(" ")[0] else math.inf
+        elif "Bucketed" in node:
+            return True
+    return False
+
+
 def session_with(spark, settings):
     """Another session on the same cores, so that its settings affect no other test."""
     session = spark.newSession()

@@ -12,7 +12,7 @@ from forecourt.schemas import LONG, Field
 from forecourt.scratch import materialize, measure, scratch_scope, shared_root
 from forecourt.sources.store import Store, Table
 from forecourt.sources.tables import write_table
-from tests.helpers import Stopped, physical_plan, session_with
+from tests.helpers import Stopped, physical_plan, session_with, shuffles_stored_rows
 
 LOG = Table("log", [Field("id", LONG)])
 LATEST = Table.upserted("latest", [Field("id", LONG)], "id")
@@ -138,8 +138,7 @@ def test_stored_rows_are_shuffled_neither_by_reads_nor_by_lookups(cramped, tmp_p
     tables = Store(cramped, str(tmp_path), [table])
     content, found = tables.read(table), tables.lookup(table, measure(cramped.range(40, 60)))
     assert physical_plan(content).count("Exchange") == 0
-    (shuffled,) = physical_plan(found).split("Exchange")[1:]
-    assert "Bucketed" not in shuffled
+    assert shuffles_stored_rows(found.repartition(9)) and not shuffles_stored_rows(found)
     assert (ids(content), ids(found)) == (list(range(250)), list(range(40, 60)))
 
 

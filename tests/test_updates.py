@@ -19,7 +19,8 @@ from forecourt.plans.updates_sql import (
     REGRADED_AFRESH,
 )
 from forecourt.sources.tables import read_table
-from tests.helpers import Stopped, assert_same_rows, frame, run_sql
+from forecourt.streaming.latest import LatestAds
+from tests.helpers import Stopped, assert_same_rows, frame, run_sql, shuffles_stored_rows
 
 
 def version(number, ad, day, price):
@@ -83,3 +84,15 @@ def test_any_order_of_deliveries_gives_the_grades_of_one_merge(awkward, tmp_path
     assert_same_rows(table.insights(), run_sql(awkward.dir, REGRADED_AFRESH))
     assert_same_rows(table.grade_changes(), run_sql(awkward.dir, REGRADE_AFTER_UPDATES))
     assert {row.delivery for row in table.change_log().collect()} == {1, 2}
+
+
+def test_only_the_delivery_is_shuffled_however_many_came_before(cramped, tmp_path):
+    table, streamed = AdTable(cramped, f"{tmp_path}/ads"), LatestAds(cramped, f"{tmp_path}/stream")
+    table.start_from(frame(cramped, "raw_ads", [version(0, "a", 1, 9.0)]))
+    for number in range(3):
+        messages = frame(cramped, "ad_updates", [version(number, ad, 2, 8.0) for ad in "ab"])
+        table.merge(messages)
+        streamed.apply(streamed.prepare(messages), number)
+    plans = [table.ads(), table._updates(messages), streamed.ads()]
+    assert not any(map(shuffles_stored_rows, plans))
+    assert table.ads().count() == streamed.ads().count() == 2
