@@ -28,8 +28,8 @@ from forecourt.llm.shard_files import MANIFEST, Manifest, published, shard_name
 from forecourt.scratch import materialize
 from forecourt.session import configured, shuffle_partitions
 
-# Where byte-level BPE vocabularies of the GPT-2 family split a text before merging.
-SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s"""
+# Where byte-level BPE vocabularies of the GPT-2 family split a text, commonest case first.
+SPLIT_PATTERN = r""" ?\p{L}++|'(?:[sdmt]|ll|ve|re)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s"""
 
 _ENDLESS_SPACE = 100_000
 _SPACE_RUN = re.compile(rf"(\s{{1,{_ENDLESS_SPACE}}})")
@@ -90,17 +90,18 @@ def _slotted(
     length, stride = manifest.sequence_length, manifest.stride
     schema = pa.schema({"slot": pa.int64(), "start": pa.int64(), "tokens": pa.binary()})
     for batch in batches:
-        pieces = []
+        sequences, pieces = [], []
         for start, tokens in zip(*(values.to_pylist() for values in batch.columns)):
-            lead = start % length * (stride // length)
-            bounds = np.arange(-lead, len(tokens), stride)
-            slots = manifest.order.forward(start // length + np.arange(len(bounds)))
-            pieces += [
-                {"slot": slot, "start": start, "tokens": tokens[max(bound, 0) : bound + stride]}
-                for slot, bound in zip(slots.tolist(), bounds.tolist())
-                if slot // manifest.shard_sequences in shards
-            ]
-        yield pa.RecordBatch.from_pylist(pieces, schema)
+            bounds = range(-(start % length) * (stride // length), len(tokens), stride)
+            sequences += range(start // length, start // length + len(bounds))
+            pieces += [(start, tokens, slice(max(bound, 0), bound + stride)) for bound in bounds]
+        slots = manifest.order.forward(sequences).tolist()
+        wanted = [
+            {"slot": slot, "start": start, "tokens": tokens[piece]}
+            for slot, (start, tokens, piece) in zip(slots, pieces)
+            if slot // manifest.shard_sequences in shards
+        ]
+        yield pa.RecordBatch.from_pylist(wanted, schema)
 
 
 def _write(

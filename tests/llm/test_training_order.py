@@ -1,9 +1,10 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import queries
@@ -51,6 +52,15 @@ def test_neighbours_are_scattered_even_among_billions():
     assert abs(np.corrcoef([one[1:], one[:-1], other[1:]])[0, 1:]).max() < 0.03
 
 
+@settings(deadline=None, max_examples=15)
+@given(texts=st.lists(st.text("  as'1!\n\t\u00a0é\x1c"), min_size=100))
+def test_texts_are_split_as_by_the_usual_pattern(tokenizer, bpe, texts):
+    batch = pa.record_batch({"part": [0] * len(texts), "text": texts})
+    stream = b"".join(run for rows in tokenizer.runs([batch]) for run in rows["tokens"].to_pylist())
+    expected = [n for text in texts for n in [*bpe.encode_ordinary(text), tokenizer.end_of_text]]
+    assert np.frombuffer(stream, tokenizer.dtype).tolist() == expected
+
+
 def test_the_sample_reads_back_as_its_tokens(sample, sample_documents, bpe, tmp_path):
     (shard,) = queries.training_shards(*sample, str(tmp_path)).collect()
     content = (tmp_path / shard.file).read_bytes()
