@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import spans
 from forecourt.llm.columns import ROW, column, let, lower_ascii, pack, text_or_empty, unpack
+from forecourt.llm.removal import without
 from forecourt.operators.skew import join_lookup
 from forecourt.scratch import Measured, materialize, measure
 
@@ -133,7 +134,7 @@ class Decontaminator:
         """The documents that are not contaminated, unchanged."""
         packed = self._pack(docs)
         contaminated = self._findings(packed).where("contaminated").select(*_DOCUMENT)
-        return unpack(join_lookup(packed.drop("text"), contaminated, _DOCUMENT, "anti", True))
+        return unpack(without(packed.drop("text"), measure(contaminated), _DOCUMENT))
 
     def remove_spans(self, docs: DataFrame) -> DataFrame:
         """All documents, with every occurrence of a window cut out of their text."""

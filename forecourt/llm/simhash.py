@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.batches import with_computed
 from forecourt.llm.columns import column, pack, row_hash, text_or_empty, unpack
 from forecourt.llm.pigeonhole import hamming_links
+from forecourt.llm.removal import without
 from forecourt.operators.components import lowest_nodes
 from forecourt.operators.skew import join_lookup
 from forecourt.scratch import materialize, measure
@@ -111,7 +112,7 @@ class NearDuplicates:
         leads = F.expr("id <=> leader.id AND row_hash = leader.row_hash").alias("leads")
         surplus = measure(members.groupBy(*_ROW_KEY, leads).count().where("count > 1 OR NOT leads"))
         rows = packed.drop("text")
-        kept = join_lookup(rows, surplus, _ROW_KEY, "anti", null_safe=True)
+        kept = without(rows, surplus, _ROW_KEY)
         repeated_leaders = measure(surplus.frame.where("leads"))
         if repeated_leaders.rows:
             copies = join_lookup(rows, repeated_leaders, _ROW_KEY, "semi", null_safe=True)

@@ -10,6 +10,8 @@ import xxhash
 
 from forecourt.llm import pigeonhole, queries
 from forecourt.llm.simhash import NearDuplicates, fingerprint
+from forecourt.session import HOT_KEY_ROWS
+from tests.helpers import session_with
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_kept,
@@ -111,7 +113,10 @@ def test_the_sample_is_grouped_as_by_comparing_all_pairs(sample, sample_document
     assert sorted(queries.simhash_components(*sample).collect()) == expected
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(cramped):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "500"])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, broadcast_limit):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, HOT_KEY_ROWS: "10"}
+    cramped = session_with(spark, limits)
     long, other, lone = prose(1, 30000), prose(2, 80), prose(3, 80)
     rows = [(7, long), (5, long + " more"), (None, long.upper()), (3, other), (3, other)]
     rows += [(9, None), (8, ""), (None, lone), (None, lone), *[(20 + n, other) for n in range(40)]]
