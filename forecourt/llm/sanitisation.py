@@ -130,30 +130,40 @@ class Sanitiser:
         return judged.groupBy("term").agg(narrowest.alias("replacement"))
 
     def _with_spans(self, exposed: DataFrame, replacements: DataFrame) -> DataFrame:
-        """Add the `spans` of the mentions and of the terms that have replacements."""
-        words = exposed.select("document", F.inline(spans.matches(F.col("rest"), _TERM)))
-        words = words.select("document", "start", "end", F.lower("value").alias("term"))
-        term_span = F.struct(
-            "start",
-            F.lit(len(self.detectors)).alias("rank"),
-            "end",
-            F.lit("term").alias("kind"),
-            "replacement",
-        )
-        term_spans = (
+        """Add the `spans` of the mentions and of the terms that have replacements.
+
+        Terms are found by their number in the text, and measured out only in texts that have some.
+        """
+        words = F.posexplode(F.regexp_extract_all("rest", F.lit(_TERM), 0)).alias("number", "term")
+        words = exposed.select("document", words).withColumn("term", F.lower("term"))
+        terms = (
             join_lookup(words, replacements, ["term"], "inner")
             .groupBy("document")
-            .agg(F.collect_list(term_span).alias("terms"))
+            .agg(F.collect_list(F.struct("number", "replacement")).alias("terms"))
         )
+
+        def located(places: Column) -> Column:
+            return F.transform(
+                "terms",
+                lambda term: F.struct(
+                    places[term["number"]]["start"].alias("start"),
+                    F.lit(len(self.detectors)).alias("rank"),
+                    places[term["number"]]["end"].alias("end"),
+                    F.lit("term").alias("kind"),
+                    term["replacement"].alias("replacement"),
+                ),
+            )
+
+        term_spans = F.when(F.isnotnull("terms"), let(spans.matches(F.col("rest"), _TERM), located))
         tags = F.array(*(F.lit(f"[{detector.kind.upper()}]") for detector in self.detectors))
         mention_spans = F.transform(
             "mentions",
             lambda span: span.dropFields("entity").withField("replacement", tags[span["rank"]]),
         )
-        ordered = F.sort_array(F.concat(mention_spans, F.coalesce("terms", F.array())))
+        ordered = F.sort_array(F.concat(mention_spans, F.coalesce(term_spans, F.array())))
         fields = ("kind", "start", "end", "replacement")
         found = F.transform(ordered, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
-        return exposed.join(term_spans.hint("merge"), "document", "left").withColumn("spans", found)
+        return exposed.join(terms.hint("merge"), "document", "left").withColumn("spans", found)
 
     def sanitise(self, docs: DataFrame) -> DataFrame:
         """Rewrite the text, and add the `spans` of the original that were replaced.
