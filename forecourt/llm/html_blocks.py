@@ -72,9 +72,13 @@ class Page:
     blocks: list[list[tuple[Element, str]]]
 
 
+def unescaped(raw: str) -> str:
+    return html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw))
+
+
 def plain_text(raw: str) -> str:
     """Decode character references, turn white space into single spaces, and trim."""
-    return _WHITE_SPACE.sub(" ", html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw))).strip()
+    return _WHITE_SPACE.sub(" ", unescaped(raw)).strip()
 
 
 def _attribute_values(attributes: str) -> dict[str, str]:

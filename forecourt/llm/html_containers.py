@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import chain
 
-from forecourt.llm.html_blocks import Element, parse, plain_text
+from forecourt.llm.html_blocks import Element, parse, plain_text, unescaped
 
 # Tags, roles and words in a class or id that mark the furniture of a page.
 _FURNITURE_TAGS = frozenset(
@@ -17,17 +17,24 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies copyright discussion foot footer gdpr masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo rail recommended related replies"
-    " reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe"
-    " toolbar topbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb"
+    " breadcrumbs comment commentlist comments consent cookie cookies copyright discussion disqus"
+    " foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination"
+    " popup promo rail recommended related replies reply respond responses share sharing side"
+    " sidebar sidenav signup social sponsor sponsored subnav subscribe toolbar topbar topnav"
+    " widget".split()
 )
+# The main parts of a layout, after which the wrapper of them all is often named.
+_LAYOUT_TAGS = frozenset("article aside footer header nav".split())
+_LAYOUT_WORDS = frozenset("footer menu nav navigation rail side sidebar".split())
 # A class such as "has-sidebar" or "tag-cookies" tells about an element without naming its role.
 _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-_TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p pre li dd dt ul ol dl blockquote figcaption".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_HEADINGS = _SUBHEADINGS | {"h1"}
+_TEXT_TAGS = _HEADINGS.union("p pre li dd dt ul ol dl blockquote figcaption".split())
 
+_WORD_CHARACTER = re.compile(r"\w")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]+|[0-9]{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -36,18 +43,38 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _INHERITED = 0.85
 _ARTICLE_BONUS = 1.5
 _HEADLINE_BONUS = 1.5
+# So many links with no word between them are a menu, unless they stand in an article.
+_MENU_LINKS = 3
 
 
 def _role_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    """The words of its classes and id. A heading's longer id is an anchor that repeats its text."""
+    names, anchor = element.attributes.get("class", "").split(), element.attributes.get("id", "")
+    if element.tag not in _HEADINGS or anchor.isalpha():
+        names.append(anchor)
     worded = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
     return {word for words in worded if _DESCRIBING_WORDS.isdisjoint(words) for word in words}
 
 
 def _step(element: Element) -> str:
-    """An element's tag and classes, without their order and their serial numbers."""
-    classes = _SERIAL_NUMBER.sub("#", element.attributes.get("class", "")).split()
-    return ".".join([element.tag, *sorted(set(classes))])
+    """An element's tag and its classes, or else its id, without order and serial numbers."""
+    names = element.attributes.get("class") or element.attributes.get("id", "")
+    return ".".join([element.tag, *sorted(set(_SERIAL_NUMBER.sub("#", names).split()))])
+
+
+def _is_hidden(element: Element) -> bool:
+    attributes = element.attributes
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return True
+    return bool(_INVISIBLE.search(attributes.get("style", "")))
+
+
+def _parts_of_article(best: Element, alike: Sequence[Element]) -> set[Element]:
+    """An article may fill several containers of one class; bare cells and divs are a layout."""
+    classes = best.attributes.get("class")
+    if best.tag in ("div", "td") and not (classes or best.parent.attributes.get("class")):
+        return {best}
+    return {element for element in alike if element.attributes.get("class") == classes}
 
 
 class ScoredPage:
@@ -56,13 +83,21 @@ class ScoredPage:
     def __init__(self, source: str):
         self._page = parse(source)
         self._root, *self._elements = self._page.elements
-        self._words = {e: _role_words(e) for e in self._elements if e.attributes}
+        # In a listing, a class such as "comment" only gives a colour.
+        listings = self._within({e for e in self._elements if e.tag in ("pre", "code")})
+        named = (e for e in self._elements if e.attributes and e not in listings)
+        self._words = {element: _role_words(element) for element in named}
+        self._links = {e for e in self._elements if e.tag == "a" and "href" in e.attributes}
+        self._linked = self._within(self._links)
         self._headlines = {element for element in self._elements if element.tag == "h1"}
         self._lengths = Counter()
         for element, raw in chain.from_iterable(self._page.blocks):
             self._lengths[element] += len(raw.strip())
-        self._furniture = self._find_furniture()
+        self._furniture = self._find_furniture(frames=set())
         self._scores = self._score()
+        if not self._scores:
+            self._furniture = self._find_furniture(self._frames())
+            self._scores = self._score()
 
     def _around(self, inner: set[Element]) -> set[Element]:
         """These elements and all that have one of them inside."""
@@ -91,28 +126,49 @@ class ScoredPage:
             lengths[element.parent] += lengths[element]
         return {element for element, length in lengths.items() if 2 * length > lengths[self._root]}
 
-    def _find_furniture(self) -> set[Element]:
-        mains = {element for element in self._elements if element.tag == "main"}
+    def _frames(self) -> set[Element]:
+        """What may wrap a page without a headline: most of its text and a part of its layout."""
+
+        def words(element: Element) -> frozenset[str]:
+            return _FURNITURE_WORDS.intersection(self._words.get(element, ()))
+
+        parts = [e for e in self._elements if e.tag in _LAYOUT_TAGS or words(e) & _LAYOUT_WORDS]
+        holders = self._around({part.parent for part in parts}) & self._bulky()
+        return {element for element in holders if words(element) <= _LAYOUT_WORDS}
+
+    def _menus(self) -> set[Element]:
+        """The elements that hold several links and no other word."""
+        runs = (run for run in chain.from_iterable(self._page.blocks) if run[0] not in self._linked)
+        worded = self._around({e for e, raw in runs if _WORD_CHARACTER.search(unescaped(raw))})
+        links = Counter(self._links)
+        for element in reversed(self._elements):
+            links[element.parent] += links[element]
+        return {element for element, count in links.items() if count >= _MENU_LINKS} - worded
+
+    def _find_furniture(self, frames: set[Element]) -> set[Element]:
+        mains = {e for e in self._elements if "main" in (e.tag, e.attributes.get("role"))}
         articles = set(filter(self._is_article, self._elements))
         content, headlined = self._within(mains | articles), self._around(self._headlines)
+        titled = self._around({e for e in self._elements if e.tag in _HEADINGS})
+        menus = self._menus() - content - headlined
         # A layout's wrapper may be a form, or be named after the sidebar that it also holds.
-        wrappers = self._around(mains | (headlined & (articles | self._bulky())))
+        wrappers = frames | self._around(mains | (headlined & (articles | self._bulky())))
 
         def is_furniture(element: Element) -> bool:
-            attributes, words = element.attributes, self._words.get(element, ())
-            if element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
+            role, words = element.attributes.get("role"), self._words.get(element, ())
+            if element.tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
                 return True
-            if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+            if element in menus or _is_hidden(element):
                 return True
-            if element.tag == "header" or "header" in words:
-                return not (element.parent in content and element in headlined)
+            if element.tag == "header" or ("header" in words and element.tag not in _SUBHEADINGS):
+                return not (element.parent in content and element in titled)
             suspect = element.tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
             return suspect and element not in wrappers
 
         return self._within(set(filter(is_furniture, self._elements)))
 
     def _score(self) -> dict[Element, float]:
-        ignored = self._furniture | self._within({e for e in self._elements if e.tag == "a"})
+        ignored = self._furniture | self._linked
         prose = Counter({e: length for e, length in self._lengths.items() if e not in ignored})
         headlined = self._around(self._headlines - self._furniture)
         scores = {}
@@ -149,11 +205,13 @@ class ScoredPage:
     def extract(self, paths: Sequence[str]) -> tuple[str, str | None]:
         """The text under the first of `paths` that leads to prose, and that path.
 
-        Without such a path, the text of the page's own best container, and None.
+        Without such a path, the text under the page's own best path, and None.
         """
+        if not self._scores:
+            return "", None
         path, found = next(((p, at) for p in paths if (at := self._at(p))), (None, []))
         best = self._best(found)
-        twins = {e for e in found if e.attributes.get("class") == best.attributes.get("class")}
-        inside = self._within({best, *twins}) - self._furniture
+        parts = _parts_of_article(best, found or self._at(self.best_path()))
+        inside = self._within(parts) - self._furniture
         blocks = ("".join(raw for e, raw in block if e in inside) for block in self._page.blocks)
         return "\n\n".join(filter(None, map(plain_text, filter(None, blocks)))), path

@@ -2,7 +2,8 @@
 
 A single page can mislead, as when its comments are longer than its article. But the pages of a host
 share a template. So every page votes for the path to its best container, Spark counts the votes of
-each host, and the pages are read again along the winning paths.
+each host, and the pages are read again along the winning paths. If the hosts are too many to
+broadcast, the largest still are, and only the pages of the others are shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.batches import with_computed
 from forecourt.llm.columns import pack, text_or_empty, unpack
 from forecourt.llm.html_containers import ScoredPage
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import join_long_tail, join_lookup
 from forecourt.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
@@ -78,6 +79,6 @@ def extract_main_text(
     """
     if paths is None:
         paths = host_paths(pages, url_column=url_column, html_column=html_column)
-    guided = join_lookup(_pack(pages, url_column, html_column), paths, ["host"])
+    guided = join_long_tail(_pack(pages, url_column, html_column), paths, ["host"])
     found = with_computed(guided, _extract, ["html", "paths"], "text string, consensus_path string")
     return unpack(found, "text", "consensus_path")

@@ -6,11 +6,12 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.html_containers import ScoredPage
 from forecourt.llm.html_extraction import extract_main_text, host_paths
-from tests.helpers import table_rows
+from tests.helpers import session_with, table_rows
 from tests.llm.corpus import assert_clashes_kept, in_order, prose, with_clashes
 
 SCHEMA = "page_id long, url string, html string"
@@ -42,6 +43,61 @@ def test_a_site_name_in_a_top_heading_is_no_headline():
     assert own_text(source) == prose(1, 30)
 
 
+STORY = prose(2, 30)
+LINKS = "<a href=a>One</a> &middot; <a href=b>Two</a> | <a href=c>Three</a>"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="layout-sidebar"><div>{}</div><div class="sidebar">Side</div></div>',
+        "<form><nav>Menu</nav><div>{}</div></form>",
+        '<div class="page-sidebar-left"><div role="main">{}</div></div>',
+        '<div class="content-sidebar-wrap"><article>{}</article><aside>Side</aside></div>',
+        '<div class="post">{}<ol class="commentlist"><li>Hi</ol><p aria-hidden="true">*</div>',
+        f"<div>{LINKS}</div>{{}}",
+        '<div><a name="top">{}</div><div>Imprint</div>',
+        "<table><tr><td>Our shop<td>{}<td>Buy now</table>",
+        '<div id="left">Our shop</div><div id="middle">{}</div>',
+    ],
+)
+def test_an_article_without_a_headline_is_found_alone_and_along_its_path(layout):
+    page = ScoredPage(layout.format(f"<h2>Title</h2><p>{STORY}</p>"))
+    assert page.extract(())[0] == page.extract([page.best_path()])[0] == f"Title\n\n{STORY}"
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ("<section><header><h2>Part two</h2></header></section>", "Part two"),
+        ('<h2 class="section-header">Part two</h2>', "Part two"),
+        ('<h2 id="side-effects">Side effects</h2><h3 id="comments">None</h3>', "Side effects"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        (f"<p>{LINKS}</p>", "One · Two | Three"),
+    ],
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(part, text):
+    assert own_text(f"<article><p>{STORY}</p>{part}</article>") == f"{STORY}\n\n{text}"
+
+
+def test_an_article_in_several_like_containers_stays_whole():
+    blocks = ["Short start.", prose(3, 300), "Short end."]
+    source = "".join(f'<div class="paragraph">{block}</div>' for block in blocks)
+    assert own_text(source).split("\n\n") == blocks
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        '<div class="sidebar"><p>{}</p><div class="widget">Tags</div></div>',
+        '<div class="comments"><article>{}</article></div>',
+        "<form><p>{}</p><button>Send</button></form>",
+    ],
+)
+def test_a_page_of_furniture_alone_has_no_text(furniture):
+    assert own_text("<article></article>" + furniture.format(STORY)) == ""
+
+
 @pytest.mark.parametrize(
     "source, text",
     [
@@ -91,6 +147,14 @@ def test_the_host_outvotes_a_misleading_page(cramped):
     assert_clashes_kept(found)
 
 
+def test_a_template_of_ids_gives_paths_too():
+    usual, misleading = (
+        ScoredPage(f'<div id="text-{n}"><p>{article}</p></div><div id="below">{chatter}</div>')
+        for n, article, chatter in [(1, STORY, "Thanks"), (2, "A short note.", STORY)]
+    )
+    assert misleading.extract([usual.best_path()]) == ("A short note.", "body div.text-#")
+
+
 def test_a_host_can_have_two_templates_and_ties_are_ordered(spark):
     sources = ["<section>b</section>", "<main>a</main>"] * 3
     pages = spark.createDataFrame([(None, "http://h/", source) for source in sources], SCHEMA)
@@ -98,6 +162,19 @@ def test_a_host_can_have_two_templates_and_ties_are_ordered(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_the_pages_of_a_large_host_stay_in_place_among_very_many_hosts(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    pages = session.range(600, numPartitions=3).selectExpr(
+        "id AS page_id",
+        "concat('http://', IF(id % 2 = 0, 'large', string(id div 6)), '.example/') AS url",
+        "concat('<main>Page ', id, '</main>') AS html",
+    )
+    found = in_order(extract_main_text(pages).withColumn("task", F.spark_partition_id()), "page_id")
+    assert [row["text"] for row in found] == [f"Page {n}" for n in range(600)]
+    assert {row["consensus_path"] for row in found} == {"body main"}
+    assert [row["task"] for row in found[::2]] == [n // 100 for n in range(300)]
+
+
 def test_the_sample_pages_give_their_articles(sample):
     pages = table_rows(sample.dir, "pages")
     for row, page in zip(in_order(queries.page_texts(*sample), "page_id"), pages, strict=True):
