@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,25 @@ from forecourt.llm.feistel import Permutation
 
 MANIFEST = "manifest.json"
 
+_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?=/)(?://(?P<authority>[^/]*))?(?P<path>.*)")
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def shard_name(shard: int) -> str:
     return f"shard-{shard:06d}.bin"
 
 
+def arrow_location(folder: str) -> str:
+    """A folder as Arrow names it, given its name in Spark. Hadoop's paths are never URL-quoted."""
+    uri = _URI.fullmatch(folder)
+    if not uri or uri["scheme"] == "file":
+        return os.path.abspath(uri["path"] if uri else folder)
+    scheme = _ARROW_SCHEMES.get(uri["scheme"], uri["scheme"])
+    return f"{scheme}://{uri['authority'] or ''}{quote(uri['path'])}"
+
+
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    is_uri = ":/" in folder
-    system, path = fs.FileSystem.from_uri(folder if is_uri else os.path.abspath(folder))
+    system, path = fs.FileSystem.from_uri(arrow_location(folder))
     return system, f"{path}/{name}"
 
 

@@ -176,13 +176,14 @@ def write_training_shards(
     tokens fill the last sequence. An empty table gives a manifest and no shards.
 
     The shards are written in so many `waves`, each of which frees its shuffle files, so that the
-    executors' disks hold only that share of the tokens. `folder` is a path or URI that Arrow can
-    reach from every executor. A folder with a manifest is refused; an unfinished one is redone.
+    executors' disks hold only that share of the tokens. `folder` is named as for Spark, on a file
+    system that Arrow can reach from every executor. A folder with a manifest is refused; an
+    unfinished one is redone.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} holds finished shards, which a trainer may be reading")
-    folder = folder if ":/" in folder else files.absolute(spark, folder).removeprefix("file:")
+    folder = files.absolute(spark, folder)
     limit_batches(spark)
     texts = docs.select(column(id_column).alias("id"), text_or_empty(text_column).alias("text"))
 

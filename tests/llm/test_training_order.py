@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from forecourt.llm import queries
 from forecourt.llm.feistel import Permutation
-from forecourt.llm.shard_files import Manifest, read_sequences
+from forecourt.llm.shard_files import Manifest, arrow_location, read_sequences
 from forecourt.llm.training_order import ByteTokenizer, write_training_shards
 from forecourt.llm.vocabulary import read_byte_ranks
 from tests.helpers import session_with
@@ -74,8 +74,22 @@ def test_the_sample_reads_back_as_its_tokens(sample, sample_documents, bpe, tmp_
 def test_odd_rows_are_written_whole(spark, tokenizer, bpe, tmp_path):
     texts = [*ODD_TEXTS * 2, prose(1, 100_000), " " * 1_200_000 + "end"]
     docs = with_clashes(documents(spark, texts, [None, *range(len(texts) - 1)]), "slot", "tokens")
-    write_training_shards(docs, f"file://{tmp_path}", tokenizer, shard_sequences=100)
-    assert bpe.decode_batch(stored_documents(str(tmp_path))) == [text or "" for text in texts]
+    folder = f"{tmp_path}/100% of run #1"
+    write_training_shards(docs, f"file://{folder}", tokenizer, shard_sequences=100)
+    assert bpe.decode_batch(stored_documents(folder)) == [text or "" for text in texts]
+
+
+@pytest.mark.parametrize(
+    "folder, location",
+    [
+        ("/data/a b", "/data/a b"),
+        ("file:/data/a b", "/data/a b"),
+        ("s3a://corpus/run 1", "s3://corpus/run%201"),
+        ("hdfs://names.example:8020/shards", "hdfs://names.example:8020/shards"),
+    ],
+)
+def test_folders_are_named_as_for_spark(folder, location):
+    assert arrow_location(folder) == location
 
 
 def test_shards_do_not_depend_on_partitions_and_reading_resumes(spark, tokenizer, tmp_path):
