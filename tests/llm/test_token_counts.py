@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -45,6 +46,14 @@ def test_of_equally_likely_segmentations_the_shortest_counts():
     assert UnigramCounter(TOY, prefix="").count(pa.array(["ab"]))[0].tolist() == [1]
 
 
+def test_the_scores_of_a_unigram_vocabulary_are_used_as_they_are(pieces):
+    scores = {" ": -1.5, "a": -1.0, "b": -1.25, "ab": -2.5}
+    ids = {piece: at for at, piece in enumerate(scores)}
+    unigram = replace(pieces, ids=ids, scores=list(scores.values()))
+    assert log_probabilities(unigram) == scores
+    assert UnigramCounter.of(unigram).count(pa.array(["ab"]))[0].tolist() == [3]
+
+
 def test_the_sample_is_counted_as_by_a_unigram_tokenizer(sample, sample_documents, pieces):
     scores = log_probabilities(pieces)
     assert sum(map(math.exp, scores.values())) == pytest.approx(1)
