@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt import files
@@ -47,30 +47,62 @@ def _spread_large_files(text: DataFrame, total_bytes: int, reused: bool = False)
     return _named_lines(text.where(~large)).unionByName(dealt_out)
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """Join each line whose line feed is escaped to the next one of its `file`.
+def _rejoined(text: DataFrame) -> DataFrame:
+    """Join each line whose line feed is escaped to the next one in the same split of its file.
 
-    The lines of a file must lie in one partition, in order. A window would shuffle them all.
+    A task reads its splits in order, whereas a window would shuffle all lines. Every record has
+    its `file`, the `start` of its split, and whether it `leads` that split.
     """
 
+    def splits(batch: pa.RecordBatch) -> np.ndarray:
+        return batch["file"].to_numpy() ^ batch["start"].to_numpy()
+
     def joined(batch: pa.RecordBatch, ends: np.ndarray) -> pa.RecordBatch:
         parts = pa.ListArray.from_arrays(np.append(0, ends), batch["line"])
         whole = pc.binary_join(parts, pa.scalar("\n", batch["line"].type))
-        return pa.record_batch({"file_name": batch["file_name"].take(ends - 1), "line": whole})
+        return batch.drop_columns("line").take(ends - 1).append_column("line", whole)
 
-    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = []
         for batch in batches:
             batch = pa.concat_batches([*rest, batch])
-            line, file = batch["line"], batch["file"].to_numpy()
+            line, ends_split = batch["line"], np.append(np.diff(splits(batch)) != 0, False)
             bare = pc.ascii_rtrim(line, "\\")
             backslashes = pc.subtract(pc.binary_length(line), pc.binary_length(bare)).to_numpy()
-            ends = np.flatnonzero((backslashes % 2 == 0) | np.append(np.diff(file) != 0, False)) + 1
+            ends = np.flatnonzero((backslashes % 2 == 0) | ends_split) + 1
             yield joined(batch, ends)
             rest = [batch[ends.max(initial=0) :]]
         yield from (joined(batch, np.array([len(batch)])) for batch in rest if len(batch))
 
-    return lines.mapInArrow(rejoin, "file_name string, line string")
+    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in filter(len, records(batches)):
+            split = splits(batch)
+            leads = np.append(split[0] != previous, np.diff(split) != 0)
+            yield batch.append_column("leads", pa.array(leads))
+            previous = split[-1]
+
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    lines = _named_lines(text, file, F.col("_metadata.file_block_start").alias("start"))
+    schema = "file_name string, file long, start long, line string, leads boolean"
+    return lines.mapInArrow(rejoin, schema)
+
+
+def _across_splits(records: DataFrame) -> DataFrame:
+    """Mend the records that the ends of splits cut. At most two rows of a split are shuffled."""
+    backslashes = F.length("line") - F.length(F.rtrim("line", F.lit("\\")))
+    is_open = backslashes % 2 == 1
+    at_seam = F.col("leads") | is_open
+    place = F.col("start"), ~F.col("leads")
+    earlier = Window.partitionBy("file").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    parts = F.sort_array(F.collect_list(F.struct(*place, "line")))["line"]
+    mended = (
+        records.where(at_seam)
+        .withColumn("record", F.count_if(~is_open).over(earlier))
+        .groupBy("file", "record", "file_name")
+        .agg(F.array_join(parts, "\n").alias("line"))
+    )
+    return records.where(~at_seam).select("file_name", "line").union(mended.drop("file", "record"))
 
 
 def read_lines(spark: SparkSession, path: str, reused: bool = False) -> DataFrame:
@@ -81,18 +113,17 @@ def read_lines(spark: SparkSession, path: str, reused: bool = False) -> DataFram
 def read_continued_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_lines`, where only a line feed that no backslash escapes ends a `line`.
 
-    Gzip files are rejoined by the task that unpacks them. Spark may split other files anywhere,
-    so the lines of each are first brought together again.
+    Lines are rejoined by the task that reads them. Spark may split a file that is not gzip
+    anywhere, so such files are read a second time for the records at the seams.
     """
     text = spark.read.text(path, lineSep="\n")
-    file = F.xxhash64("_metadata.file_path").alias("file")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
     large = _is_outsized_gzip(spark, files.size(spark, path))
-    split = _named_lines(text.where(~_is_gzip()), file, place)
-    gathered = split.repartition("file").sortWithinPartitions("file", "place").drop("place")
-    dealt_out = _rejoined(_named_lines(text.where(large), file).union(gathered))
-    ordinary = _rejoined(_named_lines(text.where(_is_gzip() & ~large), file))
-    return ordinary.union(dealt_out.repartition(shuffle_partitions(spark)))
+    ordinary, outsized = (
+        _rejoined(text.where(kind)).select("file_name", "line")
+        for kind in (_is_gzip() & ~large, large)
+    )
+    plain = _across_splits(_rejoined(text.where(~_is_gzip())))
+    return ordinary.union(plain).union(outsized.repartition(shuffle_partitions(spark)))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.cars_sql import INSIGHTS
 from forecourt.operators.sampling import sample_records
@@ -94,3 +95,15 @@ def test_records_are_rejoined_across_splits_and_batches_but_not_across_files(spa
         session = session_with(spark, {f"spark.sql.{key}": size for key, size in sizes.items()})
         found = read_continued_lines(session, str(tmp_path)).collect()
         assert sorted(row.line for row in found) == sorted(records * 3)
+
+
+def test_a_large_plain_file_is_rejoined_where_it_is_read(spark, tmp_path):
+    records = [f"{n}\\\nsecond line" for n in range(3000)]
+    records.insert(1000, "longer than three splits" + "\\\n" * 20_000)
+    (tmp_path / "plain.csv").write_text("\n".join(records))
+    sizes = {"files.maxPartitionBytes": "10k", "shuffle.partitions": "1"}
+    session = session_with(spark, {f"spark.sql.{key}": size for key, size in sizes.items()})
+    found = read_continued_lines(session, str(tmp_path)).select("line", F.spark_partition_id())
+    lines, tasks = zip(*found.collect())
+    assert sorted(lines) == sorted(records)
+    assert max(Counter(tasks).values()) < len(records) / 4
