@@ -75,6 +75,9 @@ JOBS = {
         reports.threshold_sweep,
         reports.grade_coverage,
         reports.deal_mix_rollup,
+        reports.fragile_grades,
+        reports.make_price_index,
+        reports.regional_price_levels,
     ),
     "Stored tables and updates": (
         layouts.ads_by_date_folders,

@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.cars import DEALS, GRADED_VALUES, GRADES, METRICS, MODEL, current_ads
+from forecourt.cars import DEALS, GRADED_VALUES, GRADES, METRICS, MODEL, RECORD_VERSION, current_ads
 from forecourt.functions.values import known
-from forecourt.operators.baseline import group_totals, means
+from forecourt.operators.baseline import group_totals, means, totals
+from forecourt.operators.indices import chained_index, monthly_ratios, relative_levels
 from forecourt.operators.scoring import Unknowns, score, with_means
+from forecourt.schemas import GRADING_COLUMNS
 from forecourt.scratch import materialize
 from forecourt.sources.tables import read_table
 
@@ -130,3 +132,54 @@ def deal_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("ads") > 0) | (F.col("level") == "all"))
         .select("level", *MODEL, "ads", *(grade.lower() for grade in GRADES))
     )
+
+
+def fragile_grades(spark: SparkSession, data_dir: str, errors: float = 1.96) -> DataFrame:
+    """The ads whose grade could be another, because the means of their model are uncertain.
+
+    `worst_deal` and `best_deal` are the grades with every mean moved by `errors` standard errors
+    against the ad or in its favour. A mean of fewer than two values is not moved.
+    """
+    ads = materialize(current_ads(read_table(spark, data_dir, "raw_ads"), GRADING_COLUMNS))
+    margins = {rule: f"{rule.metric.name}_margin" for rule in DEALS.rules}
+    spreads = []
+    for rule, name in margins.items():
+        value = known(rule.metric.name)
+        variance = F.coalesce(F.try_divide(F.var_samp(value), F.count(value)), F.lit(0.0))
+        spreads.append((errors * F.sqrt(variance)).alias(name))
+    groups = ads.groupBy(*MODEL).agg(*totals(METRICS), *spreads)
+
+    def moved(sign: int) -> Column:
+        earned = (r.lead(DEALS.unknowns) + sign * F.col(m) > r.gap for r, m in margins.items())
+        return DEALS.grade_of(F.when(point, 1).otherwise(0) for point in earned)
+
+    grades = "deal", moved(-1).alias("worst_deal"), moved(1).alias("best_deal")
+    scored = score(ads, DEALS, groups.select(*MODEL, *means(METRICS), *margins.values()))
+    return scored.select("unique_id", *MODEL, *grades).where("worst_deal != best_deal")
+
+
+def make_price_index(spark: SparkSession, data_dir: str, max_factor: float = 2) -> DataFrame:
+    """How the asking prices of every make drift from month to month, and so age its baseline.
+
+    Only an ad that has a price for the same make and model in two successive months counts, with
+    its last of each. A price that changes by more than `max_factor` is taken for a typing error.
+    `price_ratio` is the month's mean change, and `price_index` the product of these so far.
+    """
+    priced = read_table(spark, data_dir, "raw_ads").dropna(subset=MODEL).where(F.col("price") > 0)
+    ratios = monthly_ratios(priced, ["unique_id", *MODEL], RECORD_VERSION, "price")
+    plausible = ratios.where(F.col("ratio").between(1 / max_factor, max_factor))
+    names = {"items": "ads", "ratio": "price_ratio", "index": "price_index"}
+    return chained_index(plausible, "make").withColumnsRenamed(names)
+
+
+def regional_price_levels(spark: SparkSession, data_dir: str, min_price: float = 100) -> DataFrame:
+    """What the same models cost in each region against all others, as a factor.
+
+    The baseline knows no regions, so a cheap region gets points for price more easily. Current ads
+    count if they name a make, a model and a region, and ask for `min_price` or more.
+    """
+    place = ("country", "region")
+    ads = current_ads(read_table(spark, data_dir, "raw_ads"), [*MODEL, *place, "price"])
+    is_priced = (F.col("price") > 0) & (F.col("price") >= min_price)
+    levels = relative_levels(ads.dropna(subset="region").where(is_priced), MODEL, place, "price")
+    return levels.toDF(*place, "ads", "models", "price_level")

@@ -52,3 +52,49 @@ DEAL_MIX_ROLLUP = f"""
         CASE grouping(make, model) WHEN 0 THEN 'model' WHEN 1 THEN 'make' ELSE 'all' END AS level,
         make, model, count(*) AS ads, {_PER_GRADE}
     FROM {INSIGHTS} GROUP BY ROLLUP (make, model)"""
+
+_MARGINS = ", ".join(
+    f"""ifnull(1.96 * stddev_samp(nullif({name}, 0)) OVER of_model
+        / sqrt(count(nullif({name}, 0)) OVER of_model), 0) AS {name}_margin"""
+    for name in ("mileage", "price", "year")
+)
+_WIDER_GAPS = ("50000 + mileage_margin", "4000 + price_margin", "3 + year_margin")
+_NARROWER_GAPS = ("50000 - mileage_margin", "4000 - price_margin", "3 - year_margin")
+
+FRAGILE_GRADES = f"""
+    WITH ads AS (
+        SELECT *, {_MARGINS} FROM {with_means(CURRENT_ADS)}
+        WHERE make IS NOT NULL AND model IS NOT NULL
+        WINDOW of_model AS (PARTITION BY make, model))
+    SELECT unique_id, usual.make, usual.model, usual.deal, worst.deal AS worst_deal,
+        best.deal AS best_deal
+    FROM {graded("ads")} usual
+    JOIN {graded("ads", _WIDER_GAPS)} worst USING (unique_id)
+    JOIN {graded("ads", _NARROWER_GAPS)} best USING (unique_id)
+    WHERE worst.deal <> best.deal"""
+
+MAKE_PRICE_INDEX = """
+    WITH monthly AS (
+        SELECT unique_id, make, model, date_trunc('month', date)::DATE AS month, price
+        FROM raw_ads WHERE price > 0
+        QUALIFY row_number() OVER (
+            PARTITION BY unique_id, make, model, month ORDER BY date DESC, record_id DESC) = 1),
+    changes AS (
+        SELECT make, later.month, later.price / earlier.price AS ratio
+        FROM monthly earlier JOIN monthly later USING (unique_id, make, model)
+        WHERE later.month = earlier.month + INTERVAL 1 MONTH)
+    SELECT make, month, count(*) AS ads, count(*) FILTER (ratio < 1) AS cuts,
+        count(*) FILTER (ratio > 1) AS rises, geomean(ratio) AS price_ratio,
+        product(geomean(ratio)) OVER (PARTITION BY make ORDER BY month) AS price_index
+    FROM changes WHERE ratio BETWEEN 0.5 AND 2 GROUP BY make, month"""
+
+REGIONAL_PRICE_LEVELS = f"""
+    WITH ads AS (
+        SELECT *, avg(ln(price)) OVER (
+            PARTITION BY make, model ORDER BY country, region
+            RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP) AS elsewhere
+        FROM {CURRENT_ADS}
+        WHERE price >= 100 AND make IS NOT NULL AND model IS NOT NULL AND region IS NOT NULL)
+    SELECT country, region, count(*) AS ads, count(DISTINCT (make, model)) AS models,
+        exp(avg(ln(price) - elsewhere)) AS price_level
+    FROM ads WHERE elsewhere IS NOT NULL GROUP BY ALL"""

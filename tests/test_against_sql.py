@@ -96,8 +96,11 @@ STATEMENTS = {
     prices.depreciation_by_model: prices_sql.DEPRECIATION_BY_MODEL,
     regrade.stream_regrade_notifications: regrade_sql.STREAM_REGRADE_NOTIFICATIONS,
     reports.deal_mix_rollup: reports_sql.DEAL_MIX_ROLLUP,
+    reports.fragile_grades: reports_sql.FRAGILE_GRADES,
     reports.grade_coverage: reports_sql.GRADE_COVERAGE,
+    reports.make_price_index: reports_sql.MAKE_PRICE_INDEX,
     reports.missing_value_profile: reports_sql.MISSING_VALUE_PROFILE,
+    reports.regional_price_levels: reports_sql.REGIONAL_PRICE_LEVELS,
     reports.scoring_policy_comparison: reports_sql.SCORING_POLICY_COMPARISON,
     reports.threshold_sweep: reports_sql.THRESHOLD_SWEEP,
     running.stream_daily_duplicate_audit: running_sql.STREAM_DAILY_DUPLICATE_AUDIT,

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from forecourt.plans import delivery, exports, feed, history, markets, updates
+from forecourt.plans import delivery, exports, feed, history, markets, reports, updates
 from tests.helpers import write_tables
 from tests.made_up import START, export_line
 
@@ -152,3 +152,38 @@ def test_a_fall_in_mileage_can_earn_an_undeserved_point(run):
         ("turned", 20000, "Average", 2, 120000, DAY, 150000, True),
         ("rounded", 180000, "Bad", 1, 1, DAY, 180001, False),
     }
+
+
+def test_a_grade_is_fragile_where_the_gap_lies_within_the_error_of_the_mean(run):
+    # The mean is 10000 and its standard error 2887, so it may lie between 4342 and 15658.
+    few = [ad("cheap", price=5000), ad("middle", price=10000), ad("dear", price=15000)]
+    many = [ad(f"usual-{n}", model="Two", price=10000) for n in range(40)]
+    many += [ad("bargain", model="Two", price=5000), ad("alone", model="Three", price=9000)]
+    columns = "unique_id", "deal", "worst_deal", "best_deal"
+    assert run(reports.fragile_grades, *columns, raw_ads=few + many) == {
+        ("cheap", "Average", "Bad", "Average"),
+        ("middle", "Bad", "Bad", "Average"),
+    }
+
+
+def test_the_price_index_follows_the_same_cars_through_successive_months(run):
+    seen = [("a", 0, 7), ("a", 29, 1000), ("a", 30, 640), ("a", 61, 320), ("b", 0, 50)]
+    seen += [("b", 30, 50), ("typo", 0, 100), ("typo", 30, 201), ("gap", 0, 9), ("gap", 61, 8)]
+    ads = [ad(name, date=day(n), price=price) for name, n, price in seen]
+    ads += [ad("b", model="Two", date=day(61), price=60)]
+    assert sorted(run(reports.make_price_index, raw_ads=ads)) == [
+        ("Avor", day(30), 2, 1, 0, pytest.approx(0.8), pytest.approx(0.8)),
+        ("Avor", day(61), 1, 1, 0, pytest.approx(0.5), pytest.approx(0.4)),
+    ]
+
+
+def test_a_region_is_not_dear_for_offering_dear_models(run):
+    offers = [("North", "One", 1000), ("South", "One", 2000), ("South", "One", 1)]
+    offers += [("North", "Two", 40000), ("North", "Two", 10000), ("South", "Two", 40000)]
+    offers += [("North", "Rare", 900000), (None, "One", 5000)]
+    ads = [ad(str(n), region=r, model=m, price=p) for n, (r, m, p) in enumerate(offers)]
+    columns = "region", "ads", "models", "price_level"
+    assert sorted(run(reports.regional_price_levels, *columns, raw_ads=ads)) == [
+        ("North", 3, 2, pytest.approx(0.5)),
+        ("South", 2, 2, pytest.approx(2)),
+    ]
