@@ -33,6 +33,8 @@ _TEXTS_AT_ONCE = 32
 _GRAMS_AT_ONCE = 8192
 _SLICE_BYTES = 1 << 19
 _SHARPNESS = 10
+# A text is in two languages if their scores add up to this.
+_BILINGUAL = 0.9
 
 
 def _spectra(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -125,15 +127,18 @@ def _spectrum_lists(texts: pa.Array) -> list[pa.Array]:
 
 def _predict(
     languages: list[str], grams: np.ndarray, weights: np.ndarray, texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    if not languages:
-        return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-    outputs = np.vstack([presence @ weights for presence in _presence(texts, grams)])
-    odds = np.exp(_SHARPNESS * outputs.astype(np.float64))
+) -> list[np.ndarray]:
+    """The best language of each text and its score, then the same of the second best."""
+    names, scores = np.array([*languages, UNDETERMINED, UNDETERMINED]), np.zeros((len(texts), 2))
+    if languages:
+        outputs = np.vstack([presence @ weights for presence in _presence(texts, grams)])
+        odds = np.exp(_SHARPNESS * outputs.astype(np.float64))
+        scores = np.hstack([odds / (odds.sum(axis=1, keepdims=True) + 1), scores])
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    best = np.array(languages)[outputs.argmax(axis=1)]
-    scores = odds.max(axis=1) / (odds.sum(axis=1) + 1)
-    return np.where(has_letter, best, UNDETERMINED), scores * has_letter
+    ranked = np.argsort(-scores, axis=1, kind="stable")[:, :2]
+    best, second = np.where(has_letter, ranked.T, len(languages))
+    rows = np.arange(len(texts))
+    return [names[best], scores[rows, best], names[second], scores[rows, second]]
 
 
 @dataclass(frozen=True)
@@ -187,7 +192,7 @@ class LanguageModel:
     def _predicted(self, docs: DataFrame, text_column: str) -> DataFrame:
         packed = pack(docs, text=text_or_empty(text_column))
         compute = partial(_predict, self.languages, self.grams, self.weights)
-        schema = "lang_pred string, score double"
+        schema = "lang_pred string, score double, second string, second_score double"
         return with_computed(packed, compute, ["text"], schema, _SLICE_BYTES)
 
     def predict(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -210,10 +215,14 @@ class LanguageModel:
     ) -> DataFrame:
         """The rows, unchanged, that are in a `wanted` language (default: any) with `least_score`.
 
-        A model that learned nothing cannot judge, and rejects only the texts without a letter.
+        A text that two wanted languages share has the score of both. A model that learned nothing
+        cannot judge, and rejects only the texts without a letter.
         """
         if not self.languages:
             return docs.where(text_or_empty(text_column).rlike(r"\p{L}"))
-        is_wanted = F.col("lang_pred").isin(self.languages if wanted is None else wanted)
+        wanted = self.languages if wanted is None else wanted
+        both = F.col("score") + F.col("second_score")
+        is_bilingual = F.col("second").isin(wanted) & (both >= _BILINGUAL)
+        is_sure = F.when(is_bilingual, both).otherwise(F.col("score")) >= least_score
         predicted = self._predicted(docs, text_column)
-        return unpack(predicted.where(is_wanted & (F.col("score") >= least_score)))
+        return unpack(predicted.where(F.col("lang_pred").isin(wanted) & is_sure))

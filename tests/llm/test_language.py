@@ -85,6 +85,14 @@ def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
     assert [row["doc_id"] for row in in_order(model.accept(docs, wanted=["kα"]))] == [1]
 
 
+def test_a_text_that_two_languages_share_stays_if_both_are_wanted(spark):
+    model = LanguageModel.fit(labelled(spark, [("kalo", "latin"), ("καλο", "greek")]))
+    docs = documents(spark, ["kalo καλο"])
+    assert model.predict(docs).first().score < 0.5
+    assert model.accept(docs).count() == 1
+    assert [model.accept(docs, wanted=[name]).count() for name in model.languages] == [0, 0]
+
+
 def test_a_model_of_an_empty_table_determines_nothing(spark, model):
     blank = LanguageModel.fit(labelled(spark, TRAINING).limit(0))
     docs = documents(spark, ["words", "42"])
