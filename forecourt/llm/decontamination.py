@@ -28,12 +28,27 @@ from forecourt.scratch import Measured, materialize, measure
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _DOCUMENT = ["id", "text_hash"]
+# Nearly every common word starts some window, but few runs of so many words do.
+_OPENING = 3
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(text), F.lit(_WORD), 0)
 
 
+def _window_words() -> Column:
+    return F.slice("words", F.col("start") + 1, F.col("width"))
+
+
+def _opening_hash(width: str) -> Column:
+    """A hash of a window's first words. Those beyond its `width` are null, which hashing skips."""
+    words = (
+        F.when(F.col(width) > step, F.get("words", F.col("start") + step))
+        for step in range(_OPENING)
+    )
+    return F.xxhash64(*words)
+
+
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds and removes the passages that documents share with the items of a `benchmark`.
@@ -50,13 +65,6 @@ class Decontaminator:
     id_column: str = "doc_id"
     text_column: str = "text"
 
-    def _window_words(self) -> list[Column]:
-        """The `width` words from `start`, then nulls, which hashing and joining skip."""
-        return [
-            F.when(F.col("width") > step, F.get("words", F.col("start") + step))
-            for step in range(self.window)
-        ]
-
     def _benchmark_windows(self) -> Measured:
         """Every distinct window, with the `items` that hold it."""
         items = self.benchmark.select("item_id", _words(text_or_empty("text")).alias("words"))
@@ -65,29 +73,36 @@ class Decontaminator:
             .withColumn("width", F.least(F.size("words"), F.lit(self.window)))
             .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))))
         )
-        words = self._window_words()
         distinct = windows.groupBy(
-            F.xxhash64(words[0]).alias("opening"),
+            F.xxhash64(F.get("words", "start")).alias("first_word"),
+            _opening_hash("width").alias("opening"),
             "width",
-            F.xxhash64(*words).alias("phrase_hash"),
-            F.concat_ws(" ", *words).alias("phrase"),
+            F.xxhash64(_window_words()).alias("phrase_hash"),
+            F.array_join(_window_words(), " ").alias("phrase"),
         )
         return measure(distinct.agg(F.sort_array(F.collect_set("item_id")).alias("items")))
 
     def _scan(self, packed: DataFrame, windows: DataFrame) -> DataFrame:
-        """The verified occurrences of `windows`. A word is tried only at widths that it opens."""
+        """The verified occurrences of `windows`.
+
+        A position is looked up by its first word, then by its opening, and only then as a whole
+        window, at the widths that open so.
+        """
+        # Before an inner explode, Spark would split every text once more to see if it has words.
         positions = packed.select(*_DOCUMENT, _words(F.col("text")).alias("words")).select(
-            "*", F.posexplode("words").alias("start", "word")
+            "*", F.posexplode_outer("words").alias("start", "word")
         )
+        opening_width = F.least("width", F.lit(_OPENING)).alias("opening_width")
+        first_words = windows.select("first_word", opening_width).distinct()
         openings = windows.select("opening", "width").distinct()
         phrases = windows.select("phrase_hash", "phrase", "items")
-        words = self._window_words()
         # Written as an equality, this would become a join key and be built for every window.
-        verified = F.concat_ws(" ", *words).between(F.col("phrase"), F.col("phrase"))
+        verified = F.array_join(_window_words(), " ").between(F.col("phrase"), F.col("phrase"))
         return (
-            positions.join(F.broadcast(openings), F.xxhash64("word") == F.col("opening"))
+            positions.join(F.broadcast(first_words), F.xxhash64("word") == F.col("first_word"))
+            .join(F.broadcast(openings), _opening_hash("opening_width") == F.col("opening"))
             .where(F.col("start") + F.col("width") <= F.size("words"))
-            .join(F.broadcast(phrases), F.xxhash64(*words) == F.col("phrase_hash"))
+            .join(F.broadcast(phrases), F.xxhash64(_window_words()) == F.col("phrase_hash"))
             .where(verified)
             .withColumn("n_words", F.size("words").cast("long"))
             .select(*_DOCUMENT, "n_words", "start", "width", "items")

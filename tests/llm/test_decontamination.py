@@ -1,3 +1,4 @@
+import random
 import re
 
 import duckdb
@@ -86,3 +87,32 @@ def test_empty_tables_give_no_hits(spark):
     assert Decontaminator(benchmark(spark)).report(documents(spark, [])).collect() == []
     docs = documents(spark, [PASSAGE])
     assert Decontaminator(benchmark(spark, [])).remove_documents(docs).count() == 1
+
+
+@pytest.mark.parametrize("window", [1, 2, 3, 5])
+def test_items_that_begin_alike_are_found_as_by_plain_search(spark, window):
+    draw = random.Random(window)
+    items, texts = (
+        [draw.choices("abcde", k=draw.randint(0, longest)) for _ in range(count)]
+        for count, longest in [(12, 7), (300, 30)]
+    )
+    listed = benchmark(spark, list(enumerate(map(" ".join, items))))
+    report = Decontaminator(listed, window).report(documents(spark, list(map(" ".join, texts))))
+    for row, text in zip(in_order(report), texts, strict=True):
+        hits = [
+            (number, range(start, start + width))
+            for number, item in enumerate(items)
+            if (width := min(window, len(item)))
+            for first in range(len(item) - width + 1)
+            for start in range(len(text))
+            if text[start : start + width] == item[first : first + width]
+        ]
+        assert row["items"] == sorted({number for number, _ in hits})
+        assert row["n_hit"] == len({place for _, places in hits for place in places})
+
+
+def test_the_scan_splits_each_text_once(spark, tmp_path):
+    documents(spark, [PASSAGE]).write.parquet(f"{tmp_path}/docs")
+    decontaminator = Decontaminator(benchmark(spark))
+    packed = decontaminator._pack(spark.read.parquet(f"{tmp_path}/docs"))
+    assert physical_plan(decontaminator._findings(packed)).count("translate(") == 1
