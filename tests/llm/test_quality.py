@@ -2,11 +2,12 @@ import re
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import queries
+from forecourt.llm import queries, queries_sql
 from forecourt.llm.measurements import with_measurements
 from forecourt.llm.quality_model import QualityModel
 from forecourt.llm.quality_rules import BASE, CURRENT, POLICIES, Ledger, Policy
@@ -75,6 +76,17 @@ SPOILED = [
 ]
 
 
+def test_verdicts_on_the_sample_and_on_odd_texts_agree_with_sql(spark, sample_documents, tmp_path):
+    texts = [*(row["text"] for row in sample_documents), *ODD_TEXTS, *(text for text, _ in SPOILED)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{tmp_path}/*/*.parquet'")
+        expected = connection.sql(queries_sql.QUALITY_VERDICTS)
+        columns, rows = expected.columns, expected.fetchall()
+    result = queries.quality_verdicts(spark, str(tmp_path))
+    assert result.columns == columns and sorted(result.collect()) == sorted(rows)
+
+
 @pytest.fixture(scope="module")
 def ledger(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("ledger"))
