@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from forecourt.llm import spans
 from forecourt.llm.columns import ROW, let, pack, text_or_empty, unpack
 from forecourt.llm.identifiers import DETECTORS, Detector, mentions
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import fits_broadcast, join_lookup
 from forecourt.operators.standardize import computed_once
-from forecourt.scratch import materialize, measure
+from forecourt.scratch import Measured, materialize, measure
 
 REMOVED = "[REMOVED]"
 
@@ -88,6 +88,29 @@ class Sanitiser:
             F.explode(_distinct_terms(F.col("excerpt"), _INNER_TERM)).alias("term"),
         )
 
+    def _form_counts(self, packed: DataFrame, wanted: Measured) -> DataFrame:
+        """How often each `wanted` form occurs in the corpus, a term once for each document.
+
+        Any other term matters only for its classes. If the wanted forms can be broadcast, it is cut
+        to the longest prefix where it lies, so that the corpus's vocabulary is not shuffled. The
+        result may hold further forms, whose counts mean nothing.
+        """
+        terms = packed.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        if fits_broadcast(wanted):
+            longest = F.lit(max(self.prefixes, default=0))
+            is_spare = F.isnull("form") & (F.length("term") > longest)
+            stump = F.concat(F.left("term", longest), F.lit("-"))
+            marked = terms.join(F.broadcast(wanted.frame), F.col("term") == F.col("form"), "left")
+            terms = marked.select(F.when(is_spare, stump).otherwise(F.col("term")).alias("term"))
+        return (
+            terms.groupBy("term")
+            .count()
+            .select(F.explode(self._forms(F.col("term"))).alias("form"), "count")
+            .groupBy("form")
+            .agg(F.sum("count").alias("with_form"))
+            .where(F.col("with_form") >= self.support)
+        )
+
     def _disclosing_forms(self, packed: DataFrame, exposed: DataFrame) -> DataFrame:
         """The terms, and the classes of terms, that give away too much of some entity."""
         near = self._neighbours(exposed).groupBy("document", "entity", "term").min("context")
@@ -99,15 +122,7 @@ class Sanitiser:
         )
         if not pairs.rows:
             return pairs.frame.select("form")
-        terms = packed.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
-        form_counts = (
-            terms.groupBy("term")
-            .count()
-            .select(F.explode(self._forms(F.col("term"))).alias("form"), "count")
-            .groupBy("form")
-            .agg(F.sum("count").alias("with_form"))
-            .where(F.col("with_form") >= self.support)
-        )
+        form_counts = self._form_counts(packed, measure(pairs.frame.select("form").distinct()))
         entities = exposed.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
         priors = entities.groupBy("entity").agg((F.count("*") / packed.count()).alias("prior"))
         counted = materialize(join_lookup(pairs.frame, form_counts, ["form"], "inner"), "pairs")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.llm import queries
@@ -81,6 +82,14 @@ def test_disclosing_terms_are_generalised_or_removed(cramped):
     assert [span["kind"] for span in rows[0]["spans"]] == ["term", "term", "email"]
 
 
+@pytest.mark.parametrize("prefixes, general", [((3, 1), "kal*"), ((), "[REMOVED]")])
+def test_classes_keep_their_counts_when_other_terms_are_cut_short(spark, prefixes, general):
+    texts = neighbourhood()
+    rows = in_order(Sanitiser(prefixes=prefixes).sanitise(documents(spark, texts)))
+    expected = [f"{prose(n, 9)} [REMOVED] {general} writes to [EMAIL] today" for n in range(8)]
+    assert [row["text"] for row in rows] == expected + texts[8:]
+
+
 def test_a_term_that_is_often_elsewhere_passes_only_a_lower_threshold(spark):
     # P(c) = 8/76 and P(c | t) = 1/2, so the term gives away 69% of the entity's information.
     docs = documents(spark, [*neighbourhood(), *(f"Quillon {prose(n, 5)}" for n in range(8))])
