@@ -4,8 +4,8 @@ Masking an address is not enough if the words around it still tell whose it was.
 and Batet (2016), a term t discloses a protected entity c when their pointwise mutual information,
 log P(c | t) / P(c), reaches a share of the entity's information content, -log P(c). Both are
 counted over the whole corpus: P(c) is the share of documents that mention c, and P(c | t) the share
-of the documents with t in which it stands near c. Such a term is generalised to its longest prefix
-that discloses nothing, or removed if there is none.
+of the documents with t in which it stands near c, smoothed towards P(c). Such a term is generalised
+to its longest prefix that discloses nothing, or removed if there is none.
 """
 
 from __future__ import annotations
@@ -41,30 +41,45 @@ class Sanitiser:
     """Masks what `detectors` find, and the terms that disclose it.
 
     `disclosure` is the share of an entity's information that a term must give away. Only terms
-    within `reach` characters of a mention count as near it, and only a term seen there in
-    `support` different contexts counts at all, so that copies of one text prove nothing. A term
-    can be generalised to each of the lengths in `prefixes`. Documents that mention no entity are
-    left alone, unless terms are to be masked `everywhere`.
+    within `reach` characters of a mention count as near it. Every pair is judged, however rare, as
+    if the term had been in `smoothing` further documents that tell nothing about the entity. Copies
+    of one text count as one document, so that they prove nothing. A term can be generalised to each
+    of the lengths in `prefixes`. Documents that mention no entity are left alone, unless terms are
+    to be masked `everywhere`.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     disclosure: float = 0.9
     reach: int = 200
-    support: int = 3
+    smoothing: float = 0.5
     prefixes: Sequence[int] = (3, 1)
     everywhere: bool = False
     text_column: str = "text"
 
-    def _forms(self, term: Column) -> Column:
-        """A term and the classes of terms that it can be generalised to."""
-        classes = [
-            F.when(F.length(term) > length, F.concat(F.left(term, F.lit(length)), F.lit("*")))
-            for length in self.prefixes
-        ]
-        return F.array_compact(F.array(term, *classes))
+    def _forms(self, terms: Column) -> Column:
+        """The terms and the classes of terms that they can be generalised to, each once."""
 
-    def _neighbours(self, exposed: DataFrame) -> DataFrame:
-        """One row for each document, entity, term near it and `context` in which that is."""
+        def classes(terms: Column, length: int) -> Column:
+            longer = F.filter(terms, lambda term: F.length(term) > length)
+            stems = F.array_distinct(F.transform(longer, lambda term: F.left(term, F.lit(length))))
+            return F.transform(stems, lambda stem: F.concat(stem, F.lit("*")))
+
+        return let(terms, lambda own: F.concat(own, *(classes(own, n) for n in set(self.prefixes))))
+
+    def _forms_in(self, texts: DataFrame, *kept: str) -> DataFrame:
+        """One row for each text and `form` outside its mentions."""
+        forms = self._forms(_distinct_terms(F.col("rest")))
+        return texts.select(*kept, F.explode(forms).alias("form"))
+
+    def _discloses(self, together: Column, total: int) -> Column:
+        """Whether a form discloses an entity if they are `together` in so many of `total` texts."""
+        prior = F.col("with_entity") / total
+        posterior = (together + self.smoothing * prior) / (F.col("with_form") + self.smoothing)
+        information = F.log(posterior / prior)
+        return (information > 1e-9) & (information >= -self.disclosure * F.log(prior) - 1e-9)
+
+    def _neighbours(self, sources: DataFrame) -> DataFrame:
+        """One row for each text, entity and form near it."""
 
         def excerpts(blocks: Column) -> Column:
             return F.transform(
@@ -80,56 +95,42 @@ class Sanitiser:
             )
 
         padded = spans.blocks_of(F.concat(F.lit(" "), "rest", F.lit(" ")))
-        around = exposed.select("document", F.inline(let(padded, excerpts)))
-        return around.withColumn("context", F.xxhash64("excerpt")).select(
-            "document",
-            "entity",
-            "context",
-            F.explode(_distinct_terms(F.col("excerpt"), _INNER_TERM)).alias("term"),
-        )
+        around = sources.select("text_id", F.inline(let(padded, excerpts)))
+        forms = self._forms(_distinct_terms(F.col("excerpt"), _INNER_TERM))
+        return around.select("text_id", "entity", F.explode(forms).alias("form")).distinct()
 
-    def _form_counts(self, packed: DataFrame, wanted: Measured) -> DataFrame:
-        """How often each `wanted` form occurs in the corpus, a term once for each document.
+    def _form_counts(self, texts: DataFrame, wanted: Measured) -> DataFrame:
+        """In how many different texts each `wanted` form occurs; `copies` share one count.
 
-        Any other term matters only for its classes. If the wanted forms can be broadcast, it is cut
-        to the longest prefix where it lies, so that the corpus's vocabulary is not shuffled. The
-        result may hold further forms, whose counts mean nothing.
+        If the wanted forms can be broadcast, the others are dropped where they lie, so that the
+        corpus's vocabulary is not shuffled. Otherwise the result holds them too.
         """
-        terms = packed.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        forms = self._forms_in(texts, "copies")
         if fits_broadcast(wanted):
-            longest = F.lit(max(self.prefixes, default=0))
-            is_spare = F.isnull("form") & (F.length("term") > longest)
-            stump = F.concat(F.left("term", longest), F.lit("-"))
-            marked = terms.join(F.broadcast(wanted.frame), F.col("term") == F.col("form"), "left")
-            terms = marked.select(F.when(is_spare, stump).otherwise(F.col("term")).alias("term"))
-        return (
-            terms.groupBy("term")
-            .count()
-            .select(F.explode(self._forms(F.col("term"))).alias("form"), "count")
-            .groupBy("form")
-            .agg(F.sum("count").alias("with_form"))
-            .where(F.col("with_form") >= self.support)
-        )
+            forms = join_lookup(forms, wanted, ["form"], "semi")
+        with_form = F.round(F.sum(1 / F.col("copies"))).cast("long")
+        return forms.groupBy("form").agg(with_form.alias("with_form"))
 
-    def _disclosing_forms(self, packed: DataFrame, exposed: DataFrame) -> DataFrame:
+    def _disclosing_forms(self, ids: DataFrame, texts: DataFrame, exposed: DataFrame) -> DataFrame:
         """The terms, and the classes of terms, that give away too much of some entity."""
-        near = self._neighbours(exposed).groupBy("document", "entity", "term").min("context")
-        pairs = measure(
-            near.withColumn("form", F.explode(self._forms(F.col("term"))))
-            .groupBy("entity", "form")
-            .agg(F.count("*").alias("together"), F.count_distinct("min(context)").alias("contexts"))
-            .where(F.col("contexts") >= self.support)
-        )
-        if not pairs.rows:
-            return pairs.frame.select("form")
-        form_counts = self._form_counts(packed, measure(pairs.frame.select("form").distinct()))
-        entities = exposed.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        priors = entities.groupBy("entity").agg((F.count("*") / packed.count()).alias("prior"))
-        counted = materialize(join_lookup(pairs.frame, form_counts, ["form"], "inner"), "pairs")
-        information = F.log(F.col("together") / F.col("with_form") / F.col("prior"))
+        sources = exposed.where(F.size("mentions") > 0).select("text_id", "mentions", "rest")
+        sources = materialize(sources.dropDuplicates(["text_id"]), "sources")
+        forms = self._forms_in(sources, "text_id")
+        wanted = measure(forms.select("form").distinct())
+        if not wanted.rows:
+            return wanted.frame
+        different = materialize(ids.groupBy("text_id").agg(F.count("*").alias("copies")), "texts")
+        texts = join_lookup(texts, different.where(F.col("copies") > 1), ["text_id"], like=ids)
+        form_counts = self._form_counts(texts.fillna(1, ["copies"]), wanted)
+        total = different.count()
+
+        entities = sources.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+        entities = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
+        pairs = materialize(self._neighbours(sources).groupBy("entity", "form").count(), "pairs")
+        counted = materialize(join_lookup(pairs, form_counts, ["form"], "inner"), "pairs")
         return (
-            join_lookup(counted, priors, ["entity"], "inner")
-            .where((information > 0) & (information >= -self.disclosure * F.log("prior") - 1e-9))
+            join_lookup(counted, entities, ["entity"], "inner")
+            .where(self._discloses(F.col("count"), total))
             .select("form")
             .distinct()
         )
@@ -138,7 +139,7 @@ class Sanitiser:
         """Every disclosing `term`, with the narrowest harmless class of it as `replacement`."""
         disclosing = measure(disclosing_forms.withColumn("discloses", F.lit(True)))
         terms = disclosing.frame.where(~F.col("form").endswith("*")).selectExpr("form AS term")
-        choices = terms.withColumn("form", F.explode(self._forms(F.col("term"))))
+        choices = terms.withColumn("form", F.explode(self._forms(F.array("term"))))
         harmless_length = F.when(F.isnull("discloses"), F.length("form"))
         narrowest = F.coalesce(F.max_by("form", harmless_length), F.lit(REMOVED))
         judged = join_lookup(choices, disclosing, ["form"])
@@ -186,11 +187,12 @@ class Sanitiser:
         A span has `kind`, `start`, `end` (code points, end left out) and `replacement`. Spans are
         ordered by start, then by detector; those of different detectors may overlap, and are then
         masked together. A text without spans, be it null or empty, comes back as it was. Every
-        row comes back once, and an empty table empty; ids play no part, and repeated rows count as
-        documents. Texts of any length are searched whole. A term exactly on the threshold
+        row comes back once, and an empty table empty; ids play no part, and equal texts count as
+        one document. Texts of any length are searched whole. A term exactly on the threshold
         discloses. An input column named `spans` is replaced, and all others stay.
         """
         packed = pack(docs, text=text_or_empty(self.text_column))
+        packed = packed.withColumn("text_id", F.xxhash64("text"))
         original = F.col(ROW)[self.text_column].cast("string")
         text = F.make_valid_utf8(original)
         found = mentions(F.col("text"), self.detectors)
@@ -200,7 +202,8 @@ class Sanitiser:
         numbered = marked.where(is_exposed).withColumn("document", F.monotonically_increasing_id())
         blanked = spans.rewrite(text, F.col("mentions"), lambda _, n: F.repeat(F.lit(" "), n))
         exposed = materialize(numbered, "exposed").withColumn("rest", blanked)
-        replacements = self._replacements(self._disclosing_forms(packed, exposed))
+        ids, texts = packed.select("text_id"), marked.select("text_id", blanked.alias("rest"))
+        replacements = self._replacements(self._disclosing_forms(ids, texts, exposed))
         masked = spans.rewrite(text, F.col("spans"), lambda span, _: span["replacement"])
 
         changed = self._with_spans(exposed, replacements).select(ROW, "spans", masked.alias("text"))

@@ -99,6 +99,35 @@ def test_a_term_that_is_often_elsewhere_passes_only_a_lower_threshold(spark):
     assert sum("Quillon" in row["text"] for row in lenient) == 16
 
 
+def sanitised_among_others(session, texts):
+    """What becomes of `texts` in a corpus in which only their capitalised words are rare."""
+    words = " ".join(sorted(set(re.findall(r"(?<!\S)[a-z]+(?!\S)", " ".join(texts)))))
+    others = [f"{words} {n}" for n in range(200)]
+    rows = in_order(Sanitiser().sanitise(documents(session, [*texts, *others])))
+    assert [row["text"] for row in rows[len(texts) :]] == others
+    return [row["text"] for row in rows[: len(texts)]]
+
+
+def test_names_of_entities_in_one_or_two_documents_are_masked(spark):
+    texts = ["ask Quillon at q@example.org", "ask Zeddo at 10.0.0.1", "tell Zeddo at 10.0.0.1"]
+    expected = ["ask [REMOVED] at [EMAIL]", "ask [REMOVED] at [IP]", "tell [REMOVED] at [IP]"]
+    assert sanitised_among_others(spark, texts) == expected
+
+
+def test_a_name_in_a_signature_that_different_documents_share_is_masked(cramped):
+    letters = [f"{prose(n, 9)} {prose(50, 60)} {{}} at {{}} {prose(51, 60)}" for n in range(20)]
+    texts = [letter.format("Quillon", "q@example.org") for letter in letters]
+    expected = [letter.format("[REMOVED]", "[EMAIL]") for letter in letters]
+    assert sanitised_among_others(cramped, texts) == expected
+
+
+def test_a_name_is_not_hidden_by_copies_or_by_the_address_that_spells_it(spark):
+    texts = ["ask Quillon at quillon@example.org"] * 100
+    texts += [f"{verb} quillon@example.org" for verb in ("ask", "tell")]
+    expected = ["ask [REMOVED] at [EMAIL]"] * 100 + ["ask [EMAIL]", "tell [EMAIL]"]
+    assert sanitised_among_others(spark, texts) == expected
+
+
 def test_odd_rows_come_back_once_and_copies_prove_nothing(cramped):
     cases = [(text, text) for text in [*ODD_TEXTS, "a" * 200_000 + " @", "1 " * 100_000]]
     cases += [("😀 ask Ada Quill at 10.0.0.1", "😀 ask [PERSON] at [IP]")] * 30
