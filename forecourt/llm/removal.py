@@ -16,6 +16,21 @@ from forecourt.session import broadcast_limit
 _BYTES_PER_WORD = 32
 
 
+def _bits(packed: DataFrame) -> int:
+    return broadcast_limit(packed.sparkSession) // _BYTES_PER_WORD * 64
+
+
+def _split(packed: DataFrame, listed: Measured, keys: Sequence[str]) -> list[DataFrame]:
+    """The rows whose `keys` are surely not `listed`, and those whose keys may be."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_bits(packed)))
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    flags = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("flags")
+    bitmap = listed.frame.groupBy(word.alias("word")).agg(flags)
+    marked = packed.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    is_suspect = F.getbit("flags", bit).eqNullSafe(1)
+    return [marked.where(c).select(*packed.columns) for c in (~is_suspect, is_suspect)]
+
+
 def without(packed: DataFrame, unwanted: Measured, keys: Sequence[str]) -> DataFrame:
     """The rows whose `keys` are not among the `unwanted` ones; null matches null.
 
@@ -24,14 +39,15 @@ def without(packed: DataFrame, unwanted: Measured, keys: Sequence[str]) -> DataF
     join. A bitmap that would be mostly full saves nothing, and is left out.
     """
     exactly = partial(join_lookup, lookup=unwanted, keys=keys, how="anti", null_safe=True)
-    bits = broadcast_limit(packed.sparkSession) // _BYTES_PER_WORD * 64
-    if fits_broadcast(unwanted) or unwanted.rows >= bits:
+    if fits_broadcast(unwanted) or unwanted.rows >= _bits(packed):
         return exactly(packed)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(bits))
-    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
-    flags = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("flags")
-    bitmap = unwanted.frame.groupBy(word.alias("word")).agg(flags)
-    marked = packed.join(F.broadcast(bitmap), word == F.col("word"), "left")
-    is_suspect = F.getbit("flags", bit).eqNullSafe(1)
-    clear, suspects = (marked.where(c).select(*packed.columns) for c in (~is_suspect, is_suspect))
+    clear, suspects = _split(packed, unwanted, keys)
     return clear.union(exactly(suspects))
+
+
+def one_of_each(packed: DataFrame, repeated: Measured, keys: Sequence[str]) -> DataFrame:
+    """One row for each key, shuffling only those that a bitmap of the `repeated` keys suspects."""
+    if repeated.rows >= _bits(packed):
+        return packed.dropDuplicates(list(keys))
+    clear, suspects = _split(packed, repeated, keys)
+    return clear.union(suspects.dropDuplicates(list(keys)))

@@ -4,7 +4,7 @@ Masking an address is not enough if the words around it still tell whose it was.
 and Batet (2016), a term t discloses a protected entity c when their pointwise mutual information,
 log P(c | t) / P(c), reaches a share of the entity's information content, -log P(c). Both are
 counted over the whole corpus: P(c) is the share of documents that mention c, and P(c | t) the share
-of the documents with t in which it stands near c, smoothed towards P(c). Such a term is generalised
+of the documents with t that mention c anywhere, smoothed towards P(c). Such a term is generalised
 to its longest prefix that discloses nothing, or removed if there is none.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,38 +20,55 @@ from pyspark.sql import functions as F
 from forecourt.llm import spans
 from forecourt.llm.columns import ROW, let, pack, text_or_empty, unpack
 from forecourt.llm.identifiers import DETECTORS, Detector, mentions
+from forecourt.llm.removal import one_of_each
 from forecourt.operators.skew import fits_broadcast, join_lookup
 from forecourt.operators.standardize import computed_once
 from forecourt.scratch import Measured, materialize, measure
 
 REMOVED = "[REMOVED]"
 
-_TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_TERM = f"{_TERM_CHARACTER}+"
-# In an excerpt, a term that touches either end may have been cut.
-_INNER_TERM = rf"(?<!{_TERM_CHARACTER}|\A){_TERM_CHARACTER}++(?!\z)"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 
-def _distinct_terms(text: Column, pattern: str = _TERM) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _distinct_terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
+
+
+def _blanked(text: Column) -> Column:
+    return spans.rewrite(text, F.col("mentions"), lambda _, n: F.repeat(F.lit(" "), n))
+
+
+def _entities(sources: DataFrame) -> DataFrame:
+    """One row for each text and `entity` in it, with the number of texts `with_entity`.
+
+    The same terms disclose all entities that occur in the very same texts, so one stands for them
+    all. A long list of addresses is therefore not paired with each of its names.
+    """
+    mentioned = sources.select("text_id", F.explode("entities").alias("entity"))
+    standing = (
+        mentioned.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.bit_xor("text_id").alias("texts"))
+        .groupBy("with_entity", "texts")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return join_lookup(mentioned, standing.drop("texts"), ["entity"], "inner")
 
 
 @dataclass(frozen=True)
 class Sanitiser:
     """Masks what `detectors` find, and the terms that disclose it.
 
-    `disclosure` is the share of an entity's information that a term must give away. Only terms
-    within `reach` characters of a mention count as near it. Every pair is judged, however rare, as
-    if the term had been in `smoothing` further documents that tell nothing about the entity. Copies
-    of one text count as one document, so that they prove nothing. A term can be generalised to each
-    of the lengths in `prefixes`. Documents that mention no entity are left alone, unless terms are
-    to be masked `everywhere`.
+    `disclosure` is the share of an entity's information that a term must give away, wherever in a
+    document the two stand. Every pair is judged, however rare, as if the term had been in
+    `smoothing` further documents that tell nothing about the entity. Copies of one text count as
+    one document, so that they prove nothing. A term can be generalised to each of the lengths in
+    `prefixes`. Documents that mention no entity are left alone, unless terms are to be masked
+    `everywhere`.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     disclosure: float = 0.9
-    reach: int = 200
     smoothing: float = 0.5
     prefixes: Sequence[int] = (3, 1)
     everywhere: bool = False
@@ -71,66 +89,50 @@ class Sanitiser:
         forms = self._forms(_distinct_terms(F.col("rest")))
         return texts.select(*kept, F.explode(forms).alias("form"))
 
-    def _discloses(self, together: Column, total: int) -> Column:
+    def _discloses(self, together: Column, with_entity: Column, total: int) -> Column:
         """Whether a form discloses an entity if they are `together` in so many of `total` texts."""
-        prior = F.col("with_entity") / total
+        prior = with_entity / total
         posterior = (together + self.smoothing * prior) / (F.col("with_form") + self.smoothing)
         information = F.log(posterior / prior)
         return (information > 1e-9) & (information >= -self.disclosure * F.log(prior) - 1e-9)
 
-    def _neighbours(self, sources: DataFrame) -> DataFrame:
-        """One row for each text, entity and form near it."""
-
-        def excerpts(blocks: Column) -> Column:
-            return F.transform(
-                "mentions",
-                lambda mention: F.struct(
-                    mention["entity"].alias("entity"),
-                    spans.cut(
-                        blocks,
-                        F.greatest(mention["start"] - self.reach, F.lit(0)),
-                        mention["end"] + self.reach + 2,
-                    ).alias("excerpt"),
-                ),
-            )
-
-        padded = spans.blocks_of(F.concat(F.lit(" "), "rest", F.lit(" ")))
-        around = sources.select("text_id", F.inline(let(padded, excerpts)))
-        forms = self._forms(_distinct_terms(F.col("excerpt"), _INNER_TERM))
-        return around.select("text_id", "entity", F.explode(forms).alias("form")).distinct()
-
     def _form_counts(self, texts: DataFrame, wanted: Measured) -> DataFrame:
-        """In how many different texts each `wanted` form occurs; `copies` share one count.
+        """In how many of the `texts` each `wanted` form occurs.
 
         If the wanted forms can be broadcast, the others are dropped where they lie, so that the
         corpus's vocabulary is not shuffled. Otherwise the result holds them too.
         """
-        forms = self._forms_in(texts, "copies")
+        marked = computed_once(texts, "mentions", mentions(F.col("text"), self.detectors))
+        forms = self._forms_in(marked.withColumn("rest", _blanked(F.col("text"))))
         if fits_broadcast(wanted):
             forms = join_lookup(forms, wanted, ["form"], "semi")
-        with_form = F.round(F.sum(1 / F.col("copies"))).cast("long")
-        return forms.groupBy("form").agg(with_form.alias("with_form"))
+        return forms.groupBy("form").agg(F.count("*").alias("with_form"))
 
-    def _disclosing_forms(self, ids: DataFrame, texts: DataFrame, exposed: DataFrame) -> DataFrame:
+    def _disclosing_forms(self, texts: DataFrame, exposed: DataFrame) -> DataFrame:
         """The terms, and the classes of terms, that give away too much of some entity."""
-        sources = exposed.where(F.size("mentions") > 0).select("text_id", "mentions", "rest")
+        protected = F.array_distinct("mentions.entity").alias("entities")
+        sources = exposed.where(F.size("mentions") > 0).select("text_id", protected, "rest")
         sources = materialize(sources.dropDuplicates(["text_id"]), "sources")
         forms = self._forms_in(sources, "text_id")
         wanted = measure(forms.select("form").distinct())
         if not wanted.rows:
             return wanted.frame
-        different = materialize(ids.groupBy("text_id").agg(F.count("*").alias("copies")), "texts")
-        texts = join_lookup(texts, different.where(F.col("copies") > 1), ["text_id"], like=ids)
-        form_counts = self._form_counts(texts.fillna(1, ["copies"]), wanted)
-        total = different.count()
-
-        entities = sources.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-        entities = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
-        pairs = materialize(self._neighbours(sources).groupBy("entity", "form").count(), "pairs")
-        counted = materialize(join_lookup(pairs, form_counts, ["form"], "inner"), "pairs")
+        different = materialize(texts.groupBy("text_id").count(), "texts")
+        repeated = measure(different.where(F.col("count") > 1).select("text_id"))
+        form_counts = self._form_counts(one_of_each(texts, repeated, ["text_id"]), wanted)
+        discloses = partial(self._discloses, total=different.count())
+
+        # A form and an entity are together at most as often as either occurs. A form that is too
+        # common even for the commonest entity is so for all.
+        entities, with_entity = measure(_entities(sources)), F.col("with_entity")
+        most = F.lit(entities.frame.agg(F.max(with_entity)).first()[0])
+        rare = join_lookup(forms, form_counts.where(discloses(most, most)), ["form"], "inner")
         return (
-            join_lookup(counted, entities, ["entity"], "inner")
-            .where(self._discloses(F.col("count"), total))
+            join_lookup(materialize(rare, "forms"), entities, ["text_id"], "inner")
+            .where(discloses(F.least("with_form", with_entity), with_entity))
+            .groupBy("entity", "form", "with_entity", "with_form")
+            .count()
+            .where(discloses(F.col("count"), with_entity))
             .select("form")
             .distinct()
         )
@@ -200,10 +202,8 @@ class Sanitiser:
         is_exposed = (F.size("mentions") > 0) | F.lit(self.everywhere)
 
         numbered = marked.where(is_exposed).withColumn("document", F.monotonically_increasing_id())
-        blanked = spans.rewrite(text, F.col("mentions"), lambda _, n: F.repeat(F.lit(" "), n))
-        exposed = materialize(numbered, "exposed").withColumn("rest", blanked)
-        ids, texts = packed.select("text_id"), marked.select("text_id", blanked.alias("rest"))
-        replacements = self._replacements(self._disclosing_forms(ids, texts, exposed))
+        exposed = materialize(numbered, "exposed").withColumn("rest", _blanked(text))
+        replacements = self._replacements(self._disclosing_forms(packed.drop(ROW), exposed))
         masked = spans.rewrite(text, F.col("spans"), lambda span, _: span["replacement"])
 
         changed = self._with_spans(exposed, replacements).select(ROW, "spans", masked.alias("text"))

@@ -128,6 +128,20 @@ def test_a_name_is_not_hidden_by_copies_or_by_the_address_that_spells_it(spark):
     assert sanitised_among_others(spark, texts) == expected
 
 
+@pytest.mark.parametrize("near", [0, 3])
+def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark, near):
+    letters = [f"{{}} {prose(n, 5 if n < near else 100)} {{}}" for n in range(10)]
+    texts = [letter.format("Quillon", "q@example.org") for letter in letters]
+    expected = [letter.format("[REMOVED]", "[EMAIL]") for letter in letters]
+    assert sanitised_among_others(spark, texts) == expected
+
+
+def test_every_name_of_a_long_directory_is_masked(spark):
+    directory = " ".join(f"Q{n} at u{n}@example.org" for n in range(2000))
+    expected = " ".join(["[REMOVED] at [EMAIL]"] * 2000)
+    assert sanitised_among_others(spark, [directory]) == [expected]
+
+
 def test_odd_rows_come_back_once_and_copies_prove_nothing(cramped):
     cases = [(text, text) for text in [*ODD_TEXTS, "a" * 200_000 + " @", "1 " * 100_000]]
     cases += [("😀 ask Ada Quill at 10.0.0.1", "😀 ask [PERSON] at [IP]")] * 30
