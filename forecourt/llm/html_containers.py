@@ -205,13 +205,15 @@ class ScoredPage:
     def extract(self, paths: Sequence[str]) -> tuple[str, str | None]:
         """The text under the first of `paths` that leads to prose, and that path.
 
-        Without such a path, the text under the page's own best path, and None.
+        Without such a path, the text under the page's own best path, and None. A container inside
+        an `article` element stands for all of that element, so that its title and lead are kept.
         """
         if not self._scores:
             return "", None
         path, found = next(((p, at) for p in paths if (at := self._at(p))), (None, []))
         best = self._best(found)
         parts = _parts_of_article(best, found or self._at(self.best_path()))
-        inside = self._within(parts) - self._furniture
+        articles = {element for element in self._around(parts) if element.tag == "article"}
+        inside = self._within(parts | articles) - self._furniture
         blocks = ("".join(raw for e, raw in block if e in inside) for block in self._page.blocks)
         return "\n\n".join(filter(None, map(plain_text, filter(None, blocks)))), path

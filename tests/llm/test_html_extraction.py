@@ -80,6 +80,25 @@ def test_parts_of_an_article_that_resemble_furniture_stay(part, text):
     assert own_text(f"<article><p>{STORY}</p>{part}</article>") == f"{STORY}\n\n{text}"
 
 
+@pytest.mark.parametrize(
+    "inner",
+    [
+        '<div class="entry-content">{}</div>',
+        "<div><table><tr><td>{}</table></div>",
+        "<article>{}</article>",
+    ],
+)
+def test_an_article_keeps_the_short_blocks_around_its_long_body(inner):
+    body = prose(3, 300)
+    page = ScoredPage(
+        f"<div>Our shop</div><article><h2>Title</h2><p>Lead</p>{inner.format(body)}"
+        '<div class="share">Share this</div><p>End</p></article><article>Teaser</article>'
+    )
+    text, path = f"Title\n\nLead\n\n{body}\n\nEnd", page.best_path()
+    assert page.extract(()) == (text, None)
+    assert page.extract([path]) == (text, path)
+
+
 def test_an_article_in_several_like_containers_stays_whole():
     blocks = ["Short start.", prose(3, 300), "Short end."]
     source = "".join(f'<div class="paragraph">{block}</div>' for block in blocks)
