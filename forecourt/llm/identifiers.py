@@ -1,4 +1,4 @@
-"""Personal data that can be told by its form: mail and network addresses, cards and phones.
+"""Personal data that can be told by its form: mail and network addresses, cards, phones, secrets.
 
 The patterns are possessive and start only where a match can, so that long runs of letters or
 digits neither overflow the stack nor take quadratic time. A match that fails its test is dropped,
@@ -18,6 +18,7 @@ from forecourt.llm import spans
 from forecourt.llm.columns import lower_ascii
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_SECRET_NAME = "(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)"
 
 
 def _digits(value: Column) -> Column:
@@ -61,6 +62,18 @@ class Detector:
     marker: str = ""
 
 
+def _secret(sign: str) -> Detector:
+    """Values that `sign` gives to a name like token or password.
+
+    So that prose is not taken for one, a value has eight characters or more, and quotes or a digit.
+    """
+    assigned = rf"""{_SECRET_NAME}["']?[ \t]{{0,8}}{sign}[ \t]{{0,8}}"""
+    quoted = rf"""(?<={assigned}["'])[^\s"']++(?=["'])"""
+    bare = rf"""(?<={assigned})[^\s"'0-9{sign}]*+[0-9][^\s"']*+"""
+    pattern = rf"""(?<=[{sign} \t"'])(?=[^\s"']{{8}})(?:{quoted}|{bare})"""
+    return Detector("secret", pattern, identity=lambda value: value, marker=sign)
+
+
 EMAIL = Detector(
     "email",
     rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -69,7 +82,9 @@ EMAIL = Detector(
 IP = Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address)
 CARD = Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card, _digits)
 PHONE = Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits, marker="+")
-DETECTORS = (EMAIL, IP, CARD, PHONE)
+IDENTIFIERS = (EMAIL, IP, CARD, PHONE)
+SECRETS = (_secret("="), _secret(":"))
+DETECTORS = (*IDENTIFIERS, *SECRETS)
 
 
 def named(kind: str, names: Sequence[str]) -> Detector:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import merge_dropout
 from forecourt.llm.decontamination import Decontaminator
 from forecourt.llm.html_extraction import extract_main_text
-from forecourt.llm.identifiers import DETECTORS
+from forecourt.llm.identifiers import IDENTIFIERS
 from forecourt.llm.language import LanguageModel
 from forecourt.llm.measurements import with_measurements
 from forecourt.llm.quality_model import QualityModel
@@ -42,7 +42,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, as an audit that does not repeat the data.
 
     `spans` lists kind:start:end of all that is masked. `base_sha256` is the digest of that list
-    without the terms that only the corpus shows to be disclosing.
+    without the secrets, and without the terms that only the corpus shows to be disclosing.
     """
 
     def of_kind(*kinds: str) -> Column:
@@ -52,7 +52,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
-    kinds = [detector.kind for detector in DETECTORS]
+    kinds = [detector.kind for detector in IDENTIFIERS]
     sanitised = Sanitiser().sanitise(_documents(spark, data_dir))
     return sanitised.select(
         "doc_id",
@@ -61,6 +61,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.size(of_kind("term")).cast("long").alias("n_terms"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("sanitised_sha256"),
+        F.size(of_kind("secret")).cast("long").alias("n_secret"),
     )
 
 

@@ -1,11 +1,11 @@
-"""Removing documents by key, while shuffling as few of their texts as possible."""
+"""Removing and finding documents by key, while shuffling as few of their texts as possible."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import fits_broadcast, join_lookup
@@ -14,13 +14,14 @@ from forecourt.session import broadcast_limit
 
 # What a broadcast row of a number and its 64 bits takes.
 _BYTES_PER_WORD = 32
+_SIEVES = 4
 
 
 def _bits(packed: DataFrame) -> int:
     return broadcast_limit(packed.sparkSession) // _BYTES_PER_WORD * 64
 
 
-def _split(packed: DataFrame, listed: Measured, keys: Sequence[str]) -> list[DataFrame]:
+def _split(packed: DataFrame, listed: Measured, keys: Sequence[str | Column]) -> list[DataFrame]:
     """The rows whose `keys` are surely not `listed`, and those whose keys may be."""
     slot = F.pmod(F.xxhash64(*keys), F.lit(_bits(packed)))
     word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
@@ -51,3 +52,20 @@ def one_of_each(packed: DataFrame, repeated: Measured, keys: Sequence[str]) -> D
         return packed.dropDuplicates(list(keys))
     clear, suspects = _split(packed, repeated, keys)
     return clear.union(suspects.dropDuplicates(list(keys)))
+
+
+def sift(rows: DataFrame, listed: Measured, keys: Sequence[str]) -> DataFrame:
+    """All rows whose `keys` are `listed`, and those others that each of a few bitmaps suspects."""
+    if listed.rows >= _SIEVES * _bits(rows):
+        return rows
+    for seed in range(_SIEVES):
+        _, rows = _split(rows, listed, [F.lit(seed), *keys])
+    return rows
+
+
+def join_listed(packed: DataFrame, listed: Measured, keys: Sequence[str]) -> DataFrame:
+    """A left join with the `listed` keys, shuffling only the rows that their bitmap suspects."""
+    if fits_broadcast(listed) or listed.rows >= _bits(packed):
+        return join_lookup(packed, listed, keys)
+    clear, suspects = _split(packed, listed, keys)
+    return join_lookup(suspects, listed, keys).unionByName(clear, allowMissingColumns=True)

@@ -10,6 +10,7 @@ to its longest prefix that discloses nothing, or removed if there is none.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import spans
-from forecourt.llm.columns import ROW, let, pack, text_or_empty, unpack
+from forecourt.llm.columns import ROW, let, pack, unpack
 from forecourt.llm.identifiers import DETECTORS, Detector, mentions
-from forecourt.llm.removal import one_of_each
+from forecourt.llm.removal import join_listed, one_of_each, sift
 from forecourt.operators.skew import fits_broadcast, join_lookup
 from forecourt.operators.standardize import computed_once
 from forecourt.scratch import Measured, materialize, measure
@@ -28,17 +29,26 @@ from forecourt.scratch import Measured, materialize, measure
 REMOVED = "[REMOVED]"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-_SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
+_BREAK = r"[^\p{L}\p{M}\p{N}]"
+
+
+def _folded(text: Column) -> Column:
+    """Lower case that is the same for a word alone and in its text, which a final sigma is not."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
 def _distinct_terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
+    return F.array_distinct(F.regexp_extract_all(_folded(text), F.lit(_TERM), 0))
 
 
 def _blanked(text: Column) -> Column:
     return spans.rewrite(text, F.col("mentions"), lambda _, n: F.repeat(F.lit(" "), n))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _entities(sources: DataFrame) -> DataFrame:
     """One row for each text and `entity` in it, with the number of texts `with_entity`.
 
@@ -63,8 +73,12 @@ class Sanitiser:
     document the two stand. Every pair is judged, however rare, as if the term had been in
     `smoothing` further documents that tell nothing about the entity. Copies of one text count as
     one document, so that they prove nothing. A term can be generalised to each of the lengths in
-    `prefixes`. Documents that mention no entity are left alone, unless terms are to be masked
-    `everywhere`.
+    `prefixes`.
+
+    A term tells of an entity even where that is not mentioned, so every document is searched. Any
+    word of a text meets that text's entities once, though. For the documents without a mention a
+    pair is therefore judged with one of its shared texts left out, unless the same terms are to be
+    masked `everywhere`.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -74,6 +88,11 @@ class Sanitiser:
     everywhere: bool = False
     text_column: str = "text"
 
+    def _marked(self, texts: DataFrame) -> DataFrame:
+        """Add the `mentions` in each text, and its `rest`, in which they are blanked."""
+        marked = computed_once(texts, "mentions", mentions(F.col("text"), self.detectors))
+        return marked.withColumn("rest", _blanked(F.col("text")))
+
     def _forms(self, terms: Column) -> Column:
         """The terms and the classes of terms that they can be generalised to, each once."""
 
@@ -89,10 +108,12 @@ class Sanitiser:
         forms = self._forms(_distinct_terms(F.col("rest")))
         return texts.select(*kept, F.explode(forms).alias("form"))
 
-    def _discloses(self, together: Column, with_entity: Column, total: int) -> Column:
+    def _discloses(
+        self, together: Column, with_entity: Column, total: int, left_out: int = 0
+    ) -> Column:
         """Whether a form discloses an entity if they are `together` in so many of `total` texts."""
-        prior = with_entity / total
-        posterior = (together + self.smoothing * prior) / (F.col("with_form") + self.smoothing)
+        prior, with_form = with_entity / total, F.col("with_form") - left_out
+        posterior = (together - left_out + self.smoothing * prior) / (with_form + self.smoothing)
         information = F.log(posterior / prior)
         return (information > 1e-9) & (information >= -self.disclosure * F.log(prior) - 1e-9)
 
@@ -102,21 +123,23 @@ class Sanitiser:
         If the wanted forms can be broadcast, the others are dropped where they lie, so that the
         corpus's vocabulary is not shuffled. Otherwise the result holds them too.
         """
-        marked = computed_once(texts, "mentions", mentions(F.col("text"), self.detectors))
-        forms = self._forms_in(marked.withColumn("rest", _blanked(F.col("text"))))
+        forms = self._forms_in(self._marked(texts))
         if fits_broadcast(wanted):
             forms = join_lookup(forms, wanted, ["form"], "semi")
         return forms.groupBy("form").agg(F.count("*").alias("with_form"))
 
     def _disclosing_forms(self, texts: DataFrame, exposed: DataFrame) -> DataFrame:
-        """The terms, and the classes of terms, that give away too much of some entity."""
+        """The terms, and the classes of terms, that give away too much of some entity.
+
+        `unaided` says whether a form does so in a document without a mention too.
+        """
         protected = F.array_distinct("mentions.entity").alias("entities")
-        sources = exposed.where(F.size("mentions") > 0).select("text_id", protected, "rest")
+        sources = exposed.select("text_id", protected, "rest")
         sources = materialize(sources.dropDuplicates(["text_id"]), "sources")
         forms = self._forms_in(sources, "text_id")
         wanted = measure(forms.select("form").distinct())
         if not wanted.rows:
-            return wanted.frame
+            return wanted.frame.withColumn("unaided", F.lit(False))
         different = materialize(texts.groupBy("text_id").count(), "texts")
         repeated = measure(different.where(F.col("count") > 1).select("text_id"))
         form_counts = self._form_counts(one_of_each(texts, repeated, ["text_id"]), wanted)
@@ -127,52 +150,69 @@ class Sanitiser:
         entities, with_entity = measure(_entities(sources)), F.col("with_entity")
         most = F.lit(entities.frame.agg(F.max(with_entity)).first()[0])
         rare = join_lookup(forms, form_counts.where(discloses(most, most)), ["form"], "inner")
+        together, left_out = F.col("count"), 0 if self.everywhere else 1
+        is_elsewhere = F.col("with_form") > together
+        unaided = F.when(is_elsewhere, discloses(together, with_entity, left_out=left_out))
         return (
             join_lookup(materialize(rare, "forms"), entities, ["text_id"], "inner")
             .where(discloses(F.least("with_form", with_entity), with_entity))
             .groupBy("entity", "form", "with_entity", "with_form")
             .count()
-            .where(discloses(F.col("count"), with_entity))
-            .select("form")
-            .distinct()
+            .where(discloses(together, with_entity))
+            .groupBy("form")
+            .agg(F.bool_or(unaided.otherwise(False)).alias("unaided"))
         )
 
     def _replacements(self, disclosing_forms: DataFrame) -> DataFrame:
         """Every disclosing `term`, with the narrowest harmless class of it as `replacement`."""
         disclosing = measure(disclosing_forms.withColumn("discloses", F.lit(True)))
-        terms = disclosing.frame.where(~F.col("form").endswith("*")).selectExpr("form AS term")
+        terms = disclosing.frame.where(~F.col("form").endswith("*"))
+        terms = terms.selectExpr("form AS term", "unaided")
         choices = terms.withColumn("form", F.explode(self._forms(F.array("term"))))
         harmless_length = F.when(F.isnull("discloses"), F.length("form"))
         narrowest = F.coalesce(F.max_by("form", harmless_length), F.lit(REMOVED))
-        judged = join_lookup(choices, disclosing, ["form"])
-        return judged.groupBy("term").agg(narrowest.alias("replacement"))
+        forms = disclosing.reduced_to(disclosing.frame.drop("unaided"))
+        judged = join_lookup(choices, forms, ["form"])
+        return judged.groupBy("term", "unaided").agg(narrowest.alias("replacement"))
 
-    def _with_spans(self, exposed: DataFrame, replacements: DataFrame) -> DataFrame:
-        """Add the `spans` of the mentions and of the terms that have replacements.
+    def _terms_to_mask(self, marked: DataFrame, replacements: Measured) -> DataFrame:
+        """The `digest` of every text that has `terms` to replace, and their numbers in it.
 
-        Terms are found by their number in the text, and measured out only in texts that have some.
+        A text is split at every character that belongs to no term, and the pieces are numbered.
         """
-        words = F.posexplode(F.regexp_extract_all("rest", F.lit(_TERM), 0)).alias("number", "term")
-        words = exposed.select("document", words).withColumn("term", F.lower("term"))
-        terms = (
-            join_lookup(words, replacements, ["term"], "inner")
-            .groupBy("document")
-            .agg(F.collect_list(F.struct("number", "replacement")).alias("terms"))
-        )
-
-        def located(places: Column) -> Column:
-            return F.transform(
-                "terms",
-                lambda term: F.struct(
-                    places[term["number"]]["start"].alias("start"),
-                    F.lit(len(self.detectors)).alias("rank"),
-                    places[term["number"]]["end"].alias("end"),
-                    F.lit("term").alias("kind"),
-                    term["replacement"].alias("replacement"),
-                ),
+        pieces = F.posexplode(F.split("rest", _BREAK)).alias("number", "term")
+        has_mention = (F.size("mentions") > 0).alias("has_mention")
+        words = marked.select("digest", has_mention, "rest").select("digest", "has_mention", pieces)
+        words = computed_once(words.where(F.col("term") != ""), "term", _folded(F.col("term")))
+        if not fits_broadcast(replacements):
+            words = materialize(sift(words, replacements, ["term"]), "words")
+        terms = F.sort_array(F.collect_set(F.struct("number", "replacement"))).alias("terms")
+        found = join_lookup(words, replacements, ["term"], "inner").where("has_mention OR unaided")
+        return found.groupBy("digest").agg(terms)
+
+    def _term_spans(self, pieces: Column) -> Column:
+        """Where the `terms` lie among the `pieces` of their text, each piece measured once."""
+
+        def stride(term: Column, at: Column) -> Column:
+            first = F.coalesce(F.get("terms", at - 1)["number"] + 1, F.lit(0))
+            passed = F.sequence(first, term["number"])
+            return F.aggregate(passed, F.lit(0), lambda total, n: total + F.length(pieces[n]) + 1)
+
+        def span(term: Column, next_start: Column) -> Column:
+            return F.struct(
+                (next_start - 1 - F.length(pieces[term["number"]])).alias("start"),
+                F.lit(len(self.detectors)).alias("rank"),
+                (next_start - 1).alias("end"),
+                F.lit("term").alias("kind"),
+                term["replacement"].alias("replacement"),
             )
 
-        term_spans = F.when(F.isnotnull("terms"), let(spans.matches(F.col("rest"), _TERM), located))
+        strides = F.transform("terms", stride)
+        return F.zip_with("terms", let(strides, lambda n: spans.running(n, operator.add)), span)
+
+    def _with_spans(self, marked: DataFrame) -> DataFrame:
+        """Add the `spans` of the `mentions` and of the `terms`."""
+        term_spans = F.when(F.isnotnull("terms"), let(F.split("rest", _BREAK), self._term_spans))
         tags = F.array(*(F.lit(f"[{detector.kind.upper()}]") for detector in self.detectors))
         mention_spans = F.transform(
             "mentions",
@@ -181,7 +221,7 @@ class Sanitiser:
         ordered = F.sort_array(F.concat(mention_spans, F.coalesce(term_spans, F.array())))
         fields = ("kind", "start", "end", "replacement")
         found = F.transform(ordered, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
-        return exposed.join(terms.hint("merge"), "document", "left").withColumn("spans", found)
+        return computed_once(marked, "spans", found)
 
     def sanitise(self, docs: DataFrame) -> DataFrame:
         """Rewrite the text, and add the `spans` of the original that were replaced.
@@ -193,19 +233,17 @@ class Sanitiser:
         one document. Texts of any length are searched whole. A term exactly on the threshold
         discloses. An input column named `spans` is replaced, and all others stay.
         """
-        packed = pack(docs, text=text_or_empty(self.text_column))
-        packed = packed.withColumn("text_id", F.xxhash64("text"))
         original = F.col(ROW)[self.text_column].cast("string")
-        text = F.make_valid_utf8(original)
-        found = mentions(F.col("text"), self.detectors)
-        marked = computed_once(packed, "mentions", found).drop("text")
-        is_exposed = (F.size("mentions") > 0) | F.lit(self.everywhere)
-
-        numbered = marked.where(is_exposed).withColumn("document", F.monotonically_increasing_id())
-        exposed = materialize(numbered, "exposed").withColumn("rest", _blanked(text))
-        replacements = self._replacements(self._disclosing_forms(packed.drop(ROW), exposed))
-        masked = spans.rewrite(text, F.col("spans"), lambda span, _: span["replacement"])
-
-        changed = self._with_spans(exposed, replacements).select(ROW, "spans", masked.alias("text"))
-        untouched = marked.where(~is_exposed).select(ROW, F.array().cast(_SPANS), original)
-        return unpack(changed.union(untouched), "spans", **{self.text_column: F.col("text")})
+        text = F.coalesce(F.make_valid_utf8(original), F.lit(""))
+        packed = pack(docs).withColumn("digest", _digest(text))
+        texts = packed.select(text.alias("text"), F.xxhash64(text).alias("text_id"))
+
+        marked = self._marked(texts.withColumn("digest", _digest(F.col("text"))))
+        exposed = marked.where(F.size("mentions") > 0)
+        replacements = measure(self._replacements(self._disclosing_forms(texts, exposed)))
+        terms = measure(self._terms_to_mask(marked, replacements))
+
+        with_terms = join_listed(packed, terms, ["digest"]).withColumn("text", text)
+        masked = spans.rewrite(F.col("text"), F.col("spans"), lambda span, _: span["replacement"])
+        rewritten = {self.text_column: F.when(F.size("spans") > 0, masked).otherwise(original)}
+        return unpack(self._with_spans(self._marked(with_terms)), "spans", **rewritten)

@@ -1,4 +1,4 @@
-"""All addresses, numbers and names here are made up for the tests."""
+"""All addresses, numbers, credentials and names here are made up for the tests."""
 
 import hashlib
 import random
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import queries
 from forecourt.llm.identifiers import DETECTORS, mentions, named
 from forecourt.llm.sanitisation import Sanitiser
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, session_with
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_kept,
@@ -136,6 +136,48 @@ def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark, nea
     assert sanitised_among_others(spark, texts) == expected
 
 
+@pytest.mark.parametrize("limit", ["1m", "64", "-1"])
+def test_a_disclosing_name_is_masked_in_documents_without_the_address(spark, limit):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": limit})
+    letters = [f"{verb} {{0}} at {{1}}" for verb in ("ask", "tell", "thank", "call", "meet")]
+    letters += ["{0} is ill 😀 , so -- {0}"] * 2
+    texts = [letter.format("Quillon Zeddo", "q@example.org") for letter in letters]
+    expected = [letter.format("[REMOVED] [REMOVED]", "[EMAIL]") for letter in letters]
+    assert sanitised_among_others(session, texts) == expected
+
+
+@pytest.mark.parametrize("everywhere, apart", [(False, "Zeddo"), (True, "[REMOVED]")])
+def test_a_word_that_met_an_address_once_goes_elsewhere_only_on_request(spark, everywhere, apart):
+    # P(c) = 1/202 and P(c | t) = 2/5, so the term gives away 83% of the entity's information.
+    docs = documents(spark, ["Zeddo q@example.org", "Zeddo", *map(str, range(200))])
+    rows = in_order(Sanitiser(disclosure=0.8, everywhere=everywhere).sanitise(docs))
+    assert [row["text"] for row in rows[:2]] == ["[REMOVED] [EMAIL]", apart]
+
+
+def test_a_name_with_a_final_sigma_is_masked_whatever_follows_it(spark):
+    texts = ["ask ΣΊΣΥΦΟΣ.ask q@example.org"]
+    assert sanitised_among_others(spark, texts) == ["ask [REMOVED].ask [EMAIL]"]
+
+
+def test_secrets_are_masked_in_documents_without_other_personal_data(spark):
+    cases = {
+        'the token = "0123abcd4567ef89" is for Quillon': 'the token = "[SECRET]" is for [REMOVED]',
+        "the api key is API_KEY=made-up-4-tests": "the api key is API_KEY=[SECRET]",
+        "a password 😀 {'password': 'madeupword'}": "a password 😀 {'password': '[SECRET]'}",
+        "the secret : patience": "the secret : patience",
+        "a token = 42": "a token = 42",
+    }
+    assert sanitised_among_others(spark, list(cases)) == list(cases.values())
+
+
+def test_the_audit_lists_secrets_apart_from_the_base_spans(spark, tmp_path):
+    docs = documents(spark, ['a@b.c token = "0123abcd"'])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = in_order(queries.personal_data_spans(spark, str(tmp_path)))
+    assert (row["spans"], row["n_secret"]) == ("email:0:5,secret:15:23", 1)
+    assert row["base_sha256"] == hashlib.sha256(b"email:0:5").hexdigest()
+
+
 def test_every_name_of_a_long_directory_is_masked(spark):
     directory = " ".join(f"Q{n} at u{n}@example.org" for n in range(2000))
     expected = " ".join(["[REMOVED] at [EMAIL]"] * 2000)
