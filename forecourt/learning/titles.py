@@ -18,7 +18,7 @@ from forecourt.learning.evaluation import evaluation_ads, is_held_out, write_rep
 from forecourt.operators.dedup import keep_first
 from forecourt.operators.skew import join_long_tail
 from forecourt.operators.standardize import computed_once
-from forecourt.scratch import Measured, materialize, scratch_path, scratch_scope
+from forecourt.scratch import Measured, materialize, measure, scratch_path, scratch_scope
 from forecourt.sources.tables import read_table, write_measured, write_table
 
 _PRIOR_ROWS = 5
@@ -51,10 +51,28 @@ def learn_rules(rows: DataFrame, text: str, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def _ranked(rules: DataFrame | Measured) -> Measured:
+    """The rules with a `_rank` each, which is lower for the more reliable, then the lesser cue."""
+    stored = rules.frame if isinstance(rules, Measured) else materialize(rules, "rules")
+    ordered = stored.orderBy(F.desc_nulls_last("reliability"), "cue")
+    return measure(ordered.withColumn("_rank", F.monotonically_increasing_id()))
+
+
 def apply_rules(rows: DataFrame, key: str, text: str, rules: DataFrame | Measured) -> DataFrame:
-    """The rows with their most reliable rule in place of their text."""
-    matched = join_long_tail(_with_cues(rows, text), rules, ["cue"])
-    return keep_first(matched, [key], [F.desc_nulls_last("reliability"), F.col("cue")])
+    """The rows with their most reliable rule in place of their text.
+
+    Cues are many times the rows, so they are never sorted: a task keeps only the lowest rank that
+    it has met for each row, and the rule of that rank is fetched afterwards.
+    """
+    ranked = _ranked(rules)
+    ranks = measure(ranked.frame.select("cue", "_rank"))
+    best = (
+        join_long_tail(_with_cues(rows, text), ranks, ["cue"])
+        .groupBy(*rows.drop(text).columns)
+        .agg(F.min("_rank").alias("_rank"))
+    )
+    best = materialize(keep_first(best, [key], [F.asc_nulls_last("_rank")]), "best")
+    return join_long_tail(best, ranked, ["_rank"]).drop("_rank").fillna("", ["cue"])
 
 
 def model_from_title(

@@ -5,14 +5,17 @@ from collections import defaultdict
 from statistics import fmean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.cars_sql import CURRENT_ADS, INSIGHTS
+from forecourt.learning import titles as title_rules
 from forecourt.learning.completion import completed_deal_insights
 from forecourt.learning.prices import PriceModel, fair_price_estimates, suspicious_bargains
-from forecourt.learning.titles import model_from_title
+from forecourt.learning.titles import apply_rules, model_from_title
 from forecourt.learning.years import YearModel, estimate_unknown_year
+from forecourt.operators.dedup import keep_first
 from tests import made_up
-from tests.helpers import Dataset, by_id, frame, run_sql, table_rows, write_tables
+from tests.helpers import Dataset, by_id, frame, run_sql, session_with, table_rows, write_tables
 
 NEARLY_NEW = {"make": "Avor", "model": "Grand One", "year": 2023, "mileage": 13000}
 
@@ -132,6 +135,30 @@ def test_the_case_of_a_headline_does_not_matter(spark, tmp_path):
     assert [models[key] for key in titles] == ["Grand One", "Grand One", "One"]
 
 
+@pytest.mark.parametrize("limit", ["1m", "4k", "-1"])
+def test_the_best_rule_is_found_without_sorting_a_row_for_every_cue(spark, monkeypatch, limit):
+    def counting(rows, *order):
+        assert rows.count() <= len(texts)
+        return keep_first(rows, *order)
+
+    monkeypatch.setattr(title_rules, "keep_first", counting)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": limit})
+    listed = [("one", "A", 0.5), ("grand", "B", 0.5), ("grand one", "C", 0.9)]
+    listed += [(f"w{n}", "D", n / 1000) for n in range(300)]
+    rules = session.createDataFrame(listed, "cue string, predicted string, reliability double")
+    texts = [(1, "Grand One " * 20), (2, "one grand"), (3, "w7 w250 w8"), (4, "other"), (5, None)]
+    texts += [(None, "w1"), (None, "one")]
+    rows = session.createDataFrame(texts, "id int, title string").withColumn("n", F.length("title"))
+    assert list(map(tuple, apply_rules(rows, "id", "title", rules).orderBy("id").collect())) == [
+        (None, 3, "one", "A", 0.5),
+        (1, 200, "grand one", "C", 0.9),
+        (2, 9, "grand", "B", 0.5),
+        (3, 10, "w250", "D", 0.25),
+        (4, 5, "", None, None),
+        (5, None, "", None, None),
+    ]
+
+
 def test_only_bargains_that_cannot_be_true_are_held_back(spark, tmp_path):
     bait = {
         "token_price": NEARLY_NEW | {"price": 1.0},
