Shuffle only what may disclose an entity in personal_data_spans

Symptom: personal_data_spans shuffled 1.32 times its input, 673 MB written and read on 0.51 GB.
Evidence: counts of the whole vocabulary took 179 MB, their join with every word beside a mention 138 MB and whole texts 230 MB, although only 177,345 forms disclose anything.
Fix: filter before each shuffle. A form is ruled out once it is too common for the entities beside it, rows are sifted by bitmaps of bounded size, and texts without a mention are searched only for the terms that count there. Results are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1124 -> 1139 s, shuffle 0.52 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 5.03 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 92 -> 103 MB; at 6 GB of input CPU 7450 -> 6769 s, shuffle 4.53 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 49.48 -> 50.16 GB, longest task 64 -> 60 s, peak JVM execution memory of a task 352 -> 192 MB; with hot keys, at 0.6 GB of input CPU 534 -> 484 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.13 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -12,7 +12,7 @@ from forecourt.operators.skew import fits_broadcast, join_lookup
 from forecourt.scratch import Measured
 from forecourt.session import broadcast_limit
 
-# What a broadcast row of a number and its 64 bits takes.
+# What a broadcast row of a number and its 64 bits takes. Each further sieve adds 8 bytes.
 _BYTES_PER_WORD = 32
 _SIEVES = 4
 
@@ -21,14 +21,21 @@ def _bits(packed: DataFrame) -> int:
     return broadcast_limit(packed.sparkSession) // _BYTES_PER_WORD * 64
 
 
-def _split(packed: DataFrame, listed: Measured, keys: Sequence[str | Column]) -> list[DataFrame]:
-    """The rows whose `keys` are surely not `listed`, and those whose keys may be."""
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_bits(packed)))
-    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
-    flags = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("flags")
-    bitmap = listed.frame.groupBy(word.alias("word")).agg(flags)
-    marked = packed.join(F.broadcast(bitmap), word == F.col("word"), "left")
-    is_suspect = F.getbit("flags", bit).eqNullSafe(1)
+def _split(
+    packed: DataFrame, listed: Measured, keys: Sequence[str], sieves: int = _SIEVES
+) -> list[DataFrame]:
+    """The rows whose `keys` are surely not `listed`, and those that pass all `sieves`.
+
+    Each sieve is a bitmap, whose size follows the broadcast threshold and not the data.
+    """
+    word = F.pmod(F.xxhash64(*keys), F.lit(_bits(packed) // 64))
+    flags, is_suspect = [], F.lit(True)
+    for seed in range(sieves):
+        bit, name = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(64)).cast("int"), f"flags_{seed}"
+        flags.append(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias(name))
+        is_suspect &= F.getbit(name, bit).eqNullSafe(1)
+    bitmaps = listed.frame.groupBy(word.alias("word")).agg(*flags)
+    marked = packed.join(F.broadcast(bitmaps), word == F.col("word"), "left")
     return [marked.where(c).select(*packed.columns) for c in (~is_suspect, is_suspect)]
 
 
@@ -42,7 +49,7 @@ def without(packed: DataFrame, unwanted: Measured, keys: Sequence[str]) -> DataF
     exactly = partial(join_lookup, lookup=unwanted, keys=keys, how="anti", null_safe=True)
     if fits_broadcast(unwanted) or unwanted.rows >= _bits(packed):
         return exactly(packed)
-    clear, suspects = _split(packed, unwanted, keys)
+    clear, suspects = _split(packed, unwanted, keys, sieves=1)
     return clear.union(exactly(suspects))
 
 
@@ -58,9 +65,8 @@ def sift(rows: DataFrame, listed: Measured, keys: Sequence[str]) -> DataFrame:
     """All rows whose `keys` are `listed`, and those others that each of a few bitmaps suspects."""
     if listed.rows >= _SIEVES * _bits(rows):
         return rows
-    for seed in range(_SIEVES):
-        _, rows = _split(rows, listed, [F.lit(seed), *keys])
-    return rows
+    _, suspects = _split(rows, listed, keys)
+    return suspects
 
 
 def join_listed(packed: DataFrame, listed: Measured, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import uuid
 from pathlib import Path
 from typing import NamedTuple
 
@@ -122,6 +123,22 @@ def shuffles_stored_rows(result):
     return False
 
 
+def stage_totals(spark, run, *counters):
+    """What `run` returns, and the sum of each of the `counters` over the stages that it starts."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = run()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    ids = {stage for job in jobs for stage in job.stageIds}
+    stages = [scala.statusStore().lastStageAttempt(stage) for stage in ids]
+    return result, *(sum(getattr(stage, name)() for stage in stages) for name in counters)
+
+
 def session_with(spark, settings):
     """Another session on the same cores, so that its settings affect no other test."""
     session = spark.newSession()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import queries
 from forecourt.llm.identifiers import DETECTORS, mentions, named
 from forecourt.llm.sanitisation import Sanitiser
-from tests.helpers import physical_plan, session_with
+from tests.helpers import physical_plan, session_with, stage_totals
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_kept,
@@ -197,5 +197,40 @@ def test_odd_rows_come_back_once_and_copies_prove_nothing(cramped):
     assert_clashes_kept(rows)
 
 
+def test_words_that_can_disclose_nothing_are_not_shuffled(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    common = " ".join(f"c{n}" for n in range(300))
+    letters = [f"{common} Q{n} u{n}@example.org" for n in range(200)]
+    others = [" ".join(f"w{n}x{at}" for at in range(300)) for n in range(200)]
+    docs = documents(session, letters + others)
+    rows, shuffled = stage_totals(
+        session, lambda: in_order(Sanitiser().sanitise(docs)), "shuffleWriteRecords"
+    )
+    assert all(re.fullmatch(rf"{common} q\d*\* \[EMAIL]", row["text"]) for row in rows[:200])
+    assert [row["text"] for row in rows[200:]] == others
+    # The letters have 60,000 common words, and the others as many that no letter has.
+    assert shuffled < 20_000
+
+
+@pytest.mark.parametrize("limit", ["1m", "64"])
+def test_a_name_is_judged_by_its_commonest_entity_among_nulls_and_copies(spark, limit):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": limit})
+    verbs = ("ask", "tell", "thank", "call", "meet")
+    cases = [(f"{verb} Quillon at q@example.org", f"{verb} [REMOVED] at [EMAIL]") for verb in verbs]
+    cases += [("ask Quillon at 10.0.0.1", "ask [REMOVED] at [IP]")]
+    cases += [(f"ask Zeddo at 10.0.1.{n}", "ask Zeddo at [IP]") for n in range(5)]
+    cases += [(None, None), ("", ""), ("bare@example.org", "[EMAIL]")]
+    cases += [(f"{' '.join(verbs)} at {n}",) * 2 for n in range(200)]
+    texts, expected = zip(*cases * 2)
+    docs = documents(session, texts, [None, *(n // 2 for n in range(len(texts) - 1))])
+    rows = in_order(Sanitiser().sanitise(docs))
+    assert sorted((row["text"] for row in rows), key=repr) == sorted(expected, key=repr)
+
+
+def test_mentions_without_any_term_around_them_are_masked(spark):
+    rows = in_order(Sanitiser().sanitise(documents(spark, ["q@example.org", None])))
+    assert [row["text"] for row in rows] == ["[EMAIL]", None]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert Sanitiser().sanitise(documents(spark, [])).collect() == []
