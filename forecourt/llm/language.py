@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,36 +38,57 @@ _SHARPNESS = 10
 _BILINGUAL = 0.9
 
 
-def _spectra(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a few texts at a time: their distinct hashed n-grams, and the offsets of the texts."""
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """What `np.unique` gives, which takes several times as long on the hashes of one text."""
+    ordered = np.sort(hashes, axis=None)
+    is_first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    return ordered.compress(is_first)
+
+
+def _hashed_grams(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """For a few texts at a time: each text's hashed n-grams, a row per length, with repeats."""
     spaced = pc.utf8_replace_slice(pc.utf8_lower(texts), 0, 0, " ")
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         points, offsets = code_points(spaced[first : first + _TEXTS_AT_ONCE])
-        numbers = np.arange(len(offsets), dtype=np.uint32) << _GRAM_BITS
-        owners = numbers[:-1].repeat(np.diff(offsets))
-        grams = np.empty((LONGEST_GRAM, len(points)), np.uint32)
-        hashes = np.zeros(len(points), np.uint32)
-        for row in grams:
+        hashes = np.empty((LONGEST_GRAM, len(points)), np.uint32)
+        np.multiply(points, _MULTIPLIER, out=hashes[0])
+        for shorter, longer in pairwise(hashes):
+            np.right_shift(shorter[:-1], 15, out=longer[1:])
+            longer[1:] ^= shorter[:-1]
             # At the start of a text the longer n-grams repeat shorter ones, and so add nothing.
-            shorter = np.roll(hashes ^ hashes >> 15, 1)
-            shorter[offsets[:-1]] = 0
-            hashes = (shorter + points) * _MULTIPLIER
-            row[:] = hashes >> (32 - _GRAM_BITS) | owners
-        grams = np.sort(grams, axis=None)
-        grams = grams[np.append(True, grams[1:] != grams[:-1])]
-        yield grams & ((1 << _GRAM_BITS) - 1), np.searchsorted(grams, numbers)
+            longer[offsets[:-1]] = 0
+            longer += points
+            longer *= _MULTIPLIER
+        hashes >>= 32 - _GRAM_BITS
+        yield [hashes[:, start:end] for start, end in pairwise(offsets.tolist())]
+
+
+def _spectra(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct hashed n-grams of each text."""
+    return [_distinct(hashes) for some in _hashed_grams(texts) for hashes in some]
 
 
 def _presence(texts: pa.Array, grams: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few texts at a time: their presence vectors of length 1, in the columns of `grams`."""
-    columns = np.full(1 << _GRAM_BITS, len(grams), np.int32)
+    """For a few texts at a time: their presence vectors of length 1, in the columns of `grams`.
+
+    A repeated n-gram sets the same cell again, so only those without a column are sorted to be
+    counted. Each matrix overwrites the one before it.
+    """
+    spare = len(grams)
+    columns = np.full(1 << _GRAM_BITS, spare, np.int32)
     columns[grams] = np.arange(len(grams))
-    for found, offsets in _spectra(texts):
-        sizes = np.diff(offsets)
-        matrix = np.zeros((len(sizes), len(grams) + 1), np.float32)
-        cells = (np.arange(len(sizes)) * matrix.shape[1]).repeat(sizes) + columns.take(found)
-        matrix.ravel()[cells] = (sizes.astype(np.float32) ** -0.5).repeat(sizes)
-        yield matrix[:, :-1]
+    matrix = np.empty((min(len(texts), _TEXTS_AT_ONCE), spare + 1), np.float32)
+    for some in _hashed_grams(texts):
+        for row, hashes in zip(matrix, some):
+            # A very long text sheds its repeats first, which bounds the memory of its cells.
+            found = _distinct(hashes) if hashes.size > len(columns) else hashes.ravel()
+            cells = columns.take(found)
+            row.fill(0)
+            row[cells.astype(np.intp)] = 1
+            known, others = row[:spare], _distinct(found.compress(cells == spare))
+            known *= np.power(known @ known + len(others), -0.5)
+        yield matrix[: len(some), :spare]
 
 
 class Landmarks:
@@ -121,8 +143,7 @@ def _training_sample(docs: DataFrame, per_language: int) -> DataFrame:
 
 
 def _spectrum_lists(texts: pa.Array) -> list[pa.Array]:
-    lists = [pa.ListArray.from_arrays(at, grams.astype(np.int32)) for grams, at in _spectra(texts)]
-    return [pa.concat_arrays(lists)]
+    return [pa.array(_spectra(texts), pa.list_(pa.int32()))]
 
 
 def _predict(

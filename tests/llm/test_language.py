@@ -1,7 +1,9 @@
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,31 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark, m
     assert scores == pytest.approx(odds.max(axis=1) / (odds.sum(axis=1) + 1), abs=0.002)
 
 
+def plain_spectrum(text):
+    found, hashes = set(), [0] * LONGEST_GRAM
+    for point in map(ord, f" {pc.utf8_lower(text).as_py()}"):
+        hashes = [((h ^ h >> 15) + point) * 0x9E3779B1 % 2**32 for h in (0, *hashes[:-1])]
+        found.update(h >> 14 for h in hashes)
+    return sorted(found)
+
+
+def test_presence_counts_every_gram_once_whatever_texts_came_before():
+    texts = [text or "" for text in ODD_TEXTS] * 4 + [prose(1, 12_000), prose(2, 30), ""]
+    grams = np.array(plain_spectrum(prose(3, 30)))
+    rows = np.vstack([some.copy() for some in language._presence(pa.array(texts), grams)])
+    for row, spectrum in zip(rows, map(plain_spectrum, texts), strict=True):
+        scale = np.array([len(spectrum)], np.float32) ** -0.5
+        assert np.array_equal(row, np.isin(grams, spectrum) * scale)
+
+
+def test_grams_that_the_model_knows_are_not_sorted(monkeypatch):
+    text, sort = prose(1, 500), Mock(wraps=np.sort)
+    monkeypatch.setattr(np, "sort", sort)
+    (rows,) = language._presence(pa.array([text]), np.array(plain_spectrum(text)))
+    assert rows.all()
+    assert sum(call.args[0].size for call in sort.call_args_list) == 0
+
+
 def test_held_out_languages_are_predicted(sample, sample_documents):
     rows = in_order(queries.document_languages(*sample))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
