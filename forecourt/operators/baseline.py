@@ -116,9 +116,14 @@ def merge_totals(parts: DataFrame, keys: Sequence[str], metrics: Sequence[Metric
     return parts.groupBy(*keys).agg(*added_totals(metrics))
 
 
-def baseline(rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric]) -> DataFrame:
-    """The mean of every metric per group, in one aggregation. Null is a key like any other."""
-    return group_totals(rows, keys, metrics).select(*keys, *means(metrics))
+def baseline(
+    rows: DataFrame, keys: Sequence[str], metrics: Sequence[Metric], kept: Sequence[str] = ()
+) -> DataFrame:
+    """The mean of every metric per group, in one aggregation. Null is a key like any other.
+
+    `kept` names the totals that stay beside the means.
+    """
+    return group_totals(rows, keys, metrics).select(*keys, *means(metrics), *kept)
 
 
 def trailing_baseline(

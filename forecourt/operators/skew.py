@@ -22,14 +22,21 @@ _HOT_KEYS_PER_PARTITION = 2
 _PIECES_PER_TASK = 8
 
 
-def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `_size` of the keys met in a thin probe, which decides where rows go, never whether."""
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str], weight: str | None) -> DataFrame:
+    """The `_size` of the keys met in a thin probe, which decides where rows go, never whether.
+
+    Rows that hold counts in a `weight` column are added up instead.
+    """
+    if weight:
+        return rows.groupBy(*keys).agg(F.sum(weight).alias("_size"))
     rate = min(1.0, _PROBES_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
     probe = rows.select(*keys).sample(fraction=rate, seed=0)
     return probe.groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str | Column], weight: str | None = None
+) -> DataFrame | None:
     """The hashes of the keys too large for one task, each with the `_pieces` it needs.
 
     The list is bounded by the number of partitions and so safe to broadcast: a key that it has
@@ -38,7 +45,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame | None:
     spark = rows.sparkSession
     limit, partitions = hot_key_rows(spark), shuffle_partitions(spark)
     largest = (
-        _estimated_sizes(rows.select(F.xxhash64(*keys).alias("_key_hash")), ["_key_hash"])
+        _estimated_sizes(rows.withColumn("_key_hash", F.xxhash64(*keys)), ["_key_hash"], weight)
         .where(F.col("_size") > limit)
         .orderBy(F.desc("_size"))
         .take(_HOT_KEYS_PER_PARTITION * partitions)
@@ -100,13 +107,15 @@ def join_lookup(
     how: str = "left",
     null_safe: bool = False,
     like: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `lookup` that has few rows per key but may have many keys.
 
     The lookup is measured. Within `spark.sql.autoBroadcastJoinThreshold` it is broadcast and
     `rows` stay where they are. Beyond it the join shuffles: the rows of a hot key are salted,
     and that key's lookup rows are repeated for each salt. `rows` are then read twice, so they
-    should be a cheap scan, or else be `like` one that has about the same keys.
+    should be a cheap scan, or else be `like` one that has about the same keys. A row of that one
+    stands for as many as its `weight` column says, if one is named.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how}")
@@ -116,7 +125,7 @@ def join_lookup(
         return _join(rows, F.broadcast(lookup.frame), keys, how, null_safe)
     other = lookup.frame
     compared = _as_compared(rows, other, keys)
-    hot = hot_keys(rows if like is None else like, compared)
+    hot = hot_keys(rows if like is None else like, compared, weight)
     if hot is not None:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         rows = _salted(rows, compared, hot)
@@ -126,13 +135,15 @@ def join_lookup(
     return _join(rows, other.hint("merge"), keys, how, null_safe).drop("_salt")
 
 
-def _common_entries(rows: DataFrame, lookup: Measured, keys: Sequence[str]) -> Measured | None:
+def _common_entries(
+    rows: DataFrame, lookup: Measured, keys: Sequence[str], weight: str | None
+) -> Measured | None:
     """As much of a large lookup as can be broadcast, for the keys that most `rows` have."""
     room = lookup.rows * broadcast_limit(rows.sparkSession) // (2 * lookup.bytes + 1)
     if room <= 0:
         return None
     # Fewer than `room` keys can each have more than that share of the rows.
-    sizes = _estimated_sizes(rows, keys)
+    sizes = _estimated_sizes(rows, keys, weight)
     commonest = sizes.where(F.col("_size") * room > sizes.agg(F.sum("_size")).scalar())
     entries = measure(_join(lookup.frame, commonest, keys, "semi", null_safe=True))
     return entries if entries.rows and fits_broadcast(entries) else None
@@ -144,17 +155,18 @@ def join_long_tail(
     keys: Sequence[str],
     null_safe: bool = False,
     like: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """A left `join_lookup` for when a few common keys hold most rows and rare keys are many.
 
     If the lookup is too large to broadcast, its entries for the commonest keys are broadcast on
     their own, and only the rows of the other keys are shuffled.
     """
-    join = partial(join_lookup, keys=keys, null_safe=null_safe)
+    join = partial(join_lookup, keys=keys, null_safe=null_safe, weight=weight)
     like = rows if like is None else like
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
-    common = None if fits_broadcast(lookup) else _common_entries(like, lookup, keys)
+    common = None if fits_broadcast(lookup) else _common_entries(like, lookup, keys, weight)
     if common is None:
         return join(rows, lookup, like=like)
     rare = join(join(rows, common, how="anti"), lookup, like=join(like, common, how="anti"))

@@ -10,11 +10,26 @@ from pyspark.sql import functions as F
 
 from forecourt.cars_sql import INSIGHTS
 from forecourt.operators.sampling import sample_records
-from forecourt.plans.exports import format_export, insights_sample_json, unload_insights_csv
+from forecourt.plans.exports import (
+    format_export,
+    insights_sample_json,
+    unload_and_format_run,
+    unload_insights_csv,
+)
+from forecourt.plans.exports_sql import UNLOAD_AND_FORMAT_RUN
 from forecourt.schemas import INSIGHT_COLUMNS, Field
 from forecourt.sources.csv_records import parse_csv_records, write_csv
 from forecourt.sources.lines import read_continued_lines
-from tests.helpers import by_id, run_sql, session_with, write_gzip, write_tables, written_lines
+from tests.helpers import (
+    assert_same_rows,
+    by_id,
+    run_sql,
+    session_with,
+    stage_totals,
+    write_gzip,
+    write_tables,
+    written_lines,
+)
 from tests.made_up import export_line
 
 
@@ -84,6 +99,22 @@ def test_line_breaks_survive_unload_and_format_without_any_option(spark, tmp_pat
     assert export.rejected_lines == 0
 
 
+def test_a_baseline_too_large_to_broadcast_costs_no_further_scan_of_the_ads(spark, tmp_path):
+    def version(n):
+        ad = n % 400
+        model = [None, "common", f"rare {ad}"][ad % 3]
+        return {"record_id": n, "unique_id": str(ad or ""), "make": "m", "model": model, "price": n}
+
+    ads = [version(n) | {"mileage": n % 7 * 40_000 or None} for n in range(4000)] * 2
+    tables = write_tables(tmp_path, raw_ads=ads)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    result, read = stage_totals(
+        session, lambda: unload_and_format_run(session, tables), "inputRecords"
+    )
+    assert_same_rows(result, run_sql(tables, UNLOAD_AND_FORMAT_RUN))
+    assert len(ads) <= read < 3 * len(ads)
+
+
 def test_records_are_rejoined_across_splits_and_batches_but_not_across_files(spark, tmp_path):
     records = [f"{n}" + "\\\n" * (n % 5) + "\\\\" * (n % 2) for n in range(40)] + ["cut off\\"]
     write_gzip(tmp_path / "a.gz", records)

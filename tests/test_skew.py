@@ -94,6 +94,16 @@ def test_a_long_tail_join_broadcasts_common_keys_and_shuffles_the_rest(spark):
     assert_same_rows(joined, rows.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize("limit", ["2k", "-1"])
+def test_counts_in_the_lookup_show_the_common_and_the_hot_keys(spark, limit):
+    rows = skewed(uncoalesced(spark, limit))
+    lookup = rows.groupBy("key").count()
+    joined = join_long_tail(rows, lookup, ["key"], like=lookup, weight="count")
+    assert ("Inner, BuildRight" in physical_plan(joined)) == (limit == "2k")
+    assert largest_task(joined) < ROWS / 6
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+
+
 def test_hot_groups_are_cut_into_slices_that_follow_the_order(spark):
     _, sliced = split_hot_groups(skewed(uncoalesced(spark, "-1")), ["key"], [F.col("id")])
     slices = [row[SLICE] for row in sliced.where(F.col("key") == 0).orderBy("id").collect()]
